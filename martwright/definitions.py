@@ -1,38 +1,18 @@
-"""Find the ready-made queries and the SQL that defines their results.
+"""The SQL that defines the results of the ready-made queries.
 
 Beside most queries lies a ``.sql`` file that states the same result in plain DuckDB SQL, without regard
 to scale. The tests hold each query to it. A file that builds on others names them in a ``-- uses:`` line.
 """
 
-import importlib
-import inspect
-import pkgutil
 import re
-from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-
-_PACKAGE = Path(__file__).parent
-
-
-def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the plans and streams that takes ``(spark, data_dir)``, by name."""
-    queries = {}
-    for package in ("plans", "streaming"):
-        for found in pkgutil.walk_packages([str(_PACKAGE / package)], f"{__package__}.{package}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if function.__module__ == found.name and leading == ["spark", "data_dir"]:
-                    queries[name] = function
-    return dict(sorted(queries.items()))
-
 
 @cache
 def sql_files() -> dict[str, Path]:
     """The package's SQL files by name."""
-    return {path.stem: path for path in _PACKAGE.rglob("*.sql")}
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def sql_definition(name: str) -> str:

@@ -7,7 +7,7 @@ Year and 'yes' as true. Each conversion here checks the spelling first and leave
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martwright.functions.decimals import DECIMAL
+from martwright.functions.decimals import DECIMAL, zero
 
 # Readable spellings, as parts of Java regular expressions.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -15,6 +15,8 @@ _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _INTEGER = r"[+-]?\d++"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+# Up to here a double holds every whole number, and Java prints it with no digit too many.
+_EXACT_BELOW = 1e15
 
 
 def _spelled(text: Column, pattern: str) -> Column:
@@ -36,7 +38,7 @@ def text_to_decimal(text: Column) -> Column:
     # Rounding 1e-99999999 digit by digit would occupy a task for minutes, so long exponents are not cast.
     ordinary = _spelled(text, _MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?")
     vanishing = _spelled(text, rf"{_MANTISSA}[eE]-0*+\d{{5,}}|(?=[+-]?[0.]++[eE]){_MANTISSA}[eE]{_INTEGER}")
-    return F.when(vanishing, F.lit("0")).when(ordinary, text).try_cast(DECIMAL)
+    return F.coalesce(F.when(ordinary, text).try_cast(DECIMAL), F.when(vanishing, zero()))
 
 
 def text_to_bigint(text: Column) -> Column:
@@ -72,7 +74,7 @@ def safe_cast(text: Column, target_type: str) -> Column:
 
 def _shortest_text(number: Column) -> Column:
     """The shortest digits that identify a double. Java before 19 prints 2e23 as 1.9999999999999998E23."""
-    text = F.when(F.abs(number) < 1e15, number.cast("string"))
+    text = F.when(F.abs(number) < _EXACT_BELOW, number.cast("string"))
     for places in (14, 15, 16):
         candidate = F.format_string(f"%.{places}e", number)
         text = text.when(candidate.try_cast("double") == number, candidate)
@@ -86,4 +88,6 @@ def double_to_decimal(number: Column) -> Column:
 
 def double_to_bigint(number: Column) -> Column:
     """Round to a whole number, halves away from zero, where a plain cast would cut the fraction off."""
-    return _shortest_text(number).try_cast("decimal(38,0)").try_cast("bigint")
+    is_whole = (F.abs(number) < _EXACT_BELOW) & (F.rint(number) == number)
+    rounded = _shortest_text(number).try_cast("decimal(38,0)")
+    return F.when(is_whole, number.try_cast("bigint")).otherwise(rounded.try_cast("bigint"))

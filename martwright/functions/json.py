@@ -37,19 +37,18 @@ def array_values(text: Column) -> Column:
 def object_entries(text: Column) -> Column:
     """The marked ``key`` and ``value`` pairs of a JSON object; null for anything else.
 
-    Of a repeated key only the last pair is kept.
+    The pairs are sorted by key, and of a repeated key only the last is kept.
     """
 
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value"))
+
     def last_of_each_key(entries: Column) -> Column:
-        keys = entries["key"]
-        last_only = F.filter(
-            entries, lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at
-        )
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_only)
+        return F.filter(entries, lambda entry, at: ~F.get(entries, at + 1)["key"].eqNullSafe(entry["key"]))
 
+    by_key = F.sort_array(F.transform(F.map_entries(_parse_marked(text, "map<string,string>")), numbered))
     # Passing the entries through a one-element array parses the text once, however often they are used.
-    parsed = F.array(F.map_entries(_parse_marked(text, "map<string,string>")))
-    return F.transform(parsed, last_of_each_key)[0]
+    return F.transform(F.array(by_key), last_of_each_key)[0]
 
 
 def value_kind(marked: Column) -> Column:
@@ -72,5 +71,12 @@ def value_text(marked: Column) -> Column:
 
 def first_scalar(text: Column) -> Column:
     """The first element of a JSON array as text, if it is a string, a number or a boolean."""
-    scalar = F.lit(rf"(?s)\A(?![\[{{])\{_MARKER}?(.*)")
-    return F.get(F.regexp_extract_all(F.get(array_values(text), 0), scalar), 0)
+    # Nearly all arrays are a compact list of plain ids, which needs no parser.
+    plain_id = _captured(text, r'\A\["(\w*+)"(?:,"\w*+")*+]\z')
+    unmarked_scalar = _captured(F.get(array_values(text), 0), rf"(?s)\A(?![\[{{])\{_MARKER}?(.*)")
+    return F.coalesce(plain_id, unmarked_scalar)
+
+
+def _captured(text: Column, pattern: str) -> Column:
+    """The pattern's first group, or null without a match, where ``regexp_extract`` gives empty text."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
+from martwright.operators.skew import Crowd, find_crowd
 from martwright.workspace import materialize
 
 
@@ -19,31 +20,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one type, without nulls. The first pass ranks nodes by their own value, so
     a caller who makes hubs sort first saves several passes.
     """
-    pairs = edges.toDF("node", "neighbour")
-    both_ways = pairs.selectExpr("inline(array((node, neighbour), (neighbour as node, node as neighbour)))")
-    graph = materialize(both_ways.where("node != neighbour").distinct())
+    pairs = edges.toDF("one", "other")
+    graph = _stored(pairs.selectExpr("stack(2, one, other, other, one) as (node, neighbour)"))
 
     passes = []
     while not graph.isEmpty():
-        leaders = materialize(_leaders(graph, len(passes)))
-        passes.append(leaders)
-        # The graph is symmetric, so its crowded neighbours are its crowded nodes.
-        half_way = lookup(graph, leaders, ["node"]).selectExpr("neighbour as node", "component as neighbour")
-        contracted = lookup(half_way, leaders, ["node"], sample_from=graph).selectExpr("component as node", "neighbour")
-        graph = materialize(contracted.where("node != neighbour").distinct())
+        leaders, hubs = materialize(_leaders(graph, len(passes))), find_crowd(graph, ["node"])
+        passes.append((leaders, hubs))
+        graph = _stored(_contracted(graph, leaders, hubs))
 
     if not passes:
         return graph.toDF("node", "component")
-    components = passes.pop()
-    for leaders in reversed(passes):
-        merged = lookup(leaders, components.toDF("component", "merged_into"), ["component"], "left")
+    components, _ = passes.pop()
+    # Only a hub can lead many nodes, so a pass's hubs are its crowded components too.
+    for leaders, hubs in reversed(passes):
+        merged = lookup(leaders, components.toDF("component", "merged_into"), ["component"], "left", hubs)
         components = merged.selectExpr("node", "coalesce(merged_into, component) as component")
+        if hubs:
+            # The lookup has read the later passes twice; without a cut the plan would double with each pass.
+            components = materialize(components)
     return components
 
 
+def _stored(graph: DataFrame) -> DataFrame:
+    return materialize(graph.where("node != neighbour").distinct())
+
+
 def _leaders(graph: DataFrame, pass_no: int) -> DataFrame:
     def ranked(column: str) -> Column:
         rank = F.xxhash64(F.lit(pass_no), column) if pass_no else F.lit(0)
         return F.struct(rank.alias("rank"), F.col(column).alias("node"))
 
     return graph.groupBy("node").agg(F.least(F.min(ranked("neighbour")), ranked("node"))["node"].alias("component"))
+
+
+def _contracted(graph: DataFrame, leaders: DataFrame, hubs: Crowd) -> DataFrame:
+    """Move one end of each edge to its leader and turn the edge over, twice. The graph is symmetric."""
+    for _ in range(2):
+        graph = lookup(graph, leaders, ["node"], crowd=hubs).selectExpr("neighbour as node", "component as neighbour")
+    return graph

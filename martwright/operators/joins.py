@@ -1,11 +1,14 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other, and which no crowded key can stall."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import crowded_keys
+from martwright.operators.skew import Crowd, find_crowd
+
+# At eight bytes for the hash of each key, a broadcast of this many stays within a few tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,25 +19,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    sample_from: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", crowd: Crowd | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, salting the keys that are crowded in ``rows``.
+    """Join ``rows`` to a ``table`` with one row per key, without shuffling the rows of crowded keys.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key, which
-    is the usual case here. Crowded keys are looked for in ``sample_from`` if ``rows`` is costly to scan.
+    is the usual case here. The table's rows for the crowded keys are broadcast instead; there are at most
+    ``MAX_CROWDED_KEYS`` of them. Pass the ``crowd`` if it is known, or if ``rows`` is costly to scan.
     """
-    crowded = crowded_keys(rows if sample_from is None else sample_from, keys)
-    if crowded is None:
+    if crowd is None:
+        crowd = find_crowd(rows, keys)
+    if not crowd:
         return join_null_safe(rows, table, keys, how)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(side, F.broadcast(crowded), keys, "left").withColumn("_salt", salt).drop("_hits")
+    is_crowded = crowd.holds(keys)
+    ordinary = join_null_safe(rows.where(~is_crowded), table.where(~is_crowded), keys, how)
+    crowded = join_null_safe(rows.where(is_crowded), F.broadcast(table.where(is_crowded)), keys, how)
+    return ordinary.unionByName(crowded)
+
 
-    salts = F.coalesce("_hits", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(spread, copied, [*keys, "_salt"], how).drop("_salt")
+def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the stored rows whose key a small batch lacks. Some may stay; none is lost.
+
+    A batch of more than ``MAX_BROADCAST_KEYS`` rows is not broadcast, and all stored rows stay.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return stored
+    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash")).distinct()
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")

@@ -2,35 +2,60 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import join_null_safe
+from martwright.operators.joins import narrow_to_batch
+from martwright.operators.latest import latest_per_key
+from martwright.operators.stacking import stack
 from martwright.sources.tables import KeyedTable
 
+# The keys of a smaller table are shuffled sooner than a batch is counted and broadcast.
+LARGE_TABLE_BYTES = 256 * 2**20
 
-def with_merge_action(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``merge_action`` to a batch: 'inserted', 'updated' or, if the stored row wins or ties, 'ignored'.
 
-    Both sides hold one row per key. The greater row by ``order`` wins, with nulls losing. Of the stored
-    rows only the keys and the order columns are read.
+def newer_rows(table: KeyedTable, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The batch's greatest row of each key by ``order``, unless a stored row beats it or ties with it.
+
+    The stored rows compete in the window that picks among the batch's own, so the batch is shuffled
+    once. Of the table only the keys and the order columns are read; its replaced rows lose anyway.
     """
-    rivals = stored.select(*keys, F.struct(*order).alias("_rival"))
-    action = (
-        F.when(F.col("_rival").isNull(), "inserted")
-        .when(F.struct(*order) > F.col("_rival"), "updated")
-        .otherwise("ignored")
-    )
-    return join_null_safe(batch, rivals, keys, "left").withColumn("merge_action", action).drop("_rival")
+    if not table.exists():
+        return latest_per_key(batch, table.keys, order)
+    rivals = table.read_all_writes().select(*table.keys, *order)
+    if table.size() > LARGE_TABLE_BYTES:
+        rivals = narrow_to_batch(rivals, batch, table.keys)
+    contestants = stack("_is_stored", {False: batch, True: rivals})
+    return latest_per_key(contestants, table.keys, [*order, "_is_stored"]).where("not _is_stored").drop("_is_stored")
 
 
-def winners(compared: DataFrame) -> DataFrame:
-    """The rows of ``with_merge_action`` that have to be stored."""
-    return compared.where("merge_action != 'ignored'").drop("merge_action")
+def merge_latest(table: KeyedTable, batch: DataFrame, order: Sequence[str], tag: str | None = None) -> None:
+    """Store the ``newer_rows`` of a batch. Merging it again changes nothing."""
+    table.upsert(newer_rows(table, batch, order), tag)
 
 
-def merge_latest(table: KeyedTable, batch: DataFrame, order: Sequence[str], tag: str | None = None) -> None:
-    """Store the rows of a batch whose key is new or whose ``order`` beats the stored row's."""
-    if table.exists():
-        batch = winners(with_merge_action(batch, table.read(), table.keys, order))
-    table.upsert(batch, tag)
+def describe_merge(table: KeyedTable, batch: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
+    """The table's rows just after ``batch`` was merged, with what that did to each as ``merge_action``.
+
+    A row was 'inserted' or 'updated' from the batch, 'ignored' the batch's row for its key, or is
+    'untouched'. An updated row has the old values of the ``compared`` columns in the struct ``replaced``.
+    """
+    written, kept, offered = 1, 2, 3
+    parts = {
+        written: table.last_upsert(),
+        kept: table.before_last_upsert(),
+        offered: batch.select(table.keys).distinct(),
+    }
+    by_origin = Window.partitionBy(table.keys).orderBy("_origin")
+    origin, next_origin = F.col("_origin"), F.lead("_origin").over(by_origin)
+    action = (
+        F.when(origin == written, F.when(next_origin == kept, "updated").otherwise("inserted"))
+        .when(next_origin == offered, "ignored")
+        .otherwise("untouched")
+    )
+    described = {
+        "merge_action": action,
+        "replaced": F.when(next_origin == kept, F.lead(F.struct(*table.keys, *compared)).over(by_origin)),
+        "_is_in_force": F.lag("_origin").over(by_origin).isNull(),
+    }
+    return stack("_origin", parts).withColumns(described).where("_is_in_force").drop("_origin", "_is_in_force")

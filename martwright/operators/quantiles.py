@@ -15,7 +15,7 @@ from martwright.operators.windows import RunningSum, Total, with_windows
 def with_cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Prepare a histogram with one row per keys and ``value``. Rows with a null value do not count."""
     weighted = histogram.withColumn("_weight", F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0))
-    return with_windows(weighted, keys, [value], {"_up_to": RunningSum("_weight"), "_of": Total("_weight")})
+    return with_windows(weighted, keys, [value], _up_to=RunningSum("_weight"), _of=Total("_weight"))
 
 
 def percentile(value: str, percent: int) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.stacking import stack
-from martwright.workspace import pin
 
 
 class ReconciliationError(RuntimeError):
@@ -14,7 +13,7 @@ class ReconciliationError(RuntimeError):
 
 
 def reconcile(layers: Mapping[str, DataFrame], null_as_zero: Collection[str] = ()) -> DataFrame:
-    """Compare one row of totals per layer with that of the first layer, and compute the result now.
+    """Compare one row of totals per layer with that of the first layer.
 
     Each row gets its ``layer`` and the list of its ``differences``, which name a figure and both values.
     Null equals only null, except in the figures of ``null_as_zero``.
@@ -29,12 +28,13 @@ def reconcile(layers: Mapping[str, DataFrame], null_as_zero: Collection[str] = (
             expected, found = F.zeroifnull(expected), F.zeroifnull(found)
         return F.when(~expected.eqNullSafe(found), message)
 
-    side_by_side = stack("layer", layers).agg(
+    # The list has one entry per layer.
+    beside_base = stack("layer", layers).agg(
         F.collect_list(F.struct("layer", *figures)).alias("_layers"),
         F.max(F.when(F.col("layer") == base, F.struct(*figures))).alias("_base"),
     )
     differences = F.array_compact(F.array(*map(difference, figures))).alias("differences")
-    return pin(side_by_side.select(F.inline("_layers"), "_base").select("layer", *figures, differences))
+    return beside_base.select(F.inline("_layers"), "_base").select("layer", *figures, differences)
 
 
 def all_differences(reconciled: DataFrame) -> list[str]:

@@ -1,39 +1,50 @@
 """Find the keys that hold too many rows for one task.
 
-The keys are found in a sample of bounded size. The sample decides only how rows are spread over tasks;
-every row is processed whatever it finds, and results never depend on it.
+The keys are found in a sample. The sample decides only which way a key's rows take through a job: every
+row is processed whatever it finds, and no result depends on it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.workspace import pin
+# One row in ROWS_PER_SAMPLE is sampled, and a key is crowded if the sample meets it MIN_HITS times.
+ROWS_PER_SAMPLE = 2_000
+MIN_HITS = 12
+# Any key beyond the largest this many holds less than a ten-thousandth of the rows.
+MAX_CROWDED_KEYS = 10_000
 
-# One row is sampled for about this many, until the sample would pass half of MAX_SAMPLE_ROWS.
-ROWS_PER_SAMPLE = 1_000
-MAX_SAMPLE_ROWS = 50_000
-# A key is crowded if the sample meets it at least this often.
-MIN_HITS = 4
 
+@dataclass(frozen=True)
+class Crowd:
+    """The hashes of the crowded keys, and the number of keys of ordinary size that their rows would make.
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame | None:
-    """The crowded keys with ``summaries`` of their sampled rows, ready to broadcast; None without any.
-
-    The result describes at most ``MAX_SAMPLE_ROWS`` rows however large the input is. It is fixed before
-    it is returned, so a task that is run again spreads its rows exactly as it did the first time.
-    ``rows`` is counted and scanned, and should come straight from storage.
+    The hashes are plain values, so a task that runs again routes its rows as it did the first time.
     """
-    total = rows.count()
-    if total < ROWS_PER_SAMPLE * MIN_HITS:
-        return None
-    fraction = min(1 / ROWS_PER_SAMPLE, MAX_SAMPLE_ROWS / 2 / total)
-    crowded = pin(
-        rows.sample(fraction, seed=0)
-        .limit(MAX_SAMPLE_ROWS)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_hits"), *summaries)
-        .where(F.col("_hits") >= MIN_HITS)
+
+    key_hashes: tuple[int, ...]
+    weight: int
+
+    def __bool__(self) -> bool:
+        return bool(self.key_hashes)
+
+    def holds(self, keys: Sequence[str]) -> Column:
+        """Whether a row's values in ``keys`` are a crowded key. Never null."""
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.key_hashes)
+        return F.expr(f"xxhash64({', '.join(keys)}) in ({hashes})")
+
+
+def find_crowd(rows: DataFrame, keys: Sequence[str]) -> Crowd:
+    """Scan the ``keys`` of rows that come straight from storage for at most ``MAX_CROWDED_KEYS`` crowded ones."""
+    largest = (
+        rows.sample(1 / ROWS_PER_SAMPLE, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .agg(F.count("*").alias("hits"))
+        .where(F.col("hits") >= MIN_HITS)
+        .orderBy(F.desc("hits"))
+        .limit(MAX_CROWDED_KEYS)
+        .collect()
     )
-    return None if crowded.isEmpty() else crowded
+    return Crowd(tuple(key.key_hash for key in largest), sum(key.hits for key in largest) // MIN_HITS)

@@ -28,24 +28,28 @@ class Snapshot:
         """All versions as of the latest finished run."""
         return self.table.read().drop(_CLOSED_IN)
 
+    def has_passed(self, run_at: datetime) -> bool:
+        """Whether a run at this time or a later one has been taken."""
+        return self.table.exists() and run_at <= datetime.fromisoformat(self.table.latest().tag)
+
     def take(self, source: DataFrame, run_at: datetime) -> None:
         """Open versions for new, returned and changed keys, and close those replaced or gone.
 
         A run that is not later than the last one taken is skipped: its source is out of date, and would
         close every key that has appeared since.
         """
+        if self.has_passed(run_at):
+            return
         tag = run_at.isoformat()
         if not self.table.exists():
             self.table.replace(self._opened(source).withColumn(_CLOSED_IN, F.lit(_CURRENT)), tag)
             return
-        if run_at <= datetime.fromisoformat(self.table.tag()):
-            return
 
         change = F.col("change_type")
         closed_at = F.when(change == "vanished", F.lit(run_at)).when(change == "changed", F.col("source_updated_at"))
         kept = F.col("current").withField("valid_to", closed_at)
         opened = F.when(change.isin("new", "returned", "changed"), F.col("offered"))
-        closed_in = F.when(F.col("valid_to").isNull(), _CURRENT).otherwise(self.table.version() + 1)
+        closed_in = F.when(F.col("valid_to").isNull(), _CURRENT).otherwise(self.table.latest().version + 1)
         versions = (
             self._compare(source)
             .select(F.inline(F.array(kept, opened)))

@@ -1,13 +1,19 @@
 """Put like results of several models, tables or runs below each other."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
-    """The rows of all parts, with each part's name in a leading ``label`` column."""
+    """The rows of all parts, with each part's name in a leading ``label`` column. Missing columns are null."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A handful of rows, such as a job's report. ``createDataFrame`` would start Python workers for them."""
+    structs = (F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema}>>")))

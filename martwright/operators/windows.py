@@ -1,22 +1,30 @@
 """Window functions over keys of any size.
 
-A plain window sorts all rows of a key in one task. Here a crowded key is cut into consecutive slices at
-sampled points of its order. The window runs on each slice, and a table of one row per slice carries
-across the cuts what a slice needs from the others: their edge rows, counts and sums. All other keys form
-a single slice, so the rows are shuffled once, as for a plain window.
+A plain window sorts all rows of a key in one task, and ordinary keys get just that. The rows of crowded
+keys are range partitioned into consecutive slices instead. The window runs on each slice, and a table of
+one row per slice carries across the cuts what a slice needs from the others: edge rows, counts and sums.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.decimals import exact_add
-from martwright.operators import skew
 from martwright.operators.joins import join_null_safe
+from martwright.operators.skew import find_crowd
 from martwright.workspace import materialize
 
+# Slices are hashed to tasks, so several per task even out the load.
+SLICES_PER_TASK = 4
+MAX_SLICES = 50_000
+
+Order = Sequence[Column | str]
+
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -26,29 +34,25 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-class WindowFunction:
+class WindowFunction(ABC):
     """A window function that can be computed slice by slice."""
 
+    @abstractmethod
     def within(self, rows: WindowSpec) -> Column:
         """The function's value if the slice were the whole key."""
-        raise NotImplementedError
 
-    def across(self, slices: WindowSpec, position: Column) -> Column:
+    @abstractmethod
+    def across(self, slices: WindowSpec) -> Column:
         """What a slice needs from the others, as a window over aggregates of whole slices."""
-        raise NotImplementedError
 
     def combine(self, within: Column, across: Column) -> Column:
-        """The final value. ``across`` is null for keys that were not cut."""
+        """The final value. ``across`` is null where no other slice contributes."""
         return F.coalesce(within + across, within)
 
-    def uncut(self, rows: WindowSpec) -> Column:
-        """The final value when no key was cut."""
-        return self.within(rows)
-
 
 @dataclass
 class Previous(WindowFunction):
-    """The column's value in the key's previous row."""
+    """The column's value in the key's previous row. The order must have no ties."""
 
     column: str
 
@@ -56,24 +60,21 @@ class Previous(WindowFunction):
     def within(self, rows: WindowSpec) -> Column:
         return F.lag(F.struct(self.column)).over(rows)
 
-    def across(self, slices: WindowSpec, position: Column) -> Column:
-        return F.lag(F.max_by(F.struct(self.column), position)).over(slices)
+    def across(self, slices: WindowSpec) -> Column:
+        return F.lag(F.max_by(F.struct(self.column), "_position")).over(slices)
 
     def combine(self, within: Column, across: Column) -> Column:
         return F.coalesce(within, across)[self.column]
 
-    def uncut(self, rows: WindowSpec) -> Column:
-        return self.within(rows)[self.column]
-
 
 class Next(Previous):
-    """The column's value in the key's next row."""
+    """The column's value in the key's next row. The order must have no ties."""
 
     def within(self, rows: WindowSpec) -> Column:
         return F.lead(F.struct(self.column)).over(rows)
 
-    def across(self, slices: WindowSpec, position: Column) -> Column:
-        return F.lead(F.min_by(F.struct(self.column), position)).over(slices)
+    def across(self, slices: WindowSpec) -> Column:
+        return F.lead(F.min_by(F.struct(self.column), "_position")).over(slices)
 
 
 class Rank(WindowFunction):
@@ -82,20 +83,20 @@ class Rank(WindowFunction):
     def within(self, rows: WindowSpec) -> Column:
         return F.rank().over(rows).cast("bigint")
 
-    def across(self, slices: WindowSpec, position: Column) -> Column:
+    def across(self, slices: WindowSpec) -> Column:
         return F.sum(F.count("*")).over(_before(slices))
 
 
 @dataclass
 class RunningSum(WindowFunction):
-    """The sum of a column without nulls over the key's rows up to this one."""
+    """The sum of a column without nulls over the key's rows up to this one and those that tie with it."""
 
     column: str
 
     def within(self, rows: WindowSpec) -> Column:
         return F.sum(self.column).over(rows)
 
-    def across(self, slices: WindowSpec, position: Column) -> Column:
+    def across(self, slices: WindowSpec) -> Column:
         return F.sum(F.sum(self.column)).over(_before(slices))
 
 
@@ -115,58 +116,86 @@ class Total(WindowFunction):
     def within(self, rows: WindowSpec) -> Column:
         return F.sum(self.column).over(_whole(rows))
 
-    def across(self, slices: WindowSpec, position: Column) -> Column:
+    def across(self, slices: WindowSpec) -> Column:
         return F.sum(F.sum(self.column)).over(_whole(slices))
 
     def combine(self, within: Column, across: Column) -> Column:
         return F.coalesce(across, within)
 
 
-def with_windows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    functions: Mapping[str, WindowFunction],
-) -> DataFrame:
-    """Add a column for each of ``functions``, computed over each key's rows in ascending ``order``.
+@dataclass(frozen=True)
+class Sequences:
+    """Rows grouped by key for a chain of per-key steps, with the crowded keys kept apart.
+
+    The ordinary keys are shuffled once, however many windows and groupings by key follow.
+    """
+
+    keys: Sequence[str]
+    ordinary: DataFrame
+    crowded: DataFrame | None = None
+    slices: int = 1
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Group rows that come straight from storage. Their keys are scanned now."""
+        crowd = find_crowd(rows, keys)
+        if not crowd:
+            return cls(keys, rows.repartition(*keys))
+        tasks = min(2 * crowd.weight, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        slices = min(SLICES_PER_TASK * tasks, MAX_SLICES)
+        is_crowded = crowd.holds(keys)
+        return cls(keys, rows.where(~is_crowded).repartition(*keys), rows.where(is_crowded), slices)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that keeps the key columns and treats each key by itself."""
+        return replace(self, ordinary=step(self.ordinary), crowded=None if self.crowded is None else step(self.crowded))
+
+    def where(self, condition: Column | str) -> Self:
+        """Keep the rows that meet a condition."""
+        return self.transform(lambda rows: rows.where(condition))
+
+    def select(self, *columns: Column | str) -> Self:
+        """Keep the keys and these columns. Do so before ``with_windows``, which writes the crowded rows out."""
+        return self.transform(lambda rows: rows.select(*self.keys, *columns))
+
+    def with_windows(self, order: Order, **functions: WindowFunction) -> Self:
+        """Add a column for each of ``functions``, computed over each key's rows in ``order``."""
+        in_key = Window.partitionBy(*self.keys).orderBy(*order)
+        ordinary = self.ordinary.withColumns({name: each.within(in_key) for name, each in functions.items()})
+        final_values = {name: each.combine(F.col(name), F.lit(None)) for name, each in functions.items()}
+        crowded = None if self.crowded is None else self._by_slice(order, functions)
+        return replace(self, ordinary=ordinary.withColumns(final_values), crowded=crowded)
+
+    def rows(self) -> DataFrame:
+        """The rows of all keys."""
+        return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
+
+    def _by_slice(self, order: Order, functions: Mapping[str, WindowFunction]) -> DataFrame:
+        in_order = self.crowded.repartitionByRange(self.slices, *self.keys, *order).sortWithinPartitions(*order)
+        # Range bounds differ from one evaluation to the next, so the slices are fixed by writing them.
+        sliced = materialize(
+            in_order.withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        )
+        slice_keys = [*self.keys, "_slice"]
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        carried = sliced.groupBy(slice_keys).agg(
+            *(each.across(slices).alias(f"_across_{name}") for name, each in functions.items())
+        )
+        in_slice = Window.partitionBy(slice_keys).orderBy(*order)
+        # The number of tasks is given, or adaptive execution could put well compressed slices back into one.
+        spread = sliced.repartition(math.ceil(self.slices / SLICES_PER_TASK), *slice_keys)
+        windowed = spread.withColumns({name: each.within(in_slice) for name, each in functions.items()})
+        # The broadcast has a row per crowded key and cut: at most MAX_CROWDED_KEYS + MAX_SLICES.
+        joined = join_null_safe(windowed, F.broadcast(carried), slice_keys, "left")
+        final_values = {name: each.combine(F.col(name), F.col(f"_across_{name}")) for name, each in functions.items()}
+        return joined.withColumns(final_values).select(*self.crowded.columns, *functions)
+
+
+def with_windows(rows: DataFrame, keys: Sequence[str], order: Order, **functions: WindowFunction) -> DataFrame:
+    """Add window functions to the result of a join or an aggregate. Without keys, all rows form one sequence.
 
-    Nulls sort first, and rows that tie stay in one slice. Without keys, all rows form one sequence.
     The input is computed once, when this function is called, so select only the columns needed.
     """
-    position = F.struct(*(F.col(part) if isinstance(part, str) else part for part in order))
-    output = [*rows.columns, *functions]
     if not keys:
-        rows, keys = rows.withColumn("_all", F.lit(True)), ["_all"]
-    rows = materialize(rows)
-
-    cuts = skew.crowded_keys(rows, keys, F.sort_array(F.collect_set(position)).alias("_cuts"))
-    if cuts is None:
-        in_key = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: each.uncut(in_key) for name, each in functions.items()}).select(output)
-
-    sliced = _with_slice(rows, keys, position, cuts)
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    carried = (
-        sliced.where("_cuts is not null")
-        .groupBy(*keys, "_slice")
-        .agg(*(each.across(slices, position).alias(f"_across_{name}") for name, each in functions.items()))
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    windowed = sliced.drop("_cuts").withColumns({name: each.within(in_slice) for name, each in functions.items()})
-    # A key has one slice more than it has cuts, so the sample's bound holds for this broadcast too.
-    return (
-        join_null_safe(windowed, F.broadcast(carried), [*keys, "_slice"], "left")
-        .withColumns({name: each.combine(F.col(name), F.col(f"_across_{name}")) for name, each in functions.items()})
-        .select(output)
-    )
-
-
-def _with_slice(rows: DataFrame, keys: Sequence[str], position: Column, cuts: DataFrame) -> DataFrame:
-    """Add ``_slice``, the number of the key's cuts at or before the row, by a binary search in the cuts."""
-    sliced = join_null_safe(rows, F.broadcast(cuts.drop("_hits")), keys, "left")
-    sliced = sliced.withColumns({"_position": position, "_slice": F.lit(0)})
-    for bit in reversed(range(skew.MAX_SAMPLE_ROWS.bit_length())):
-        step = 1 << bit
-        further = f"if(get(_cuts, _slice + {step - 1}) <= _position, _slice + {step}, _slice)"
-        sliced = sliced.withColumn("_slice", F.expr(further))
-    return sliced.drop("_position")
+        return with_windows(rows.withColumn("_all", F.lit(True)), ["_all"], order, **functions).drop("_all")
+    return Sequences.of(materialize(rows), keys).with_windows(order, **functions).rows()

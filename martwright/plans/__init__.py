@@ -1,5 +1,5 @@
 """The models, jobs and reports, grouped by subject.
 
-A function that takes ``(spark, data_dir)`` is a ready-made query over a folder of raw tables. Those that
-write take an ``output`` folder as well, and use a new folder of the shared workspace without one.
+Each module holds functions from DataFrames to DataFrames, and at its end the ready-made queries that apply
+them to a folder of raw tables. ``martwright.queries`` lists those.
 """

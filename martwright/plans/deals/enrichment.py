@@ -11,7 +11,7 @@ from martwright.functions.dates import date_of, utc_date, utc_month
 from martwright.functions.decimals import exact_multiply, zero
 from martwright.functions.text import first_filled
 from martwright.operators.data_tests import accepted_values, not_null, unique
-from martwright.plans.deals.staging import staged_deals_view
+from martwright.plans.deals.staging import JSON_COLUMNS, staged_deals_view
 
 OPEN, CLOSED = "Open", "Closed"
 WON, LOST, CLOSED_OTHER = "Closed Won", "Closed Lost", "Closed Other"
@@ -30,19 +30,21 @@ STATUS_TESTS = [
 ]
 ENRICHED_DEAL_TESTS = [*not_null("deal_id", "deal_status"), *unique("deal_id"), *STATUS_TESTS]
 
-# The staged columns that the business columns are computed from.
+# The staged columns that a deal's status and value are computed from, and those for all business columns.
+VALUE_INPUTS = [*STATUS_BY_FLAG, *AMOUNT_FALLBACKS, "deal_stage_probability"]
 ENRICHMENT_INPUTS = [
-    *STATUS_BY_FLAG,
-    *AMOUNT_FALLBACKS,
-    *"deal_stage_probability created_at updated_at close_at notes_last_contacted_at".split(),
-    *"company_name primary_company_id primary_company_id_from_array".split(),
+    *VALUE_INPUTS,
+    "created_at",
+    "updated_at",
+    "close_at",
+    "notes_last_contacted_at",
+    "company_name",
+    "primary_company_id",
+    "primary_company_id_from_array",
 ]
 
-# Sync bookkeeping and raw JSON, which business users have no use for.
-_STAGING_ONLY = """
-    airbyte_raw_id airbyte_generation_id property_created_at hs_created_at hs_last_modified_at
-    contact_ids_json company_ids_json line_items_json properties_json
-""".split()
+# What the sync keeps for itself, and business users have no use for.
+_BOOKKEEPING = "airbyte_raw_id airbyte_generation_id property_created_at hs_created_at hs_last_modified_at".split()
 
 _REPORTED_COLUMNS = """
     deal_id primary_company_id primary_company_id_from_array
@@ -60,24 +62,30 @@ _REPORTED_COLUMNS = """
 
 
 @cache
-def _business_columns() -> dict[str, Column]:
-    amount = F.col("amount")
+def _status_and_value() -> dict[str, Column]:
     statuses = (F.when(F.col(flag), status) for flag, status in STATUS_BY_FLAG.items())
-    buckets = (F.when(amount < limit, bucket) for limit, bucket in BUCKET_BELOW.items())
     return {
-        "created_date": utc_date("created_at"),
-        "updated_date": utc_date("updated_at"),
-        "created_month": utc_month("created_at"),
-        "close_month": utc_month("close_at"),
-        "created_to_close_days": F.datediff(utc_date("close_at"), utc_date("created_at")),
         # The two statuses read different flags, so a deal with contradicting flags can be won and open.
         "deal_status": F.coalesce(*statuses, F.lit(OPEN)),
         "open_closed_status": F.when(F.col("is_closed"), CLOSED).otherwise(OPEN),
         "effective_amount": F.coalesce(*AMOUNT_FALLBACKS, zero()),
-        # Weight and bucket go by the deal's own amount and ignore the fallbacks.
+        # The weight goes by the deal's own amount and ignores the fallbacks, as does the size bucket.
         "weighted_pipeline_amount": exact_multiply(
-            F.coalesce(amount, zero()), F.coalesce("deal_stage_probability", zero())
+            F.coalesce("amount", zero()), F.coalesce("deal_stage_probability", zero())
         ),
+    }
+
+
+@cache
+def _descriptions() -> dict[str, Column]:
+    amount = F.col("amount")
+    buckets = (F.when(amount < limit, bucket) for limit, bucket in BUCKET_BELOW.items())
+    return {
+        "created_date": utc_date("created_at"),
+        "updated_date": utc_date("updated_at"),
+        "created_month": utc_month("created_at"),
+        "close_month": utc_month("close_at"),
+        "created_to_close_days": F.datediff(utc_date("close_at"), utc_date("created_at")),
         "amount_bucket": F.coalesce(*buckets, F.when(amount.isNull(), NO_AMOUNT_BUCKET).otherwise(TOP_BUCKET)),
         "has_amount": amount.isNotNull(),
         "has_company": F.isnotnull("company_name"),
@@ -86,18 +94,18 @@ def _business_columns() -> dict[str, Column]:
     }
 
 
-def with_business_columns(deals: DataFrame) -> DataFrame:
-    """Add the business columns that do not depend on the day to staged deals or to typed versions."""
-    return deals.withColumns(_business_columns())
+def with_status_and_value(deals: DataFrame) -> DataFrame:
+    """Add both statuses and the effective and weighted amount to typed rows with the ``VALUE_INPUTS``."""
+    return deals.withColumns(_status_and_value())
 
 
 def enrich_deals(staged: DataFrame, today: date) -> DataFrame:
     """Add all business columns, with ages as of ``today``. Needs no more than ``ENRICHMENT_INPUTS``."""
     ages = {
-        "deal_age_days": F.datediff(F.lit(today), "created_date"),
+        "deal_age_days": F.datediff(F.lit(today), utc_date("created_at")),
         "days_since_last_contact": F.datediff(F.lit(today), utc_date("notes_last_contacted_at")),
     }
-    return with_business_columns(staged.drop(*_STAGING_ONLY)).withColumns(ages)
+    return staged.withColumns({**_status_and_value(), **_descriptions(), **ages}).drop(*_BOOKKEEPING, *JSON_COLUMNS)
 
 
 def main_company() -> Column:
@@ -105,9 +113,9 @@ def main_company() -> Column:
     return first_filled(F.col("primary_company_id"), F.col("primary_company_id_from_array"))
 
 
-def enriched_deals_view(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
+def enriched_deals_view(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Enrich the staged deals of a data folder and offer them to SQL as the view ``enriched_deals``."""
-    deals = enrich_deals(staged_deals_view(spark, folder), date_of(run_at))
+    deals = enrich_deals(staged_deals_view(spark, data_dir), date_of(run_at))
     deals.createOrReplaceTempView("enriched_deals")
     return deals
 

@@ -9,34 +9,42 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.defaults import RUN_AT, midnight
-from martwright.functions.dates import date_of, utc_month
+from martwright.functions.dates import date_of, utc_date, utc_month
 from martwright.functions.decimals import exact_subtract, zero
-from martwright.operators.merge import merge_latest
+from martwright.operators.latest import latest_per_key
 from martwright.operators.reconcile import ReconciliationError
-from martwright.plans.deals.enrichment import ENRICHMENT_INPUTS, enrich_deals, enriched_deals_view
+from martwright.plans.deals.enrichment import ENRICHMENT_INPUTS, enrich_deals
 from martwright.plans.deals.marts import (
+    MonthlyTable,
     build_monthly_mart,
     monthly_differences,
-    monthly_mart,
-    monthly_table,
+    monthly_figures,
     reconcile_months,
-    spread_months,
 )
-from martwright.plans.deals.staging import VERSION_ORDER, extracted_before, stage_deals
+from martwright.plans.deals.measures import as_of, dateless_totals, summed_totals
+from martwright.plans.deals.merge import merge_deals
+from martwright.plans.deals.staging import (
+    VERSION_COLUMNS,
+    VERSION_ORDER,
+    extracted_before,
+    raw_columns,
+    stage_deals,
+    type_deals,
+)
 from martwright.plans.steps import Journal, Outcome, Step, run_name, run_steps
 from martwright.sources.raw import read_raw
 from martwright.sources.tables import KeyedTable, Table
-from martwright.workspace import new_folder
+from martwright.workspace import materialize, new_folder, side_by_side
 
 FIRST_BUILD_AT = midnight(2026, 2, 15)
 MISSED_RUNS = (midnight(2026, 2, 1), midnight(2026, 3, 1), midnight(2026, 4, 1), RUN_AT)
 
-# What has to be stored of each deal to choose among its versions and to count it in the monthly mart.
-MONTHLY_INPUTS = list(dict.fromkeys(["deal_id", *VERSION_ORDER, *ENRICHMENT_INPUTS]))
+# The raw columns that it takes to choose among a deal's versions and to count it in the monthly mart.
+MONTHLY_INPUTS = raw_columns([*VERSION_COLUMNS, *ENRICHMENT_INPUTS])
 
 _COMPARED = """
     deals_created open_deals closed_deals won_deals lost_deals closed_other_deals
@@ -44,54 +52,92 @@ _COMPARED = """
 """.split()
 
 
-def refresh_recent_months(mart: Table, deals: DataFrame, run_at: datetime, full_refresh: bool = False) -> None:
-    """Recompute the months from one before the latest stored month on, or all if there is no mart yet.
+def refresh_recent_months(mart: MonthlyTable, months: DataFrame) -> None:
+    """Store the rebuilt ``months`` from one before the latest stored month on, or all if there is no mart yet.
 
-    No stored month is deleted. Without a stored month to look back from, nothing is recomputed.
+    No stored month is deleted. Without a stored month to look back from, nothing is stored. Spark pushes
+    the cutoff below the aggregate of ``months``, so the earlier months are not computed either.
     """
-    if full_refresh or not mart.exists():
-        mart.replace(spread_months(build_monthly_mart(deals, run_at)))
+    if not mart.exists():
+        mart.replace(months)
         return
     stored_months = [date.fromisoformat(month) for month in mart.partition_values() if month]
     if stored_months:
-        recent = deals.where(F.col("created_month") >= F.add_months(F.lit(max(stored_months)), -1))
-        mart.replace_partitions(spread_months(build_monthly_mart(recent, run_at)))
+        cutoff = F.add_months(F.lit(max(stored_months)), -1)
+        mart.replace_partitions(months.where(F.col("created_month") >= cutoff))
 
 
-def refresh_touched_months(mart: Table, current: KeyedTable, raw_batch: DataFrame, run_at: datetime) -> None:
+def refresh_touched_months(mart: MonthlyTable, current: KeyedTable, raw_batch: DataFrame, run_at: datetime) -> None:
     """Merge raw rows into the ``current`` deals, then rewrite or remove the months that they changed.
 
-    A deal that moved touches both its old and its new month. Repeating a stopped run finishes it.
+    A deal that moved touches both its old and its new month. If the mart is behind the deals because a
+    run stopped between its two writes, all months are rewritten.
     """
     tag = run_name(run_at)
-    merge_latest(current, stage_deals(raw_batch).select(MONTHLY_INPUTS), VERSION_ORDER, tag)
-    removed, added = current.last_change()
+    was_in_step = mart.is_tagged(current.latest().tag)
+    merge_deals(current, raw_batch.select(MONTHLY_INPUTS), tag)
+    months = build_monthly_mart(enrich_deals(current.read(), date_of(run_at)), run_at)
+    if not was_in_step:
+        mart.replace(months, tag)
+        return
+    changes = current.last_replaced().union(current.last_upsert())
     # The calendar bounds this list, however many deals changed.
-    touched = [row[0] for row in removed.union(added).select(utc_month("created_at")).distinct().collect()]
-    month = F.col("created_month")
-    deals = enrich_deals(current.read(), date_of(run_at))
-    affected = deals.where(month.isin(touched) | (month.isNull() & F.lit(None in touched)))
-    mart.replace_partitions(spread_months(build_monthly_mart(affected, run_at)), emptied=touched, tag=tag)
+    touched = [month for (month,) in changes.select(utc_month("created_at")).distinct().collect()]
+    is_touched = F.col("created_month").isin(touched) | (F.isnull("created_month") & F.lit(None in touched))
+    mart.replace_partitions(months.where(is_touched), emptied=touched, tag=tag)
+
+
+def monthly_builds(raw: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
+    """A full monthly mart for each of ``run_times``, told apart by ``mart_updated_at``, from one scan.
+
+    Each run sees the rows extracted before its time, and the last one sees all. A row counts from the
+    first run that sees it until the first that sees a preferred row of its deal.
+    """
+    run_times = sorted(run_times)
+    seen_in = (F.when(F.col("airbyte_extracted_at") < F.lit(time), no) for no, time in enumerate(run_times[:-1]))
+    extracts = type_deals(raw, only=VERSION_COLUMNS).withColumn(
+        "first_run", F.coalesce(*seen_in, F.lit(len(run_times) - 1))
+    )
+    preferred_rows = (
+        Window.partitionBy("deal_id")
+        .orderBy(*map(F.desc_nulls_last, VERSION_ORDER))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    spans = (
+        latest_per_key(extracts, ["deal_id", "first_run"], VERSION_ORDER)
+        .withColumn("last_run", F.coalesce(F.min("first_run").over(preferred_rows), F.lit(len(run_times))) - 1)
+        .where("first_run <= last_run")
+    )
+    totals = (
+        dateless_totals(type_deals(spans), "first_run", "last_run", "created_month")
+        .withColumn("run", F.explode(F.sequence("first_run", "last_run")))
+        .groupBy(F.get(F.lit(run_times), "run").alias("mart_updated_at"), "created_month")
+        .agg(*summed_totals())
+    )
+    return monthly_figures(as_of(totals, utc_date("mart_updated_at")), "mart_updated_at")
 
 
 def catch_up(raw: DataFrame, output: str, run_times: Sequence[datetime], until: datetime | None = None) -> DataFrame:
     """Replay look-back refreshes in order and return what the mart held after each, by ``run_at``.
 
-    Each run sees the rows extracted before its time, and the last one sees all. Finished runs are not
-    repeated, so a replay that stopped, or was told to stop at ``until``, goes on where it left off.
+    Finished runs are not repeated, so a replay that stopped, or was told to stop at ``until``, goes on
+    where it left off. The raw rows are read once for all runs.
     """
     spark = raw.sparkSession
-    mart = monthly_table(spark, output)
+    mart = MonthlyTable(spark, output)
     published = Table(spark, f"{output}/monthly_mart_runs")
+    builds = Table(spark, f"{output}/_runs/monthly_builds")
+    runs = {run_name(run_at): run_at for run_at in sorted(run_times)}
+    if not builds.is_tagged(" ".join(runs)):
+        builds.replace(monthly_builds(raw, run_times), tag=" ".join(runs))
 
-    def run(run_at: datetime) -> Outcome:
-        known = raw if run_at == max(run_times) else raw.where(extracted_before(run_at))
-        refresh_recent_months(mart, _enriched(known, run_at), run_at)
+    def refresh(run_at: datetime) -> Outcome:
+        refresh_recent_months(mart, builds.read().where(F.col("mart_updated_at") == F.lit(run_at)))
         state = mart.read().select(F.lit(run_at).alias("run_at"), "*")
         published.append(state.hint("rebalance"), tag=run_name(run_at))
-        return Outcome("pass", row_count=len(mart.parts()))
+        return Outcome("pass", row_count=len(mart.partition_values()))
 
-    steps = [Step(run_name(run_at), partial(run, run_at)) for run_at in sorted(run_times)]
+    steps = [Step(name, partial(refresh, run_at)) for name, run_at in runs.items()]
     run_steps(steps, Journal(spark, f"{output}/_runs/monthly_mart"), until and run_name(until))
     return published.read()
 
@@ -102,7 +148,7 @@ def compare_months(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     def side(mart: DataFrame, name: str) -> DataFrame:
         return mart.select("created_month", F.struct(*_COMPARED).alias(name))
 
-    def value_difference(column: str):
+    def value_difference(column: str) -> Column:
         return exact_subtract(F.coalesce(f"rebuilt.{column}", zero()), F.coalesce(f"stored.{column}", zero()))
 
     months = (
@@ -128,8 +174,16 @@ def compare_months(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
-def _enriched(raw: DataFrame, run_at: datetime) -> DataFrame:
-    return enrich_deals(stage_deals(raw), date_of(run_at))
+def _months(raw: DataFrame, run_at: datetime) -> DataFrame:
+    return build_monthly_mart(enrich_deals(stage_deals(raw.select(MONTHLY_INPUTS)), date_of(run_at)), run_at)
+
+
+def _earlier_mart(raw: DataFrame, output: str | None, first_build_at: datetime) -> MonthlyTable:
+    """The mart in ``output``. Where there is none yet, it is built from the rows known at ``first_build_at``."""
+    mart = MonthlyTable(raw.sparkSession, output or new_folder(raw.sparkSession))
+    if not mart.exists():
+        mart.replace(_months(raw.where(extracted_before(first_build_at)), first_build_at))
+    return mart
 
 
 def monthly_mart_incremental(
@@ -144,28 +198,44 @@ def monthly_mart_incremental(
     Where ``output`` has no mart yet, it is first built from the rows known at ``first_build_at``.
     """
     raw = read_raw(spark, data_dir, "raw_deals")
-    mart = monthly_table(spark, output or new_folder(spark))
-    if not mart.exists():
-        early_deals = _enriched(raw.where(extracted_before(first_build_at)), first_build_at)
-        refresh_recent_months(mart, early_deals, first_build_at)
-    refresh_recent_months(mart, _enriched(raw, run_at), run_at)
+    mart = _earlier_mart(raw, output, first_build_at)
+    refresh_recent_months(mart, _months(raw, run_at))
     return mart.read()
 
 
-def monthly_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_reconcile(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, first_build_at: datetime = FIRST_BUILD_AT
+) -> DataFrame:
     """Check a fully built and an incrementally refreshed monthly mart against the enriched deals."""
-    marts = {
-        "monthly_mart": monthly_mart(spark, data_dir),
-        "monthly_mart_incremental": monthly_mart_incremental(spark, data_dir),
-    }
-    reconciled = reconcile_months(enriched_deals_view(spark, data_dir), marts)
+    raw = read_raw(spark, data_dir, "raw_deals")
+    staged, refreshed = side_by_side(
+        spark,
+        lambda: materialize(stage_deals(raw).select(ENRICHMENT_INPUTS)),
+        lambda: _earlier_mart(raw, None, first_build_at),
+    )
+    deals = enrich_deals(staged, date_of(run_at))
+    full = MonthlyTable(spark, new_folder(spark))
+    full.replace(build_monthly_mart(deals, run_at))
+    rebuilt = full.read()
+    refresh_recent_months(refreshed, rebuilt)
+    reconciled = reconcile_months(deals, {"monthly_mart": rebuilt, "monthly_mart_incremental": refreshed.read()})
     return reconciled.withColumn("matches", F.size("differences") == 0).drop("differences")
 
 
-def monthly_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which months the one-month look-back left stale, by comparing with a full rebuild."""
-    rebuilt = build_monthly_mart(enriched_deals_view(spark, data_dir), RUN_AT)
-    return compare_months(monthly_mart_incremental(spark, data_dir), rebuilt)
+def monthly_mart_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_at: datetime = RUN_AT,
+    first_build_at: datetime = FIRST_BUILD_AT,
+) -> DataFrame:
+    """Show which months a refresh with the one-month look-back leaves stale, by comparing with a full rebuild."""
+    raw = read_raw(spark, data_dir, "raw_deals")
+    rebuilt, mart = side_by_side(
+        spark, lambda: materialize(_months(raw, run_at)), lambda: _earlier_mart(raw, output, first_build_at)
+    )
+    refresh_recent_months(mart, rebuilt)
+    return compare_months(mart.read(), rebuilt)
 
 
 def monthly_mart_changed_months(
@@ -182,15 +252,15 @@ def monthly_mart_changed_months(
     """
     raw = read_raw(spark, data_dir, "raw_deals")
     output = output or new_folder(spark)
-    mart = monthly_table(spark, output)
+    mart = MonthlyTable(spark, output)
     current = KeyedTable(spark, f"{output}/monthly_mart_deals", ["deal_id"])
     is_older = extracted_before(run_at - batch_span)
-    if not (mart.exists() and current.exists()):
+    if not current.exists():
         refresh_touched_months(mart, current, raw.where(is_older), run_at - batch_span)
     refresh_touched_months(mart, current, raw.where(~is_older), run_at)
 
     stored = mart.read()
-    differences = monthly_differences(_enriched(raw, run_at), stored)
+    differences = monthly_differences(enrich_deals(current.read(), date_of(run_at)), stored)
     if differences:
         raise ReconciliationError("; ".join(differences))
     return stored.drop("average_deal_age_days", "average_days_since_last_contact")

@@ -14,20 +14,22 @@ from martwright.plans.deals.incremental import refresh_recent_months
 from martwright.plans.deals.marts import (
     MONTHLY_MART_TESTS,
     SALES_MART_TESTS,
+    MonthlyTable,
+    build_monthly_mart,
     build_sales_mart,
     monthly_differences,
-    monthly_table,
 )
 from martwright.plans.deals.snapshot import SNAPSHOT_TESTS, open_snapshot, snapshot_source
-from martwright.plans.deals.staging import STAGED_DEAL_TESTS, stage_deals
+from martwright.plans.deals.staging import JSON_COLUMNS, STAGED_DEAL_TESTS, stage_deals
 from martwright.plans.monitoring.freshness import freshness_outcome
 from martwright.plans.steps import Journal, Outcome, Step, run_name, run_steps
 from martwright.sources.raw import read_raw
 from martwright.sources.tables import Table
-from martwright.workspace import new_folder
+from martwright.workspace import new_folder, side_by_side
 
 # A deal with a null here would fail a test of staging or of the monthly mart, and hold up all the others.
 _ADMISSION_TESTS = [*STAGED_DEAL_TESTS, *not_null("created_month")]
+_DEAL_TESTS = list(dict.fromkeys([*STAGED_DEAL_TESTS, *ENRICHED_DEAL_TESTS]))
 
 
 class DealJob:
@@ -52,9 +54,9 @@ class DealJob:
         self.incremental = incremental
         self.raw = read_raw(spark, data_dir, "raw_deals")
         self.journal = Journal(spark, f"{output}/_runs/deals/{run_name(run_at)}", retry_delay)
-        self.staged = Table(spark, f"{output}/stg_deals")
+        self.staged = Table(spark, f"{output}/staged_deals")
         self.quarantine = Table(spark, f"{output}/deal_quarantine")
-        self.monthly_mart = monthly_table(spark, output)
+        self.monthly_mart = MonthlyTable(spark, output)
         self.sales_mart = Table(spark, f"{output}/sales_mart")
         self.snapshot = open_snapshot(spark, output)
 
@@ -100,14 +102,22 @@ class DealJob:
         return freshness_outcome("raw_deals", self.raw, self.run_at)
 
     def _stage(self) -> Outcome:
-        """Write the staged deals, so that the raw table is shuffled once for all later steps."""
-        self.staged.replace(stage_deals(self.raw))
+        """Write the staged deals without their JSON, so that the raw table is shuffled once for all steps."""
+        self.staged.replace(stage_deals(self.raw).drop(*JSON_COLUMNS))
         admitted, quarantined = self._admitted_and_quarantined()
-        self.quarantine.replace(quarantined)
-        return Outcome.of_tests(run_tests(admitted, list(dict.fromkeys(STAGED_DEAL_TESTS + ENRICHED_DEAL_TESTS))))
+        findings, _ = side_by_side(
+            admitted.sparkSession,
+            lambda: run_tests(admitted, _DEAL_TESTS),
+            lambda: self.quarantine.replace(quarantined),
+        )
+        return Outcome.of_tests(findings)
 
     def _build_monthly_mart(self) -> Outcome:
-        refresh_recent_months(self.monthly_mart, self._admitted(), self.run_at, full_refresh=not self.incremental)
+        months = build_monthly_mart(self._admitted(), self.run_at)
+        if self.incremental:
+            refresh_recent_months(self.monthly_mart, months)
+        else:
+            self.monthly_mart.replace(months)
         return Outcome.of_tests(run_tests(self.monthly_mart.read(), MONTHLY_MART_TESTS))
 
     def _build_sales_mart(self) -> Outcome:

@@ -48,6 +48,7 @@ _MONTHLY_MEASURES = {
 SALES_MART_TESTS = [*not_null("pipeline_id", "deal_stage_id", "deal_status", "deal_count"), *STATUS_TESTS]
 MONTHLY_MART_TESTS = [*not_null("created_month", "deals_created"), *unique("created_month")]
 
+_MONTH_WRITERS = 8
 _RECONCILED_FIGURES = ("total_deals", "total_pipeline_value", "weighted_pipeline_value")
 
 
@@ -57,10 +58,10 @@ def build_sales_mart(deals: DataFrame, run_at: datetime) -> DataFrame:
     return measured.selectExpr(*SALES_DIMENSIONS, *_SALES_MEASURES).withColumn("mart_updated_at", F.lit(run_at))
 
 
-def monthly_figures(totals: DataFrame) -> DataFrame:
-    """The monthly mart's columns from deal totals per ``created_month``."""
+def monthly_figures(totals: DataFrame, *keep: str) -> DataFrame:
+    """The monthly mart's columns from deal totals per ``created_month``, followed by the ``keep`` columns."""
     renamed = (f"{measure} as {column}" for column, measure in _MONTHLY_MEASURES.items())
-    return with_averages(totals).selectExpr("created_month", *renamed)
+    return with_averages(totals).selectExpr("created_month", *renamed, *keep)
 
 
 def build_monthly_mart(deals: DataFrame, run_at: datetime) -> DataFrame:
@@ -68,14 +69,15 @@ def build_monthly_mart(deals: DataFrame, run_at: datetime) -> DataFrame:
     return monthly_figures(deal_totals(deals, "created_month")).withColumn("mart_updated_at", F.lit(run_at))
 
 
-def monthly_table(spark: SparkSession, output: str) -> Table:
+class MonthlyTable(Table):
     """The stored monthly mart below an output folder, with one partition per month."""
-    return Table(spark, f"{output}/monthly_mart", partition_by="created_month")
 
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, f"{output}/monthly_mart", partition_by="created_month")
 
-def spread_months(mart: DataFrame) -> DataFrame:
-    """Deal the months out to several tasks. Spark would leave so few rows to one, which writes file after file."""
-    return mart.repartition(min(mart.sparkSession.sparkContext.defaultParallelism, 16), "created_month")
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        # Spark would leave so few rows to one task, which then writes file after file.
+        return super()._write(rows.repartition(_MONTH_WRITERS, "created_month"), name)
 
 
 def reconcile_months(deals: DataFrame, marts: Mapping[str, DataFrame], empty_is_zero: bool = False) -> DataFrame:
@@ -103,6 +105,6 @@ def sales_mart(spark: SparkSession, data_dir: str, output: str | None = None, ru
 
 def monthly_mart(spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
     """Write the monthly sales mart in full, replacing all earlier months, and return its rows."""
-    table = monthly_table(spark, output or new_folder(spark))
-    table.replace(spread_months(build_monthly_mart(enriched_deals_view(spark, data_dir, run_at), run_at)))
+    table = MonthlyTable(spark, output or new_folder(spark))
+    table.replace(build_monthly_mart(enriched_deals_view(spark, data_dir, run_at), run_at))
     return table.read()

@@ -5,10 +5,12 @@ subtracted again. *Averages* are quotients of two totals. Marts, subtotals, repo
 mart all pick from these, and Spark prunes the ones that a query does not select.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.plans.deals.enrichment import CLOSED, CLOSED_OTHER, LOST, OPEN, WON
+from martwright.plans.deals.enrichment import CLOSED, CLOSED_OTHER, LOST, OPEN, WON, enrich_deals
 
 _IS_OPEN, _IS_CLOSED = f"open_closed_status = '{OPEN}'", f"open_closed_status = '{CLOSED}'"
 _IS_WON, _IS_LOST = f"deal_status = '{WON}'", f"deal_status = '{LOST}'"
@@ -54,6 +56,8 @@ _QUOTIENTS = {
 
 TOTALS = [*_COUNTS, *_SUMS]
 
+_EPOCH = date(1970, 1, 1)
+
 
 def deal_totals(deals: DataFrame, *keys: Column | str) -> DataFrame:
     """All totals of enriched deals per group. None is ever null."""
@@ -63,6 +67,22 @@ def deal_totals(deals: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def dateless_totals(staged: DataFrame, *keys: str) -> DataFrame:
+    """The totals of staged deals with ages as of 1970. They can be stored, and ``as_of`` dates them later."""
+    return deal_totals(enrich_deals(staged, _EPOCH), *keys)
+
+
+def as_of(dateless: DataFrame, today: Column) -> DataFrame:
+    """Move the ages in ``dateless_totals`` on to a date."""
+    days = F.unix_date(today)
+    return dateless.withColumns(
+        {
+            "total_age_days": F.col("total_age_days") + F.col("aged_deal_count") * days,
+            "total_days_since_contact": F.col("total_days_since_contact") + F.col("contacted_deal_count") * days,
+        }
+    )
+
+
 def summed_totals() -> list[Column]:
     """The aggregates that combine rows of totals into coarser groups."""
     return [F.expr(f"sum({name}) as {name}") for name in TOTALS]

@@ -5,15 +5,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.defaults import midnight
-from martwright.operators.merge import merge_latest, with_merge_action
-from martwright.plans.deals.staging import REPORTED_COLUMNS, VERSION_ORDER, extracted_before, stage_deals
+from martwright.operators.merge import describe_merge, newer_rows
+from martwright.plans.deals.staging import (
+    REPORTED_COLUMNS,
+    VERSION_COLUMNS,
+    VERSION_ORDER,
+    extracted_before,
+    type_deals,
+)
 from martwright.sources.raw import read_raw
 from martwright.sources.tables import KeyedTable
-from martwright.workspace import new_folder
+from martwright.workspace import new_folder, side_by_side
 
 LAST_LOAD_AT = midnight(2026, 2, 15)
 
 
+def merge_deals(current: KeyedTable, raw_batch: DataFrame, tag: str | None = None) -> None:
+    """Stage raw rows into a table of current deals. Only the rows that beat the stored ones are written."""
+    winners = newer_rows(current, type_deals(raw_batch, only=VERSION_COLUMNS), VERSION_ORDER)
+    current.upsert(type_deals(winners), tag)
+
+
 class DealLoader:
     """The current deals below an output folder, with all staged columns, and the rows that name no deal."""
 
@@ -21,16 +33,17 @@ class DealLoader:
         self.current = KeyedTable(spark, f"{output}/current_deals", ["deal_id"])
         self.without_id = KeyedTable(spark, f"{output}/deals_without_id", ["_airbyte_raw_id"])
 
-    def merge(self, raw_batch: DataFrame) -> DataFrame:
-        """Merge a batch and return the ``merge_action`` for each of its deals.
+    def merge(self, raw_batch: DataFrame) -> None:
+        """Merge a batch without restaging the stored deals. Merging it again changes nothing."""
+        side_by_side(
+            raw_batch.sparkSession,
+            lambda: merge_deals(self.current, raw_batch.where("id is not null")),
+            lambda: self.without_id.upsert(raw_batch.where("id is null").distinct()),
+        )
 
-        Only the batch is staged, and only its winning rows are written. Merging it again changes nothing.
-        """
-        self.without_id.upsert(raw_batch.where("id is null").distinct())
-        batch = stage_deals(raw_batch.where("id is not null"))
-        before = self.current.read() if self.current.exists() else batch.limit(0)
-        merge_latest(self.current, batch, VERSION_ORDER)
-        return with_merge_action(batch, before, ["deal_id"], VERSION_ORDER).select("deal_id", "merge_action")
+    def describe(self, raw_batch: DataFrame) -> DataFrame:
+        """The current deals with the ``merge_action`` of the batch that was merged last."""
+        return describe_merge(self.current, type_deals(raw_batch.where("id is not null"), only=["deal_id"]))
 
 
 def deal_merge_load(
@@ -45,6 +58,6 @@ def deal_merge_load(
     loader = DealLoader(spark, output or new_folder(spark))
     if not loader.current.exists():
         loader.merge(raw.where(extracted_before(last_load_at)))
-    actions = loader.merge(raw.where(~extracted_before(last_load_at)))
-    merged = loader.current.read().join(actions, "deal_id", "left")
-    return merged.selectExpr(*REPORTED_COLUMNS, "coalesce(merge_action, 'untouched') as merge_action")
+    batch = raw.where(~extracted_before(last_load_at))
+    loader.merge(batch)
+    return loader.describe(batch).selectExpr(*REPORTED_COLUMNS, "merge_action")

@@ -4,19 +4,20 @@ Every full read starts a new sync generation. A deal that was deleted in the CRM
 generations, which is how a snapshot run learns to close it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.defaults import RUN_AT, midnight
 from martwright.operators.data_tests import not_null, run_tests, unique
+from martwright.operators.latest import latest_per_key
 from martwright.operators.snapshot import Snapshot
 from martwright.operators.stacking import stack
-from martwright.plans.deals.staging import change_time, from_raw, stage_deals
+from martwright.plans.deals.staging import VERSION_COLUMNS, VERSION_ORDER, change_time, from_raw, type_deals
 from martwright.sources.raw import read_raw
-from martwright.workspace import new_folder
+from martwright.workspace import materialize, new_folder
 
 # When each sync generation ended, starting with generation 1. The last one is still running.
 GENERATION_ENDS = (midnight(2025, 7, 1), midnight(2026, 1, 1), RUN_AT)
@@ -42,20 +43,38 @@ def open_snapshot(spark: SparkSession, output: str) -> Snapshot:
     return Snapshot(spark, f"{output}/deal_snapshot", key="deal_id", updated_at="snapshot_updated_at")
 
 
-def snapshot_source(staged: DataFrame, run_at: datetime, columns: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+def snapshot_source(
+    staged: DataFrame, run_at: datetime | Column, columns: Sequence[str] = TRACKED_COLUMNS
+) -> DataFrame:
     """What a run offers to the snapshot. A deal without any time of its own counts as changed now."""
     timed = staged.withColumn("snapshot_updated_at", F.coalesce(change_time(), F.lit(run_at)))
     return timed.where("deal_id is not null").selectExpr(*columns, "snapshot_updated_at")
 
 
 def generation_runs(
-    raw: DataFrame, run_times: Sequence[datetime], columns: Sequence[str] = TRACKED_COLUMNS
-) -> Iterator[tuple[DataFrame, datetime]]:
-    """The source and the time of one run per generation. Rows of unknown generation join the last run."""
-    generation = F.coalesce(from_raw("airbyte_generation_id"), F.lit(len(run_times)))
-    run_no = F.least(F.greatest(generation, F.lit(1)), F.lit(len(run_times)))
-    for number, run_at in enumerate(run_times, start=1):
-        yield snapshot_source(stage_deals(raw.where(run_no == number)), run_at, columns), run_at
+    raw: DataFrame, run_times: Sequence[datetime], columns: Sequence[str] = TRACKED_COLUMNS, skip: int = 0
+) -> list[tuple[DataFrame, datetime]]:
+    """The source and the time of one run per generation, after the first ``skip`` runs.
+
+    Rows of unknown generation join the last run. All runs are staged in one pass over the raw rows.
+    """
+    last_run = len(run_times)
+    if skip == last_run:
+        return []
+    if skip:
+        # Comparing the bare text lets Parquet pass over the row groups of the earlier generations.
+        spelled = F.col("_airbyte_generation_id")
+        raw = raw.where(spelled.isNull() | ~spelled.isin([str(taken) for taken in range(1, skip + 1)]))
+    generation = F.coalesce(from_raw("airbyte_generation_id"), F.lit(last_run))
+    numbered = raw.withColumn("run_no", F.least(F.greatest(generation, F.lit(1)), F.lit(last_run)).cast("int"))
+    versions = type_deals(numbered, only=VERSION_COLUMNS)
+    staged = type_deals(latest_per_key(versions, ["run_no", "deal_id"], VERSION_ORDER))
+    run_time = F.element_at(F.lit(list(run_times)), F.col("run_no"))
+    sources = materialize(snapshot_source(staged, run_time, ["run_no", *columns]), partition_by="run_no")
+    return [
+        (sources.where(F.col("run_no") == run_no).drop("run_no"), run_at)
+        for run_no, run_at in enumerate(run_times[skip:], start=skip + 1)
+    ]
 
 
 def version_periods(raw: DataFrame, run_times: Sequence[datetime] = GENERATION_ENDS) -> list[DataFrame]:
@@ -88,7 +107,8 @@ def deal_snapshot(
     Runs that the snapshot in ``output`` has already had are not taken again.
     """
     snapshot = open_snapshot(spark, output or new_folder(spark))
-    for source, run_at in generation_runs(read_raw(spark, data_dir, "raw_deals"), run_times):
+    taken = sum(map(snapshot.has_passed, run_times))
+    for source, run_at in generation_runs(read_raw(spark, data_dir, "raw_deals"), run_times, skip=taken):
         snapshot.take(source, run_at)
     history = snapshot.read()
     failures = run_tests(history, SNAPSHOT_TESTS).failures

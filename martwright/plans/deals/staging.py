@@ -1,13 +1,14 @@
 """Staged deals: the raw CRM text renamed and typed, and the latest extracted version of each deal."""
 
-from datetime import datetime
+from collections.abc import Collection, Iterable
+from datetime import datetime, timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.casts import safe_cast
-from martwright.functions.dates import utc_date
+from martwright.functions.dates import date_of, utc_date
 from martwright.functions.json import first_scalar
 from martwright.operators.data_tests import not_null, unique
 from martwright.operators.latest import latest_per_key
@@ -15,6 +16,9 @@ from martwright.sources.raw import DEAL_FIELDS, read_raw
 
 # Of two versions of a deal the greater in this order is current. The record id makes the order total.
 VERSION_ORDER = ["airbyte_extracted_at", "updated_at", "hs_last_modified_at", "airbyte_raw_id"]
+VERSION_COLUMNS = ["deal_id", *VERSION_ORDER]
+# Retained JSON text. It is most of the bytes of a long row, and no mart reads it.
+JSON_COLUMNS = ["contact_ids_json", "company_ids_json", "line_items_json", "properties_json"]
 
 STAGED_DEAL_TESTS = [*not_null("deal_id", "pipeline_id", "deal_stage_id"), *unique("deal_id")]
 
@@ -33,39 +37,58 @@ REPORTED_COLUMNS = """
     analytics_source analytics_latest_source properties_json line_items_json
 """.split()
 
-_FIELDS = {field.staged: field for field in DEAL_FIELDS}
+_BY_STAGED_NAME = {field.staged: field for field in DEAL_FIELDS}
+# The staged columns that are taken from another staged column, with that column and the way.
+_EXTRACTED = {
+    "primary_company_id_from_array": ("company_ids_json", first_scalar),
+    "close_date": ("close_at", utc_date),
+}
 
 
 @cache
 def from_raw(staged: str) -> Column:
     """The expression that computes a staged column from the raw table."""
-    return safe_cast(F.col(_FIELDS[staged].raw), _FIELDS[staged].target_type)
+    field = _BY_STAGED_NAME[staged]
+    return safe_cast(F.col(field.raw), field.target_type)
 
 
-@cache
-def _typed_columns() -> list[Column]:
-    return [from_raw(name).alias(name) for name in _FIELDS]
+def raw_columns(staged: Iterable[str]) -> list[str]:
+    """The raw columns that some staged columns come from."""
+    sources = (_EXTRACTED[name][0] if name in _EXTRACTED else name for name in staged)
+    return list(dict.fromkeys(_BY_STAGED_NAME[name].raw for name in sources))
 
 
+# Declaring an expression takes many calls to the JVM, so each is declared once.
 @cache
-def _extracted_columns() -> dict[str, Column]:
-    return {
-        "primary_company_id_from_array": first_scalar(F.col("company_ids_json")),
-        "close_date": utc_date("close_at"),
-    }
+def _staged_column(name: str) -> Column:
+    if name in _EXTRACTED:
+        source, extract = _EXTRACTED[name]
+        return extract(F.col(source)).alias(name)
+    return from_raw(name).alias(name)
 
 
-def type_deals(raw: DataFrame) -> DataFrame:
-    """Rename and type every raw row. Unreadable text becomes null; strings stay as they are."""
-    return raw.select(_typed_columns()).withColumns(_extracted_columns())
+def type_deals(rows: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """Rename and type the raw columns of ``rows``. Unreadable text becomes null; strings stay as they are.
 
+    With ``only``, just those staged columns are made, and a later call makes the rest. Jobs thus choose
+    among versions by a few columns, and pay for the others only on the rows that win.
+    """
+    columns = rows.columns
+    pending = {
+        field.raw: field.staged
+        for field in DEAL_FIELDS
+        if field.raw in columns and (only is None or field.staged in only)
+    }
+    if not pending:
+        return rows
+    extracted = [name for name, (source, _) in _EXTRACTED.items() if source in pending.values()]
+    typed = rows.select("*", *map(_staged_column, pending.values())).drop(*pending)
+    return typed.select("*", *map(_staged_column, extracted)) if extracted else typed
 
-def stage_deals(raw: DataFrame) -> DataFrame:
-    """The current version of each deal. All rows without an id count as one deal.
 
-    Only the three times that decide are read on every row; the rest is typed on the rows that win.
-    """
-    return type_deals(latest_per_key(raw, ["id"], [from_raw(name) for name in VERSION_ORDER]))
+def stage_deals(raw: DataFrame) -> DataFrame:
+    """The current version of each deal. All rows without an id count as one deal."""
+    return type_deals(latest_per_key(type_deals(raw, only=VERSION_COLUMNS), ["deal_id"], VERSION_ORDER))
 
 
 def change_time() -> Column:
@@ -75,12 +98,14 @@ def change_time() -> Column:
 
 def extracted_before(instant: datetime) -> Column:
     """Whether a raw row is known to have been extracted before an instant. Never null."""
-    return F.coalesce(from_raw("airbyte_extracted_at") < F.lit(instant), F.lit(False))
+    # No offset shifts a time by more than a day. Comparing the bare text lets Parquet skip later row groups.
+    could_be = F.col("_airbyte_extracted_at") < date_of(instant + timedelta(days=2)).isoformat()
+    return could_be & F.coalesce(from_raw("airbyte_extracted_at") < F.lit(instant), F.lit(False))
 
 
-def staged_deals_view(spark: SparkSession, folder: str) -> DataFrame:
+def staged_deals_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw deals of a data folder and offer them to SQL as the view ``stg_deals``."""
-    staged = stage_deals(read_raw(spark, folder, "raw_deals"))
+    staged = stage_deals(read_raw(spark, data_dir, "raw_deals"))
     staged.createOrReplaceTempView("stg_deals")
     return staged
 

@@ -9,9 +9,10 @@ from martwright.defaults import RUN_AT, midnight
 from martwright.functions.dates import date_of, month_range, shift_months, utc_month
 from martwright.functions.decimals import exact_subtract, zero
 from martwright.operators.latest import latest_per_key
+from martwright.operators.stacking import literal_rows
 from martwright.plans.deals.enrichment import LOST, OPEN, WON
 from martwright.plans.deals.staging import VERSION_ORDER
-from martwright.plans.history.versions import STATE_COLUMNS, dated_extracts, deal_versions, history_order
+from martwright.plans.history.versions import STATE_COLUMNS, dated_extracts, deal_timelines, history_order
 from martwright.sources.raw import read_raw
 
 # The first month start after the sync began.
@@ -109,7 +110,7 @@ def value_waterfall(extracts: DataFrame, start: datetime, end: datetime) -> Data
         """stack(3, 'start', old_deals, old_value, moved, moved_deals, moved_value, 'end', new_deals, new_value)
            as (movement, deals, amount)"""
     )
-    every_movement = extracts.sparkSession.range(1).select(F.explode(F.lit(MOVEMENTS)).alias("movement"))
+    every_movement = literal_rows(extracts.sparkSession, [(name,) for name in MOVEMENTS], "movement string")
     return _sum_with_zeros(entries.where("movement is not null"), every_movement)
 
 
@@ -144,7 +145,8 @@ def _sum_with_zeros(entries: DataFrame, all_keys: DataFrame) -> DataFrame:
 
 def deals_as_of(spark: SparkSession, data_dir: str, instant: datetime = PAST_INSTANT) -> DataFrame:
     """Show every deal as it stood at a past instant, beside how it stands now."""
-    return states_as_of(deal_versions(read_raw(spark, data_dir, "raw_deals")), instant)
+    timelines = deal_timelines(read_raw(spark, data_dir, "raw_deals"))
+    return timelines.transform(lambda versions: states_as_of(versions, instant)).rows()
 
 
 def open_value_by_month(

@@ -7,27 +7,31 @@ from martwright.functions.dates import MICROS_PER_DAY, elapsed_micros
 from martwright.functions.decimals import ratio, sum_if
 from martwright.operators.markov import goal_chances
 from martwright.operators.quantiles import percentile, with_cumulative_counts
-from martwright.operators.windows import Next, Previous, RunningSum
+from martwright.operators.windows import Next, Previous, RunningSum, Sequences
 from martwright.plans.deals.enrichment import OPEN, WON
-from martwright.plans.history.versions import along_history, deal_versions
+from martwright.plans.history.versions import deal_timelines
 from martwright.sources.raw import read_raw
 
 
-def stage_entries(versions: DataFrame) -> DataFrame:
+def stage_entries(timelines: Sequences) -> Sequences:
     """The versions with which a deal entered a stage, and ``from_stage_id`` unless it was its first."""
-    staged = versions.where("deal_stage_id is not null")
-    compared = along_history(staged, ["deal_stage_id"], from_stage_id=Previous("deal_stage_id"))
-    return compared.where("deal_stage_id is distinct from from_stage_id")
+    return (
+        timelines.where("deal_stage_id is not null")
+        .select("valid_from", "deal_stage_id")
+        .with_windows(["valid_from"], from_stage_id=Previous("deal_stage_id"))
+        .where("deal_stage_id is distinct from from_stage_id")
+    )
 
 
-def count_transitions(versions: DataFrame, stages: DataFrame) -> DataFrame:
+def count_transitions(timelines: Sequences, stages: DataFrame) -> DataFrame:
     """The moves and deals between each pair of stages, with their labels and the move's direction."""
 
     def listed(side: str) -> DataFrame:
         return stages.select(F.col("deal_stage_id").alias(f"{side}_stage_id"), F.struct("*").alias(f"{side}_stage"))
 
     pairs = (
-        stage_entries(versions)
+        stage_entries(timelines)
+        .rows()
         .where("from_stage_id is not null")
         .groupBy("from_stage_id", F.col("deal_stage_id").alias("to_stage_id"))
         .agg(F.count("*").alias("moves"), F.count_distinct("deal_id").alias("deals"))
@@ -51,9 +55,9 @@ def count_transitions(versions: DataFrame, stages: DataFrame) -> DataFrame:
     )
 
 
-def measure_stays(versions: DataFrame) -> DataFrame:
+def measure_stays(timelines: Sequences) -> DataFrame:
     """The number of stays in each stage and the exact mean, median and 90th percentile of their days."""
-    stays = along_history(stage_entries(versions), ["deal_stage_id"], left_at=Next("valid_from"))
+    stays = stage_entries(timelines).with_windows(["valid_from"], left_at=Next("valid_from")).rows()
     days = elapsed_micros("valid_from", "left_at") / MICROS_PER_DAY
     lengths = stays.groupBy("deal_stage_id", days.alias("days")).agg(F.count("*").alias("stays"))
     finished = sum_if(F.isnotnull("days"), F.col("stays"))
@@ -70,7 +74,7 @@ def measure_stays(versions: DataFrame) -> DataFrame:
     )
 
 
-def build_funnel(versions: DataFrame, stages: DataFrame) -> DataFrame:
+def build_funnel(timelines: Sequences, stages: DataFrame) -> DataFrame:
     """For each listed stage that does not close a deal: the deals that got this far, further, and won.
 
     A deal is counted once, at its furthest stage in a sales process, and the counts are then summed
@@ -78,14 +82,18 @@ def build_funnel(versions: DataFrame, stages: DataFrame) -> DataFrame:
     """
     working = stages.where("not is_closing")
     place = ["pipeline_id", "display_order"]
-    visits = versions.groupBy("deal_id", "deal_stage_id").agg(F.max(F.struct("valid_from", "deal_status")).alias("end"))
-    # Visits to other stages stay in as a null process, since the deal's last version may be among them.
-    furthest = (
-        visits.join(working.select("deal_stage_id", *place), "deal_stage_id", "left")
-        .groupBy("deal_id", "pipeline_id")
-        .agg(F.max("display_order").alias("display_order"), F.max("end").alias("end"))
-        .withColumn("is_won", F.max("end").over(Window.partitionBy("deal_id"))["deal_status"] == WON)
-    )
+
+    def furthest_places(versions: DataFrame) -> DataFrame:
+        visits = versions.groupBy("deal_id", "deal_stage_id").agg(F.expr("max((valid_from, deal_status)) as last"))
+        # Visits to other stages stay in as a null process, since the deal's last version may be among them.
+        return (
+            visits.join(working.select("deal_stage_id", *place), "deal_stage_id", "left")
+            .groupBy("deal_id", "pipeline_id")
+            .agg(F.max("display_order").alias("display_order"), F.max("last").alias("last"))
+            .withColumn("is_won", F.max("last").over(Window.partitionBy("deal_id"))["deal_status"] == WON)
+        )
+
+    furthest = timelines.transform(furthest_places).rows()
     stopped = furthest.groupBy(place).agg(F.count("*").alias("deals"), F.count_if("is_won").alias("wins"))
 
     onward = Window.partitionBy("pipeline_id").orderBy(F.desc("display_order"))
@@ -103,17 +111,16 @@ def build_funnel(versions: DataFrame, stages: DataFrame) -> DataFrame:
     return funnel.where("deal_stage_id is not null").withColumns(rates)
 
 
-def observed_moves(versions: DataFrame) -> DataFrame:
+def observed_moves(timelines: Sequences) -> DataFrame:
     """The stage moves of all deals up to the first time each closed, counted as ``goal_chances`` needs."""
-    relevant = versions.withColumn("closes", (F.col("deal_status") != OPEN).cast("int")).where(
-        "closes = 1 or deal_stage_id is not null"
+    closes = (F.col("deal_status") != OPEN).cast("int").alias("closes")
+    path = (
+        timelines.select("valid_from", "deal_stage_id", "deal_status", closes)
+        .where("closes = 1 or deal_stage_id is not null")
+        .with_windows(["valid_from"], came_from=Previous("deal_stage_id"), closings=RunningSum("closes"))
+        .rows()
+        .where("closings = closes")
     )
-    path = along_history(
-        relevant,
-        ["deal_stage_id", "deal_status", "closes"],
-        came_from=Previous("deal_stage_id"),
-        closings=RunningSum("closes"),
-    ).where("closings = closes")
     arrivals = path.groupBy("came_from", F.expr("if(closes = 0, deal_stage_id, null) as stage")).agg(
         F.count("*").alias("arrivals"), F.count_if(F.col("deal_status") == WON).alias("wins")
     )
@@ -126,22 +133,22 @@ def observed_moves(versions: DataFrame) -> DataFrame:
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how deals move between stages, with readable names and the direction of each move."""
-    versions = deal_versions(read_raw(spark, data_dir, "raw_deals"))
-    return count_transitions(versions, read_raw(spark, data_dir, "deal_stages"))
+    timelines = deal_timelines(read_raw(spark, data_dir, "raw_deals"))
+    return count_transitions(timelines, read_raw(spark, data_dir, "deal_stages"))
 
 
 def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long deals stay in each stage. A deal's last stay is ongoing and has no length."""
-    return measure_stays(deal_versions(read_raw(spark, data_dir, "raw_deals")))
+    return measure_stays(deal_timelines(read_raw(spark, data_dir, "raw_deals")))
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sales funnel: how many deals reached each stage, went further and were won in the end."""
-    versions = deal_versions(read_raw(spark, data_dir, "raw_deals"))
-    return build_funnel(versions, read_raw(spark, data_dir, "deal_stages"))
+    timelines = deal_timelines(read_raw(spark, data_dir, "raw_deals"))
+    return build_funnel(timelines, read_raw(spark, data_dir, "deal_stages"))
 
 
 def stage_win_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each stage's chance of ending in a win from observed moves, to check the configured ones."""
-    chances = goal_chances(observed_moves(deal_versions(read_raw(spark, data_dir, "raw_deals"))))
+    chances = goal_chances(observed_moves(deal_timelines(read_raw(spark, data_dir, "raw_deals"))))
     return chances.toDF("deal_stage_id", "moves_out", "win_chance")

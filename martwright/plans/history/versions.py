@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.decimals import plain_text, sum_if
 from martwright.operators.latest import latest_per_key
-from martwright.operators.windows import Next, Previous, Rank, WindowFunction, with_windows
-from martwright.plans.deals.enrichment import OPEN, with_business_columns
-from martwright.plans.deals.staging import VERSION_ORDER, change_time, type_deals
+from martwright.operators.windows import Next, Previous, Rank, Sequences
+from martwright.plans.deals.enrichment import OPEN, with_status_and_value
+from martwright.plans.deals.staging import VERSION_COLUMNS, VERSION_ORDER, change_time, type_deals
 from martwright.sources.raw import read_raw
 
 # What the history tells of a deal in each of its versions.
@@ -20,17 +20,31 @@ WATCHED_FIELDS = "deal_stage_id deal_status amount close_date hubspot_owner_id h
 
 
 def dated_extracts(raw: DataFrame) -> DataFrame:
-    """The typed raw rows with business columns and their change time as ``valid_from``.
+    """The typed raw rows with their status and value, and their change time as ``valid_from``.
 
     Rows without a deal id or without any time have no place in a history and are left out.
     """
-    extracts = with_business_columns(type_deals(raw)).withColumn("valid_from", change_time())
-    return extracts.where("deal_id is not null and valid_from is not null")
+    return with_status_and_value(type_deals(_dated(raw)))
 
 
 def deal_versions(raw: DataFrame) -> DataFrame:
-    """One row per deal and change time: of several extracts, the one that staging would prefer."""
-    return latest_per_key(dated_extracts(raw), ["deal_id", "valid_from"], VERSION_ORDER)
+    """One row per deal and change time: of several ``dated_extracts``, the one that staging would prefer."""
+    return with_status_and_value(type_deals(latest_per_key(_dated(raw), ["deal_id", "valid_from"], VERSION_ORDER)))
+
+
+def extracts_by_deal(raw: DataFrame) -> Sequences:
+    """The raw rows of each deal, with just the ``VERSION_COLUMNS`` typed."""
+    return Sequences.of(type_deals(raw.where("id is not null"), only=VERSION_COLUMNS), ["deal_id"])
+
+
+def deal_timelines(raw: DataFrame) -> Sequences:
+    """The ``deal_versions`` of each deal, ready for windows over ``valid_from`` and for grouping by deal."""
+    return extracts_by_deal(raw).transform(deal_versions)
+
+
+def _dated(raw: DataFrame) -> DataFrame:
+    extracts = type_deals(raw, only=VERSION_COLUMNS).withColumn("valid_from", change_time())
+    return extracts.where("deal_id is not null and valid_from is not null")
 
 
 def history_order() -> Column:
@@ -41,43 +55,47 @@ def history_order() -> Column:
     return F.struct("valid_from", *VERSION_ORDER)
 
 
-def along_history(versions: DataFrame, columns: list[str], **functions: WindowFunction) -> DataFrame:
-    """Keep ``columns`` and add window functions over each deal's versions in time order."""
-    return with_windows(versions.selectExpr("deal_id", "valid_from", *columns), ["deal_id"], ["valid_from"], functions)
-
-
-def history_periods(versions: DataFrame) -> DataFrame:
+def history_periods(timelines: Sequences) -> DataFrame:
     """Number each deal's versions and end each where the next begins."""
     details = ["airbyte_raw_id", *STATE_COLUMNS]
-    periods = along_history(versions, details, valid_to=Next("valid_from"), version_no=Rank())
-    return periods.selectExpr("deal_id", "valid_from", "valid_to", "version_no", *details)
+    return (
+        timelines.select("valid_from", *details)
+        .with_windows(["valid_from"], valid_to=Next("valid_from"), version_no=Rank())
+        .select("valid_from", "valid_to", "version_no", *details)
+        .rows()
+    )
 
 
-def field_changes(versions: DataFrame) -> DataFrame:
+def field_changes(timelines: Sequences) -> DataFrame:
     """One row per version and watched field that differs from the version before, with both values as text."""
     # Each typed value has one spelling, so comparing the texts compares the values.
-    as_text = versions.withColumn("values", F.array(*(plain_text(F.col(field)) for field in WATCHED_FIELDS)))
-    fields = F.arrays_zip(F.lit(WATCHED_FIELDS), "old_values", "values")
+    values = F.array(*(plain_text(F.col(field)) for field in WATCHED_FIELDS))
     return (
-        along_history(as_text, ["values"], old_values=Previous("values"))
+        timelines.select("valid_from", values.alias("values"))
+        .with_windows(["valid_from"], old_values=Previous("values"))
+        .rows()
         .where("old_values != values")
-        .select("deal_id", "valid_from", F.inline(fields))
+        .select("deal_id", "valid_from", F.inline(F.arrays_zip(F.lit(WATCHED_FIELDS), "old_values", "values")))
         .toDF("deal_id", "changed_at", "field_name", "old_value", "new_value")
         .where("old_value is distinct from new_value")
     )
 
 
-def slipped_deals(versions: DataFrame) -> DataFrame:
+def slipped_deals(timelines: Sequences) -> DataFrame:
     """The deals whose planned close date was pushed back at least once while they were open."""
-    # Versions without a plan form a sequence of their own. They only serve to find the latest status.
-    marked = versions.selectExpr(
-        "deal_id", "valid_from", "deal_status", f"if(deal_status = '{OPEN}', close_date, null) as planned"
-    ).withColumn("has_plan", F.isnotnull("planned"))
-    plans = with_windows(marked, ["deal_id", "has_plan"], ["valid_from"], {"planned_before": Previous("planned")})
+    planned = F.when(F.col("deal_status") == OPEN, F.col("close_date")).alias("planned")
+    # Versions without a plan sort before all others. They only serve to find the latest status.
+    plans = timelines.select("valid_from", "deal_status", planned).with_windows(
+        [F.isnotnull("planned"), "valid_from"], planned_before=Previous("planned")
+    )
+    return plans.transform(_slippage).rows().where("pushes > 0")
+
+
+def _slippage(plans: DataFrame) -> DataFrame:
     shift = F.datediff("planned", "planned_before")
-    planned_at = F.when(F.col("has_plan"), F.col("valid_from"))
+    planned_at = F.when(F.isnotnull("planned"), F.col("valid_from"))
     first, last = F.min_by("planned", planned_at), F.max_by("planned", planned_at)
-    deals = plans.groupBy("deal_id").agg(
+    return plans.groupBy("deal_id").agg(
         F.count_if(shift > 0).alias("pushes"),
         F.count_if(shift < 0).alias("pulls"),
         sum_if(shift > 0, shift).alias("pushed_days"),
@@ -86,19 +104,18 @@ def slipped_deals(versions: DataFrame) -> DataFrame:
         F.datediff(last, first).alias("net_slip_days"),
         F.max_by("deal_status", "valid_from").alias("latest_status"),
     )
-    return deals.where("pushes > 0")
 
 
 def deal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every deal's versions with their validity periods. Late rows take their place by change time."""
-    return history_periods(deal_versions(read_raw(spark, data_dir, "raw_deals")))
+    return history_periods(deal_timelines(read_raw(spark, data_dir, "raw_deals")))
 
 
 def deal_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change of a deal's stage, status, amount, close date, owner, team or sales process."""
-    return field_changes(deal_versions(read_raw(spark, data_dir, "raw_deals")))
+    return field_changes(deal_timelines(read_raw(spark, data_dir, "raw_deals")))
 
 
 def close_date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the deals whose planned close date keeps being pushed back, and by how much."""
-    return slipped_deals(deal_versions(read_raw(spark, data_dir, "raw_deals")))
+    return slipped_deals(deal_timelines(read_raw(spark, data_dir, "raw_deals")))

@@ -63,7 +63,7 @@ def monthly_health(runs: DataFrame) -> DataFrame:
 def outages(runs: DataFrame) -> DataFrame:
     """One row per unbroken streak of failed final runs of a target, with the success that ended it."""
     runs = runs.selectExpr("target_table", "started_at", "run_id", "completed_at", "failed", "int(not failed) as ok")
-    counted = with_windows(runs, ["target_table"], ["started_at", "run_id"], {"successes": RunningSum("ok")})
+    counted = with_windows(runs, ["target_table"], ["started_at", "run_id"], successes=RunningSum("ok"))
     # A streak and the success that ends it have the same number of successes before them.
     streaks = counted.groupBy("target_table", F.col("successes") - F.col("ok")).agg(
         F.min(F.struct("started_at", "run_id")).alias("first"),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from martwright.defaults import midnight
 from martwright.functions.dates import utc_date
+from martwright.operators.windows import Sequences
 from martwright.plans.deals.enrichment import OPEN, WON
 from martwright.plans.deals.staging import staged_deals_view
-from martwright.plans.history.versions import deal_versions
+from martwright.plans.history.versions import deal_timelines
 from martwright.plans.predictions.training import LinearModel, ModelStore
 from martwright.sources.raw import read_raw
 
@@ -31,8 +32,7 @@ def _size_class(number: Column) -> Column:
     return F.when(number > 0, F.floor(F.log2(number)))
 
 
-def opening_states(versions: DataFrame, train_before: datetime) -> DataFrame:
-    """The deals that began open: the features of their first version, and ``won`` and ``actual_days``."""
+def _first_and_last(versions: DataFrame) -> DataFrame:
     featured = versions.withColumns(
         {
             "contacts_class": _size_class(F.col("num_associated_contacts")),
@@ -40,11 +40,16 @@ def opening_states(versions: DataFrame, train_before: datetime) -> DataFrame:
             "planned_days_class": _size_class(F.datediff("close_date", utc_date("valid_from"))),
         }
     )
-    deals = featured.groupBy("deal_id").agg(
+    return featured.groupBy("deal_id").agg(
         F.min_by(F.struct("valid_from", "deal_status", *_OPENING_FEATURES), "valid_from").alias("first"),
         F.max_by("deal_status", "valid_from").alias("last_status"),
         F.min(F.when(F.col("deal_status") != OPEN, F.col("valid_from"))).alias("first_closed_at"),
     )
+
+
+def opening_states(timelines: Sequences, train_before: datetime) -> DataFrame:
+    """The deals that began open: the features of their first version, and ``won`` and ``actual_days``."""
+    deals = timelines.transform(_first_and_last).rows()
     return deals.where(F.col("first.deal_status") == OPEN).select(
         "deal_id",
         *(f"first.{feature}" for feature in _OPENING_FEATURES),
@@ -54,15 +59,15 @@ def opening_states(versions: DataFrame, train_before: datetime) -> DataFrame:
     )
 
 
-def predict_wins(versions: DataFrame, store: ModelStore, train_before: datetime) -> DataFrame:
+def predict_wins(timelines: Sequences, store: ModelStore, train_before: datetime) -> DataFrame:
     """The chance of a win of each deal first seen from the cut-off on, and whether it was won."""
-    examples = opening_states(versions, train_before).withColumn("label", F.col("won").cast("double"))
+    examples = opening_states(timelines, train_before).withColumn("label", F.col("won").cast("double"))
     return WIN_MODEL.score(examples, store).selectExpr("deal_id", "score as win_probability", "won")
 
 
-def predict_days_to_close(versions: DataFrame, store: ModelStore, train_before: datetime) -> DataFrame:
+def predict_days_to_close(timelines: Sequences, store: ModelStore, train_before: datetime) -> DataFrame:
     """The typical days to close of each deal first seen from the cut-off on, and the days it took."""
-    examples = opening_states(versions, train_before).withColumn("label", F.log1p("actual_days"))
+    examples = opening_states(timelines, train_before).withColumn("label", F.log1p("actual_days"))
     scored = CYCLE_MODEL.score(examples, store)
     return scored.selectExpr("deal_id", "expm1(greatest(score, 0)) as predicted_days", "actual_days")
 
@@ -85,16 +90,16 @@ def deal_win_model(
     spark: SparkSession, data_dir: str, output: str | None = None, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Learn how likely a new deal is to be won, from what was known when it first appeared."""
-    versions = deal_versions(read_raw(spark, data_dir, "raw_deals"))
-    return predict_wins(versions, ModelStore(spark, "deal_win_model", output), train_before)
+    timelines = deal_timelines(read_raw(spark, data_dir, "raw_deals"))
+    return predict_wins(timelines, ModelStore(spark, "deal_win_model", output), train_before)
 
 
 def deal_cycle_model(
     spark: SparkSession, data_dir: str, output: str | None = None, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Learn how many days a new deal will take to close, from what was known when it first appeared."""
-    versions = deal_versions(read_raw(spark, data_dir, "raw_deals"))
-    return predict_days_to_close(versions, ModelStore(spark, "deal_cycle_model", output), train_before)
+    timelines = deal_timelines(read_raw(spark, data_dir, "raw_deals"))
+    return predict_days_to_close(timelines, ModelStore(spark, "deal_cycle_model", output), train_before)
 
 
 def deal_amount_model(

@@ -12,7 +12,7 @@ from martwright.operators.data_tests import not_null, unique
 from martwright.operators.reconcile import all_differences, reconcile
 from martwright.plans.products.staging import stg_products
 from martwright.sources.tables import publish
-from martwright.workspace import new_folder
+from martwright.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 HIGH_RATING = 4
 PREMIUM_PRICE = 100
 
+# The staged columns that the mart is computed from.
+CATALOG_INPUTS = ["product_category", "product_price", "rating_rate", "rating_count"]
 CATALOG_TESTS = [*not_null("product_category", "product_count"), *unique("product_category")]
 
 # Figures that can be added and subtracted across groups of products; the mart's means derive from them.
@@ -45,8 +47,8 @@ def category_totals(products: DataFrame) -> DataFrame:
     )
 
 
-def catalog_figures(totals: DataFrame) -> DataFrame:
-    """The mart's columns from ``category_totals``. A sum or mean of no values is null."""
+def catalog_figures(totals: DataFrame, *keep: str) -> DataFrame:
+    """The mart's columns from ``category_totals``, then the ``keep`` columns. A sum or mean of no values is null."""
     return totals.select(
         "product_category",
         "product_count",
@@ -58,6 +60,7 @@ def catalog_figures(totals: DataFrame) -> DataFrame:
         F.expr("if(voted_count > 0, vote_sum, null)").alias("total_rating_count"),
         "highly_rated_product_count",
         "premium_product_count",
+        *keep,
     )
 
 
@@ -87,9 +90,13 @@ def catalog_mart(spark: SparkSession, data_dir: str, output: str | None = None,
     return publish(build_catalog(stg_products(spark, data_dir), run_at), f"{output or new_folder(spark)}/catalog_mart")
 
 
-def catalog_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def catalog_reconcile(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Write the catalog mart and check that it holds the same products and value as staging."""
-    reconciled = reconcile_catalog(stg_products(spark, data_dir), catalog_mart(spark, data_dir, output))
+    products = materialize(stg_products(spark, data_dir).select(CATALOG_INPUTS))
+    mart = publish(build_catalog(products, run_at), f"{output or new_folder(spark)}/catalog_mart")
+    reconciled = materialize(reconcile_catalog(products, mart))
     differences = all_differences(reconciled)
     for difference in differences:
         log.error("The catalog mart does not reconcile: %s", difference)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.plans.products.responses import chosen_responses, run_outcomes
 from martwright.plans.steps import Outcome
 from martwright.sources.payloads import PRODUCT_COLUMNS, flatten_rating, unpack_products
-from martwright.sources.raw import SCHEMAS, read_raw
+from martwright.sources.raw import no_rows, read_raw
 from martwright.sources.tables import Table
 from martwright.workspace import materialize, new_folder
 
@@ -105,7 +105,7 @@ def product_ingest(spark: SparkSession, data_dir: str, output: str | None = None
         log.info("Loaded %d rows into %s", outcome.row_count, table.folder.path)
     else:
         log.error("Nothing was loaded into %s: %s", table.folder.path, *outcome.problems)
-    return table.read() if table.exists() else spark.createDataFrame([], SCHEMAS["raw_products"])
+    return table.read() if table.exists() else no_rows(spark, "raw_products")
 
 
 def product_ingest_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

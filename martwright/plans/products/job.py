@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from martwright.defaults import RUN_AT
 from martwright.operators.data_tests import run_tests
 from martwright.operators.reconcile import all_differences
+from martwright.operators.stacking import literal_rows
 from martwright.plans.monitoring.freshness import freshness_outcome
 from martwright.plans.products.catalog import CATALOG_TESTS, build_catalog, reconcile_catalog
 from martwright.plans.products.ingest import load_and_log
 from martwright.plans.products.responses import run_outcomes
 from martwright.plans.products.staging import STAGED_PRODUCT_TESTS, stage_products
 from martwright.plans.steps import Journal, Outcome, Step, run_name, run_steps
-from martwright.sources.raw import SCHEMAS, read_raw
-from martwright.sources.tables import Table
+from martwright.sources.raw import no_rows, read_raw
+from martwright.sources.tables import Table, publish
 from martwright.workspace import materialize, new_folder
 
 
@@ -77,15 +78,15 @@ def _sums(rows: DataFrame, *columns: str) -> tuple:
 def product_elt_run(
     spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Run the product job and report the status and figures of each of its five steps."""
-    outcomes = ProductJob(spark, data_dir, output or new_folder(spark), run_at).run()
+    """Run the product job, and publish and return the status and figures of each of its five steps."""
+    output = output or new_folder(spark)
+    outcomes = ProductJob(spark, data_dir, output, run_at).run()
     report = [
         (step_no, step, outcome.status, outcome.row_count, outcome.total_value)
         for step_no, (step, outcome) in enumerate(outcomes.items(), start=1)
     ]
-    return spark.createDataFrame(
-        report, "step_no int, step string, status string, row_count bigint, total_value decimal(38,9)"
-    )
+    schema = "step_no int, step string, status string, row_count bigint, total_value decimal(38,9)"
+    return publish(literal_rows(spark, report, schema), f"{output}/product_job_report")
 
 
 def product_elt_resume(
@@ -102,5 +103,5 @@ def product_elt_resume(
     if job.mart.exists():
         mart = job.mart.read()
     else:
-        mart = build_catalog(stage_products(spark.createDataFrame([], SCHEMAS["raw_products"]).limit(0)), run_at)
+        mart = build_catalog(stage_products(no_rows(spark, "raw_products")), run_at)
     return mart.withColumn("logged_runs", F.lit(job.run_log.read().count()).cast("bigint"))

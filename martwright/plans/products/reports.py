@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.decimals import exact_subtract, ratio
 from martwright.operators.joins import join_null_safe
 from martwright.operators.latest import latest_per_key
-from martwright.operators.windows import Next, Previous, Rank, Total, with_windows
+from martwright.operators.windows import Next, Previous, Rank, Sequences, Total, with_windows
 from martwright.plans.products.catalog import HIGH_RATING, PREMIUM_PRICE, catalog_figures, category_totals
 from martwright.plans.products.staging import LOAD_ORDER, stg_products, type_products
 from martwright.sources.raw import read_raw
@@ -17,7 +17,7 @@ def rank_categories(catalog: DataFrame) -> DataFrame:
     """Rank the rows of the catalog mart by value. Ties share a rank, and a null value comes last."""
     value = F.col("total_catalog_value")
     ranked = with_windows(
-        catalog, [], [value.isNull(), -value], {"value_rank": Rank(), "all_value": Total("total_catalog_value")}
+        catalog, [], [value.desc_nulls_last()], value_rank=Rank(), all_value=Total("total_catalog_value")
     )
     return ranked.select(
         "product_category",
@@ -54,18 +54,19 @@ def best_rated_products(products: DataFrame, per_category: int) -> DataFrame:
 
 
 def price_periods(raw_products: DataFrame) -> DataFrame:
-    """One row per unbroken run of loads in which a product had the same price."""
+    """One row per unbroken run of loads in which a product had the same price, with the prices around it."""
     loads = (
-        latest_per_key(type_products(raw_products), ["product_id", "ingested_at"], LOAD_ORDER)
-        .where("product_id is not null and product_price is not null")
-        .selectExpr("product_id", "ingested_at as valid_from", "product_price", "1 as one")
+        Sequences.of(type_products(raw_products).where("product_id is not null"), ["product_id"])
+        .transform(lambda rows: latest_per_key(rows, ["product_id", "ingested_at"], LOAD_ORDER))
+        .where("product_price is not null")
+        .select(F.col("ingested_at").alias("valid_from"), "product_price", F.lit(1).alias("one"))
+        .with_windows(["valid_from"], previous_price=Previous("product_price"), load_no=Rank(), all_loads=Total("one"))
     )
-    numbered = {"previous_price": Previous("product_price"), "load_no": Rank(), "all_loads": Total("one")}
-    starts = with_windows(loads, ["product_id"], ["valid_from"], numbered).where(
-        "product_price is distinct from previous_price"
+    starts = loads.where("product_price is distinct from previous_price")
+    periods = starts.with_windows(
+        ["valid_from"], valid_to=Next("valid_from"), next_price=Next("product_price"), next_load_no=Next("load_no")
     )
-    ends = {"valid_to": Next("valid_from"), "next_load_no": Next("load_no")}
-    return with_windows(starts, ["product_id"], ["valid_from"], ends).select(
+    return periods.rows().select(
         "product_id",
         "valid_from",
         "valid_to",
@@ -73,6 +74,21 @@ def price_periods(raw_products: DataFrame) -> DataFrame:
         "previous_price",
         exact_subtract(F.col("product_price"), F.col("previous_price")).alias("price_change"),
         F.expr("coalesce(next_load_no, all_loads + 1) - load_no").alias("loads"),
+        "next_price",
+    )
+
+
+def outlying_periods(periods: DataFrame, factor: int) -> DataFrame:
+    """The price periods at ``factor`` times the price before and the price after them, where those exist."""
+    usual = F.greatest("previous_price", "next_price")
+    return periods.where((usual > 0) & (ratio("product_price", usual) >= factor)).select(
+        "product_id",
+        "valid_from",
+        "valid_to",
+        "product_price",
+        usual.alias("usual_price"),
+        ratio("product_price", usual).alias("price_factor"),
+        F.isnull("valid_to").alias("is_latest"),
     )
 
 
@@ -88,4 +104,9 @@ def top_products_per_category(spark: SparkSession, data_dir: str, per_category:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the repeated product loads into each product's price periods."""
-    return price_periods(read_raw(spark, data_dir, "raw_products"))
+    return price_periods(read_raw(spark, data_dir, "raw_products")).drop("next_price")
+
+
+def price_spikes(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """Find prices far above a product's neighbouring ones, such as cents loaded as whole units."""
+    return outlying_periods(price_periods(read_raw(spark, data_dir, "raw_products")), factor)

@@ -48,9 +48,8 @@ def chosen_responses(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def explain_fallback(responses: DataFrame) -> DataFrame:
     """For each run its chosen response, how many failed before it, and why the last of those failed."""
-    attempts = with_windows(
-        response_verdicts(responses), ["run_id"], ATTEMPT_ORDER, {"attempt_no": Rank(), "error": Previous("verdict")}
-    )
+    verdicts = response_verdicts(responses)
+    attempts = with_windows(verdicts, ["run_id"], ATTEMPT_ORDER, attempt_no=Rank(), error=Previous("verdict"))
     attempt = F.struct("attempt_no", "response_id", "source_rank", "product_count", "error")
     runs = attempts.groupBy("run_id").agg(
         F.min(F.when(F.col("verdict") == "ok", attempt)).alias("chosen"),

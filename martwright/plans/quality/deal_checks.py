@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from martwright.functions.text import name_key
 from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_per_key
-from martwright.operators.windows import Rank, with_windows
-from martwright.plans.deals.enrichment import enriched_deals_view, main_company
-from martwright.plans.deals.staging import VERSION_ORDER, type_deals
+from martwright.operators.windows import Rank
+from martwright.plans.deals.enrichment import enriched_deals_view, main_company, with_status_and_value
+from martwright.plans.deals.snapshot import GENERATION_ENDS
+from martwright.plans.deals.staging import VERSION_COLUMNS, VERSION_ORDER, from_raw, type_deals
+from martwright.plans.history.versions import extracts_by_deal
 from martwright.sources.raw import read_raw
 from martwright.workspace import materialize
 
@@ -34,14 +36,23 @@ def broken_rules(deals: DataFrame) -> DataFrame:
 
 def outdated_deals(raw: DataFrame) -> DataFrame:
     """The deals whose staged row was edited before another of their rows, and how many edits it hides."""
-    typed = type_deals(raw).where("deal_id is not null")
-    timed = typed.select("deal_id", F.coalesce("hs_last_modified_at", "updated_at").alias("edited_at"), *VERSION_ORDER)
-    edits = latest_per_key(timed, ["deal_id", "edited_at"], VERSION_ORDER)
-    edit = F.struct("edit_no", "edited_at", "airbyte_raw_id")
+
+    def one_per_edit(extracts: DataFrame) -> DataFrame:
+        return latest_per_key(extracts, ["deal_id", "edited_at"], VERSION_ORDER)
+
+    def staged_and_newest(edits: DataFrame) -> DataFrame:
+        edit = F.struct("edit_no", "edited_at", "airbyte_raw_id")
+        return edits.groupBy("deal_id").agg(
+            F.max_by(edit, F.struct(*VERSION_ORDER)).alias("staged"), F.max(edit).alias("newest")
+        )
+
     deals = (
-        with_windows(edits, ["deal_id"], ["edited_at"], {"edit_no": Rank()})
-        .groupBy("deal_id")
-        .agg(F.max_by(edit, F.struct(*VERSION_ORDER)).alias("staged"), F.max(edit).alias("newest"))
+        extracts_by_deal(raw)
+        .select(F.coalesce("hs_last_modified_at", "updated_at").alias("edited_at"), *VERSION_ORDER)
+        .transform(one_per_edit)
+        .with_windows(["edited_at"], edit_no=Rank())
+        .transform(staged_and_newest)
+        .rows()
     )
     return deals.where("staged.edited_at < newest.edited_at").selectExpr(
         "deal_id",
@@ -69,6 +80,27 @@ def find_duplicates(deals: DataFrame) -> DataFrame:
     )
 
 
+def missing_from_generation(raw: DataFrame, generation: int) -> DataFrame:
+    """The deals whose rows are all from before a sync generation, each as it is staged."""
+    is_live = F.coalesce(from_raw("airbyte_generation_id") >= generation, F.lit(True))
+    extracts = type_deals(raw.where("id is not null").withColumn("is_live", is_live), only=VERSION_COLUMNS)
+    # Live rows win. If the winner is not live, the deal has no such row and the winner is its staged row.
+    winners = latest_per_key(extracts, ["deal_id"], ["is_live", *VERSION_ORDER])
+    return with_status_and_value(type_deals(winners.where("not is_live"))).select(
+        "deal_id",
+        F.col("airbyte_extracted_at").alias("last_extracted_at"),
+        "deal_status",
+        "effective_amount",
+        "weighted_pipeline_amount",
+        "hubspot_owner_id",
+    )
+
+
+def deleted_deals(spark: SparkSession, data_dir: str, generation: int = len(GENERATION_ENDS)) -> DataFrame:
+    """Find the deals that the latest full read of the CRM no longer returned, but that the marts still count."""
+    return missing_from_generation(read_raw(spark, data_dir, "raw_deals"), generation)
+
+
 def deal_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the current deals whose flags, amounts or dates contradict each other."""
     return broken_rules(enriched_deals_view(spark, data_dir))

@@ -2,80 +2,90 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.defaults import RUN_AT
 from martwright.functions.dates import date_of
 from martwright.operators.data_tests import DataTest, run_tests, split_by_nulls
+from martwright.operators.stacking import literal_rows
 from martwright.plans.deals.enrichment import ENRICHED_DEAL_TESTS, enrich_deals
 from martwright.plans.deals.marts import (
     MONTHLY_MART_TESTS,
     SALES_MART_TESTS,
+    MonthlyTable,
     build_monthly_mart,
     build_sales_mart,
-    monthly_table,
-    spread_months,
 )
-from martwright.plans.deals.staging import STAGED_DEAL_TESTS, staged_deals_view
+from martwright.plans.deals.staging import JSON_COLUMNS, STAGED_DEAL_TESTS, staged_deals_view
 from martwright.plans.products.catalog import CATALOG_TESTS, build_catalog
 from martwright.plans.products.staging import STAGED_PRODUCT_TESTS, stg_products
 from martwright.plans.steps import Outcome, Step, run_steps
-from martwright.sources.tables import Table
-from martwright.workspace import materialize, new_folder
+from martwright.sources.tables import Table, publish
+from martwright.workspace import materialize, new_folder, side_by_side
 
+# 'strict' takes the staged rows as they are; 'quarantine' first writes aside those that fail a not-null test.
 MODES = ("strict", "quarantine")
 
 
-def build_models(deals: DataFrame, products: DataFrame, output: str, run_at: datetime, mode: str) -> dict[str, Outcome]:
-    """Test staged deals and products, then build, write and test each model whose inputs all passed.
+def build_deal_models(staged: DataFrame, output: str, run_at: datetime, mode: str) -> dict[str, Outcome]:
+    """Test the staged and the enriched deals and, if they pass, write and test both sales marts."""
+    spark = staged.sparkSession
+    staged = _admitted(staged, STAGED_DEAL_TESTS, mode, f"{output}/stg_deals_quarantine")
+    deals = enrich_deals(staged, date_of(run_at))
 
-    In mode 'quarantine', staged rows that fail a not-null test are first written aside. A skipped mart's
-    earlier table stays as it is.
-    """
-    if mode not in MODES:
-        raise ValueError(f"The mode must be one of {MODES}, not {mode!r}")
-    spark = deals.sparkSession
-    if mode == "quarantine":
-        deals = _set_aside(deals, STAGED_DEAL_TESTS, Table(spark, f"{output}/stg_deals_quarantine"))
-        products = _set_aside(products, STAGED_PRODUCT_TESTS, Table(spark, f"{output}/stg_products_quarantine"))
-    enriched = enrich_deals(deals, date_of(run_at))
+    def sales() -> Outcome:
+        return _write_and_test(Table(spark, f"{output}/sales_mart"), build_sales_mart(deals, run_at), SALES_MART_TESTS)
 
-    def view(rows: DataFrame, tests: Sequence[DataTest]) -> Outcome:
-        return Outcome.of_tests(run_tests(rows, tests))
+    def monthly() -> Outcome:
+        return _write_and_test(MonthlyTable(spark, output), build_monthly_mart(deals, run_at), MONTHLY_MART_TESTS)
 
-    def mart(table: Table, rows: DataFrame, tests: Sequence[DataTest]) -> Outcome:
-        table.replace(rows)
-        return view(table.read(), tests)
+    return run_steps(
+        [
+            Step("stg_deals", partial(_test, staged, STAGED_DEAL_TESTS)),
+            Step("enriched_deals", partial(_test, deals, ENRICHED_DEAL_TESTS), needs=("stg_deals",)),
+            Step("sales_mart", sales, needs=("enriched_deals",)),
+            Step("monthly_mart", monthly, needs=("enriched_deals",)),
+        ]
+    )
 
-    def sales() -> Outcome:
-        return mart(Table(spark, f"{output}/sales_mart"), build_sales_mart(enriched, run_at), SALES_MART_TESTS)
 
-    def monthly() -> Outcome:
-        months = spread_months(build_monthly_mart(enriched, run_at))
-        return mart(monthly_table(spark, output), months, MONTHLY_MART_TESTS)
+def build_product_models(staged: DataFrame, output: str, run_at: datetime, mode: str) -> dict[str, Outcome]:
+    """Test the staged products and, if they pass, write and test the catalog mart."""
+    products = _admitted(staged, STAGED_PRODUCT_TESTS, mode, f"{output}/stg_products_quarantine")
 
     def catalog() -> Outcome:
-        return mart(Table(spark, f"{output}/catalog_mart"), build_catalog(products, run_at), CATALOG_TESTS)
+        table = Table(products.sparkSession, f"{output}/catalog_mart")
+        return _write_and_test(table, build_catalog(products, run_at), CATALOG_TESTS)
 
     return run_steps(
         [
-            Step("stg_deals", lambda: view(deals, STAGED_DEAL_TESTS)),
-            Step("enriched_deals", lambda: view(enriched, ENRICHED_DEAL_TESTS), needs=("stg_deals",)),
-            Step("sales_mart", sales, needs=("enriched_deals",)),
-            Step("monthly_mart", monthly, needs=("enriched_deals",)),
-            Step("stg_products", lambda: view(products, STAGED_PRODUCT_TESTS)),
+            Step("stg_products", partial(_test, products, STAGED_PRODUCT_TESTS)),
             Step("catalog_mart", catalog, needs=("stg_products",)),
         ]
     )
 
 
-def _set_aside(staged: DataFrame, tests: Sequence[DataTest], quarantine: Table) -> DataFrame:
+def _admitted(staged: DataFrame, tests: Sequence[DataTest], mode: str, quarantine: str) -> DataFrame:
+    if mode not in MODES:
+        raise ValueError(f"The mode must be one of {MODES}, not {mode!r}")
+    if mode == "strict":
+        return staged
     complete, incomplete = split_by_nulls(staged, tests)
-    quarantine.replace(incomplete)
+    Table(staged.sparkSession, quarantine).replace(incomplete)
     return complete
 
 
+def _test(rows: DataFrame, tests: Sequence[DataTest]) -> Outcome:
+    return Outcome.of_tests(run_tests(rows, tests))
+
+
+def _write_and_test(table: Table, rows: DataFrame, tests: Sequence[DataTest]) -> Outcome:
+    table.replace(rows)
+    return _test(table.read(), tests)
+
+
 def build_gate(
     spark: SparkSession,
     data_dir: str,
@@ -83,12 +93,29 @@ def build_gate(
     run_at: datetime = RUN_AT,
     modes: Sequence[str] = MODES,
 ) -> DataFrame:
-    """Build and test all six models in each mode, below ``output/<mode>``, and report on every one."""
+    """Build and test all six models in each mode, below ``output/<mode>``, and report on every one.
+
+    A model is skipped unless all models upstream of it passed; its earlier table then stays as it is.
+    """
     output = output or new_folder(spark)
-    deals, products = materialize(staged_deals_view(spark, data_dir)), materialize(stg_products(spark, data_dir))
+    deals, products = side_by_side(
+        spark,
+        lambda: materialize(staged_deals_view(spark, data_dir).drop(*JSON_COLUMNS)),
+        lambda: materialize(stg_products(spark, data_dir)),
+    )
+
+    def build(mode: str) -> dict[str, Outcome]:
+        deal_models, product_models = side_by_side(
+            spark,
+            partial(build_deal_models, deals, f"{output}/{mode}", run_at, mode),
+            partial(build_product_models, products, f"{output}/{mode}", run_at, mode),
+        )
+        return deal_models | product_models
+
     report = [
         (mode, model, outcome.status, outcome.row_count, None if outcome.status == "skipped" else len(outcome.problems))
         for mode in modes
-        for model, outcome in build_models(deals, products, f"{output}/{mode}", run_at, mode).items()
+        for model, outcome in build(mode).items()
     ]
-    return spark.createDataFrame(report, "mode string, model string, status string, row_count bigint, failed_tests int")
+    schema = "mode string, model string, status string, row_count bigint, failed_tests int"
+    return publish(literal_rows(spark, report, schema), f"{output}/build_report")

@@ -1,11 +1,13 @@
 """Run the tests that are declared beside each model, and report on them without stopping anything."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.defaults import RUN_AT
 from martwright.functions.dates import date_of
-from martwright.operators.data_tests import failure_report, null_columns
+from martwright.operators.data_tests import DataTest, failure_report, null_columns
 from martwright.operators.stacking import stack
 from martwright.plans.deals.enrichment import ENRICHED_DEAL_TESTS, ENRICHMENT_INPUTS, enrich_deals
 from martwright.plans.deals.marts import (
@@ -20,7 +22,7 @@ from martwright.plans.deals.staging import STAGED_DEAL_TESTS, staged_deals_view
 from martwright.plans.products.catalog import CATALOG_TESTS, build_catalog
 from martwright.plans.products.staging import STAGED_PRODUCT_TESTS, stg_products
 from martwright.sources.raw import read_raw
-from martwright.workspace import materialize
+from martwright.workspace import materialize, side_by_side
 
 
 def product_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +39,12 @@ def deal_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures of each of the 22 tests of the deal models and the snapshot."""
     view = staged_deals_view(spark, data_dir)
     needed = {"deal_id", *SALES_DIMENSIONS, *ENRICHMENT_INPUTS}
-    staged = materialize(view.selectExpr([column for column in view.columns if column in needed]))
+    staged, snapshot = side_by_side(
+        spark,
+        lambda: materialize(view.select([column for column in view.columns if column in needed])),
+        lambda: version_periods(read_raw(spark, data_dir, "raw_deals"))[-1],
+    )
     deals = enrich_deals(staged, date_of(RUN_AT))
-    snapshot = version_periods(read_raw(spark, data_dir, "raw_deals"))[-1]
     reports = {
         "stg_deals": failure_report(staged, STAGED_DEAL_TESTS),
         "enriched_deals": failure_report(deals, ENRICHED_DEAL_TESTS),
@@ -53,7 +58,7 @@ def deal_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each staged row and column that fails a not-null test, so that it can be fixed at the source."""
 
-    def failures(rows: DataFrame, tests, record_id: str, loaded_at: str) -> DataFrame:
+    def failures(rows: DataFrame, tests: Sequence[DataTest], record_id: str, loaded_at: str) -> DataFrame:
         return rows.select(
             F.explode(null_columns(tests)).alias("column_name"),
             F.col(record_id).cast("string").alias("record_id"),

@@ -1,8 +1,9 @@
 """Quick profiles of the raw tables: completeness, cardinality, hot keys and activity."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import utc_date
@@ -12,6 +13,8 @@ from martwright.sources.raw import read_raw
 
 # A sketch of 2^14 registers takes at most 16 KB and has a standard error of about 0.8%.
 SKETCH_BITS = 14
+# The sketches of all input tasks are first merged in this many groups, so that no task receives them all.
+MERGE_GROUPS = 512
 HOT_KEY_COLUMNS = ("id", "properties_hs_primary_associated_company", "properties_hubspot_owner_id")
 
 
@@ -25,35 +28,58 @@ def profile_raw_products(raw: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("_group")
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's exact null count and approximate distinct count, from one scan and no shuffle of rows."""
     # Hashing first lets the sketch take doubles, timestamps and empty text.
+    hashes = rows.selectExpr(*(f"if(`{name}` is null, null, xxhash64(`{name}`)) as `{name}`" for name in rows.columns))
     profiles = (
-        f"""'{column}', count(*), count(*) - count(`{column}`),
-            hll_sketch_estimate(hll_sketch_agg(if(`{column}` is null, null, xxhash64(`{column}`)), {SKETCH_BITS}))"""
+        F.expr(
+            f"""struct(
+                '{column}' as column_name,
+                count(*) as all_rows,
+                count(`{column}`) as filled_rows,
+                hll_sketch_agg(`{column}`, {SKETCH_BITS}) as sketch
+            )"""
+        )
         for column in rows.columns
     )
-    return rows.selectExpr(
-        f"stack({len(rows.columns)}, {', '.join(profiles)}) as (column_name, total_rows, null_rows, approx_distinct)"
+    groups = hashes.groupBy(_merge_group()).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    # A table without rows has no groups, but its columns are still reported.
+    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    return (
+        groups.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.zeroifnull(F.sum("all_rows")).alias("total_rows"),
+            F.zeroifnull(F.sum("all_rows") - F.sum("filled_rows")).alias("null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch", allowDifferentLgConfigK=True)).alias("approx_distinct"),
+        )
     )
 
 
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The values of text columns that fill at least ``share`` of the rows, without grouping all values.
+    """The values of text columns that fill ``share`` of the rows, from one scan and no shuffle of rows.
 
-    A first scan keeps ``2 / share`` counters per column, which no such value can escape. A second scan
-    counts just those candidates.
+    A frequent-items sketch miscounts by less than a tenth of ``share``. Values are reported from four fifths
+    of ``share`` on, so none that reaches it is missed.
     """
-    candidates = rows.stat.freqItems(list(columns), share / 2).first()
-    matches = (
-        F.struct(F.lit(column).alias("column_name"), F.when(F.col(column).isin(found), F.col(column)).alias("key_value"))
-        for column, found in zip(columns, candidates)
+    counters, most_reported = math.ceil(30 / share), math.ceil(2 / share)
+    sketches = (
+        rows.unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", _merge_group())
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
+    )
+    return (
+        sketches.selectExpr("column_name", f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")
+        .toDF("column_name", "key_value", "approx_rows", "total_rows")
+        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("total_rows") * share * 0.8))
     )
-    # All other values fall under a null key, so each column's counts add up to the table's rows.
-    counts = rows.select(F.inline(F.array(*matches))).groupBy("column_name", "key_value").count()
-    return counts.selectExpr(
-        "column_name", "key_value", "count as approx_rows", "sum(count) over (partition by column_name) as total_rows"
-    ).where(f"key_value is not null and approx_rows >= total_rows * {share:f}")
 
 
 def estimate_active_deals(extracts: DataFrame, window_days: int = 30) -> DataFrame:

@@ -79,8 +79,8 @@ def inventory_properties(raw: DataFrame) -> DataFrame:
     )
 
 
-def _failing_raw_values(spark: SparkSession, folder: str, tests: dict[str, list[DataTest]]) -> DataFrame:
-    found = {table: failing_values(read_raw(spark, folder, table), each) for table, each in tests.items()}
+def _failing_raw_values(spark: SparkSession, data_dir: str, tests: dict[str, list[DataTest]]) -> DataFrame:
+    found = {table: failing_values(read_raw(spark, data_dir, table), each) for table, each in tests.items()}
     return stack("table_name", found)
 
 

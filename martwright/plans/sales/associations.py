@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.json import array_values, value_kind, value_text
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
-from martwright.plans.deals.enrichment import main_company, with_business_columns
+from martwright.plans.deals.enrichment import main_company, with_status_and_value
 from martwright.plans.deals.staging import staged_deals_view
 from martwright.workspace import materialize
 
@@ -57,7 +57,7 @@ def group_into_accounts(staged: DataFrame) -> DataFrame:
     # 'company' sorts before 'contact', which makes the companies the hubs that the contraction starts from.
     parties = F.transform(_links("company", "contact"), lambda each: F.concat_ws(":", each.kind, each.associated_id))
     deals = materialize(
-        with_business_columns(staged.where("deal_id is not null"))
+        with_status_and_value(staged.where("deal_id is not null"))
         .select("deal_id", "effective_amount", parties.alias("parties"))
         .withColumn("node", F.coalesce(F.array_min("parties"), F.concat(F.lit("deal:"), "deal_id")))
     )

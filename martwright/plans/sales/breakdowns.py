@@ -1,8 +1,11 @@
-"""The current deals by year and source, by size, by marketing channel and by stage."""
+"""The current deals as a whole, by year and source, by size, by marketing channel and by stage."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.defaults import RUN_AT
 from martwright.functions.decimals import ratio, sum_if
 from martwright.operators.joins import lookup
 from martwright.operators.quantiles import median, with_cumulative_counts
@@ -16,6 +19,24 @@ AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2_000
 
 
+def headline_figures(deals: DataFrame) -> DataFrame:
+    """One row for all deals, even if there are none: their counts, values, averages and rates."""
+    return with_averages(deal_totals(deals)).select(
+        "deal_count",
+        "open_deal_count",
+        "won_deal_count",
+        "lost_deal_count",
+        "total_effective_amount",
+        "total_weighted_pipeline_amount",
+        "open_pipeline_amount",
+        "won_amount",
+        "average_deal_amount",
+        "average_deal_age_days",
+        "closed_won_rate",
+        "closed_lost_rate",
+    )
+
+
 def roll_up(deals: DataFrame) -> DataFrame:
     """Totals by year, sales process and source, with subtotals. ``level`` counts the dimensions kept.
 
@@ -61,9 +82,8 @@ def estimate_amount_quantiles(deals: DataFrame) -> DataFrame:
     keys = ["pipeline_id", "deal_status"]
     amount = F.col("effective_amount")
     amounts = materialize(deals.where(amount != 0).select(*keys, amount))
-    estimates = amounts.groupBy(keys).agg(
-        F.percentile_approx(amount.cast("double"), list(AMOUNT_QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates")
-    )
+    sketched = F.percentile_approx(amount.cast("double"), list(AMOUNT_QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = amounts.groupBy(keys).agg(sketched.alias("estimates"))
     # The sketch works on doubles, which cannot hold every decimal, so the amounts behind them are looked up.
     exact = (
         F.min(F.when(amount.cast("double") >= F.col("estimates")[index], amount)).alias(name)
@@ -108,6 +128,11 @@ def map_stages(deals: DataFrame, stages: DataFrame) -> DataFrame:
     )
 
 
+def sales_overview(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Answer the headline questions: how many deals are open, won or lost, and what they are worth."""
+    return headline_figures(enriched_deals_view(spark, data_dir, run_at))
+
+
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll sales up to subtotals and a grand total, with rates and averages that are right at every level."""
     return roll_up(enriched_deals_view(spark, data_dir))

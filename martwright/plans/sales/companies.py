@@ -24,9 +24,16 @@ def company_totals(deals: DataFrame) -> DataFrame:
 
 def rank_companies(companies: DataFrame) -> DataFrame:
     """Number the companies by won value, with the share of all won value up to each."""
-    concentration = {"value_rank": Rank(), "won_so_far": RunningAmount("won_value"), "won_by_all": Total("won_value")}
-    ranked = with_windows(companies, [], [-F.col("won_value"), "company_id"], concentration)
-    return ranked.select(*companies.columns, "value_rank", ratio("won_so_far", "won_by_all").alias("cumulative_won_share"))
+    ranked = with_windows(
+        companies,
+        keys=[],
+        order=[F.desc("won_value"), "company_id"],
+        value_rank=Rank(),
+        won_so_far=RunningAmount("won_value"),
+        won_by_all=Total("won_value"),
+    )
+    share = ratio("won_so_far", "won_by_all").alias("cumulative_won_share")
+    return ranked.select(*companies.columns, "value_rank", share)
 
 
 def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:

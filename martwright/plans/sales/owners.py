@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.defaults import RUN_AT
@@ -11,6 +11,10 @@ from martwright.functions.decimals import ratio
 from martwright.operators.windows import Rank, Total, with_windows
 from martwright.plans.deals.enrichment import OPEN, enriched_deals_view
 from martwright.plans.deals.measures import deal_totals, with_averages
+from martwright.plans.deals.staging import staged_deals_view
+
+# For owners and for teams: the column that names a deal's main one, and the ';' list of all.
+ASSIGNEES = {"owner": ("hubspot_owner_id", "all_owner_ids"), "team": ("hubspot_team_id", "all_team_ids")}
 
 
 def rank_owners(deals: DataFrame) -> DataFrame:
@@ -25,8 +29,8 @@ def rank_owners(deals: DataFrame) -> DataFrame:
         "won_amount as won_value",
         "weighted_open_pipeline_amount as weighted_open_value",
     )
-    in_team = {"rank": Rank(), "team_value": Total("won_value")}
-    return with_windows(owners, ["hubspot_team_id"], [-F.col("won_value")], in_team).select(
+    best_first = [F.desc("won_value")]
+    return with_windows(owners, ["hubspot_team_id"], best_first, rank=Rank(), team_value=Total("won_value")).select(
         *owners.columns,
         F.col("rank").cast("int").alias("team_rank"),
         ratio("won_value", "team_value").alias("team_share"),
@@ -47,11 +51,34 @@ def work_lists(deals: DataFrame, today: date, contact_limit_days: int) -> DataFr
         .where(" or ".join(flags))
         .select("deal_id", "hubspot_owner_id", *details)
     )
-    most_valuable_first = [-F.col("effective_amount"), "deal_id"]
-    ranked = with_windows(neglected, ["hubspot_owner_id"], most_valuable_first, {"owner_rank": Rank()})
+    most_valuable_first = [F.desc("effective_amount"), "deal_id"]
+    ranked = with_windows(neglected, ["hubspot_owner_id"], most_valuable_first, owner_rank=Rank())
     return ranked.select("deal_id", "hubspot_owner_id", "owner_rank", *details)
 
 
+def unfold_assignees(staged: DataFrame) -> DataFrame:
+    """One row per deal and distinct owner or team. A deal's ``credit_share`` sums to 1 for each kind."""
+
+    def assignees(kind: str) -> Column:
+        main, listed = ASSIGNEES[kind]
+        named = F.transform(F.split(F.concat_ws(";", main, listed), ";"), lambda each: F.trim(each))
+        ids = F.array_remove(F.array_distinct(named), "")
+        return F.struct(F.lit(kind).alias("kind"), F.trim(main).alias("main_id"), ids.alias("ids"))
+
+    return (
+        staged.where("deal_id is not null")
+        .select("deal_id", F.inline(F.array(*map(assignees, ASSIGNEES))))
+        .withColumn("credit_share", F.try_divide(F.lit(1), F.size("ids")))
+        .withColumn("assignee_id", F.explode("ids"))
+        .selectExpr("deal_id", "kind", "assignee_id", "assignee_id <=> main_id as is_primary", "credit_share")
+    )
+
+
+def deal_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfold the deals' owner and team lists into a bridge table, so that co-owners can share the credit."""
+    return unfold_assignees(staged_deals_view(spark, data_dir))
+
+
 def owner_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank deal owners within their team by value won, with their open value and win rate."""
     return rank_owners(enriched_deals_view(spark, data_dir))

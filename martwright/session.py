@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, so Spark had better split the code for very wide rows.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job repeats more distinct pieces of generated code than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the default INT96, microsecond timestamps carry statistics that let filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams remember every record id they have seen, which outgrows the heap.

@@ -101,3 +101,8 @@ def raw_path(data_dir: str, table: str) -> str:
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table with its declared schema, so that no file is opened to infer one."""
     return spark.read.schema(SCHEMAS[table]).parquet(raw_path(data_dir, table))
+
+
+def no_rows(spark: SparkSession, table: str) -> DataFrame:
+    """An empty raw table. The limit tells Spark that there is nothing to compute."""
+    return spark.createDataFrame([], SCHEMAS[table]).limit(0)

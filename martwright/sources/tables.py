@@ -1,19 +1,20 @@
 """Parquet tables that readers never see half written.
 
-Overwriting Parquet in place destroys the old rows before the new ones exist. Here every write goes to a
-new folder, and only then a small commit file names the folders that make up the table::
+Overwriting Parquet in place destroys the old rows before the new ones exist. Here Spark writes each time
+to a new folder, and only then a small commit file names the folders that make up the table::
 
     catalog_mart/
         _commits/00000002.json      {"parts": ["write=00000002-9f3c"], "schema": ..., "tag": ...}
         write=00000001-51ab/
         write=00000002-9f3c/
 
-A job that stops before its commit leaves the previous version in force. Nothing is ever deleted, so a
-DataFrame keeps reading the version it was made from. Each table has one writer at a time.
+A job that stops before its commit leaves the previous version in force, and of two jobs that write at once
+the slower one fails. Nothing is ever deleted, so a DataFrame keeps reading the version it was made from.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,100 +28,118 @@ from martwright.sources.files import Folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Commit:
+    """One version of a table. ``parts`` are its folders, relative to the table and oldest first."""
+
+    version: int = 0
+    parts: Sequence[str] = ()
+    schema: dict | None = None
+    keys: Sequence[str] = ()
+    tag: str | None = None
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:08d}.json"
+
+
 class Table:
     """A table that is replaced, appended to, or replaced partition by partition.
 
     A write with the same ``tag`` as the latest commit is skipped, which makes a retried write harmless.
     """
 
+    keys: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
+        self._last_seen = Commit()
 
-    def version(self) -> int:
-        """The number of the latest commit, 0 before the first."""
-        latest = self.folder.last_name("_commits/*.json")
-        return int(latest.removesuffix(".json")) if latest else 0
+    def latest(self) -> Commit:
+        """The latest commit; version 0 before the first. The commits are listed only until one is found."""
+        version = self._last_seen.version or int((self.folder.last_name("_commits/*.json") or "0").split(".")[0])
+        while self.folder.has(_commit_file(version + 1)):
+            version += 1
+        if version > self._last_seen.version:
+            self._last_seen = Commit(**self.folder.read_json(_commit_file(version)))
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether anything was committed, even if it had no rows."""
-        return self.version() > 0
-
-    def tag(self) -> str | None:
-        """The tag of the latest commit."""
-        return self._commit_record()["tag"] if self.exists() else None
+        return self.latest().version > 0
 
     def is_tagged(self, tag: str | None) -> bool:
         """Whether a write with this tag was the last to be committed."""
-        return tag is not None and self.tag() == tag
+        return tag is not None and self.latest().tag == tag
 
-    def parts(self) -> list[str]:
-        """The folders that make up the table, relative to it and oldest first."""
-        return self._commit_record()["parts"] if self.exists() else []
+    def size(self) -> int:
+        """The bytes in the table's files."""
+        return sum(map(self.folder.size, self.latest().parts))
 
     def partition_values(self) -> list[str | None]:
         """The stored values of the partition column, as Spark spells them in folder names."""
-        values = (part.rpartition("=")[2] for part in self.parts())
+        values = (part.rpartition("=")[2] for part in self.latest().parts)
         return [None if value == _NULL_PARTITION else value for value in values]
 
     def unused_folders(self) -> list[str]:
         """The written folders that the latest version does not need, for housekeeping to expire."""
-        used = {part.partition("/")[0] for part in self.parts()}
+        used = {part.partition("/")[0] for part in self.latest().parts}
         return [f"{self.folder.path}/{name}" for name in self.folder.names("write=*") if name not in used]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the latest or of an earlier version."""
-        record = self._commit_record(version)
-        return self._scan(record, record["parts"]).drop("write")
+    def read(self) -> DataFrame:
+        """The rows of the latest version."""
+        return self._scan(self.latest().parts).drop("write")
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        if not self.is_tagged(tag):
-            self._commit(rows.schema, self._write(rows), tag)
+        self._commit(rows, tag, keep=lambda stored, written: [])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows without touching the stored ones."""
-        if not self.is_tagged(tag):
-            self._commit(rows.schema, self.parts() + self._write(rows), tag)
+        self._commit(rows, tag, keep=lambda stored, written: stored)
 
     def replace_partitions(
         self, rows: DataFrame, emptied: Iterable[date | int | None] = (), tag: str | None = None
     ) -> None:
         """Replace the partitions that occur in ``rows``, and drop those of ``emptied`` that do not."""
+
+        def other_partitions(stored: Sequence[str], written: Sequence[str]) -> list[str]:
+            replaced = {part.rpartition("=")[2] for part in written}
+            replaced |= {_NULL_PARTITION if value is None else str(value) for value in emptied}
+            return [part for part in stored if part.rpartition("=")[2] not in replaced]
+
+        self._commit(rows, tag, keep=other_partitions)
+
+    def _commit(self, rows: DataFrame, tag: str | None, keep: Callable[..., Sequence[str]]) -> None:
+        """Write ``rows`` and commit them together with the parts that ``keep(stored, written)`` returns."""
         if self.is_tagged(tag):
             return
-        written = self._write(rows)
-        replaced = {part.partition("/")[2] for part in written}
-        replaced |= {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in emptied}
-        kept = [part for part in self.parts() if part.partition("/")[2] not in replaced]
-        self._commit(rows.schema, kept + written, tag)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write={self.version() + 1:08d}-{uuid.uuid4().hex}"
+        before = self.latest()
+        version = before.version + 1
+        written = self._write(rows, f"write={version:08d}-{uuid.uuid4().hex}")
+        commit = Commit(version, [*keep(before.parts, written), *written], rows.schema.jsonValue(), self.keys, tag)
+        self.folder.create_json(_commit_file(version), asdict(commit))
+        self._last_seen = commit
+
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=self.partition_by)
         if self.partition_by is None:
-            rows.write.parquet(f"{self.folder.path}/{name}")
             return [name]
-        rows.write.partitionBy(self.partition_by).parquet(f"{self.folder.path}/{name}")
         return [f"{name}/{partition}" for partition in self.folder.names(f"{name}/{self.partition_by}=*")]
 
-    def _commit(self, schema: StructType, parts: Sequence[str], tag: str | None) -> None:
-        record = {"parts": parts, "schema": schema.jsonValue(), "tag": tag}
-        self.folder.create_json(f"_commits/{self.version() + 1:08d}.json", record)
-
-    def _commit_record(self, version: int | None = None) -> dict:
-        version = version or self.version()
-        if version == 0:
-            raise FileNotFoundError(f"No table has been committed at {self.folder.path}")
-        return self.folder.read_json(f"_commits/{version:08d}.json")
-
-    def _scan(self, record: dict, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
         """The rows of some parts, with a ``write`` column that sorts in the order of writing."""
-        schema = StructType.fromJson(record["schema"]).add("write", "string")
+        if self._last_seen.schema is None:
+            raise FileNotFoundError(f"No table has been committed at {self.folder.path}")
+        schema = StructType.fromJson(self._last_seen.schema).add("write", "string")
         if not parts:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{part}" for part in parts)).select(schema.names)
+        rows = reader.parquet(*(f"{self.folder.path}/{part}" for part in parts))
+        return rows if self.partition_by is None else rows.select(schema.names)
 
 
 class KeyedTable(Table):
@@ -136,49 +155,51 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.max_upserts = max_upserts
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The rows in force: for each key those of the last write that had it."""
-        record = self._commit_record(version)
-        base = self._scan(record, record["parts"][:1]).drop("write")
-        if len(record["parts"]) == 1:
-            return base
-        upserted_keys = self._scan(record, record["parts"][1:]).select(self.keys)
-        return join_null_safe(base, upserted_keys, self.keys, "left_anti").unionByName(self._upserted(record))
+        return self._overlay(self.latest().parts)
 
-    def read_unresolved(self) -> DataFrame:
-        """All stored rows, replaced ones too: a plain scan that is good enough to sample keys from."""
+    def read_all_writes(self) -> DataFrame:
+        """All stored rows, replaced ones too, from a plain scan."""
         return super().read()
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Replace the stored rows of the keys in ``rows`` and add the new keys."""
-        if self.is_tagged(tag):
-            return
-        if len(self.parts()) > self.max_upserts:
+        if len(self.latest().parts) > self.max_upserts and not self.is_tagged(tag):
             self._fold()
         self.append(rows, tag)
 
-    def last_change(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that the latest upsert took out and those that it put in."""
-        record = self._commit_record()
-        added = self._scan(record, record["parts"][-1:]).drop("write")
-        if len(record["parts"]) == 1:
-            return added.limit(0), added
-        before = self.read(self.version() - 1)
-        return join_null_safe(before, added.select(self.keys), self.keys, "left_semi"), added
+    def last_upsert(self) -> DataFrame:
+        """The rows that the latest upsert put in."""
+        return self._scan(self.latest().parts[-1:]).drop("write")
+
+    def before_last_upsert(self) -> DataFrame:
+        """The rows that were in force before the latest upsert."""
+        return self._overlay(self.latest().parts[:-1])
+
+    def last_replaced(self) -> DataFrame:
+        """The rows that the latest upsert took out."""
+        earlier = self._scan(self.latest().parts[:-1])
+        return self._last_written(join_null_safe(earlier, self.last_upsert().select(self.keys), self.keys, "left_semi"))
 
-    def _upserted(self, record: dict) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("write"))
-        upserts = self._scan(record, record["parts"][1:]).withColumn("_age", F.rank().over(newest_first))
-        return upserts.where("_age = 1").drop("_age", "write")
+    def _overlay(self, parts: Sequence[str]) -> DataFrame:
+        base = self._scan(parts[:1]).drop("write")
+        if len(parts) <= 1:
+            return base
+        upserts = self._scan(parts[1:])
+        in_force = upserts.drop("write") if len(parts) == 2 else self._last_written(upserts)
+        return join_null_safe(base, upserts.select(self.keys), self.keys, "left_anti").unionByName(in_force)
+
+    def _last_written(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(self.keys).orderBy(F.desc("write"))
+        return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age", "write")
 
     def _fold(self) -> None:
-        record = self._commit_record()
-        base, *upserts = record["parts"]
-        if 4 * sum(self.folder.size(part) for part in upserts) >= self.folder.size(base):
-            kept, folded = [], self.read()
+        base, *upserts = self.latest().parts
+        if 4 * sum(map(self.folder.size, upserts)) >= self.folder.size(base):
+            self.replace(self.read())
         else:
-            kept, folded = [base], self._upserted(record)
-        self._commit(folded.schema, kept + self._write(folded), record["tag"])
+            self._commit(self._last_written(self._scan(upserts)), None, keep=lambda stored, written: [base])
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -186,3 +207,15 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has published."""
+    commit = Table(spark, path).latest()
+    rows = (KeyedTable(spark, path, commit.keys) if commit.keys else Table(spark, path)).read()
+    return rows.select(StructType.fromJson(commit.schema).names)
+
+
+def published_tables(spark: SparkSession, output: str) -> list[str]:
+    """The names of the tables in an output folder."""
+    return [name for name in Folder(spark, output).names("*") if Table(spark, f"{output}/{name}").exists()]

@@ -3,7 +3,7 @@
 No row is too late to count, so the results equal those of the batch models whatever the arrival order.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +12,22 @@ from martwright.defaults import RUN_AT
 from martwright.functions.dates import date_of
 from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_per_key
-from martwright.operators.merge import merge_latest
-from martwright.operators.windows import Next
-from martwright.plans.deals.enrichment import enrich_deals
+from martwright.operators.skew import find_crowd
+from martwright.operators.stacking import stack
+from martwright.operators.windows import Next, with_windows
+from martwright.plans.deals.enrichment import VALUE_INPUTS
 from martwright.plans.deals.incremental import MONTHLY_INPUTS
 from martwright.plans.deals.marts import monthly_figures
-from martwright.plans.deals.measures import TOTALS, deal_totals, summed_totals
-from martwright.plans.deals.staging import REPORTED_COLUMNS, VERSION_ORDER, stage_deals
-from martwright.plans.history.versions import STATE_COLUMNS, along_history, deal_versions
+from martwright.plans.deals.measures import TOTALS, as_of, dateless_totals
+from martwright.plans.deals.merge import merge_deals
+from martwright.plans.deals.staging import REPORTED_COLUMNS, VERSION_COLUMNS, VERSION_ORDER, raw_columns
+from martwright.plans.history.versions import STATE_COLUMNS, dated_extracts
 from martwright.sources.tables import KeyedTable, Table
 from martwright.streaming.job import StreamJob
 from martwright.streaming.replay import replay
 from martwright.workspace import new_folder
 
-_EPOCH = date(1970, 1, 1)
+_HISTORY_INPUTS = ["pipeline_id", "deal_stage_id", "close_at", "hubspot_owner_id", "hubspot_team_id", *VALUE_INPUTS]
 
 
 class LatestDealsStream(StreamJob):
@@ -38,7 +40,7 @@ class LatestDealsStream(StreamJob):
         self.deals = KeyedTable(spark, f"{output}/current_deals", ["deal_id"])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        merge_latest(self.deals, stage_deals(batch), VERSION_ORDER, tag)
+        merge_deals(self.deals, batch, tag)
 
     def read(self) -> DataFrame:
         return self.deals.read()
@@ -47,67 +49,69 @@ class LatestDealsStream(StreamJob):
 class MonthlyMartStream(StreamJob):
     """Keeps the monthly mart by adding what new versions contribute and taking back what old ones did.
 
-    The running totals count ages from 1970, so they stay valid when the job restarts on another day.
+    Each stored month carries its running ``totals``. They stay valid when the job restarts on another day.
     """
 
     source = "raw_deals"
+    columns = MONTHLY_INPUTS
 
-    def __init__(self, spark: SparkSession, output: str, today: date = date_of(RUN_AT)):
+    def __init__(self, spark: SparkSession, output: str, today: date | None = None):
+        """Ages are as of ``today``, or else as of the day on which each batch is applied."""
         super().__init__(spark, output)
         self.today = today
         self.deals = KeyedTable(spark, f"{output}/monthly_mart_deals", ["deal_id"])
-        self.totals = Table(spark, f"{output}/monthly_totals")
         self.mart = Table(spark, f"{output}/monthly_mart")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        merge_latest(self.deals, stage_deals(batch).selectExpr(MONTHLY_INPUTS), VERSION_ORDER, tag)
-        removed, added = (deal_totals(enrich_deals(rows, _EPOCH), "created_month") for rows in self.deals.last_change())
-        terms = added.union(removed.selectExpr("created_month", *(f"-{total}" for total in TOTALS)))
-        if self.totals.exists():
-            terms = terms.unionByName(self.totals.read())
-        self.totals.replace(terms.groupBy("created_month").agg(*summed_totals()).where("deal_count > 0"), tag)
-
-        days = (self.today - _EPOCH).days
-        ages_today = {
-            "total_age_days": F.expr(f"total_age_days + aged_deal_count * {days}"),
-            "total_days_since_contact": F.expr(f"total_days_since_contact + contacted_deal_count * {days}"),
-        }
-        self.mart.replace(monthly_figures(self.totals.read().withColumns(ages_today)), tag)
+        merge_deals(self.deals, batch, tag)
+        changes = stack("sign", {1: self.deals.last_upsert(), -1: self.deals.last_replaced()})
+        terms = dateless_totals(changes, "created_month", "sign")
+        if self.mart.exists():
+            terms = terms.unionByName(self.mart.read().selectExpr("created_month", "1 as sign", "totals.*"))
+        months = (
+            terms.groupBy("created_month")
+            .agg(*(F.expr(f"sum(if(sign > 0, {total}, -{total})) as {total}") for total in TOTALS))
+            .where("deal_count > 0")
+            .withColumn("totals", F.struct(*TOTALS))
+        )
+        today = F.lit(self.today or date_of(datetime.now(UTC)))
+        self.mart.replace(monthly_figures(as_of(months, today), "totals"), tag)
 
     def read(self) -> DataFrame:
-        return self.mart.read()
+        return self.mart.read().drop("totals")
 
 
 class DealHistoryStream(StreamJob):
     """Keeps every deal's versions. A late version is placed between the stored ones by its change time."""
 
     source = "raw_deals"
+    columns = raw_columns([*VERSION_COLUMNS, *_HISTORY_INPUTS])
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.history = KeyedTable(spark, f"{output}/deal_history", ["deal_id", "valid_from"])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        details = [*VERSION_ORDER, *STATE_COLUMNS]
-        versions = deal_versions(batch).selectExpr(
-            "deal_id", "valid_from", *details, "cast(null as timestamp_ltz) as stored_to", "false as is_stored"
+        extracts = dated_extracts(batch).selectExpr(
+            "valid_from", *VERSION_COLUMNS, *STATE_COLUMNS, "cast(null as timestamp_ltz) as stored_to"
         )
-        if self.history.exists():
-            candidates = versions.unionByName(self._periods_reached_by(versions))
-            versions = latest_per_key(candidates, self.history.keys, [*VERSION_ORDER, "is_stored"])
-        periods = along_history(versions, [*details, "stored_to", "is_stored"], valid_to=Next("valid_from"))
+        rivals = {True: self._periods_reached_by(extracts)} if self.history.exists() else {}
+        candidates = stack("is_stored", {False: extracts, **rivals})
+        versions = latest_per_key(candidates, self.history.keys, [*VERSION_ORDER, "is_stored"])
+        periods = with_windows(versions, ["deal_id"], ["valid_from"], valid_to=Next("valid_from"))
         changed = periods.where("not is_stored or valid_to is distinct from stored_to")
         self.history.upsert(changed.drop("stored_to", "is_stored"), tag)
 
     def read(self) -> DataFrame:
         return self.history.read().selectExpr("deal_id", "valid_from", "valid_to", "airbyte_raw_id", *STATE_COLUMNS)
 
-    def _periods_reached_by(self, versions: DataFrame) -> DataFrame:
+    def _periods_reached_by(self, extracts: DataFrame) -> DataFrame:
         """The stored periods that end after a deal's earliest new version. Older ones cannot change."""
-        earliest = versions.groupBy("deal_id").agg(F.min("valid_from").alias("earliest"))
-        stored = lookup(self.history.read(), earliest, ["deal_id"], sample_from=self.history.read_unresolved())
+        earliest = extracts.groupBy("deal_id").agg(F.min("valid_from").alias("earliest"))
+        crowd = find_crowd(self.history.read_all_writes(), ["deal_id"])
+        stored = lookup(self.history.read(), earliest, ["deal_id"], crowd=crowd)
         reached = stored.where("valid_to is null or valid_to > earliest").drop("earliest")
-        return reached.withColumnRenamed("valid_to", "stored_to").withColumn("is_stored", F.lit(True))
+        return reached.withColumnRenamed("valid_to", "stored_to")
 
 
 def stream_latest_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +119,9 @@ def stream_latest_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(LatestDealsStream(spark, new_folder(spark)), data_dir).selectExpr(REPORTED_COLUMNS)
 
 
-def stream_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_mart(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Replay the raw deals through the stream that keeps the monthly mart, and return the mart."""
-    return replay(MonthlyMartStream(spark, new_folder(spark)), data_dir)
+    return replay(MonthlyMartStream(spark, new_folder(spark), date_of(run_at)), data_dir)
 
 
 def stream_deal_history(spark: SparkSession, data_dir: str) -> DataFrame:

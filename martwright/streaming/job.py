@@ -1,6 +1,7 @@
 """What all streaming jobs share: saved progress, and batches that are applied exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from martwright.workspace import cached
 
 
 class StreamJob(ABC):
-    """Keeps tables below ``output`` current from a stream of the rows of one raw table.
+    """Keeps tables below ``output`` current from a stream of the rows of the raw table ``source``.
 
     After a crash Spark delivers the unfinished batch again. Every write carries the batch's tag, so the
-    tables that already have the batch skip it and the others catch up.
+    tables that already have the batch skip it and the others catch up. Each job needs its own ``output``.
     """
 
     source: str
+    # Spark cannot prune the scan by what ``apply`` does with a batch, so a job names the raw columns it reads.
+    columns: Sequence[str] = ("*",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str):
@@ -38,13 +41,17 @@ class StreamJob(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job over any stream of raw rows, ready for a trigger and ``start()``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        writer = self.prepare(stream.select(*self.columns)).writeStream.outputMode(self.output_mode)
         return writer.option("checkpointLocation", f"{self.output}/_progress").foreachBatch(self._handle)
 
-    def follow(self, folder: str, files_per_batch: int) -> DataStreamWriter:
+    def follow(self, folder: str, files_per_batch: int | None = None) -> DataStreamWriter:
         """The job over the Parquet files that land in a folder."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source])
-        return self.writer(reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder))
+        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", True)
+        # By default Spark ignores a file that is a week older than the newest it has seen.
+        reader = reader.option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self.writer(reader.parquet(folder))
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self.apply(batch, f"batch-{batch_id}")
@@ -57,16 +64,18 @@ class StatefulStreamJob(StreamJob):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The state advances only when a batch is computed in full, even one that the tables already have.
+        # The first batch creates the tables, whether it has rows or not.
         with cached(batch):
-            batch.count()
-            super()._handle(batch, batch_id)
+            if batch.count() > 0 or batch_id == 0:
+                super()._handle(batch, batch_id)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it, however much later a copy arrives.
 
     A streaming ``dropDuplicates`` shuffles every copy of a row to one task. An aggregate combines copies
-    before the shuffle, and a row is new as long as all of its sightings share one batch time.
+    before the shuffle, and a row is new as long as all of its sightings share one batch time. Since no
+    copy is too late, the state keeps every row; it belongs on disk, in the RocksDB state store.
     """
     sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(stream.columns)
     return sightings.agg(F.expr("min(_batch_time) = max(_batch_time) as _is_new")).where("_is_new").drop("_is_new")

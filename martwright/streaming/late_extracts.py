@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import SECONDS_PER_DAY, utc_date
-from martwright.plans.deals.staging import change_time, from_raw, type_deals
+from martwright.plans.deals.staging import VERSION_COLUMNS, change_time, from_raw, raw_columns, type_deals
 from martwright.sources.tables import KeyedTable, Table
 from martwright.streaming.job import StatefulStreamJob
 from martwright.streaming.replay import replay_in_order
@@ -28,6 +28,7 @@ class DailyChangesStream(StatefulStreamJob):
     """
 
     source = "raw_deals"
+    columns = raw_columns(VERSION_COLUMNS)
 
     def __init__(self, spark: SparkSession, output: str, delay: timedelta = ALLOWED_DELAY):
         super().__init__(spark, output)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import MICROS_PER_DAY, elapsed_micros, utc_date, whole_seconds
-from martwright.plans.deals.staging import type_deals
+from martwright.plans.deals.staging import raw_columns, type_deals
 from martwright.sources.tables import KeyedTable, Table
 from martwright.streaming.job import StatefulStreamJob, first_sightings
 from martwright.streaming.replay import replay
@@ -19,6 +19,7 @@ class ExtractVolumeStream(StatefulStreamJob):
     """Counts the distinct records of each extraction day, and those read over a day after their update."""
 
     source = "raw_deals"
+    columns = raw_columns(["airbyte_raw_id", "airbyte_extracted_at", "updated_at", "deal_id"])
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)

@@ -9,12 +9,12 @@ from martwright.operators.merge import merge_latest
 from martwright.plans.products.catalog import ADDITIVE_TOTALS, catalog_figures, category_totals
 from martwright.plans.products.ingest import raw_product_rows
 from martwright.plans.products.responses import ATTEMPT_ORDER, distinct_responses
-from martwright.plans.products.staging import LOAD_ORDER, stage_products
+from martwright.plans.products.staging import LOAD_ORDER, type_products
 from martwright.sources.payloads import PRODUCT_COLUMNS, with_verdict
 from martwright.sources.tables import KeyedTable, Table
 from martwright.streaming.job import StreamJob
 from martwright.streaming.replay import replay
-from martwright.workspace import cached, new_folder
+from martwright.workspace import cached, materialize, new_folder
 
 
 class ProductIngestStream(StreamJob):
@@ -59,7 +59,8 @@ class ProductIngestStream(StreamJob):
 class CatalogMartStream(StreamJob):
     """Keeps the catalog mart by adding what new product rows contribute and taking back what old ones did.
 
-    A lowest or highest price cannot be taken back, so a category that loses one is counted afresh.
+    Each stored category carries its running ``totals``. A lowest or highest price cannot be taken back,
+    so a category that loses one is counted afresh.
     """
 
     source = "raw_products"
@@ -67,43 +68,49 @@ class CatalogMartStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.products = KeyedTable(spark, f"{output}/current_products", ["product_id"])
-        self.totals = Table(spark, f"{output}/catalog_totals")
         self.mart = Table(spark, f"{output}/catalog_mart")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        merge_latest(self.products, stage_products(batch), LOAD_ORDER, tag)
-        if not self.totals.exists():
-            self.totals.replace(category_totals(self.products.read()), tag)
-        elif not self.totals.is_tagged(tag):
-            self._update_totals(tag)
-        self.mart.replace(catalog_figures(self.totals.read()), tag)
+        merge_latest(self.products, type_products(batch), LOAD_ORDER, tag)
+        if not self.mart.exists():
+            self._publish(category_totals(self.products.read()), tag)
+        elif not self.mart.is_tagged(tag):
+            self._publish(self._updated_totals(), tag)
 
     def read(self) -> DataFrame:
-        return self.mart.read()
+        return self.mart.read().drop("totals")
 
-    def _update_totals(self, tag: str) -> None:
-        removed, added = map(category_totals, self.products.last_change())
-        taken_back = removed.selectExpr(
+    def _publish(self, totals: DataFrame, tag: str) -> None:
+        self.mart.replace(catalog_figures(totals.withColumn("totals", F.struct(*ADDITIVE_TOTALS)), "totals"), tag)
+
+    def _updated_totals(self) -> DataFrame:
+        stored = self.mart.read().select("product_category", "totals.*", "min_product_price", "max_product_price")
+        added = category_totals(self.products.last_upsert())
+        taken_back = category_totals(self.products.last_replaced()).selectExpr(
             "product_category",
             *(f"-{total} as {total}" for total in ADDITIVE_TOTALS),
             "min_product_price as lowest_removed",
             "max_product_price as highest_removed",
         )
-        terms = self.totals.read().unionByName(added).unionByName(taken_back, allowMissingColumns=True)
-        updated = terms.groupBy("product_category").agg(
-            *(F.sum(total).alias(total) for total in ADDITIVE_TOTALS),
-            F.min("min_product_price").alias("min_product_price"),
-            F.max("max_product_price").alias("max_product_price"),
-            F.expr("min(lowest_removed) <= min(min_product_price) or max(highest_removed) >= max(max_product_price)")
-            .eqNullSafe(True)
-            .alias("lost_extreme"),
+        lowest, highest = F.min("min_product_price"), F.max("max_product_price")
+        lost_extreme = (F.min("lowest_removed") <= lowest) | (F.max("highest_removed") >= highest)
+        categories = materialize(
+            stored.unionByName(added)
+            .unionByName(taken_back, allowMissingColumns=True)
+            .groupBy("product_category")
+            .agg(
+                *(F.sum(total).alias(total) for total in ADDITIVE_TOTALS),
+                lowest.alias("min_product_price"),
+                highest.alias("max_product_price"),
+                lost_extreme.eqNullSafe(True).alias("lost_extreme"),
+            )
+            .where("product_count > 0")
         )
-        with cached(updated.where("product_count > 0")) as categories:
-            totals, stale = categories.where("not lost_extreme").drop("lost_extreme"), categories.where("lost_extreme")
-            if not stale.isEmpty():
-                recounted = category_totals(self.products.read())
-                totals = totals.unionByName(join_null_safe(recounted, stale, ["product_category"], "left_semi"))
-            self.totals.replace(totals.hint("rebalance"), tag)
+        sound, stale = categories.where("not lost_extreme").drop("lost_extreme"), categories.where("lost_extreme")
+        if stale.isEmpty():
+            return sound
+        recounted = join_null_safe(category_totals(self.products.read()), stale, ["product_category"], "left_semi")
+        return sound.unionByName(recounted)
 
 
 def stream_product_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

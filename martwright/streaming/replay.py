@@ -12,8 +12,7 @@ from martwright.streaming.job import StreamJob
 from martwright.workspace import new_folder
 
 BATCHES = 3
-_BYTES_PER_FILE = 32 * 2**20
-_ALL_FILES = 2**31 - 1
+_BYTES_PER_FILE = 8 * 2**20
 
 
 def run_available(writer: DataStreamWriter) -> None:
@@ -40,9 +39,10 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     rows = read_raw(job.spark, data_dir, job.source)
     files = len(rows.inputFiles())
     if files < batches:
-        files = batches * (1 + Folder(job.spark, folder).size() // (batches * _BYTES_PER_FILE))
+        wanted = batches * (1 + Folder(job.spark, folder).size() // (batches * _BYTES_PER_FILE))
         folder = new_folder(job.spark)
-        rows.repartition(files).write.parquet(folder)
+        rows.select(*job.columns).write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(folder)
+        files = len(Folder(job.spark, folder).names("*.parquet"))
     writer = job.follow(folder, math.ceil(files / batches))
     run_one_batch(writer)
     run_available(writer)
@@ -61,7 +61,7 @@ def replay_in_order(job: StreamJob, data_dir: str, arrived_at: Column, batches:
     period = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col("_arrived")))
     folder = new_folder(job.spark)
     for number in range(batches):
-        arrivals = rows.withColumn("_arrived", seconds).where(period == number).drop("_arrived")
+        arrivals = rows.withColumn("_arrived", seconds).where(period == number).select(*job.columns)
         arrivals.write.mode("append").parquet(folder)
-        run_available(job.follow(folder, _ALL_FILES))
+        run_available(job.follow(folder))
     return job.read()

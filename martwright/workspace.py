@@ -1,47 +1,43 @@
 """Working folders in the storage that all executors share, and ways to compute a result only once."""
 
-import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may do without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path below the shared folder."""
+    """An unused path below the shared folder. All paths of one application have a parent of their own."""
     return f"{shared_folder(spark)}/martwright/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder.
 
     Unlike a cache, the written copy outlives any executor, and each reader scans only its own columns.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def pin(summary: DataFrame) -> DataFrame:
-    """Compute a result of small, bounded size now, and hold its rows in the plan itself."""
-    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so a lost executor costs only time."""
@@ -49,3 +45,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions at once, so that each uses the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martwright.catalogue import sql_definition
+from martwright.definitions import sql_definition
 from martwright.sources.raw import SCHEMAS, raw_path
 
 
