@@ -12,7 +12,8 @@ classified as (
         trim(text, ' ') as bare,
         regexp_extract(
             bare,
-            '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(?:Z|([+-])(\d\d):([0-5]\d))?)?$',
+            '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)'
+                || '(?:Z|([+-])(\d\d):([0-5]\d))?)?$',
             ['day', 'clock', 'sign', 'hours', 'minutes']
         ) as iso
     from texts
@@ -26,7 +27,8 @@ select
     case
         when target_type = 'timestamp' and iso.day not like '0000%' then (
             try_cast(trim(iso.day || ' ' || iso.clock) as timestamp)
-            - to_minutes(coalesce(try_cast(iso.sign || iso.hours as int) * 60 + try_cast(iso.sign || iso.minutes as int), 0))
+            - to_hours(coalesce(try_cast(iso.sign || iso.hours as int), 0))
+            - to_minutes(coalesce(try_cast(iso.sign || iso.minutes as int), 0))
         )::varchar
         when target_type = 'decimal' and regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             then try_cast(bare as decimal(38, 9))::varchar

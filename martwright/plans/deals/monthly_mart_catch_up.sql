@@ -13,5 +13,8 @@ written as (
         )
 )
 select distinct on (run_at, created_month) *
-from (select unnest(generate_series(mart_updated_at, timestamp '2026-05-01', interval 1 month)) as run_at, * from written)
+from (
+    select unnest(generate_series(mart_updated_at, timestamp '2026-05-01', interval 1 month)) as run_at, *
+    from written
+)
 order by mart_updated_at desc

@@ -3,7 +3,12 @@
 with staged_in_either_run as (
     (select distinct on (deal_id) * from described_deals order by preference desc)
     union all
-    (select distinct on (deal_id) * from described_deals where airbyte_extracted_at < '2026-04-24' order by preference desc)
+    (
+        select distinct on (deal_id) *
+        from described_deals
+        where airbyte_extracted_at < '2026-04-24'
+        order by preference desc
+    )
 ),
 touched as (
     select created_month from staged_in_either_run group by airbyte_raw_id, created_month having count(*) = 1

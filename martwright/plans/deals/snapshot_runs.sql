@@ -36,7 +36,10 @@ runs as (
             when past.current_from is null then if(list_contains(past.versions, offered), 'still_closed', 'returned')
             else if(offered > past.current_from, 'changed', 'unchanged')
         end as effect,
-        case when effect in ('new', 'returned', 'changed') then offered when effect = 'unchanged' then past.current_from end,
+        case
+            when effect in ('new', 'returned', 'changed') then offered
+            when effect = 'unchanged' then past.current_from
+        end,
         if(effect in ('new', 'returned', 'changed'), list_append(past.versions, offered), past.versions)
     from runs as past
     left join sources on sources.deal_id = past.deal_id and sources.run_no = past.run_no + 1

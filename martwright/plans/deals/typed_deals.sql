@@ -57,6 +57,7 @@ typed as (
 select
     *,
     row_number() over (
-        order by airbyte_extracted_at nulls first, updated_at nulls first, hs_last_modified_at nulls first, airbyte_raw_id
+        order by
+            airbyte_extracted_at nulls first, updated_at nulls first, hs_last_modified_at nulls first, airbyte_raw_id
     ) as preference
 from typed

@@ -3,7 +3,8 @@
 with stays as (
     select
         to_stage_id as deal_stage_id,
-        (lead(epoch_us(valid_from)) over (partition by deal_id order by valid_from) - epoch_us(valid_from)) / 864e8 as days
+        (lead(epoch_us(valid_from)) over (partition by deal_id order by valid_from) - epoch_us(valid_from))
+            / 864e8 as days
     from stage_entries
 )
 select

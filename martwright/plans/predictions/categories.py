@@ -46,24 +46,33 @@ def suggest_categories(products: DataFrame, store: ModelStore, train_before: dat
     )
     training, others = examples.where("is_training"), examples.where("not is_training")
     sizes = training.groupBy("product_category").count()
-    categories, commonest = sizes.agg(F.count("*"), F.max_by("product_category", "count")).first()
-    if categories < 2:
-        return others.select("product_id", "product_category", F.lit(commonest).cast("string").alias("predicted_category"))
+    commonest_first = F.struct(-F.col("count"), "product_category")
+    categories, commonest = sizes.agg(F.count("*"), F.min_by("product_category", commonest_first)).first()
+    if categories > 1:
+        classified = _train_classifier(training, categories, store).transform(others)
+    else:
+        classified = others.withColumn("predicted_category", F.lit(commonest).cast("string"))
+    suggestions = classified.select("product_id", "product_category", "predicted_category")
 
+    def error_rate(guess: Column) -> Column:
+        return F.avg((F.col("product_category") != guess).cast("int"))
+
+    held_out = suggestions.where(is_labelled)
+    errors = held_out.agg(F.count("*"), error_rate(F.col("predicted_category")), error_rate(F.lit(commonest))).first()
+    store.report(Quality("share misclassified", *errors))
+    return suggestions
+
+
+def _train_classifier(training: DataFrame, categories: int, store: ModelStore) -> PipelineModel:
+    hashed_terms = min(HASHED_TERMS, MAX_WEIGHTS // categories + 1)
     stages = [
-        StringIndexer(inputCol="known_category", outputCol="label"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=min(HASHED_TERMS, MAX_WEIGHTS // categories + 1)),
+        StringIndexer(inputCol="product_category", outputCol="label"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms),
         NaiveBayes(smoothing=0.1),
     ]
-    model = store.train(stages, training.withColumnRenamed("product_category", "known_category"))
-    name_of = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels)
-    classify = PipelineModel([*model.stages[1:], name_of])
-    suggestions = classify.transform(others).select("product_id", "product_category", "predicted_category")
-
-    guesses = (F.col("predicted_category"), F.lit(commonest))
-    error_rates = (F.avg((F.col("product_category") != guess).cast("int")) for guess in guesses)
-    store.report(Quality("share misclassified", *suggestions.where(is_labelled).agg(F.count("*"), *error_rates).first()))
-    return suggestions
+    indexer, *classifier = store.train(stages, training).stages
+    name_of = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
+    return PipelineModel([*classifier, name_of])
 
 
 def product_category_model(

@@ -4,17 +4,18 @@ A month's wins come from deals that are open now and from deals that are not ope
 start is a finished experiment for both:
 
 - Open deals fall into classes by stage probability, planned close month and time since their last change.
-  A class's chance of a win one, two or three months on is the share of its past deals that won then.
+  A class is expected to yield the share of its open value that it turned into wins in the past, one, two
+  or three months on.
 - The rest is forecast as the mean of what such deals brought in over the same horizon in the past.
 
-The interval is that of a log-normal distribution with the forecast's mean and variance, since a few large
-deals make monthly value lopsided.
+One outsized deal, often a typing error, can be worth more than years of ordinary business. Such deals are
+kept out of the forecast and its interval, and what the open ones promise is reported beside it.
 """
 
 from datetime import date, datetime
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.defaults import RUN_AT
@@ -26,11 +27,16 @@ from martwright.plans.history.versions import dated_extracts
 from martwright.sources.raw import read_raw
 from martwright.workspace import materialize
 
+# An amount is outsized beyond this many times the 95th percentile of the positive amounts.
+OUTSIZED_FACTOR = 50
+# Each class starts from the overall rates, which weigh as much as this many of its own deals.
+PRIOR_DEALS = 20
+
 _CLASS = ["probability_class", "due_class", "idle_class"]
 
 
 def _open_and_won_states(extracts: DataFrame, first: date, origin: date) -> DataFrame:
-    """The month-start states that are open or a fresh win, each with the deal's ``win`` from then on."""
+    """The month-start states that are open or a fresh win, each with the deal's first ``win`` from then on."""
     amount = F.col("effective_amount").cast("double")
     win = F.when(won_month().isNotNull(), F.struct(won_month().alias("month"), amount.alias("value")))
     from_then_on = Window.partitionBy("deal_id").orderBy(F.desc("since"))
@@ -48,55 +54,80 @@ def _open_and_won_states(extracts: DataFrame, first: date, origin: date) -> Data
     return states.where("is_open or is_win")
 
 
+def _mark_outsized(states: DataFrame) -> DataFrame:
+    """Add ``is_outsized`` for a state's own amount, and make outsized wins count as worth nothing."""
+    large = states.where("amount > 0").approxQuantile("amount", [0.95], 0.005)
+    limit = OUTSIZED_FACTOR * large[0] if large else float("inf")
+    ordinary_value = F.when(F.abs("win.value") <= limit, F.col("win.value")).otherwise(0.0)
+    return states.withColumns(
+        {"is_outsized": F.abs("amount") > limit, "win": F.col("win").withField("value", ordinary_value)}
+    )
+
+
+def _horizons(months: int) -> Column:
+    return F.explode(F.sequence(F.lit(1), F.lit(months)))
+
+
 def _trials(states: DataFrame, months: int) -> DataFrame:
     """Per month start, class and horizon: the deals that were open, and those won in the month aimed at."""
-    hit = F.col("win.month") == F.col("forecast_month")
-    months_to_due = months_apart("start", "due_month")
+    hit, amount, is_outsized = F.col("win.month") == F.col("forecast_month"), F.col("amount"), F.col("is_outsized")
     return (
         states.where("is_open")
         .withColumn("start", F.explode(month_range(F.col("since"), F.col("through"))))
-        .withColumn("due_class", F.width_bucket(months_to_due, F.lit(0), F.lit(months), months))
+        .withColumn("due_class", F.width_bucket(months_apart("start", "due_month"), F.lit(0), F.lit(months), months))
         .withColumn("idle_class", F.least(months_apart("changed_month", "start"), F.lit(3)))
-        .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
+        .withColumn("months_ahead", _horizons(months))
         .withColumn("forecast_month", F.add_months("start", F.col("months_ahead") - 1))
         .groupBy("forecast_month", "months_ahead", "start", *_CLASS)
         .agg(
             F.count("*").alias("deals"),
-            F.sum("amount").alias("value"),
-            F.sum(F.col("amount") ** 2).alias("squared_value"),
             F.count_if(hit).alias("wins"),
+            sum_if(~is_outsized, amount).alias("value"),
+            sum_if(~is_outsized, amount**2).alias("squared_value"),
+            sum_if(is_outsized, amount).alias("outsized_value"),
             sum_if(hit, F.col("win.value")).alias("won_value"),
         )
     )
 
 
 def _from_open_deals(trials: DataFrame, origin: date) -> DataFrame:
+    """Per horizon and class: what the deals that are open at ``origin`` should bring, and its variance."""
     is_past, is_now = F.col("forecast_month") < origin, F.col("start") == origin
     classes = trials.groupBy("months_ahead", *_CLASS).agg(
-        *(sum_if(is_past, F.col(name)).alias(name) for name in ("deals", "wins")),
-        *(sum_if(is_now, F.col(name)).alias(name) for name in ("value", "squared_value")),
+        *(sum_if(is_past, F.col(name)).alias(f"past_{name}") for name in ("deals", "wins", "value", "won_value")),
+        *(sum_if(is_now, F.col(name)).alias(name) for name in ("value", "squared_value", "outsized_value")),
     )
+    # The number of classes is fixed, so this window is small whatever the number of deals.
     horizon = Window.partitionBy("months_ahead")
-    overall = F.coalesce(ratio(F.sum("wins").over(horizon), F.sum("deals").over(horizon)), F.lit(0.0))
-    # One imaginary deal at the overall rate gives a class without history a chance too.
-    chances = classes.withColumn("chance", (F.col("wins") + overall) / (F.col("deals") + 1))
-    return chances.selectExpr(
-        "months_ahead", "value * chance as open_deal_value", "squared_value * chance * (1 - chance) as variance"
+
+    def past_rate(outcome: str, stake: str) -> Column:
+        overall = F.zeroifnull(ratio(F.sum(outcome).over(horizon), F.sum(stake).over(horizon)))
+        trust = F.col("past_deals") / (F.col("past_deals") + PRIOR_DEALS)
+        return trust * F.coalesce(ratio(outcome, stake), overall) + (1 - trust) * overall
+
+    rates = {"chance": past_rate("past_wins", "past_deals"), "payoff": past_rate("past_won_value", "past_value")}
+    return classes.withColumns(rates).selectExpr(
+        "months_ahead",
+        "value * payoff as open_deal_value",
+        "squared_value * chance * (1 - chance) as variance",
+        "outsized_value * chance as outsized_value",
     )
 
 
 def _from_new_deals(states: DataFrame, trials: DataFrame, first: date, origin: date, months: int) -> DataFrame:
+    """Per horizon: the mean and variance of past wins by deals that were not open that long before."""
     past_months = month_range(F.lit(first), F.lit(shift_months(origin, -1)))
-    quiet = states.sparkSession.range(1).select(F.explode(past_months), F.lit(0.0))
+    months_without_wins = states.sparkSession.range(1).select(F.explode(past_months), F.lit(0.0))
     all_wins = (
         states.where("is_win")
         .selectExpr("win.month as forecast_month", "win.value as won_value")
-        .union(quiet)
-        .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
+        .union(months_without_wins)
+        .withColumn("months_ahead", _horizons(months))
     )
+    start = F.add_months("forecast_month", 1 - F.col("months_ahead"))
     unforeseen = (
         all_wins.unionByName(trials.selectExpr("forecast_month", "months_ahead", "-won_value as won_value"))
-        .where((F.add_months("forecast_month", 1 - F.col("months_ahead")) >= first) & (F.col("forecast_month") < origin))
+        .where((start >= first) & (F.col("forecast_month") < origin))
         .groupBy("forecast_month", "months_ahead")
         .agg(F.sum("won_value").alias("won_value"))
     )
@@ -105,31 +136,60 @@ def _from_new_deals(states: DataFrame, trials: DataFrame, first: date, origin: d
     )
 
 
+def _swings(trials: DataFrame, origin: date) -> DataFrame:
+    """Per horizon: how much the yield of all open deals varied from month to month, relative to its mean."""
+    months = trials.where(F.col("forecast_month") < origin).groupBy("forecast_month", "months_ahead")
+    yields = months.agg(ratio(F.sum("won_value"), F.sum("value")).alias("payoff"))
+    return yields.groupBy("months_ahead").agg(ratio(F.stddev_samp("payoff"), F.avg("payoff")).alias("swing"))
+
+
+def _with_interval(horizons: DataFrame, coverage: float) -> DataFrame:
+    """Add the forecast and the bounds of a log-normal distribution with its mean and variance.
+
+    Luck with single deals evens out as deals grow in number, but good and bad months do not, so the
+    past swings of the whole yield count too.
+    """
+    expected = F.greatest(F.col("open_deal_value") + F.col("new_deal_value"), F.lit(0.0))
+    variance = F.col("variance") + (F.col("swing") * F.col("open_deal_value")) ** 2
+    spread = F.sqrt(F.log1p(F.zeroifnull(ratio(variance, expected**2))))
+    margin = NormalDist().inv_cdf((1 + coverage) / 2) * spread
+    median = expected * F.exp(-(spread**2) / 2)
+    return horizons.withColumns(
+        {
+            "forecast_value": expected,
+            "lower_value": median * F.exp(-margin),
+            "upper_value": F.greatest(median * F.exp(margin), expected),
+        }
+    )
+
+
 def forecast_won_value(
     extracts: DataFrame, origin: date, months: int = 3, history_months: int = 12, coverage: float = 0.8
 ) -> DataFrame:
     """One row per month from the month start ``origin`` on, using only the changes up to that instant.
 
-    The won value is expected to fall between ``lower_value`` and ``upper_value`` with chance ``coverage``.
+    Outsized deals aside, the won value should fall between ``lower_value`` and ``upper_value`` with chance
+    ``coverage``. ``outsized_value`` is what the open outsized deals add at their classes' chances.
     """
     first = shift_months(origin, 1 - months - history_months)
-    states = materialize(_open_and_won_states(extracts, first, origin))
+    states = _mark_outsized(materialize(_open_and_won_states(extracts, first, origin)))
     trials = materialize(_trials(states, months))
-    parts = _from_open_deals(trials, origin).unionByName(
-        _from_new_deals(states, trials, first, origin, months), allowMissingColumns=True
+    parts = (
+        _from_open_deals(trials, origin)
+        .unionByName(_from_new_deals(states, trials, first, origin, months), allowMissingColumns=True)
+        .unionByName(_swings(trials, origin), allowMissingColumns=True)
     )
-    sums = (F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("open_deal_value", "new_deal_value", "variance"))
-    expected = F.greatest(F.col("open_deal_value") + F.col("new_deal_value"), F.lit(0.0))
-    spread = F.sqrt(F.log1p(F.coalesce(ratio("variance", expected**2), F.lit(0.0))))
-    margin = NormalDist().inv_cdf((1 + coverage) / 2) * spread
-    return parts.groupBy("months_ahead").agg(*sums).select(
+    figures = [name for name in parts.columns if name != "months_ahead"]
+    horizons = parts.groupBy("months_ahead").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
+    return _with_interval(horizons, coverage).select(
         F.add_months(F.lit(origin), F.col("months_ahead") - 1).alias("forecast_month"),
         "months_ahead",
+        "forecast_value",
+        "lower_value",
+        "upper_value",
         "open_deal_value",
         "new_deal_value",
-        expected.alias("forecast_value"),
-        (expected * F.exp(-(spread**2) / 2 - margin)).alias("lower_value"),
-        F.greatest(expected * F.exp(-(spread**2) / 2 + margin), expected).alias("upper_value"),
+        "outsized_value",
     )
 
 

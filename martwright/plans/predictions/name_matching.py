@@ -54,35 +54,41 @@ def _with_signatures(names: DataFrame) -> DataFrame:
     )
 
 
+def _best_matches(spellings: DataFrame, known: DataFrame) -> DataFrame:
+    """For each distinct spelling the ``best`` rule and candidate among the ``known`` names, if any is alike."""
+    candidate = F.struct((-F.col("count")).alias("rank"), "company_id", "spelling")
+    by_signature = (
+        _with_signatures(known)
+        .groupBy("rule_no", "signature")
+        .agg(
+            F.min(candidate).alias("candidate"),
+            F.min("company_id").alias("lowest"),
+            F.max("company_id").alias("highest"),
+        )
+    )
+    # Under the best rule there is more than one company if its lowest and its highest id differ.
+    lowest = F.min(F.struct("rule_no", "lowest"))["lowest"]
+    highest = F.max(F.struct(-F.col("rule_no"), "highest"))["highest"]
+    return (
+        _with_signatures(spellings)
+        .join(by_signature, ["rule_no", "signature"])
+        .groupBy("spelling")
+        .agg(F.min(F.struct("rule_no", "candidate")).alias("best"), (lowest != highest).alias("is_ambiguous"))
+    )
+
+
 def suggest_companies(deals: DataFrame) -> DataFrame:
     """One row per unlinked deal with a company name; the suggestion is null if no known name is like it.
 
     The best rule wins, then the company with the most deals under the like name, then the lowest id.
     ``is_ambiguous`` says that the same rule fits another company too.
     """
-    named = materialize(
-        deals.select(
-            "deal_id", "company_name", main_company().alias("company_id"), _spelling(F.col("company_name")).alias("spelling")
-        )
-    )
+    spelling = _spelling(F.col("company_name")).alias("spelling")
+    named = materialize(deals.select("deal_id", "company_name", main_company().alias("company_id"), spelling))
     unlinked = named.where("deal_id is not null and company_id is null and trim(company_name) != ''").drop("company_id")
     known = named.where("company_id is not null and spelling != ''").groupBy("spelling", "company_id").count()
+    matches = _best_matches(unlinked.select("spelling").distinct(), known)
 
-    candidate = F.struct((-F.col("count")).alias("rank"), "company_id", "spelling")
-    best_by_signature = (
-        _with_signatures(known)
-        .groupBy("rule_no", "signature")
-        .agg(F.min(candidate).alias("candidate"), F.min("company_id").alias("lowest"), F.max("company_id").alias("highest"))
-    )
-    matches = (
-        _with_signatures(unlinked.select("spelling").distinct())
-        .join(best_by_signature, ["rule_no", "signature"])
-        .groupBy("spelling")
-        .agg(
-            F.min(F.struct("rule_no", "candidate")).alias("best"),
-            F.expr("min((rule_no, lowest)).lowest != max((-rule_no, highest)).highest as is_ambiguous"),
-        )
-    )
     matched_name = F.col("best.candidate.spelling")
     distance = F.levenshtein("spelling", matched_name) / F.greatest(F.length("spelling"), F.length(matched_name))
     return lookup(unlinked, matches, ["spelling"], "left").select(

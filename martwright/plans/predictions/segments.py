@@ -20,7 +20,8 @@ def segment_companies(companies: DataFrame, segments: int) -> DataFrame:
     """
     companies = materialize(companies.select("company_id", *FIGURES))
     logs = [F.log1p(F.greatest(F.col(figure).cast("double"), F.lit(0.0))) for figure in FIGURES]
-    count, means, spreads = companies.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = companies.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    count, means, spreads = moments.first()
     if count == 0:
         return companies.withColumn("segment", F.lit(1))
 

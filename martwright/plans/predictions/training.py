@@ -52,7 +52,7 @@ class ModelStore:
     def report(self, quality: Quality) -> None:
         """Keep the held-out error beside the model, and log it; as a warning if the baseline did better."""
         self.folder.create_json("quality.json", asdict(quality))
-        is_worse = quality.held_out_rows > 0 and quality.model > quality.baseline
+        is_worse = quality.model is not None and quality.model > quality.baseline
         log.log(logging.WARNING if is_worse else logging.INFO, "%s in %s: %s", self.name, self.folder.path, quality)
 
 

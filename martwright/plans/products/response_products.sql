@@ -24,5 +24,6 @@ texts as (
 select
     * exclude (id_text, price, rating_rate, rating_count),
     case when regexp_full_match(id_text, ' *[+-]?\d+ *') then try_cast(id_text as bigint) end as id,
-    case when isfinite(try_cast(columns('price|rating_') as double)) then try_cast(columns('price|rating_') as double) end
+    case when isfinite(try_cast(columns('price|rating_') as double))
+        then try_cast(columns('price|rating_') as double) end
 from texts

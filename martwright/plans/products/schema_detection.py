@@ -19,13 +19,14 @@ from martwright.sources.raw import read_raw
 from martwright.sources.tables import Table
 from martwright.workspace import materialize, new_folder
 
-# Types from the narrowest on. Any text is a 'string'.
-CANDIDATE_TYPES = ("boolean", "bigint", "double", "timestamp")
+# Types from the narrowest on.
+CANDIDATE_TYPES = ("boolean", "bigint", "double", "timestamp", "string")
 MIN_FITTING_SHARE = 0.95
 # Beyond this many fields the rarest go to _rescued, since a source could use ids as keys.
 MAX_COLUMNS = 200
 # What the fields of the 'object' shape are called in the raw table.
 OBJECT_SHAPE_NAMES = {"thumbnail": "image", "rating": "rating_rate", "stock": "rating_count"}
+_COLUMN_NAME = r"\A[A-Za-z]\w{0,127}\z"
 
 
 def product_fields(responses: DataFrame) -> DataFrame:
@@ -61,49 +62,70 @@ def _read_as(text: Column, target_type: str) -> Column:
 
 
 def detect_types(products: DataFrame) -> DataFrame:
-    """Each field of ``product_fields`` with its number of values, its type, and the values that misfit."""
-    fitting = (F.count(_read_as(F.col("text"), each)).alias(each) for each in CANDIDATE_TYPES)
-    counts = products.select(F.inline("fields")).groupBy("name").agg(F.count("*").alias("string"), *fitting)
-    choices = (
-        F.when(F.col(each) >= F.col("string") * MIN_FITTING_SHARE, F.struct(F.lit(each).alias("type"), F.col(each).alias("fit")))
-        for each in (*CANDIDATE_TYPES, "string")
-    )
-    return counts.withColumn("choice", F.coalesce(*choices)).selectExpr(
-        "name as field_name", "choice.type as detected_type", "string as value_count", "string - choice.fit as misfit_count"
+    """Each field of ``product_fields`` with its type, its number of values, and how many of them misfit."""
+    counts = (
+        products.select(F.inline("fields"))
+        .groupBy(F.col("name").alias("field_name"))
+        .agg(
+            F.count("*").alias("value_count"),
+            *(F.count(_read_as(F.col("text"), each)).alias(f"fit_{each}") for each in CANDIDATE_TYPES),
+        )
     )
 
+    def choice(candidate: str) -> Column:
+        values, fitting = F.col("value_count"), F.col(f"fit_{candidate}")
+        verdict = F.struct(F.lit(candidate).alias("detected_type"), (values - fitting).alias("misfit_count"))
+        return F.when(fitting >= values * MIN_FITTING_SHARE, verdict)
+
+    chosen = counts.withColumn("choice", F.coalesce(*map(choice, CANDIDATE_TYPES)))
+    return chosen.select("field_name", "choice.detected_type", "value_count", "choice.misfit_count")
+
+
+def _wider_type(one: str, other: str) -> str:
+    if one == other:
+        return one
+    return "double" if {one, other} == {"bigint", "double"} else "string"
+
 
 def evolve_columns(stored: Mapping[str, str], detected: Mapping[str, str]) -> dict[str, str]:
-    """The stored columns, widened where the detected type differs, followed by the new ones."""
+    """The stored columns, widened where the detected type differs, followed by the new ones.
+
+    Column names ignore case, so of fields that differ only in case the first gets the column.
+    """
     columns = dict(stored)
     for name, detected_type in detected.items():
-        types = {detected_type, stored.get(name, detected_type)}
-        if name in columns or len(columns) < MAX_COLUMNS:
-            columns[name] = detected_type if len(types) == 1 else "double" if types == {"bigint", "double"} else "string"
+        if name in columns:
+            columns[name] = _wider_type(columns[name], detected_type)
+        elif len(columns) < MAX_COLUMNS and name.lower() not in map(str.lower, columns):
+            columns[name] = detected_type
     return columns
 
 
+def arrange_in_columns(products: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Type the ``product_fields`` that have a column, and gather all that find no place in ``_rescued``."""
+    places = {name: (F.array_position("fields.name", name) - 1).cast("int") for name in columns}
+    values = (_read_as(F.get("fields", places[name])["text"], kind).alias(name) for name, kind in columns.items())
+    taken = (F.when(F.isnotnull(f"typed.{name}"), place) for name, place in places.items())
+    left_over = F.filter("fields", lambda _, place: ~F.array_contains("taken", place))
+    return (
+        products.withColumn("typed", F.struct(*values, "_ingested_at", F.lit(LOADER_LABEL).alias("_source")))
+        .withColumn("taken", F.array_compact(F.array(*taken).cast("array<int>")))
+        .select("typed.*", F.nullif(F.to_json(left_over), F.lit("[]")).alias("_rescued"))
+    )
+
+
 def load_with_detected_schema(responses: DataFrame, table: Table) -> None:
     """Replace the table by the products of valid responses, in the columns that they and it call for."""
     products = materialize(product_fields(responses))
     commonest = (
         detect_types(products)
-        .where(F.col("field_name").rlike(r"\A[a-z][a-z0-9_]{0,127}\z"))
+        .where(F.col("field_name").rlike(_COLUMN_NAME))
         .orderBy(F.desc("value_count"), "field_name")
         .limit(MAX_COLUMNS)
     )
+    detected = {field.field_name: field.detected_type for field in commonest.collect()}
     stored = {name: kind for name, kind in table.read().dtypes if not name.startswith("_")} if table.exists() else {}
-    columns = evolve_columns(stored, dict(sorted(commonest.select("field_name", "detected_type").collect())))
-
-    def index_of(name: Column) -> Column:
-        return (F.array_position("fields.name", name) - 1).cast("int")
-
-    values = [_read_as(F.get("fields", index_of(F.lit(name)))["text"], kind).alias(name) for name, kind in columns.items()]
-    typed = products.select(F.struct(*values, "_ingested_at").alias("typed"), "fields")
-    placed = F.array(F.lit(-1), *(F.when(F.isnotnull(f"typed.{name}"), index_of(F.lit(name))).otherwise(-1) for name in columns))
-    left_over = F.filter("fields", lambda _, index: ~F.array_contains("placed", index))
-    rescued = F.nullif(F.to_json(left_over), F.lit("[]")).alias("_rescued")
-    table.replace(typed.withColumn("placed", placed).select("typed.*", F.lit(LOADER_LABEL).alias("_source"), rescued))
+    table.replace(arrange_in_columns(products, evolve_columns(stored, detected)))
 
 
 def raw_schema_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

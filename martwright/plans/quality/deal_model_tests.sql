@@ -37,7 +37,8 @@ select
             when value is null then if(test_name = 'not_null', occurrences, 0)
             when test_name = 'not_null' then 0
             when test_name = 'unique' then (occurrences > 1)::int
-            when column_name = 'deal_status' then (value not in ('Open', 'Closed Won', 'Closed Lost', 'Closed Other'))::int
+            when column_name = 'deal_status'
+                then (value not in ('Open', 'Closed Won', 'Closed Lost', 'Closed Other'))::int
             else (value not in ('Open', 'Closed'))::int
         end
     )::bigint as failures,

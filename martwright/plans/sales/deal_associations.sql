@@ -4,7 +4,8 @@ with arrays as (
     select
         deal_id,
         unnest(['company', 'contact', 'line_item']) as kind,
-        json_extract(try_cast(unnest([company_ids_json, contact_ids_json, line_items_json]) as json), '$[*]') as elements
+        json_extract(try_cast(unnest([company_ids_json, contact_ids_json, line_items_json]) as json), '$[*]')
+            as elements
     from stg_deals
 ),
 links as (

@@ -11,4 +11,5 @@ select
     (coalesce(days_since_last_contact, deal_age_days) > 30) is true as out_of_contact,
     is_stalled is true as stalled
 from enriched_deals
-where deal_id is not null and deal_status = 'Open' and is_archived is not true and (overdue or out_of_contact or stalled)
+where deal_id is not null and deal_status = 'Open' and is_archived is not true
+    and (overdue or out_of_contact or stalled)

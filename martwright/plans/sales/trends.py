@@ -43,7 +43,8 @@ def win_curves(deals: DataFrame) -> DataFrame:
         deal_totals(deals.where("created_month is not null"), "created_month", months_to_win)
         .withColumn("cohort_deals", F.sum("deal_count").over(cohort))
         .where("months_to_win is not null")
-        .selectExpr("created_month", "months_to_win", "cohort_deals", "deal_count as won_deals", "won_amount as won_value")
+        .select("created_month", "months_to_win", "cohort_deals", "deal_count", "won_amount")
+        .withColumnsRenamed({"deal_count": "won_deals", "won_amount": "won_value"})
         .withColumn("cumulative_won_deals", F.sum("won_deals").over(cohort.orderBy("months_to_win")))
         .withColumn("cumulative_win_share", ratio("cumulative_won_deals", "cohort_deals"))
     )

@@ -11,5 +11,8 @@ select
     max(completed_at) as last_failed_at,
     count(*) as failed_runs,
     sum(rows_loaded)::bigint as rows_at_risk
-from (select *, count(*) filter (opens) over (partition by target_table order by completed_at) as incident from failures)
+from (
+    select *, count(*) filter (opens) over (partition by target_table order by completed_at) as incident
+    from failures
+)
 group by target_table, incident

@@ -3,17 +3,22 @@ from pathlib import Path
 
 import pytest
 
-from martwright.operators import skew
 from martwright.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
+from tests.support.scale import small_counts_as_huge
+
+# The tests run thousands of tiny jobs, for which the JVM's quick compiler and simple collector are faster.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session far from UTC, so that any result that depends on the session's time zone is wrong."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
@@ -42,6 +47,34 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def small_keys_are_crowded(monkeypatch):
-    """Make a dozen rows count as a crowded key, so that small tables take the paths meant for huge ones."""
-    monkeypatch.setattr(skew, "ROWS_PER_SAMPLE", 2)
+def output(tmp_path) -> str:
+    """A folder for published tables that does not exist yet."""
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def huge():
+    """Make small tables take the paths meant for huge ones."""
+    with small_counts_as_huge():
+        yield
+
+
+@pytest.fixture(params=["small", "huge"])
+def either_size(request):
+    """Run a test once as it is and once on the paths meant for huge tables."""
+    if request.param == "huge":
+        request.getfixturevalue("huge")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a session setting until the test ends."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

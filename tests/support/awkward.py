@@ -29,7 +29,11 @@ _TIMES = [
     "2026-04-29T12:00:00Z",
 ]
 _BAD_TIMES = [None, "", "10:00", "2024", "2025-02-30", "1700000000000", "2025-01-01T25:00:00", "2025-01-01\n"]
-_AMOUNTS = "0 0.00 -12.5 4999.999999999 5000 2e4 50000 1000.01 0.0000000005 123456789012.123456789 .5 NaN $5 1e40".split()
+_AMOUNTS = """
+    0 0.00 -12.5 4999.999999999 5000 2e4 50000 1000.01 0.0000000005 123456789012.123456789 .5 NaN $5 1e40
+""".split()
+_PRICES = [None, 0.0, -5.0, 5e-10, 1.005, 99.9999999995, 100.0, 100.0, 1e30, float("nan"), float("inf")]
+_CATEGORIES = [None, "", " ", "Toys", "\ttoys\xa0", "ПОСУДА\n", "посуда", "a  b"]
 _PROBABILITIES = [None, "0", "0.5", "0.12345678", "1", "1.000000001", "-0.1", "0.3333333333333333333333", "n/a"]
 _FLAGS = ["false"] * 7 + ["true", "true", "TRUE", " true", "yes", "", None]
 _COUNTS = [None, "0", " 3 ", "+7", "3.0", "99999999999999999999"]
@@ -59,8 +63,8 @@ STAGES = [
 def _id_array(pick: random.Random, ids: int) -> str | None:
     one, other = pick.randrange(ids), pick.randrange(ids)
     broken = [None, "[]", '[""]', f'["{one}', f'["{one}"]]', f'{{"id":"{one}"}}', f'[["{one}"]]', "[true,1.5]"]
-    sound = [f'["{one}"]', f'[{one},"{one}","{other}"]', f'[null, "{one}"]', f'[{{"id":1}},\n"{one}"]', '["null","[1]"]']
-    return pick.choice(broken + sound)
+    sound = [f'["{one}"]', f'[{one},"{one}","{other}"]', f'[null, "{one}"]', f'[{{"id":1}},\n"{one}"]']
+    return pick.choice([*broken, *sound, '["null","[1]"]'])
 
 
 def _deal_row(pick: random.Random) -> dict:
@@ -101,9 +105,9 @@ def _product_row(pick: random.Random) -> dict:
         pick.choices([1, None, pick.randrange(80)], [33, 3, 64])[0],
         f"2026-{pick.choice([1, 3, 4]):02d}-{pick.choice([1, 2, 3, 4, 6, 14, 15, 24]):02d}",
         title=pick.choice(["Kettle", "kettle", "😀", "～", "", None]),
-        price=pick.choice([None, 0.0, -5.0, 5e-10, 1.005, 99.9999999995, 100.0, 100.0, 1e30, float("nan"), float("inf")]),
+        price=pick.choice(_PRICES),
         description=pick.choice([None, "Boils water. " * 50]),
-        category=pick.choice([None, "", " ", "Toys", "\ttoys ", "ПОСУДА\n", "посуда", "a  b", f"c{pick.randrange(20)}"]),
+        category=pick.choice([*_CATEGORIES, f"c{pick.randrange(20)}"]),
         rating_rate=pick.choice([None, 3.9999999995, 3.9, 4.0, 4.5, float("nan")]),
         rating_count=pick.choice([None, 2.5, -2.5, 0.4999999999999, 7.0, 1e19]),
     )

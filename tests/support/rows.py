@@ -2,12 +2,16 @@
 
 import itertools
 import json
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from martwright.sources.raw import DEAL_FIELDS, SCHEMAS
 
@@ -111,3 +115,17 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The values of some columns, sorted with nulls first."""
     found = (tuple(row[name] for name in columns) for row in records(rows.select(*columns)))
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Any rows as a DataFrame."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def evaluate(spark: SparkSession, function: Callable[..., Column], inputs: Iterable, *types: str) -> list:
+    """A column function's value for each input. With several types, each input is a tuple."""
+    rows = [each if len(types) > 1 else (each,) for each in inputs]
+    table = table_of(spark, rows, ", ".join(f"input_{number} {kind}" for number, kind in enumerate(types)))
+    return table.select(function(*map(F.col, table.columns))).toArrow().column(0).to_pylist()

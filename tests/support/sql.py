@@ -43,9 +43,9 @@ def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: "timestamp" if pa.types.is_timestamp(field.type) else str(field.type) for field in table.schema}
 
 
-def assert_same_rows(rows: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order. Only doubles may differ, in their last digits."""
-    found = rows.toArrow()
+    found, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (found, expected))
     assert _types(found) == _types(expected)
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
     for left, right in zip(_sorted_rows(found), _sorted_rows(expected.select(found.column_names))):
