@@ -4,8 +4,8 @@ A month's wins come from deals that are open now and from deals that are not ope
 start is a finished experiment for both:
 
 - Open deals fall into classes by stage probability, planned close month and time since their last change.
-  A class is expected to yield the share of its open value that it turned into wins in the past, one, two
-  or three months on.
+  A class's chance of a win one, two or three months on is the share of its past deals that won then.
+  Deals are resized before they are won, so one factor per horizon turns those chances into value.
 - The rest is forecast as the mean of what such deals brought in over the same horizon in the past.
 
 One outsized deal, often a typing error, can be worth more than years of ordinary business. Such deals are
@@ -29,7 +29,7 @@ from martwright.workspace import materialize
 
 # An amount is outsized beyond this many times the 95th percentile of the positive amounts.
 OUTSIZED_FACTOR = 50
-# Each class starts from the overall rates, which weigh as much as this many of its own deals.
+# Each class starts from the overall chance, which weighs as much as this many of its own deals.
 PRIOR_DEALS = 20
 
 _CLASS = ["probability_class", "due_class", "idle_class"]
@@ -99,17 +99,15 @@ def _from_open_deals(trials: DataFrame, origin: date) -> DataFrame:
     )
     # The number of classes is fixed, so this window is small whatever the number of deals.
     horizon = Window.partitionBy("months_ahead")
-
-    def past_rate(outcome: str, stake: str) -> Column:
-        overall = F.zeroifnull(ratio(F.sum(outcome).over(horizon), F.sum(stake).over(horizon)))
-        trust = F.col("past_deals") / (F.col("past_deals") + PRIOR_DEALS)
-        return trust * F.coalesce(ratio(outcome, stake), overall) + (1 - trust) * overall
-
-    rates = {"chance": past_rate("past_wins", "past_deals"), "payoff": past_rate("past_won_value", "past_value")}
-    return classes.withColumns(rates).selectExpr(
+    overall = F.zeroifnull(ratio(F.sum("past_wins").over(horizon), F.sum("past_deals").over(horizon)))
+    chance = (F.col("past_wins") + PRIOR_DEALS * overall) / (F.col("past_deals") + PRIOR_DEALS)
+    promised = F.sum(F.col("past_value") * F.col("chance")).over(horizon)
+    resizing = F.coalesce(ratio(F.sum("past_won_value").over(horizon), promised), F.lit(1.0))
+    rated = classes.withColumn("chance", chance).withColumn("resizing", resizing)
+    return rated.selectExpr(
         "months_ahead",
-        "value * payoff as open_deal_value",
-        "squared_value * chance * (1 - chance) as variance",
+        "value * chance * resizing as open_deal_value",
+        "squared_value * chance * (1 - chance) as luck_variance",
         "outsized_value * chance as outsized_value",
     )
 
@@ -132,7 +130,7 @@ def _from_new_deals(states: DataFrame, trials: DataFrame, first: date, origin: d
         .agg(F.sum("won_value").alias("won_value"))
     )
     return unforeseen.groupBy("months_ahead").agg(
-        F.avg("won_value").alias("new_deal_value"), F.var_samp("won_value").alias("variance")
+        F.avg("won_value").alias("new_deal_value"), F.var_samp("won_value").alias("new_deal_variance")
     )
 
 
@@ -146,11 +144,12 @@ def _swings(trials: DataFrame, origin: date) -> DataFrame:
 def _with_interval(horizons: DataFrame, coverage: float) -> DataFrame:
     """Add the forecast and the bounds of a log-normal distribution with its mean and variance.
 
-    Luck with single deals evens out as deals grow in number, but good and bad months do not, so the
-    past swings of the whole yield count too.
+    Luck with single deals evens out as deals grow in number, but good and bad months do not. The open
+    deals are therefore taken to vary at least as much as their whole yield did in the past.
     """
     expected = F.greatest(F.col("open_deal_value") + F.col("new_deal_value"), F.lit(0.0))
-    variance = F.col("variance") + (F.col("swing") * F.col("open_deal_value")) ** 2
+    open_deal_variance = F.greatest("luck_variance", (F.col("swing") * F.col("open_deal_value")) ** 2)
+    variance = open_deal_variance + F.col("new_deal_variance")
     spread = F.sqrt(F.log1p(F.zeroifnull(ratio(variance, expected**2))))
     margin = NormalDist().inv_cdf((1 + coverage) / 2) * spread
     median = expected * F.exp(-(spread**2) / 2)

@@ -20,12 +20,13 @@ def segment_companies(companies: DataFrame, segments: int) -> DataFrame:
     """
     companies = materialize(companies.select("company_id", *FIGURES))
     logs = [F.log1p(F.greatest(F.col(figure).cast("double"), F.lit(0.0))) for figure in FIGURES]
-    moments = companies.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
-    count, means, spreads = moments.first()
-    if count == 0:
+    # Rounding can give equal values a tiny deviation, so a figure is constant if its extremes agree.
+    deviations = (F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in logs)
+    means, spreads = companies.agg(F.array(*map(F.avg, logs)), F.array(*deviations)).first()
+    if not any(spreads):
         return companies.withColumn("segment", F.lit(1))
 
-    scaled = ((value - mean) / (spread or 1.0) for value, mean, spread in zip(logs, means, spreads))
+    scaled = ((value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in zip(logs, means, spreads))
     points = companies.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=0, tol=1e-2).fit(points)
     won = [centre[FIGURES.index("won_value")] for centre in model.clusterCenters()]

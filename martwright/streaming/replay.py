@@ -12,7 +12,8 @@ from martwright.streaming.job import StreamJob
 from martwright.workspace import new_folder
 
 BATCHES = 3
-_BYTES_PER_FILE = 8 * 2**20
+# A table that has to be split up gets, for this much of its size, one more file in each batch.
+_BYTES_PER_SPLIT = 2 * 2**20
 
 
 def run_available(writer: DataStreamWriter) -> None:
@@ -39,10 +40,10 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     rows = read_raw(job.spark, data_dir, job.source)
     files = len(rows.inputFiles())
     if files < batches:
-        wanted = batches * (1 + Folder(job.spark, folder).size() // (batches * _BYTES_PER_FILE))
+        splits = 1 + Folder(job.spark, folder).size() // _BYTES_PER_SPLIT
+        files = batches * min(splits, job.spark.sparkContext.defaultParallelism)
         folder = new_folder(job.spark)
-        rows.select(*job.columns).write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(folder)
-        files = len(Folder(job.spark, folder).names("*.parquet"))
+        rows.select(*job.columns).repartition(files).write.parquet(folder)
     writer = job.follow(folder, math.ceil(files / batches))
     run_one_batch(writer)
     run_available(writer)

@@ -94,8 +94,9 @@ def test_later_versions_of_a_scored_deal_have_no_say(spark, tmp_path):
     rows += [deal(name, "2026-01-01", deal_source="Cold call") for name in ("still_open", "turned_around")]
     rows += [deal("turned_around", "2026-02-01", deal_source="Referral", **WON)]
     rows += [deal("referred", deal_source="Referral"), deal("unseen", deal_source="Fair", pipeline_id=None)]
+    data = write_tables(tmp_path, raw_deals=rows)
 
-    chances = by_key(queries.deal_win_model(spark, write_tables(tmp_path, raw_deals=rows)), "deal_id", "win_probability")
+    chances = by_key(queries.deal_win_model(spark, data), "deal_id", "win_probability")
 
     assert chances["turned_around"] == chances["still_open"] < chances["unseen"] < chances["referred"]
 
