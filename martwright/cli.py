@@ -16,6 +16,9 @@ from martwright.plans.products.job import ProductJob
 from martwright.plans.steps import Outcome
 from martwright.queries import BY_SUBJECT, QUERIES
 from martwright.session import build_session
+from martwright.sources.documents import DocumentSource, read_documents
+from martwright.sources.payloads import PRODUCT_SCHEMAS
+from martwright.sources.raw import read_raw
 from martwright.sources.tables import published_tables, read_table
 from martwright.streaming.deals import DealHistoryStream, LatestDealsStream, MonthlyMartStream
 from martwright.streaming.late_extracts import DailyChangesStream
@@ -46,6 +49,14 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def document_source(text: str) -> DocumentSource:
+    """A payload shape and a folder, as ``shape=folder``."""
+    shape, _, folder = text.partition("=")
+    if shape not in PRODUCT_SCHEMAS or not folder:
+        raise argparse.ArgumentTypeError("expected list=FOLDER or object=FOLDER")
+    return DocumentSource(shape, folder)
+
+
 def query_arguments(query: Callable, settings: Sequence[str]) -> dict[str, object]:
     """Read ``name=value`` texts as arguments of a query, each in the type of the parameter's default."""
     readers = {datetime: instant, date: date.fromisoformat, timedelta: seconds, int: int, float: float}
@@ -76,13 +87,16 @@ def _list_queries(options: argparse.Namespace) -> int:
 
 def _run_products(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
-    return _report(ProductJob(spark, options.data, options.output, options.run_at, options.retry_delay).run())
+    if options.source:
+        responses = read_documents(spark, options.source)
+    else:
+        responses = read_raw(spark, options.data, "product_responses")
+    return _report(ProductJob(responses, options.output, options.run_at, options.retry_delay).run())
 
 
 def _run_deals(options: argparse.Namespace) -> int:
-    spark = build_session(options.master)
-    job = DealJob(spark, options.data, options.output, options.run_at, options.retry_delay, options.incremental)
-    return _report(job.run())
+    raw = read_raw(build_session(options.master), options.data, "raw_deals")
+    return _report(DealJob(raw, options.output, options.run_at, options.retry_delay, options.incremental).run())
 
 
 def _run_query(options: argparse.Namespace) -> int:
@@ -128,7 +142,6 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="the Spark master, unless spark-submit names it")
 
     job = argparse.ArgumentParser(add_help=False, parents=[session])
-    job.add_argument("--data", required=True, help="the folder of raw tables")
     job.add_argument("--output", required=True, help="the folder of published tables")
     job.add_argument(
         "--run-at", type=instant, default=datetime.now(UTC), help="the run's time; repeat it to resume (default: now)"
@@ -148,9 +161,20 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("list", _list_queries, "list the ready-made queries")
-    command("products", _run_products, "ingest products, then build, test and reconcile the catalog mart", job)
+
+    products = command("products", _run_products, "ingest products, then build, test and reconcile the catalog", job)
+    responses = products.add_mutually_exclusive_group(required=True)
+    responses.add_argument("--data", help="the folder of raw tables")
+    responses.add_argument(
+        "--source",
+        action="append",
+        type=document_source,
+        metavar="SHAPE=FOLDER",
+        help="a folder of saved JSON answers; repeat it in order of preference",
+    )
 
     deals = command("deals", _run_deals, "build, test and reconcile the sales marts and take the snapshot", job)
+    deals.add_argument("--data", required=True, help="the folder of raw tables")
     deals.add_argument("--incremental", action="store_true", help="refresh only the newest months of the monthly mart")
 
     query = command("query", _run_query, "run a ready-made query", result)

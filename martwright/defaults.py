@@ -1,6 +1,6 @@
 """The reporting calendar that the ready-made queries use unless they are given other times.
 
-No model reads the wall clock. The run time is always a parameter, so that any run can be repeated.
+No batch model reads the wall clock. The run time is always a parameter, so that any run can be repeated.
 """
 
 from datetime import UTC, datetime

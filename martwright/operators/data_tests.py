@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,8 +123,13 @@ def null_columns(tests: Sequence[DataTest]) -> Column:
     return F.array_compact(F.array(*(F.when(F.isnull(column), column) for column in _required(tests))))
 
 
-def split_by_nulls(rows: DataFrame, tests: Sequence[DataTest]) -> tuple[DataFrame, DataFrame]:
-    """The rows that pass all not-null tests, and the others with the list of their ``failed_tests``."""
-    incomplete = reduce(or_, (F.isnull(column) for column in _required(tests)))
+def complete_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """The rows that pass all not-null tests."""
+    return rows.where(" and ".join(f"{column} is not null" for column in _required(tests)))
+
+
+def incomplete_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """The rows that fail a not-null test, with the list of their ``failed_tests``."""
     failed_tests = F.transform(null_columns(tests), lambda column: F.format_string("not_null(%s)", column))
-    return rows.where(~incomplete), rows.where(incomplete).withColumn("failed_tests", failed_tests)
+    incomplete = rows.where(" or ".join(f"{column} is null" for column in _required(tests)))
+    return incomplete.withColumn("failed_tests", failed_tests)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ def goal_chances(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) ->
 
 def _solve(states: DataFrame, steps: DataFrame) -> DataFrame:
     """Solve ``chance = direct + shares @ chance`` over the states from which the goal can be reached."""
-    nodes, edges = states.toArrow().to_pandas(), steps.toArrow().to_pandas()
-    position = pd.Index(nodes["state"]).get_indexer
+    nodes, edges = states.toArrow(), steps.toArrow().to_pandas()
+    position = pd.Index(nodes["state"].to_pandas()).get_indexer
     shares = np.zeros((len(nodes), len(nodes)))
     np.add.at(shares, (position(edges["state"]), position(edges["next_state"])), edges["share"].to_numpy())
     direct = nodes["direct"].to_numpy()
@@ -44,8 +45,7 @@ def _solve(states: DataFrame, steps: DataFrame) -> DataFrame:
         hopeful = wider
     chance = np.zeros(len(nodes))
     chance[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - shares[np.ix_(hopeful, hopeful)], direct[hopeful])
-    schema = states.selectExpr("state", "direct as chance").schema
-    return states.sparkSession.createDataFrame(list(zip(nodes["state"], chance.tolist())), schema)
+    return states.sparkSession.createDataFrame(pa.table({"state": nodes["state"], "chance": chance}))
 
 
 def _iterate(states: DataFrame, steps: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.defaults import RUN_AT
 from martwright.functions.dates import date_of
 from martwright.functions.decimals import DECIMAL
-from martwright.operators.data_tests import not_null, run_tests, split_by_nulls
+from martwright.operators.data_tests import complete_rows, incomplete_rows, not_null, run_tests
 from martwright.operators.stacking import stack
 from martwright.plans.deals.enrichment import ENRICHED_DEAL_TESTS, enrich_deals
 from martwright.plans.deals.incremental import refresh_recent_months
@@ -33,7 +33,7 @@ _DEAL_TESTS = list(dict.fromkeys([*STAGED_DEAL_TESTS, *ENRICHED_DEAL_TESTS]))
 
 
 class DealJob:
-    """One run of the deal flow, from the raw deals in ``data_dir`` to tables below ``output``.
+    """One run of the deal flow, from ``raw`` deals to tables below ``output``.
 
     A failing step is tried once more and then stops the steps that need it. Starting the job again with
     the same ``run_at`` resumes after the finished steps; another ``run_at`` is a new run, which adds to
@@ -43,16 +43,16 @@ class DealJob:
 
     def __init__(
         self,
-        spark: SparkSession,
-        data_dir: str,
+        raw: DataFrame,
         output: str,
         run_at: datetime,
         retry_delay: timedelta = timedelta(0),
         incremental: bool = False,
     ):
+        spark = raw.sparkSession
         self.run_at = run_at
         self.incremental = incremental
-        self.raw = read_raw(spark, data_dir, "raw_deals")
+        self.raw = raw
         self.journal = Journal(spark, f"{output}/_runs/deals/{run_name(run_at)}", retry_delay)
         self.staged = Table(spark, f"{output}/staged_deals")
         self.quarantine = Table(spark, f"{output}/deal_quarantine")
@@ -92,11 +92,11 @@ class DealJob:
         }
         return stack("table_name", tables)
 
-    def _admitted_and_quarantined(self) -> tuple[DataFrame, DataFrame]:
-        return split_by_nulls(enrich_deals(self.staged.read(), date_of(self.run_at)), _ADMISSION_TESTS)
-
     def _admitted(self) -> DataFrame:
-        return self._admitted_and_quarantined()[0]
+        return complete_rows(self._enriched(), _ADMISSION_TESTS)
+
+    def _enriched(self) -> DataFrame:
+        return enrich_deals(self.staged.read(), date_of(self.run_at))
 
     def _check_freshness(self) -> Outcome:
         return freshness_outcome("raw_deals", self.raw, self.run_at)
@@ -104,11 +104,11 @@ class DealJob:
     def _stage(self) -> Outcome:
         """Write the staged deals without their JSON, so that the raw table is shuffled once for all steps."""
         self.staged.replace(stage_deals(self.raw).drop(*JSON_COLUMNS))
-        admitted, quarantined = self._admitted_and_quarantined()
+        deals = self._enriched()
         findings, _ = side_by_side(
-            admitted.sparkSession,
-            lambda: run_tests(admitted, _DEAL_TESTS),
-            lambda: self.quarantine.replace(quarantined),
+            deals.sparkSession,
+            lambda: run_tests(complete_rows(deals, _ADMISSION_TESTS), _DEAL_TESTS),
+            lambda: self.quarantine.replace(incomplete_rows(deals, _ADMISSION_TESTS)),
         )
         return Outcome.of_tests(findings)
 
@@ -137,7 +137,7 @@ class DealJob:
 
 def deal_elt_run(spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
     """Run the deal job and measure what it wrote to the quarantine, both marts and the snapshot."""
-    job = DealJob(spark, data_dir, output or new_folder(spark), run_at)
+    job = DealJob(read_raw(spark, data_dir, "raw_deals"), output or new_folder(spark), run_at)
     failed = {step: outcome.problems for step, outcome in job.run().items() if outcome.status == "fail"}
     if failed:
         raise RuntimeError(f"The deal job failed: {failed}")

@@ -12,7 +12,7 @@ from martwright.operators.latest import latest_per_key
 from martwright.operators.stacking import literal_rows
 from martwright.plans.deals.enrichment import LOST, OPEN, WON
 from martwright.plans.deals.staging import VERSION_ORDER
-from martwright.plans.history.versions import STATE_COLUMNS, dated_extracts, deal_timelines, history_order
+from martwright.plans.history.versions import STATE_COLUMNS, dated_extracts, deal_timelines, history_order, with_state
 from martwright.sources.raw import read_raw
 
 # The first month start after the sync began.
@@ -51,7 +51,7 @@ def month_start_states(extracts: DataFrame, first: date, last: date) -> DataFram
     """
     next_month_start = F.add_months(utc_month(F.expr("valid_from - interval 1 microsecond")), 1)
     in_range = extracts.withColumn("since", F.greatest(next_month_start, F.lit(first))).where(F.col("since") <= last)
-    states = latest_per_key(in_range, ["deal_id", "since"], ["valid_from", *VERSION_ORDER])
+    states = with_state(latest_per_key(in_range, ["deal_id", "since"], ["valid_from", *VERSION_ORDER]))
     by_month = Window.partitionBy("deal_id").orderBy("since")
     return states.withColumns(
         {
@@ -83,7 +83,8 @@ def open_value_trend(extracts: DataFrame, first: date, last: date) -> DataFrame:
 
 def value_waterfall(extracts: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The open value at two instants and the movements that lead from the one to the other."""
-    deals = extracts.groupBy("deal_id").agg(
+    states = with_state(extracts)
+    deals = states.groupBy("deal_id").agg(
         _state_at(start, "deal_status", "effective_amount").alias("old"),
         _state_at(end, "deal_status", "effective_amount").alias("new"),
     )

@@ -20,16 +20,22 @@ WATCHED_FIELDS = "deal_stage_id deal_status amount close_date hubspot_owner_id h
 
 
 def dated_extracts(raw: DataFrame) -> DataFrame:
-    """The typed raw rows with their status and value, and their change time as ``valid_from``.
+    """The raw rows with the ``VERSION_COLUMNS`` typed and their change time as ``valid_from``.
 
     Rows without a deal id or without any time have no place in a history and are left out.
     """
-    return with_status_and_value(type_deals(_dated(raw)))
+    extracts = type_deals(raw, only=VERSION_COLUMNS).withColumn("valid_from", change_time())
+    return extracts.where("deal_id is not null and valid_from is not null")
+
+
+def with_state(extracts: DataFrame) -> DataFrame:
+    """Type the rest of some ``dated_extracts``, and add their status and value."""
+    return with_status_and_value(type_deals(extracts))
 
 
 def deal_versions(raw: DataFrame) -> DataFrame:
-    """One row per deal and change time: of several ``dated_extracts``, the one that staging would prefer."""
-    return with_status_and_value(type_deals(latest_per_key(_dated(raw), ["deal_id", "valid_from"], VERSION_ORDER)))
+    """One row per deal and change time, with its state: of several extracts, the one that staging prefers."""
+    return with_state(latest_per_key(dated_extracts(raw), ["deal_id", "valid_from"], VERSION_ORDER))
 
 
 def extracts_by_deal(raw: DataFrame) -> Sequences:
@@ -42,11 +48,6 @@ def deal_timelines(raw: DataFrame) -> Sequences:
     return extracts_by_deal(raw).transform(deal_versions)
 
 
-def _dated(raw: DataFrame) -> DataFrame:
-    extracts = type_deals(raw, only=VERSION_COLUMNS).withColumn("valid_from", change_time())
-    return extracts.where("deal_id is not null and valid_from is not null")
-
-
 def history_order() -> Column:
     """Sorts a deal's extracts by change time, with the one that stands for each version last.
 

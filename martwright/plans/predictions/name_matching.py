@@ -34,7 +34,7 @@ def _with_signatures(names: DataFrame) -> DataFrame:
     """One row per name and ``signature``, with the ``rule_no`` under which sharing it makes names alike."""
 
     def signature(rule: str, text: Column) -> Column:
-        return F.struct(F.lit(MATCH_RULES.index(rule)).alias("rule_no"), F.unhex(F.md5(text)).alias("signature"))
+        return F.struct(F.lit(MATCH_RULES.index(rule)).alias("rule_no"), F.xxhash64(text).alias("signature"))
 
     letters = F.col("_letters")
     # Two names share one of these if a letter was added, dropped, mistyped or moved. The last drops none.

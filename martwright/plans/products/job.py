@@ -1,12 +1,13 @@
 """The product job: ingest, check freshness, stage, build the catalog mart and reconcile it."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.defaults import RUN_AT
-from martwright.operators.data_tests import run_tests
+from martwright.operators.data_tests import DataTest, run_tests
 from martwright.operators.reconcile import all_differences
 from martwright.operators.stacking import literal_rows
 from martwright.plans.monitoring.freshness import freshness_outcome
@@ -17,21 +18,20 @@ from martwright.plans.products.staging import STAGED_PRODUCT_TESTS, stage_produc
 from martwright.plans.steps import Journal, Outcome, Step, run_name, run_steps
 from martwright.sources.raw import no_rows, read_raw
 from martwright.sources.tables import Table, publish
-from martwright.workspace import materialize, new_folder
+from martwright.workspace import materialize, new_folder, side_by_side
 
 
 class ProductJob:
-    """One run of the product flow, from the responses in ``data_dir`` to tables below ``output``.
+    """One run of the product flow, from landed ``responses`` to tables below ``output``.
 
     A failing step is tried once more and then stops the rest. Starting the job again with the same
     ``run_at`` resumes after the last finished step; another ``run_at`` is a new run.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, output: str, run_at: datetime, retry_delay: timedelta = timedelta(0)
-    ):
+    def __init__(self, responses: DataFrame, output: str, run_at: datetime, retry_delay: timedelta = timedelta(0)):
+        spark = responses.sparkSession
         self.run_at = run_at
-        self.responses = read_raw(spark, data_dir, "product_responses")
+        self.responses = responses
         self.journal = Journal(spark, f"{output}/_runs/products/{run_name(run_at)}", retry_delay)
         self.raw = Table(spark, f"{output}/raw_products")
         self.run_log = Table(spark, f"{output}/ingestion_run_log")
@@ -57,22 +57,24 @@ class ProductJob:
 
     def _stage(self) -> Outcome:
         self.staged.replace(stage_products(self.raw.read()))
-        products = self.staged.read()
-        return Outcome.of_tests(run_tests(products, STAGED_PRODUCT_TESTS), *_sums(products, "product_price"))
+        return _tested(self.staged.read(), STAGED_PRODUCT_TESTS, "product_price")
 
     def _build_mart(self) -> Outcome:
         self.mart.replace(build_catalog(self.staged.read(), self.run_at))
-        mart = self.mart.read()
-        return Outcome.of_tests(run_tests(mart, CATALOG_TESTS), *_sums(mart, "total_catalog_value"))
+        return _tested(self.mart.read(), CATALOG_TESTS, "total_catalog_value")
 
     def _reconcile(self) -> Outcome:
         mart = self.mart.read()
         differences = all_differences(reconcile_catalog(self.staged.read(), mart))
-        return Outcome.of(differences, *_sums(mart, "product_count", "total_catalog_value"))
+        return Outcome.of(differences, *mart.agg(F.sum("product_count"), F.sum("total_catalog_value")).first())
 
 
-def _sums(rows: DataFrame, *columns: str) -> tuple:
-    return tuple(rows.agg(*map(F.sum, columns)).first())
+def _tested(rows: DataFrame, tests: Sequence[DataTest], value: str) -> Outcome:
+    """The outcome of a written model's tests, with the sum of its ``value`` column."""
+    findings, (total_value,) = side_by_side(
+        rows.sparkSession, lambda: run_tests(rows, tests), rows.agg(F.sum(value)).first
+    )
+    return Outcome.of_tests(findings, total_value)
 
 
 def product_elt_run(
@@ -80,7 +82,7 @@ def product_elt_run(
 ) -> DataFrame:
     """Run the product job, and publish and return the status and figures of each of its five steps."""
     output = output or new_folder(spark)
-    outcomes = ProductJob(spark, data_dir, output, run_at).run()
+    outcomes = ProductJob(read_raw(spark, data_dir, "product_responses"), output, run_at).run()
     report = [
         (step_no, step, outcome.status, outcome.row_count, outcome.total_value)
         for step_no, (step, outcome) in enumerate(outcomes.items(), start=1)
@@ -97,8 +99,9 @@ def product_elt_resume(
     ``logged_runs`` counts the rows of the run log. No rows come back if no mart was published.
     """
     output = output or new_folder(spark)
-    ProductJob(spark, data_dir, output, run_at).run(until=stop_after)
-    job = ProductJob(spark, data_dir, output, run_at)
+    responses = read_raw(spark, data_dir, "product_responses")
+    ProductJob(responses, output, run_at).run(until=stop_after)
+    job = ProductJob(responses, output, run_at)
     job.run()
     if job.mart.exists():
         mart = job.mart.read()

@@ -103,14 +103,18 @@ def evolve_columns(stored: Mapping[str, str], detected: Mapping[str, str]) -> di
 
 def arrange_in_columns(products: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Type the ``product_fields`` that have a column, and gather all that find no place in ``_rescued``."""
-    places = {name: (F.array_position("fields.name", name) - 1).cast("int") for name in columns}
-    values = (_read_as(F.get("fields", places[name])["text"], kind).alias(name) for name, kind in columns.items())
-    taken = (F.when(F.isnotnull(f"typed.{name}"), place) for name, place in places.items())
-    left_over = F.filter("fields", lambda _, place: ~F.array_contains("taken", place))
+    names = list(columns)
+    places = F.array(*((F.array_position("names", name) - 1).cast("int") for name in names))
+    place_of = {name: F.col("places")[number] for number, name in enumerate(names)}
+    values = (_read_as(F.get("fields", place_of[name])["text"], columns[name]).alias(name) for name in names)
+    taken = (F.when(F.isnotnull(f"typed.{name}"), place_of[name]).otherwise(-1) for name in names)
+    left_overs = F.filter("fields", lambda _, place: ~F.array_contains("taken", place))
     return (
-        products.withColumn("typed", F.struct(*values, "_ingested_at", F.lit(LOADER_LABEL).alias("_source")))
-        .withColumn("taken", F.array_compact(F.array(*taken).cast("array<int>")))
-        .select("typed.*", F.nullif(F.to_json(left_over), F.lit("[]")).alias("_rescued"))
+        products.withColumn("names", F.col("fields.name"))
+        .withColumn("places", places)
+        .withColumn("typed", F.struct(*values, "_ingested_at", F.lit(LOADER_LABEL).alias("_source")))
+        .withColumn("taken", F.array_remove(F.array(F.lit(-1), *taken), -1))
+        .select("typed.*", F.when(F.size("taken") < F.size("fields"), F.to_json(left_overs)).alias("_rescued"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.defaults import RUN_AT
 from martwright.functions.dates import date_of
-from martwright.operators.data_tests import DataTest, run_tests, split_by_nulls
+from martwright.operators.data_tests import DataTest, complete_rows, incomplete_rows, run_tests
 from martwright.operators.stacking import literal_rows
 from martwright.plans.deals.enrichment import ENRICHED_DEAL_TESTS, enrich_deals
 from martwright.plans.deals.marts import (
@@ -72,9 +72,8 @@ def _admitted(staged: DataFrame, tests: Sequence[DataTest], mode: str, quarantin
         raise ValueError(f"The mode must be one of {MODES}, not {mode!r}")
     if mode == "strict":
         return staged
-    complete, incomplete = split_by_nulls(staged, tests)
-    Table(staged.sparkSession, quarantine).replace(incomplete)
-    return complete
+    Table(staged.sparkSession, quarantine).replace(incomplete_rows(staged, tests))
+    return complete_rows(staged, tests)
 
 
 def _test(rows: DataFrame, tests: Sequence[DataTest]) -> Outcome:

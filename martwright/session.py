@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,8 +27,15 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("martwright").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Start a session, or return the running one. Without ``master``, spark-submit decides.
+
+    ``SETTINGS`` yield to whatever spark-submit or the cluster's defaults have set, and ``settings`` do not.
+    """
+    overrides = list((settings or {}).items())
+    # Submitted values are properties of the JVM, and out of sight until it is running.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(overrides))
+    conf = SparkConf().setAll(overrides)
+    for name, value in SETTINGS.items():
+        conf.setIfMissing(name, value)
+    builder = SparkSession.builder.config(conf=conf).appName("martwright")
+    return (builder.master(master) if master else builder).getOrCreate()

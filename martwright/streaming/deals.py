@@ -12,7 +12,6 @@ from martwright.defaults import RUN_AT
 from martwright.functions.dates import date_of
 from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_per_key
-from martwright.operators.skew import find_crowd
 from martwright.operators.stacking import stack
 from martwright.operators.windows import Next, with_windows
 from martwright.plans.deals.enrichment import VALUE_INPUTS
@@ -21,7 +20,7 @@ from martwright.plans.deals.marts import monthly_figures
 from martwright.plans.deals.measures import TOTALS, as_of, dateless_totals
 from martwright.plans.deals.merge import merge_deals
 from martwright.plans.deals.staging import REPORTED_COLUMNS, VERSION_COLUMNS, VERSION_ORDER, raw_columns
-from martwright.plans.history.versions import STATE_COLUMNS, dated_extracts
+from martwright.plans.history.versions import STATE_COLUMNS, dated_extracts, with_state
 from martwright.sources.tables import KeyedTable, Table
 from martwright.streaming.job import StreamJob
 from martwright.streaming.replay import replay
@@ -92,26 +91,29 @@ class DealHistoryStream(StreamJob):
         self.history = KeyedTable(spark, f"{output}/deal_history", ["deal_id", "valid_from"])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        extracts = dated_extracts(batch).selectExpr(
-            "valid_from", *VERSION_COLUMNS, *STATE_COLUMNS, "cast(null as timestamp_ltz) as stored_to"
-        )
+        extracts = with_state(dated_extracts(batch)).selectExpr("valid_from", *VERSION_COLUMNS, *STATE_COLUMNS)
         rivals = {True: self._periods_reached_by(extracts)} if self.history.exists() else {}
         candidates = stack("is_stored", {False: extracts, **rivals})
         versions = latest_per_key(candidates, self.history.keys, [*VERSION_ORDER, "is_stored"])
-        periods = with_windows(versions, ["deal_id"], ["valid_from"], valid_to=Next("valid_from"))
-        changed = periods.where("not is_stored or valid_to is distinct from stored_to")
-        self.history.upsert(changed.drop("stored_to", "is_stored"), tag)
+        periods = with_windows(
+            versions, ["deal_id"], ["valid_from"], valid_to=Next("valid_from"), next_is_stored=Next("is_stored")
+        )
+        # A stored period changes only when a new version comes directly after it.
+        changed = periods.where("not is_stored or not next_is_stored")
+        self.history.upsert(changed.drop("is_stored", "next_is_stored"), tag)
 
     def read(self) -> DataFrame:
         return self.history.read().selectExpr("deal_id", "valid_from", "valid_to", "airbyte_raw_id", *STATE_COLUMNS)
 
     def _periods_reached_by(self, extracts: DataFrame) -> DataFrame:
-        """The stored periods that end after a deal's earliest new version. Older ones cannot change."""
+        """The stored periods that last until a deal's earliest new version or longer.
+
+        A plain scan is enough. A replaced row that it lets through either loses to its replacement, or
+        lies before the period in which the new versions begin and so is not followed by one.
+        """
         earliest = extracts.groupBy("deal_id").agg(F.min("valid_from").alias("earliest"))
-        crowd = find_crowd(self.history.read_all_writes(), ["deal_id"])
-        stored = lookup(self.history.read(), earliest, ["deal_id"], crowd=crowd)
-        reached = stored.where("valid_to is null or valid_to > earliest").drop("earliest")
-        return reached.withColumnRenamed("valid_to", "stored_to")
+        stored = lookup(self.history.read_all_writes(), earliest, ["deal_id"])
+        return stored.where("valid_to is null or valid_to >= earliest").drop("valid_to", "earliest")
 
 
 def stream_latest_deals(spark: SparkSession, data_dir: str) -> DataFrame:

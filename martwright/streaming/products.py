@@ -29,7 +29,7 @@ class ProductIngestStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.products = KeyedTable(spark, f"{output}/raw_products", ["run_id"])
-        self.quarantine = Table(spark, f"{output}/response_quarantine")
+        self.quarantine = KeyedTable(spark, f"{output}/response_quarantine", ["response_id"])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         with cached(with_verdict(batch)) as responses:
@@ -44,8 +44,8 @@ class ProductIngestStream(StreamJob):
 
     def _set_aside(self, unusable: DataFrame, tag: str) -> None:
         if self.quarantine.exists():
-            unusable = unusable.join(self.quarantine.read(), "response_id", "left_anti")
-        self.quarantine.append(unusable, tag)
+            unusable = unusable.join(self.quarantine.read_all_writes(), "response_id", "left_anti")
+        self.quarantine.upsert(unusable, tag)
 
     def _load(self, best: DataFrame, tag: str) -> None:
         if self.products.exists():

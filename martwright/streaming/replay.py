@@ -1,6 +1,7 @@
 """Play a stored raw table through a streaming job, in several batches and across a restart."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,10 +60,10 @@ def replay_in_order(job: StreamJob, data_dir: str, arrived_at: Column, batches:
     rows = read_raw(job.spark, data_dir, job.source)
     seconds = F.unix_seconds(arrived_at)
     cuts = rows.select(seconds.alias("at")).approxQuantile("at", [n / batches for n in range(1, batches)], 0.01)
-    period = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col("_arrived")))
+    bounds = [-math.inf, *sorted(set(cuts)), math.inf]
+    arrival = F.coalesce(seconds, F.lit(-math.inf))
     folder = new_folder(job.spark)
-    for number in range(batches):
-        arrivals = rows.withColumn("_arrived", seconds).where(period == number).select(*job.columns)
-        arrivals.write.mode("append").parquet(folder)
+    for start, end in pairwise(bounds):
+        rows.where((arrival >= start) & (arrival < end)).select(*job.columns).write.mode("append").parquet(folder)
         run_available(job.follow(folder))
     return job.read()

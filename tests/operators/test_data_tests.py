@@ -3,11 +3,12 @@ import pytest
 from martwright.operators.data_tests import (
     Findings,
     accepted_values,
+    complete_rows,
     failing_values,
     failure_report,
+    incomplete_rows,
     not_null,
     run_tests,
-    split_by_nulls,
     unique,
 )
 from tests.support.rows import table_of, tuples
@@ -46,6 +47,6 @@ def test_failing_values_come_with_their_occurrences(model):
 
 
 def test_incomplete_rows_are_split_off_with_the_tests_they_fail(model):
-    complete, incomplete = split_by_nulls(model, TESTS)
+    complete, incomplete = complete_rows(model, TESTS), incomplete_rows(model, TESTS)
     assert complete.count() == 4
     assert tuples(incomplete, "failed_tests") == [(["not_null(id)"],), (["not_null(id)", "not_null(status)"],)]

@@ -5,7 +5,7 @@ from martwright.operators.data_tests import not_null
 from martwright.plans.deals import job as deal_job
 from martwright.plans.deals.job import DealJob, deal_elt_run
 from tests.support.faults import Crash, failing_commits
-from tests.support.rows import at, by_key, deal, tuples, write_tables
+from tests.support.rows import at, by_key, deal, frame, tuples, write_tables
 
 DEALS = [
     deal("old", "2026-03-01", created_at="2025-01-01", amount="100", deal_stage_probability="0.5"),
@@ -16,8 +16,8 @@ DEALS = [
 
 
 @pytest.fixture
-def data(tmp_path):
-    return write_tables(tmp_path / "data", raw_deals=DEALS)
+def raw(spark):
+    return frame(spark, "raw_deals", DEALS)
 
 
 def statuses(outcomes: dict) -> dict[str, str]:
@@ -25,11 +25,11 @@ def statuses(outcomes: dict) -> dict[str, str]:
     return {step: outcome.status for step, outcome in outcomes.items() if outcome.status != "pass"}
 
 
-def test_a_crashed_job_resumes_and_writes_each_table_once(spark, data, output):
+def test_a_crashed_job_resumes_and_writes_each_table_once(raw, output):
     with failing_commits("sales_mart"), pytest.raises(Crash):
-        DealJob(spark, data, output, RUN_AT).run()
+        DealJob(raw, output, RUN_AT).run()
 
-    job = DealJob(spark, data, output, RUN_AT)
+    job = DealJob(raw, output, RUN_AT)
     assert statuses(job.run()) == {"freshness": "warn"}
     tables = [job.staged, job.quarantine, job.monthly_mart, job.sales_mart, job.snapshot.table]
     assert {table.latest().version for table in tables} == {1}
@@ -45,21 +45,21 @@ def test_a_crashed_job_resumes_and_writes_each_table_once(spark, data, output):
     }
 
 
-def test_an_incremental_run_versions_the_snapshot_and_warns_of_stale_months(spark, data, tmp_path, output):
-    DealJob(spark, data, output, RUN_AT).run()
+def test_an_incremental_run_versions_the_snapshot_and_warns_of_stale_months(spark, raw, output):
+    DealJob(raw, output, RUN_AT).run()
     resized = deal("old", "2026-05-02", created_at="2025-01-01", amount="200", deal_stage_probability="0.5")
-    later = write_tables(tmp_path / "later", raw_deals=[*DEALS, resized])
+    later = frame(spark, "raw_deals", [*DEALS, resized])
 
-    job = DealJob(spark, later, output, at("2026-05-03"), incremental=True)
+    job = DealJob(later, output, at("2026-05-03"), incremental=True)
 
     assert statuses(job.run()) == {"reconcile": "warn"}
     versions = job.snapshot.read().where("deal_id = 'old'")
     assert tuples(versions, "amount", "valid_to") == [(100, at("2026-05-02")), (200, None)]
 
 
-def test_a_failing_test_stops_what_depends_on_it(spark, data, output, monkeypatch):
+def test_a_failing_test_stops_what_depends_on_it(spark, raw, tmp_path, output, monkeypatch):
     monkeypatch.setattr(deal_job, "MONTHLY_MART_TESTS", not_null("win_rate"))
-    outcomes = DealJob(spark, data, output, at("2026-03-02")).run()
+    outcomes = DealJob(raw, output, at("2026-03-02")).run()
     assert statuses(outcomes) == {"monthly_mart": "fail", "reconcile": "skipped"}
     with pytest.raises(RuntimeError, match="win_rate"):
-        deal_elt_run(spark, data, output, at("2026-03-02"))
+        deal_elt_run(spark, write_tables(tmp_path / "data", raw_deals=DEALS), output, at("2026-03-02"))

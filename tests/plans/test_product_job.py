@@ -2,6 +2,7 @@ import pytest
 
 from martwright.defaults import RUN_AT
 from martwright.plans.products.job import ProductJob, product_elt_resume, product_elt_run
+from martwright.sources.raw import read_raw
 from martwright.sources.tables import published_tables
 from tests.support.faults import Crash, failing_commits
 from tests.support.rows import by_key, item, response, tuples, write_tables
@@ -16,6 +17,11 @@ def data(tmp_path):
     return write_tables(tmp_path / "data", product_responses=[*responses, DEAD_RUN])
 
 
+@pytest.fixture
+def job(spark, data, output):
+    return ProductJob(read_raw(spark, data, "product_responses"), output, RUN_AT)
+
+
 def test_a_run_reports_each_step_and_goes_on_after_a_warning(spark, data):
     report = product_elt_run(spark, data)
     assert tuples(report, *report.columns) == [
@@ -41,18 +47,18 @@ def test_a_failing_step_stops_the_rest(spark, tmp_path, output, landed, steps_pa
 
 
 @pytest.mark.parametrize("table", ["ingestion_run_log", "catalog_mart"])
-def test_restarts_after_a_crash_publish_the_same_mart_and_log_each_run_once(spark, data, output, table):
+def test_restarts_after_a_crash_publish_the_same_mart_and_log_each_run_once(spark, data, output, job, table):
     with failing_commits(table), pytest.raises(Crash):
-        ProductJob(spark, data, output, RUN_AT).run()
+        job.run()
     for _ in range(2):
         mart = product_elt_resume(spark, data, output)
         assert by_key(mart, "product_category", "total_catalog_value", "logged_runs") == {
             "kitchen": (20, 2),
             "toys": (5, 2),
         }
-    assert ProductJob(spark, data, output, RUN_AT).mart.latest().version == 1
+    assert job.mart.latest().version == 1
 
 
-def test_a_passing_fault_is_overcome_by_the_retry(spark, data, output):
+def test_a_passing_fault_is_overcome_by_the_retry(job):
     with failing_commits("stg_products", times=1):
-        assert ProductJob(spark, data, output, RUN_AT).run()["reconcile"].succeeded
+        assert job.run()["reconcile"].succeeded
