@@ -95,7 +95,8 @@ def _run_products(options: argparse.Namespace) -> int:
 
 
 def _run_deals(options: argparse.Namespace) -> int:
-    raw = read_raw(build_session(options.master), options.data, "raw_deals")
+    spark = build_session(options.master)
+    raw = read_table(spark, options.current) if options.current else read_raw(spark, options.data, "raw_deals")
     return _report(DealJob(raw, options.output, options.run_at, options.retry_delay, options.incremental).run())
 
 
@@ -174,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     deals = command("deals", _run_deals, "build, test and reconcile the sales marts and take the snapshot", job)
-    deals.add_argument("--data", required=True, help="the folder of raw tables")
+    extracts = deals.add_mutually_exclusive_group(required=True)
+    extracts.add_argument("--data", help="the folder of raw tables")
+    extracts.add_argument("--current", metavar="TABLE", help="the current_deals of the latest_deals stream")
     deals.add_argument("--incremental", action="store_true", help="refresh only the newest months of the monthly mart")
 
     query = command("query", _run_query, "run a ready-made query", result)

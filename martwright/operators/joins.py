@@ -9,6 +9,8 @@ from martwright.operators.skew import Crowd, find_crowd
 
 # At eight bytes for the hash of each key, a broadcast of this many stays within a few tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+# The same holds for this many rows of a hand-kept list.
+MAX_BROADCAST_ROWS = 50_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,6 +20,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matching, how).drop(*twins.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a list of ids and labels for broadcast if it is short. A longer one is left to a shuffle join."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", crowd: Crowd | None = None
 ) -> DataFrame:

@@ -1,56 +1,32 @@
-"""Two ways to refresh the stored monthly mart without rewriting it, and checks on the result.
+"""Two ways to refresh the stored monthly mart without rewriting it.
 
 The *look-back* refresh recomputes only the newest months, so changes to older deals stay out of the mart
 until it is rebuilt. The *touched-months* refresh keeps a table of current deals beside the mart and
 recomputes whichever months a batch changed, so it always reconciles.
 """
 
-from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.defaults import RUN_AT, midnight
-from martwright.functions.dates import date_of, utc_date, utc_month
-from martwright.functions.decimals import exact_subtract, zero
-from martwright.operators.latest import latest_per_key
+from martwright.functions.dates import date_of, utc_month
 from martwright.operators.reconcile import ReconciliationError
 from martwright.plans.deals.enrichment import ENRICHMENT_INPUTS, enrich_deals
-from martwright.plans.deals.marts import (
-    MonthlyTable,
-    build_monthly_mart,
-    monthly_differences,
-    monthly_figures,
-    reconcile_months,
-)
-from martwright.plans.deals.measures import as_of, dateless_totals, summed_totals
+from martwright.plans.deals.marts import MonthlyTable, build_monthly_mart, monthly_differences
 from martwright.plans.deals.merge import merge_deals
-from martwright.plans.deals.staging import (
-    VERSION_COLUMNS,
-    VERSION_ORDER,
-    extracted_before,
-    raw_columns,
-    stage_deals,
-    type_deals,
-)
-from martwright.plans.steps import Journal, Outcome, Step, run_name, run_steps
+from martwright.plans.deals.staging import VERSION_COLUMNS, extracted_before, raw_columns, stage_deals
+from martwright.plans.steps import run_name
 from martwright.sources.raw import read_raw
-from martwright.sources.tables import KeyedTable, Table
-from martwright.workspace import materialize, new_folder, side_by_side
+from martwright.sources.tables import KeyedTable
+from martwright.workspace import new_folder
 
 FIRST_BUILD_AT = midnight(2026, 2, 15)
-MISSED_RUNS = (midnight(2026, 2, 1), midnight(2026, 3, 1), midnight(2026, 4, 1), RUN_AT)
 
 # The raw columns that it takes to choose among a deal's versions and to count it in the monthly mart.
 MONTHLY_INPUTS = raw_columns([*VERSION_COLUMNS, *ENRICHMENT_INPUTS])
 
-_COMPARED = """
-    deals_created open_deals closed_deals won_deals lost_deals closed_other_deals
-    total_pipeline_value weighted_pipeline_value
-""".split()
-
 
 def refresh_recent_months(mart: MonthlyTable, months: DataFrame) -> None:
     """Store the rebuilt ``months`` from one before the latest stored month on, or all if there is no mart yet.
@@ -87,102 +63,16 @@ def refresh_touched_months(mart: MonthlyTable, current: KeyedTable, raw_batch: D
     mart.replace_partitions(months.where(is_touched), emptied=touched, tag=tag)
 
 
-def monthly_builds(raw: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
-    """A full monthly mart for each of ``run_times``, told apart by ``mart_updated_at``, from one scan.
-
-    Each run sees the rows extracted before its time, and the last one sees all. A row counts from the
-    first run that sees it until the first that sees a preferred row of its deal.
-    """
-    run_times = sorted(run_times)
-    seen_in = (F.when(F.col("airbyte_extracted_at") < F.lit(time), no) for no, time in enumerate(run_times[:-1]))
-    extracts = type_deals(raw, only=VERSION_COLUMNS).withColumn(
-        "first_run", F.coalesce(*seen_in, F.lit(len(run_times) - 1))
-    )
-    preferred_rows = (
-        Window.partitionBy("deal_id")
-        .orderBy(*map(F.desc_nulls_last, VERSION_ORDER))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    spans = (
-        latest_per_key(extracts, ["deal_id", "first_run"], VERSION_ORDER)
-        .withColumn("last_run", F.coalesce(F.min("first_run").over(preferred_rows), F.lit(len(run_times))) - 1)
-        .where("first_run <= last_run")
-    )
-    totals = (
-        dateless_totals(type_deals(spans), "first_run", "last_run", "created_month")
-        .withColumn("run", F.explode(F.sequence("first_run", "last_run")))
-        .groupBy(F.get(F.lit(run_times), "run").alias("mart_updated_at"), "created_month")
-        .agg(*summed_totals())
-    )
-    return monthly_figures(as_of(totals, utc_date("mart_updated_at")), "mart_updated_at")
-
-
-def catch_up(raw: DataFrame, output: str, run_times: Sequence[datetime], until: datetime | None = None) -> DataFrame:
-    """Replay look-back refreshes in order and return what the mart held after each, by ``run_at``.
-
-    Finished runs are not repeated, so a replay that stopped, or was told to stop at ``until``, goes on
-    where it left off. The raw rows are read once for all runs.
-    """
-    spark = raw.sparkSession
-    mart = MonthlyTable(spark, output)
-    published = Table(spark, f"{output}/monthly_mart_runs")
-    builds = Table(spark, f"{output}/_runs/monthly_builds")
-    runs = {run_name(run_at): run_at for run_at in sorted(run_times)}
-    if not builds.is_tagged(" ".join(runs)):
-        builds.replace(monthly_builds(raw, run_times), tag=" ".join(runs))
-
-    def refresh(run_at: datetime) -> Outcome:
-        refresh_recent_months(mart, builds.read().where(F.col("mart_updated_at") == F.lit(run_at)))
-        state = mart.read().select(F.lit(run_at).alias("run_at"), "*")
-        published.append(state.hint("rebalance"), tag=run_name(run_at))
-        return Outcome("pass", row_count=len(mart.partition_values()))
-
-    steps = [Step(name, partial(refresh, run_at)) for name, run_at in runs.items()]
-    run_steps(steps, Journal(spark, f"{output}/_runs/monthly_mart"), until and run_name(until))
-    return published.read()
-
-
-def compare_months(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Call each month 'current', 'stale', 'missing' or 'orphaned', with rebuilt minus stored figures."""
-
-    def side(mart: DataFrame, name: str) -> DataFrame:
-        return mart.select("created_month", F.struct(*_COMPARED).alias(name))
-
-    def value_difference(column: str) -> Column:
-        return exact_subtract(F.coalesce(f"rebuilt.{column}", zero()), F.coalesce(f"stored.{column}", zero()))
-
-    months = (
-        side(stored, "stored")
-        .unionByName(side(rebuilt, "rebuilt"), allowMissingColumns=True)
-        .groupBy("created_month")
-        .agg(F.max("stored").alias("stored"), F.max("rebuilt").alias("rebuilt"))
-    )
-    state = (
-        F.when(F.isnull("stored"), "missing")
-        .when(F.isnull("rebuilt"), "orphaned")
-        .when(F.col("stored") != F.col("rebuilt"), "stale")
-        .otherwise("current")
-    )
-    return months.select(
-        "created_month",
-        state.alias("state"),
-        F.col("stored.deals_created").alias("stored_deals"),
-        F.col("rebuilt.deals_created").alias("rebuilt_deals"),
-        (F.zeroifnull("rebuilt.won_deals") - F.zeroifnull("stored.won_deals")).alias("won_difference"),
-        value_difference("total_pipeline_value").alias("value_difference"),
-        value_difference("weighted_pipeline_value").alias("weighted_difference"),
-    )
-
-
-def _months(raw: DataFrame, run_at: datetime) -> DataFrame:
+def months_from_raw(raw: DataFrame, run_at: datetime) -> DataFrame:
+    """All months of the mart, computed from raw rows."""
     return build_monthly_mart(enrich_deals(stage_deals(raw.select(MONTHLY_INPUTS)), date_of(run_at)), run_at)
 
 
-def _earlier_mart(raw: DataFrame, output: str | None, first_build_at: datetime) -> MonthlyTable:
+def earlier_mart(raw: DataFrame, output: str | None, first_build_at: datetime) -> MonthlyTable:
     """The mart in ``output``. Where there is none yet, it is built from the rows known at ``first_build_at``."""
     mart = MonthlyTable(raw.sparkSession, output or new_folder(raw.sparkSession))
     if not mart.exists():
-        mart.replace(_months(raw.where(extracted_before(first_build_at)), first_build_at))
+        mart.replace(months_from_raw(raw.where(extracted_before(first_build_at)), first_build_at))
     return mart
 
 
@@ -198,46 +88,11 @@ def monthly_mart_incremental(
     Where ``output`` has no mart yet, it is first built from the rows known at ``first_build_at``.
     """
     raw = read_raw(spark, data_dir, "raw_deals")
-    mart = _earlier_mart(raw, output, first_build_at)
-    refresh_recent_months(mart, _months(raw, run_at))
+    mart = earlier_mart(raw, output, first_build_at)
+    refresh_recent_months(mart, months_from_raw(raw, run_at))
     return mart.read()
 
 
-def monthly_reconcile(
-    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, first_build_at: datetime = FIRST_BUILD_AT
-) -> DataFrame:
-    """Check a fully built and an incrementally refreshed monthly mart against the enriched deals."""
-    raw = read_raw(spark, data_dir, "raw_deals")
-    staged, refreshed = side_by_side(
-        spark,
-        lambda: materialize(stage_deals(raw).select(ENRICHMENT_INPUTS)),
-        lambda: _earlier_mart(raw, None, first_build_at),
-    )
-    deals = enrich_deals(staged, date_of(run_at))
-    full = MonthlyTable(spark, new_folder(spark))
-    full.replace(build_monthly_mart(deals, run_at))
-    rebuilt = full.read()
-    refresh_recent_months(refreshed, rebuilt)
-    reconciled = reconcile_months(deals, {"monthly_mart": rebuilt, "monthly_mart_incremental": refreshed.read()})
-    return reconciled.withColumn("matches", F.size("differences") == 0).drop("differences")
-
-
-def monthly_mart_drift(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    run_at: datetime = RUN_AT,
-    first_build_at: datetime = FIRST_BUILD_AT,
-) -> DataFrame:
-    """Show which months a refresh with the one-month look-back leaves stale, by comparing with a full rebuild."""
-    raw = read_raw(spark, data_dir, "raw_deals")
-    rebuilt, mart = side_by_side(
-        spark, lambda: materialize(_months(raw, run_at)), lambda: _earlier_mart(raw, output, first_build_at)
-    )
-    refresh_recent_months(mart, rebuilt)
-    return compare_months(mart.read(), rebuilt)
-
-
 def monthly_mart_changed_months(
     spark: SparkSession,
     data_dir: str,
@@ -264,13 +119,3 @@ def monthly_mart_changed_months(
     if differences:
         raise ReconciliationError("; ".join(differences))
     return stored.drop("average_deal_age_days", "average_days_since_last_contact")
-
-
-def monthly_mart_catch_up(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_times: Sequence[datetime] = MISSED_RUNS
-) -> DataFrame:
-    """Replay missed refreshes of the monthly mart in two sittings, and keep what each run published."""
-    raw = read_raw(spark, data_dir, "raw_deals")
-    output = output or new_folder(spark)
-    catch_up(raw, output, run_times, until=sorted(run_times)[(len(run_times) - 1) // 2])
-    return catch_up(raw, output, run_times)

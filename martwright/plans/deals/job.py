@@ -39,6 +39,9 @@ class DealJob:
     the same ``run_at`` resumes after the finished steps; another ``run_at`` is a new run, which adds to
     the snapshot. With ``incremental``, only the newest months of the monthly mart are refreshed, and
     since older months may then be stale, a difference in the reconciliation only warns.
+
+    In place of all raw rows, ``raw`` can be the current deals that a merge load or a stream keeps. A run
+    then costs as much as there are deals, however long their history.
     """
 
     def __init__(

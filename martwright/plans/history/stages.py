@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import MICROS_PER_DAY, elapsed_micros
 from martwright.functions.decimals import ratio, sum_if
+from martwright.operators.joins import broadcast_if_small
 from martwright.operators.markov import goal_chances
 from martwright.operators.quantiles import percentile, with_cumulative_counts
 from martwright.operators.windows import Next, Previous, RunningSum, Sequences
@@ -82,12 +83,13 @@ def build_funnel(timelines: Sequences, stages: DataFrame) -> DataFrame:
     """
     working = stages.where("not is_closing")
     place = ["pipeline_id", "display_order"]
+    places = broadcast_if_small(working.select("deal_stage_id", *place))
 
     def furthest_places(versions: DataFrame) -> DataFrame:
         visits = versions.groupBy("deal_id", "deal_stage_id").agg(F.expr("max((valid_from, deal_status)) as last"))
         # Visits to other stages stay in as a null process, since the deal's last version may be among them.
         return (
-            visits.join(working.select("deal_stage_id", *place), "deal_stage_id", "left")
+            visits.join(places, "deal_stage_id", "left")
             .groupBy("deal_id", "pipeline_id")
             .agg(F.max("display_order").alias("display_order"), F.max("last").alias("last"))
             .withColumn("is_won", F.max("last").over(Window.partitionBy("deal_id"))["deal_status"] == WON)

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.defaults import RUN_AT, midnight
 from martwright.functions.dates import SECONDS_PER_DAY, elapsed_seconds, utc_date
 from martwright.operators.freshness import FreshnessLimits, check_freshness
 from martwright.operators.stacking import stack
-from martwright.plans.deals.staging import from_raw
+from martwright.plans.deals.staging import type_deals
 from martwright.plans.steps import Outcome
 from martwright.sources.raw import read_raw
 
@@ -21,13 +21,19 @@ LIMITS = {
 CHECK_TIMES = (RUN_AT, midnight(2026, 5, 15), midnight(2026, 6, 15))
 
 
-def _load_time(source: str) -> Column:
-    return from_raw("airbyte_extracted_at") if source == "raw_deals" else F.col("_ingested_at")
+def _load_times(source: str, rows: DataFrame) -> DataFrame:
+    if source == "raw_deals":
+        return type_deals(rows, only=["airbyte_extracted_at"]).selectExpr("airbyte_extracted_at as loaded_at")
+    return rows.selectExpr("_ingested_at as loaded_at")
+
+
+def _check(source: str, rows: DataFrame, checked_at: Sequence[datetime]) -> DataFrame:
+    return check_freshness(_load_times(source, rows), "loaded_at", LIMITS[source], checked_at)
 
 
 def freshness_outcome(source: str, rows: DataFrame, checked_at: datetime) -> Outcome:
     """The freshness check as a job step: a warning lets the job go on, an error fails it."""
-    check = check_freshness(rows, _load_time(source), LIMITS[source], [checked_at]).first()
+    check = _check(source, rows, [checked_at]).first()
     if check.status == "pass":
         return Outcome("pass")
     age = "of unknown age" if check.age_seconds is None else f"{check.age_seconds / SECONDS_PER_DAY:.1f} days old"
@@ -36,10 +42,7 @@ def freshness_outcome(source: str, rows: DataFrame, checked_at: datetime) -> Out
 
 def source_freshness(spark: SparkSession, data_dir: str, checked_at: Sequence[datetime] = CHECK_TIMES) -> DataFrame:
     """Grade the age of each raw source's latest load against its warning and error limits."""
-    checks = {
-        source: check_freshness(read_raw(spark, data_dir, source), _load_time(source), limits, checked_at)
-        for source, limits in LIMITS.items()
-    }
+    checks = {source: _check(source, read_raw(spark, data_dir, source), checked_at) for source in LIMITS}
     return stack("source_table", checks)
 
 
@@ -49,11 +52,11 @@ def freshness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Such a gap runs from the last load of one day to the first of a later one, so the loads are reduced to
     one row per day before they are put in order.
     """
-    loads = {source: read_raw(spark, data_dir, source).select(_load_time(source).alias("at")) for source in LIMITS}
+    loads = {source: _load_times(source, read_raw(spark, data_dir, source)) for source in LIMITS}
     days = (
         stack("source_table", loads)
-        .groupBy("source_table", utc_date("at"))
-        .agg(F.min("at").alias("gap_end"), F.max("at").alias("last_load"))
+        .groupBy("source_table", utc_date("loaded_at"))
+        .agg(F.min("loaded_at").alias("gap_end"), F.max("loaded_at").alias("last_load"))
     )
     seconds = F.col("gap_seconds")
     statuses = (F.when(F.col("source_table") == source, limits.status(seconds)) for source, limits in LIMITS.items())

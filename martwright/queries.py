@@ -3,16 +3,12 @@
 Those that write take an ``output`` folder as well, and use a new folder of the shared workspace without one.
 """
 
+from martwright.plans.deals.catch_up import monthly_mart_catch_up
 from martwright.plans.deals.compaction import raw_deals_compaction
 from martwright.plans.deals.enrichment import enriched_deals
-from martwright.plans.deals.incremental import (
-    monthly_mart_catch_up,
-    monthly_mart_changed_months,
-    monthly_mart_drift,
-    monthly_mart_incremental,
-    monthly_reconcile,
-)
+from martwright.plans.deals.incremental import monthly_mart_changed_months, monthly_mart_incremental
 from martwright.plans.deals.job import deal_elt_run
+from martwright.plans.deals.mart_checks import monthly_mart_drift, monthly_reconcile
 from martwright.plans.deals.marts import monthly_mart, sales_mart
 from martwright.plans.deals.merge import deal_merge_load
 from martwright.plans.deals.snapshot import deal_snapshot, snapshot_changes, snapshot_profile

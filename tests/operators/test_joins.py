@@ -1,7 +1,7 @@
 import pytest
 
 from martwright.operators import joins, skew
-from martwright.operators.joins import lookup, narrow_to_batch
+from martwright.operators.joins import broadcast_if_small, lookup, narrow_to_batch
 from martwright.operators.skew import find_crowd
 from tests.support.rows import table_of, tuples
 
@@ -40,3 +40,9 @@ def test_stored_rows_are_narrowed_only_by_a_batch_that_can_be_broadcast(spark, r
     assert narrow_to_batch(rows, batch, ["key"]).count() == 102
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
     assert narrow_to_batch(rows, batch, ["key"]) is rows
+
+
+def test_a_long_list_is_not_broadcast(rows, monkeypatch):
+    assert broadcast_if_small(rows) is not rows
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", len(KEYS) - 1)
+    assert broadcast_if_small(rows) is rows

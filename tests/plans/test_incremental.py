@@ -2,8 +2,8 @@
 
 import pytest
 
+from martwright.plans.deals.catch_up import catch_up
 from martwright.plans.deals.incremental import (
-    catch_up,
     monthly_mart_changed_months,
     monthly_mart_incremental,
     refresh_touched_months,

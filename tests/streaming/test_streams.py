@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 from datetime import date
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martwright.plans.history.versions import deal_timelines, history_periods
 from martwright.streaming.deals import DealHistoryStream, LatestDealsStream, MonthlyMartStream
 from martwright.streaming.job import StreamJob
 from martwright.streaming.late_extracts import DailyChangesStream
@@ -16,7 +18,8 @@ from martwright.streaming.monitoring import ExtractVolumeStream, RunAlertsStream
 from martwright.streaming.products import CatalogMartStream, ProductIngestStream
 from martwright.streaming.replay import replay, run_available, run_one_batch
 from tests.support.faults import failing_commits
-from tests.support.rows import arrow_table, at, by_key, deal, item, log_row, product, response, tuples
+from tests.support.rows import arrow_table, at, by_key, deal, frame, item, log_row, product, response, tuples
+from tests.support.sql import assert_same_rows
 
 
 class Landing:
@@ -85,6 +88,20 @@ def test_a_late_version_cuts_the_period_before_it_and_rewrites_no_other(spark, l
     assert job.history.last_upsert().count() == 2
 
 
+def test_the_history_is_right_whatever_the_order_of_many_small_batches(spark, output):
+    pick = random.Random(1)
+    # Versions come roughly in order, so most stored periods are out of a batch's reach, and a few are not.
+    batches = [
+        [deal(str(pick.randrange(40)), updated_at=f"2026-01-{start + pick.randrange(7):02d}") for _ in range(60)]
+        for start in (1, 3, 5, 7, 9, 2)
+    ]
+    job = DealHistoryStream(spark, output)
+    for number, rows in enumerate(batches):
+        job.apply(frame(spark, "raw_deals", rows), tag=str(number))
+    at_once = history_periods(deal_timelines(frame(spark, "raw_deals", list(itertools.chain(*batches)))))
+    assert_same_rows(job.read(), at_once.drop("version_no"))
+
+
 def test_the_catalog_takes_back_extreme_prices_and_emptied_categories(spark, landing, output):
     job = CatalogMartStream(spark, output)
     prices = {1: 1.0, 2: 5.0, 3: 9.0}

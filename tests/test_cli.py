@@ -4,8 +4,7 @@ import pytest
 
 from martwright import queries
 from martwright.cli import main, query_arguments
-from martwright.sources.tables import read_table
-from tests.support.rows import at, deal, frame, item, product, response, tuples, write_tables
+from tests.support.rows import at, deal, frame, item, response, tuples, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -28,8 +27,11 @@ def test_the_exit_status_tells_whether_a_job_failed(data, output, capsys):
     assert "raw_products is 62.0 days old" in capsys.readouterr().out
 
 
-def test_sql_sees_what_the_deal_job_published(data, output, capsys):
-    assert main(["deals", "--data", data, "--output", output]) == 0
+def test_a_stream_feeds_the_deal_job_and_sql_sees_what_that_published(spark, tmp_path, output, capsys):
+    landing, live = str(tmp_path / "landing"), str(tmp_path / "live")
+    frame(spark, "raw_deals", [deal("1", "2026-01-01", amount="1"), deal("1", amount="42")]).write.parquet(landing)
+    assert main(["stream", "latest_deals", "--landing", landing, "--output", live]) == 0
+    assert main(["deals", "--current", f"{live}/current_deals", "--output", output]) == 0
     assert main(["sql", "--output", output, "select sum(total_pipeline_value) from monthly_mart"]) == 0
     assert "42.000000000" in capsys.readouterr().out
 
@@ -51,10 +53,3 @@ def test_parameters_are_read_in_the_type_of_their_default():
 def test_an_unknown_parameter_is_refused_with_the_known_ones(data):
     with pytest.raises(SystemExit, match="it takes: count"):
         main(["query", "run_log_report", "--data", data, "--set", "rows=3"])
-
-
-def test_a_stream_catches_up_with_its_landing_folder(spark, tmp_path, output):
-    landing = str(tmp_path / "landing")
-    frame(spark, "raw_products", [product(1), product(2)]).write.parquet(landing)
-    assert main(["stream", "catalog_mart", "--landing", landing, "--output", output]) == 0
-    assert tuples(read_table(spark, f"{output}/catalog_mart"), "product_category", "product_count") == [("kitchen", 2)]
