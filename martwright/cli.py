@@ -1,6 +1,6 @@
-"""The command line: run a job, a query or a stream, or ask the published tables a question in SQL.
+"""The command line: run a job, a query or a stream, or ask a question in SQL.
 
-A command exits with status 1 if a step of its job failed, so that any scheduler can alert on it.
+A command exits with status 1 if a step or a ``--require`` fails, so that any scheduler can alert on it.
 """
 
 import argparse
@@ -11,19 +11,22 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from martwright.plans.deals.enrichment import enriched_deals_view
 from martwright.plans.deals.job import DealJob
 from martwright.plans.products.job import ProductJob
+from martwright.plans.products.staging import stg_products
 from martwright.plans.steps import Outcome
 from martwright.queries import BY_SUBJECT, QUERIES
 from martwright.session import build_session
 from martwright.sources.documents import DocumentSource, read_documents
 from martwright.sources.payloads import PRODUCT_SCHEMAS
-from martwright.sources.raw import read_raw
-from martwright.sources.tables import published_tables, read_table
+from martwright.sources.raw import present_tables, read_raw
+from martwright.sources.tables import Table, published_tables, read_table
 from martwright.streaming.deals import DealHistoryStream, LatestDealsStream, MonthlyMartStream
 from martwright.streaming.late_extracts import DailyChangesStream
 from martwright.streaming.monitoring import ExtractVolumeStream, RunAlertsStream
 from martwright.streaming.products import CatalogMartStream, ProductIngestStream
+from martwright.workspace import materialize
 
 STREAMS = {
     "latest_deals": LatestDealsStream,
@@ -111,11 +114,26 @@ def _run_query(options: argparse.Namespace) -> int:
 
 def _run_sql(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
-    for name in published_tables(spark, options.output):
+    raw_tables = present_tables(spark, options.data) if options.data else []
+    for name in raw_tables:
+        read_raw(spark, options.data, name).createOrReplaceTempView(name)
+    if "raw_deals" in raw_tables:
+        enriched_deals_view(spark, options.data, datetime.now(UTC))
+    if "raw_products" in raw_tables:
+        stg_products(spark, options.data)
+    for name in published_tables(spark, options.output) if options.output else []:
         read_table(spark, f"{options.output}/{name}").createOrReplaceTempView(name)
     return _deliver(spark.sql(options.statement), options)
 
 
+def _list_unused(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    for name in published_tables(spark, options.output):
+        for folder in Table(spark, f"{options.output}/{name}").unused_folders():
+            print(folder)
+    return 0
+
+
 def _run_stream(options: argparse.Namespace) -> int:
     job = STREAMS[options.name](build_session(options.master), options.output)
     trigger = {"processingTime": f"{options.every} seconds"} if options.every else {"availableNow": True}
@@ -131,11 +149,16 @@ def _report(outcomes: dict[str, Outcome]) -> int:
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
+    violations = 0
+    if options.require:
+        rows = materialize(rows)
+        violations = rows.where(f"({options.require}) is not true").count()
+        print(f"Rows that fail the requirement: {violations}")
     if options.save:
         rows.write.parquet(options.save)
     else:
         rows.show(options.show, truncate=40)
-    return 0
+    return 1 if violations else 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -152,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False, parents=[session])
     result.add_argument("--save", metavar="FOLDER", help="write all result rows to this new folder as Parquet")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise (default: 20)")
+    result.add_argument("--require", metavar="CONDITION", help="fail unless every row meets this SQL condition")
 
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -185,9 +209,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="the folder of raw tables")
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
 
-    sql = command("sql", _run_sql, "run SQL over the published tables", result)
+    sql = command("sql", _run_sql, "run SQL over raw tables, staging views and published tables", result)
     sql.add_argument("statement")
-    sql.add_argument("--output", required=True, help="the folder of published tables")
+    sql.add_argument("--data", help="a folder of raw tables; adds the views stg_deals, enriched_deals, stg_products")
+    sql.add_argument("--output", help="a folder of published tables; they take precedence over others of their name")
+
+    unused = command("unused", _list_unused, "list the folders that no published table needs any more", session)
+    unused.add_argument("--output", required=True, help="the folder of published tables")
 
     stream = command("stream", _run_stream, "keep tables current from landing Parquet files", session)
     stream.add_argument("name", choices=STREAMS)

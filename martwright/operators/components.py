@@ -6,12 +6,14 @@ chain of n nodes takes O(log n) passes, each cheaper than the one before. The me
 Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
 from martwright.operators.skew import Crowd, find_crowd
-from martwright.workspace import materialize
+from martwright.workspace import materialize, side_by_side
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     passes = []
     while not graph.isEmpty():
-        leaders, hubs = materialize(_leaders(graph, len(passes))), find_crowd(graph, ["node"])
+        leaders, hubs = side_by_side(
+            graph.sparkSession, partial(materialize, _leaders(graph, len(passes))), partial(find_crowd, graph, ["node"])
+        )
         passes.append((leaders, hubs))
         graph = _stored(_contracted(graph, leaders, hubs))
 

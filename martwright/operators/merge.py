@@ -38,7 +38,7 @@ def describe_merge(table: KeyedTable, batch: DataFrame, compared: Sequence[str]
     """The table's rows just after ``batch`` was merged, with what that did to each as ``merge_action``.
 
     A row was 'inserted' or 'updated' from the batch, 'ignored' the batch's row for its key, or is
-    'untouched'. An updated row has the old values of the ``compared`` columns in the struct ``replaced``.
+    'untouched'. An updated row has its keys and the old ``compared`` values in the struct ``replaced``.
     """
     written, kept, offered = 1, 2, 3
     parts = {

@@ -3,45 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.merge import merge_latest
+from martwright.operators.merge import describe_merge, merge_latest
 from martwright.plans.products.ingest import product_ingest
-from martwright.plans.products.staging import PRODUCT_DETAILS, stage_products, stg_products
+from martwright.plans.products.staging import PRODUCT_DETAILS, stage_products, stg_products, type_products
 from martwright.sources.tables import KeyedTable
 from martwright.workspace import new_folder
 
 
-def merge_products(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    """Merge staged products into an existing table and return the table with what happened to each row.
+def merge_products(table: KeyedTable, raw_batch: DataFrame) -> DataFrame:
+    """Merge the raw products that have an id, and return the table with what happened to each row.
 
     A batch row replaces the stored one only if it was ingested strictly later. It is then 'updated' if a
     detail differs and 'refreshed' if none does. The other rows are 'inserted', 'ignored' or 'untouched'.
     """
-    stored = table.read().select("product_id", F.struct("ingested_at", *PRODUCT_DETAILS).alias("stored"))
-    same_details = F.struct(*PRODUCT_DETAILS) == F.struct(*(f"stored.{detail}" for detail in PRODUCT_DETAILS))
-    action = (
-        F.when(F.isnull("stored"), "inserted")
-        .when(F.col("ingested_at") <= F.col("stored.ingested_at"), "ignored")
-        .when(same_details, "refreshed")
-        .otherwise("updated")
-    )
-    actions = batch.join(stored, "product_id", "left").select(
-        "product_id", action.alias("action"), F.col("stored.product_price").alias("stored_price")
-    )
-
-    merge_latest(table, batch, ["ingested_at"])
-    merged = table.read().join(actions, "product_id", "left")
-    return merged.selectExpr(
+    identified = raw_batch.where("id is not null")
+    merge_latest(table, stage_products(identified), ["ingested_at"])
+    merged = describe_merge(table, type_products(identified), PRODUCT_DETAILS)
+    action = F.col("merge_action")
+    same_details = F.struct("product_id", *PRODUCT_DETAILS) == F.col("replaced")
+    stayed = action.isin("ignored", "untouched")
+    return merged.select(
         "product_id",
         *PRODUCT_DETAILS,
         "ingested_at",
-        "coalesce(action, 'untouched') as merge_action",
-        "if(action is null, product_price, stored_price) as previous_price",
+        F.when(same_details, "refreshed").otherwise(action).alias("merge_action"),
+        F.when(stayed, F.col("product_price")).otherwise(F.col("replaced.product_price")).alias("previous_price"),
     )
 
 
 def product_merge_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the products of the landed responses into the current products, and say what changed."""
+    """Merge the products of the landed responses into the current products, and say what changed.
+
+    Where ``output`` has no table yet, it starts from the staged products.
+    """
     table = KeyedTable(spark, f"{output or new_folder(spark)}/current_products", ["product_id"])
     if not table.exists():
         table.replace(stg_products(spark, data_dir).where("product_id is not null"))
-    return merge_products(table, stage_products(product_ingest(spark, data_dir)).where("product_id is not null"))
+    return merge_products(table, product_ingest(spark, data_dir))

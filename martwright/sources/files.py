@@ -34,7 +34,11 @@ class Folder:
         """The bytes in all files of the folder, or of one of its entries."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
-    def read_json(self, name: str):
+    def remove(self) -> None:
+        """Remove the folder. This is only for scratch folders that the running job has created itself."""
+        self._files.delete(self._hadoop_path(self.path), True)
+
+    def read_json(self, name: str) -> dict:
         """The content of a JSON file."""
         stream = self._files.open(self._child(name))
         try:
@@ -42,7 +46,7 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, content) -> None:
+    def create_json(self, name: str, content: dict) -> None:
         """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)

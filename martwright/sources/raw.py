@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources.files import Folder
+
 
 class DealField(NamedTuple):
     """A text column of the raw deals, its name once staged, and the type that its text stands for."""
@@ -98,6 +100,11 @@ def raw_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The raw tables that a data folder has."""
+    return [table for table in SCHEMAS if Folder(spark, data_dir).has(f"{table}.parquet")]
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table with its declared schema, so that no file is opened to infer one."""
     return spark.read.schema(SCHEMAS[table]).parquet(raw_path(data_dir, table))

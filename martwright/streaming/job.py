@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.sources.raw import SCHEMAS
-from martwright.workspace import cached
+from martwright.workspace import cached, short_lived_results
 
 
 class StreamJob(ABC):
@@ -54,7 +54,8 @@ class StreamJob(ABC):
         return self.writer(reader.parquet(folder))
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, f"batch-{batch_id}")
+        with short_lived_results():
+            self.apply(batch, f"batch-{batch_id}")
 
 
 class StatefulStreamJob(StreamJob):

@@ -5,10 +5,16 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources.files import Folder
+
+# The folders that ``materialize`` has created inside the current ``short_lived_results`` block.
+_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may do without the setting."""
@@ -35,9 +41,24 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark)
     rows.write.parquet(folder, partitionBy=partition_by)
+    if (created := _short_lived.get()) is not None:
+        created.append(Folder(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Remove what ``materialize`` writes in a block when the block ends, so that a stream leaves no trail."""
+    created: list[Folder] = []
+    outer = _short_lived.set(created)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in created:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so a lost executor costs only time."""

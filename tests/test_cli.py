@@ -26,6 +26,16 @@ def test_the_exit_status_tells_whether_a_job_failed(data, output, capsys):
     assert main([*command, "2026-07-01"]) == 1
     assert "raw_products is 62.0 days old" in capsys.readouterr().out
 
+    assert main(["unused", "--output", output]) == 0
+    (replaced,) = capsys.readouterr().out.split()
+    assert replaced.startswith(f"{output}/raw_products/write=00000001")
+
+
+@pytest.mark.parametrize(("condition", "status"), [("amount = 42", 0), ("amount > 42", 1), ("closed_amount > 0", 1)])
+def test_a_requirement_must_hold_for_every_row(data, condition, status):
+    statement = "select amount, closed_amount from enriched_deals join raw_deals on id = deal_id"
+    assert main(["sql", "--data", data, statement, "--require", condition]) == status
+
 
 def test_a_stream_feeds_the_deal_job_and_sql_sees_what_that_published(spark, tmp_path, output, capsys):
     landing, live = str(tmp_path / "landing"), str(tmp_path / "live")

@@ -2,6 +2,7 @@
 
 import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -80,7 +81,8 @@ class TestOnEmptyTables:
 
 
 def test_every_query_is_documented_and_needs_only_a_session_and_a_folder():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     for name, query in QUERIES.items():
         parameters = inspect.signature(query).parameters.values()
         assert [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"], name
-        assert query.__doc__, name
+        assert query.__doc__ and f"| `{name}`" in guide, name

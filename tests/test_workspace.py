@@ -1,9 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.workspace import materialize, shared_folder, side_by_side
+from martwright.workspace import materialize, shared_folder, short_lived_results, side_by_side
 from tests.support.rows import tuples
 
 
@@ -13,6 +15,15 @@ def test_results_are_computed_once_into_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
 
 
+def test_only_the_results_of_a_short_lived_block_are_removed(spark):
+    before = materialize(spark.range(1))
+    with short_lived_results():
+        inside = materialize(before)
+    after = materialize(before)
+    is_kept = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (before, inside, after)]
+    assert is_kept == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
