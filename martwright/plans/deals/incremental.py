@@ -5,7 +5,7 @@ until it is rebuilt. The *touched-months* refresh keeps a table of current deals
 recomputes whichever months a batch changed, so it always reconciles.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,12 @@ from martwright.plans.deals.enrichment import ENRICHMENT_INPUTS, enrich_deals
 from martwright.plans.deals.marts import MonthlyTable, build_monthly_mart, monthly_differences
 from martwright.plans.deals.merge import merge_deals
 from martwright.plans.deals.staging import VERSION_COLUMNS, extracted_before, raw_columns, stage_deals
-from martwright.plans.steps import run_name
 from martwright.sources.raw import read_raw
 from martwright.sources.tables import KeyedTable
 from martwright.workspace import new_folder
 
 FIRST_BUILD_AT = midnight(2026, 2, 15)
+WEEK_BEFORE_RUN = RUN_AT - timedelta(days=7)
 
 # The raw columns that it takes to choose among a deal's versions and to count it in the monthly mart.
 MONTHLY_INPUTS = raw_columns([*VERSION_COLUMNS, *ENRICHMENT_INPUTS])
@@ -37,9 +37,9 @@ def refresh_recent_months(mart: MonthlyTable, months: DataFrame) -> None:
     if not mart.exists():
         mart.replace(months)
         return
-    stored_months = [date.fromisoformat(month) for month in mart.partition_values() if month]
+    stored_months = [month for month in mart.partition_values() if month]
     if stored_months:
-        cutoff = F.add_months(F.lit(max(stored_months)), -1)
+        cutoff = F.add_months(F.lit(max(stored_months)).cast("date"), -1)
         mart.replace_partitions(months.where(F.col("created_month") >= cutoff))
 
 
@@ -49,7 +49,7 @@ def refresh_touched_months(mart: MonthlyTable, current: KeyedTable, raw_batch: D
     A deal that moved touches both its old and its new month. If the mart is behind the deals because a
     run stopped between its two writes, all months are rewritten.
     """
-    tag = run_name(run_at)
+    tag = run_at.isoformat()
     was_in_step = mart.is_tagged(current.latest().tag)
     merge_deals(current, raw_batch.select(MONTHLY_INPUTS), tag)
     months = build_monthly_mart(enrich_deals(current.read(), date_of(run_at)), run_at)
@@ -58,8 +58,9 @@ def refresh_touched_months(mart: MonthlyTable, current: KeyedTable, raw_batch: D
         return
     changes = current.last_replaced().union(current.last_upsert())
     # The calendar bounds this list, however many deals changed.
-    touched = [month for (month,) in changes.select(utc_month("created_at")).distinct().collect()]
-    is_touched = F.col("created_month").isin(touched) | (F.isnull("created_month") & F.lit(None in touched))
+    touched = [month for (month,) in changes.select(utc_month("created_at").cast("string")).distinct().collect()]
+    month = F.col("created_month").cast("string")
+    is_touched = month.isin(touched) | (month.isNull() & F.lit(None in touched))
     mart.replace_partitions(months.where(is_touched), emptied=touched, tag=tag)
 
 
@@ -98,21 +99,23 @@ def monthly_mart_changed_months(
     data_dir: str,
     output: str | None = None,
     run_at: datetime = RUN_AT,
-    batch_span: timedelta = timedelta(days=7),
+    first_build_at: datetime = WEEK_BEFORE_RUN,
 ) -> DataFrame:
     """Refresh exactly the months that the latest batch of raw rows touches, and reconcile the mart.
 
-    The batch is all rows not known to be older than ``batch_span``. Where ``output`` has no mart yet,
-    the older rows build it first. The ages are left out, since each month has them as of its own run.
+    The batch is all rows not known to be older than the last refresh. Where ``output`` has no mart yet, it
+    is first built from the rows known at ``first_build_at``. The ages are left out of the result, since
+    each month has them as of its own run.
     """
     raw = read_raw(spark, data_dir, "raw_deals")
     output = output or new_folder(spark)
     mart = MonthlyTable(spark, output)
     current = KeyedTable(spark, f"{output}/monthly_mart_deals", ["deal_id"])
-    is_older = extracted_before(run_at - batch_span)
     if not current.exists():
-        refresh_touched_months(mart, current, raw.where(is_older), run_at - batch_span)
-    refresh_touched_months(mart, current, raw.where(~is_older), run_at)
+        refresh_touched_months(mart, current, raw.where(extracted_before(first_build_at)), first_build_at)
+    last_refresh = mart.latest().tag
+    since = datetime.fromisoformat(last_refresh) if last_refresh else first_build_at
+    refresh_touched_months(mart, current, raw.where(~extracted_before(since)), run_at)
 
     stored = mart.read()
     differences = monthly_differences(enrich_deals(current.read(), date_of(run_at)), stored)

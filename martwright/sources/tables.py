@@ -101,7 +101,7 @@ class Table:
         self._commit(rows, tag, keep=lambda stored, written: stored)
 
     def replace_partitions(
-        self, rows: DataFrame, emptied: Iterable[date | int | None] = (), tag: str | None = None
+        self, rows: DataFrame, emptied: Iterable[date | int | str | None] = (), tag: str | None = None
     ) -> None:
         """Replace the partitions that occur in ``rows``, and drop those of ``emptied`` that do not."""
 

@@ -24,7 +24,8 @@ class DailyChangesStream(StatefulStreamJob):
     - 'undated': it has no extraction time, or claims to have changed after it was extracted. Such a row
       could push the watermark into the future and close days that are still open.
     - 'extracted_late': the sync read it after its day was due to close.
-    - 'delivered_late': it was read in time, but reached the stream after its day had closed.
+    - 'delivered_late': it was read in time, but reached the stream after its day had closed. The
+      watermark starts in 1970, so earlier days are always closed.
     """
 
     source = "raw_deals"

@@ -23,7 +23,11 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 def run_one_batch(writer: DataStreamWriter) -> None:
-    """Process the next batch, then stop. Spark's own run-once trigger would ignore the batch size."""
+    """Process the next batch, then stop.
+
+    Spark's own run-once trigger would ignore the batch size. Under a very long interval the first batch
+    starts at once, and the query is stopped while it waits for the second.
+    """
     query = writer.trigger(processingTime="36500 days").start()
     try:
         while not query.awaitTermination(0.02) and not query.status["message"].startswith("Waiting"):

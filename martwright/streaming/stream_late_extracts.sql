@@ -5,7 +5,10 @@ with arrivals as (
         deal_id,
         changed_at,
         changed_at::date as change_date,
-        (airbyte_extracted_at >= changed_at and airbyte_extracted_at < change_date + interval 3 days) is true as on_time
+        (
+            changed_at between timestamp '1970-01-01' and airbyte_extracted_at
+            and airbyte_extracted_at < change_date + interval 3 days
+        ) is true as on_time
     from raw_deals
     join described_deals on airbyte_raw_id = _airbyte_raw_id
 )

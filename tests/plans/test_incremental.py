@@ -57,6 +57,13 @@ def test_touched_months_are_rewritten_or_removed_and_the_others_kept(spark, tmp_
     assert months(mart) == {"2021-01": (1, "04-24"), "2022-01": (1, "04-24"), "2023-01": (2, "05-01")}
 
 
+def test_a_refresh_takes_all_rows_since_the_last_one_however_long_ago(spark, tmp_path, output):
+    rows = [created("1", "2020-01"), created("2", "2021-01", "2026-05-02")]
+    monthly_mart_changed_months(spark, write_tables(tmp_path / "may", raw_deals=rows[:1]), output)
+    mart = monthly_mart_changed_months(spark, write_tables(tmp_path / "july", raw_deals=rows), output, at("2026-07-01"))
+    assert months(mart) == {"2020-01": (1, "05-01"), "2021-01": (1, "07-01")}
+
+
 @pytest.mark.parametrize("next_run", ["2026-05-02", "2026-05-03"], ids=["repeated", "followed_by_another"])
 def test_months_touched_by_a_stopped_refresh_are_not_forgotten(spark, output, next_run):
     mart, current = MonthlyTable(spark, output), KeyedTable(spark, f"{output}/deals", ["deal_id"])

@@ -28,6 +28,8 @@ _TIMES = [
     "2026-04-24T00:00:00Z",
     "2026-04-29T12:00:00Z",
 ]
+# What other systems write for 'unknown' and 'never', and a day that the calendar reform skipped.
+_EXTREME_TIMES = ["0001-01-01T00:00:00Z", "1899-12-30 00:00:00", "1970-01-01", "9999-12-31T23:59:59Z", "1582-10-10"]
 _BAD_TIMES = [None, "", "10:00", "2024", "2025-02-30", "1700000000000", "2025-01-01T25:00:00", "2025-01-01\n"]
 _AMOUNTS = """
     0 0.00 -12.5 4999.999999999 5000 2e4 50000 1000.01 0.0000000005 123456789012.123456789 .5 NaN $5 1e40
@@ -69,7 +71,7 @@ def _id_array(pick: random.Random, ids: int) -> str | None:
 
 def _deal_row(pick: random.Random) -> dict:
     def time() -> str | None:
-        return pick.choice(_TIMES * 2 + _BAD_TIMES)
+        return pick.choice(_TIMES * 4 + _BAD_TIMES * 2 + _EXTREME_TIMES)
 
     deal_id = pick.choices(["runaway", None, "", "7 ", str(pick.randrange(120))], [33, 2, 1, 1, 63])[0]
     times = "created_at updated_at hs_last_modified_at close_at notes_last_contacted_at".split()
