@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,12 @@ def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
 
 
+def pad_keys(rows: DataFrame, key: str, values: Column) -> DataFrame:
+    """Add a row of nulls for each of an array of key values, so that grouping reports them even without rows."""
+    padding = rows.sparkSession.range(1, numPartitions=1).select(F.explode(values).alias(key))
+    return rows.unionByName(padding, allowMissingColumns=True)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A handful of rows, such as a job's report. ``createDataFrame`` would start Python workers for them."""
     structs = (F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows)

@@ -9,7 +9,7 @@ from martwright.defaults import RUN_AT, midnight
 from martwright.functions.dates import date_of, month_range, shift_months, utc_month
 from martwright.functions.decimals import exact_subtract, zero
 from martwright.operators.latest import latest_per_key
-from martwright.operators.stacking import literal_rows
+from martwright.operators.stacking import pad_keys
 from martwright.plans.deals.enrichment import LOST, OPEN, WON
 from martwright.plans.deals.staging import VERSION_ORDER
 from martwright.plans.history.versions import STATE_COLUMNS, dated_extracts, deal_timelines, history_order, with_state
@@ -111,8 +111,7 @@ def value_waterfall(extracts: DataFrame, start: datetime, end: datetime) -> Data
         """stack(3, 'start', old_deals, old_value, moved, moved_deals, moved_value, 'end', new_deals, new_value)
            as (movement, deals, amount)"""
     )
-    every_movement = literal_rows(extracts.sparkSession, [(name,) for name in MOVEMENTS], "movement string")
-    return _sum_with_zeros(entries.where("movement is not null"), every_movement)
+    return _sum_with_zeros(entries.where("movement is not null"), "movement", F.lit(MOVEMENTS))
 
 
 def backtest_weighted_value(extracts: DataFrame, first: date, last: date) -> DataFrame:
@@ -130,18 +129,15 @@ def backtest_weighted_value(extracts: DataFrame, first: date, last: date) -> Dat
         F.when(is_won, F.col("effective_amount")).alias("won_value"),
         F.when(was_due, F.col("effective_amount")).alias("won_as_forecast_value"),
     )
-    every_month = F.explode(month_range(F.lit(first), F.lit(last))).alias("forecast_month")
-    months = _sum_with_zeros(
-        entries.where(F.col("forecast_month").between(first, last)), extracts.sparkSession.range(1).select(every_month)
-    )
+    in_range = entries.where(F.col("forecast_month").between(first, last))
+    months = _sum_with_zeros(in_range, "forecast_month", month_range(F.lit(first), F.lit(last)))
     return months.withColumn("forecast_error", exact_subtract(F.col("forecast_value"), F.col("won_value")))
 
 
-def _sum_with_zeros(entries: DataFrame, all_keys: DataFrame) -> DataFrame:
-    """Sum the figures of ``entries`` per key, with a row of zeros for each key that has none."""
-    figures = [column for column in entries.columns if column not in all_keys.columns]
-    padded = entries.unionByName(all_keys, allowMissingColumns=True)
-    return padded.groupBy(all_keys.columns).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
+def _sum_with_zeros(entries: DataFrame, key: str, values: Column) -> DataFrame:
+    """Sum the figures of ``entries`` per key, with a row of zeros for each of ``values`` that has none."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in entries.columns if name != key)
+    return pad_keys(entries, key, values).groupBy(key).agg(*sums)
 
 
 def deals_as_of(spark: SparkSession, data_dir: str, instant: datetime = PAST_INSTANT) -> DataFrame:

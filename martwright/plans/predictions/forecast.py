@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from martwright.defaults import RUN_AT
 from martwright.functions.dates import date_of, month_range, months_apart, shift_months, utc_month
 from martwright.functions.decimals import ratio, sum_if
+from martwright.operators.stacking import pad_keys
 from martwright.plans.deals.enrichment import OPEN
 from martwright.plans.history.point_in_time import month_start_states, won_month
 from martwright.plans.history.versions import dated_extracts
@@ -115,19 +116,14 @@ def _from_open_deals(trials: DataFrame, origin: date) -> DataFrame:
 def _from_new_deals(states: DataFrame, trials: DataFrame, first: date, origin: date, months: int) -> DataFrame:
     """Per horizon: the mean and variance of past wins by deals that were not open that long before."""
     past_months = month_range(F.lit(first), F.lit(shift_months(origin, -1)))
-    months_without_wins = states.sparkSession.range(1).select(F.explode(past_months), F.lit(0.0))
-    all_wins = (
-        states.where("is_win")
-        .selectExpr("win.month as forecast_month", "win.value as won_value")
-        .union(months_without_wins)
-        .withColumn("months_ahead", _horizons(months))
-    )
+    wins = states.where("is_win").selectExpr("win.month as forecast_month", "win.value as won_value")
+    all_wins = pad_keys(wins, "forecast_month", past_months).withColumn("months_ahead", _horizons(months))
     start = F.add_months("forecast_month", 1 - F.col("months_ahead"))
     unforeseen = (
         all_wins.unionByName(trials.selectExpr("forecast_month", "months_ahead", "-won_value as won_value"))
         .where((start >= first) & (F.col("forecast_month") < origin))
         .groupBy("forecast_month", "months_ahead")
-        .agg(F.sum("won_value").alias("won_value"))
+        .agg(F.zeroifnull(F.sum("won_value")).alias("won_value"))
     )
     return unforeseen.groupBy("months_ahead").agg(
         F.avg("won_value").alias("new_deal_value"), F.var_samp("won_value").alias("new_deal_variance")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import utc_date
-from martwright.operators.stacking import stack
+from martwright.operators.stacking import pad_keys, stack
 from martwright.plans.history.versions import dated_extracts
 from martwright.sources.raw import read_raw
 
@@ -48,10 +48,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         for column in rows.columns
     )
     groups = hashes.groupBy(_merge_group()).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-    # A table without rows has no groups, but its columns are still reported.
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
     return (
-        groups.unionByName(every_column, allowMissingColumns=True)
+        pad_keys(groups, "column_name", F.lit(rows.columns))
         .groupBy("column_name")
         .agg(
             F.zeroifnull(F.sum("all_rows")).alias("total_rows"),

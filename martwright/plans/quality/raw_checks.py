@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.casts import safe_cast
+from martwright.functions.decimals import sum_if
 from martwright.functions.json import object_entries, value_kind, value_text
 from martwright.operators.data_tests import DataTest, accepted_values, failing_values, unique
-from martwright.operators.stacking import stack
+from martwright.operators.stacking import pad_keys, stack
 from martwright.plans.deals.staging import from_raw
 from martwright.sources.raw import DEAL_FIELDS, read_raw
 
-_TYPED_FIELDS = [field for field in DEAL_FIELDS if field.target_type != "string"]
-_RAW_FLAGS = [field.raw for field in DEAL_FIELDS if field.target_type == "boolean"]
+# The raw deal columns by the type that their text stands for.
+_TYPED_COLUMNS = {
+    target_type: [field.raw for field in DEAL_FIELDS if field.target_type == target_type]
+    for target_type in ("timestamp", "decimal", "bigint", "boolean")
+}
 
 RAW_KEY_TESTS = {
     "raw_deals": unique("id", "_airbyte_raw_id"),
@@ -18,7 +23,7 @@ RAW_KEY_TESTS = {
     "ingestion_run_log": unique("run_id"),
 }
 RAW_VALUE_TESTS = {
-    "raw_deals": accepted_values(["true", "false"], *_RAW_FLAGS),
+    "raw_deals": accepted_values(["true", "false"], *_TYPED_COLUMNS["boolean"]),
     "ingestion_run_log": accepted_values(["success", "failed"], "status"),
 }
 
@@ -26,31 +31,27 @@ RAW_VALUE_TESTS = {
 def audit_casts(raw: DataFrame) -> DataFrame:
     """For each typed deal column its null, readable and unreadable rows, and the commonest unreadable text.
 
-    Only unreadable texts are shuffled; the other counts come from a scan that converts nothing.
+    Each column is read once. Its null and readable values are counted under one key, so that only the
+    distinct unreadable texts are shuffled.
     """
-    unreadable = F.array(*(F.when(from_raw(field.staged).isNull(), F.col(field.raw)) for field in _TYPED_FIELDS))
-    losses = (
-        raw.select(F.posexplode(unreadable).alias("field_no", "text"))
-        .where("text is not null")
-        .groupBy("field_no", "text")
-        .count()
-        .groupBy("field_no")
-        .agg(F.sum("count").alias("lost"), F.min(F.struct(-F.col("count"), "text"))["text"].alias("commonest"))
-    )
-    fields = (
-        f"{number}, '{field.raw}', '{field.target_type}', count({field.raw}), count(*)"
-        for number, field in enumerate(_TYPED_FIELDS)
-    )
-    counts = raw.selectExpr(
-        f"stack({len(_TYPED_FIELDS)}, {', '.join(fields)}) as (field_no, column_name, target_type, filled, total)"
-    )
-    return counts.join(losses, "field_no", "left").selectExpr(
-        "column_name",
-        "target_type",
-        "total - filled as null_rows",
-        "filled - coalesce(lost, 0) as readable_rows",
-        "coalesce(lost, 0) as unreadable_rows",
-        "commonest as commonest_unreadable",
+    text, lost = F.col("text"), F.col("unreadable_text")
+
+    def tally(target_type: str) -> DataFrame:
+        columns = _TYPED_COLUMNS[target_type]
+        counts = (
+            raw.unpivot([], columns, "column_name", "text")
+            .groupBy("column_name", F.when(safe_cast(text, target_type).isNull(), text).alias("unreadable_text"))
+            .agg(F.count("*").alias("rows"), F.count(text).alias("filled"))
+        )
+        return pad_keys(counts, "column_name", F.lit(columns))
+
+    tallies = stack("target_type", {target_type: tally(target_type) for target_type in _TYPED_COLUMNS})
+    commonest_first = F.when(lost.isNotNull(), F.struct(-F.col("rows"), lost))
+    return tallies.groupBy("column_name", "target_type").agg(
+        F.zeroifnull(F.sum(F.col("rows") - F.col("filled"))).alias("null_rows"),
+        sum_if(lost.isNull(), F.col("filled")).alias("readable_rows"),
+        sum_if(lost.isNotNull(), F.col("filled")).alias("unreadable_rows"),
+        F.min_by(lost, commonest_first).alias("commonest_unreadable"),
     )
 
 

@@ -34,10 +34,6 @@ class Folder:
         """The bytes in all files of the folder, or of one of its entries."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
-    def remove(self) -> None:
-        """Remove the folder. This is only for scratch folders that the running job has created itself."""
-        self._files.delete(self._hadoop_path(self.path), True)
-
     def read_json(self, name: str) -> dict:
         """The content of a JSON file."""
         stream = self._files.open(self._child(name))

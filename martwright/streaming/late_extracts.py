@@ -19,7 +19,7 @@ class DailyChangesStream(StatefulStreamJob):
     """Keeps one row per UTC day and deal changed on it. A day is final ``delay`` after its end.
 
     The watermark drops a closed day's state, so only the last few days are held. Every raw row is either
-    counted in its day or written to the side table, with one of these reasons:
+    counted in its day or listed by its record id in the side table, with one of these reasons:
 
     - 'undated': it has no extraction time, or claims to have changed after it was extracted. Such a row
       could push the watermark into the future and close days that are still open.

@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import Folder
 
-# The folders that ``materialize`` has created inside the current ``short_lived_results`` block.
-_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may do without the setting."""
@@ -33,23 +30,37 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/martwright/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+class _ScratchFolder(Folder):
+    """A folder under a new name of its own choosing. Only such a folder is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark))
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path(self.path), True)
+
+
+# The folders that ``materialize`` has created inside the current ``short_lived_results`` block.
+_short_lived: ContextVar[list[_ScratchFolder] | None] = ContextVar("short_lived", default=None)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder.
 
     Unlike a cache, the written copy outlives any executor, and each reader scans only its own columns.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    folder = _ScratchFolder(spark)
+    rows.write.parquet(folder.path, partitionBy=partition_by)
     if (created := _short_lived.get()) is not None:
-        created.append(Folder(spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+        created.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
 def short_lived_results() -> Iterator[None]:
     """Remove what ``materialize`` writes in a block when the block ends, so that a stream leaves no trail."""
-    created: list[Folder] = []
+    created: list[_ScratchFolder] = []
     outer = _short_lived.set(created)
     try:
         yield

@@ -10,6 +10,14 @@ from tests.support.scale import small_counts_as_huge
 
 # The tests run thousands of tiny jobs, for which the JVM's quick compiler and simple collector are faster.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Nor does Spark have to describe and remember all of those jobs.
+LESS_BOOKKEEPING = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +29,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.ui.showConsoleProgress": "false",
+        **LESS_BOOKKEEPING,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

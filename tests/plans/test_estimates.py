@@ -1,7 +1,6 @@
 """The approximate queries against exact counts, and the stage chances against a plain iteration."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
 from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
@@ -68,7 +67,7 @@ def test_active_deals(spark, data):
     estimates = by_key(approx_active_deals(spark, data), "activity_date", "active_deals", "active_deals_30d")
     assert set(estimates) == set(deals_on)
     for day, figures in estimates.items():
-        in_window = set().union(*(deals_on[day - timedelta(days=back)] for back in range(30)))
+        in_window = set().union(*(deals for other, deals in deals_on.items() if 0 <= (day - other).days < 30))
         assert figures == (roughly(len(deals_on[day])), roughly(len(in_window)))
 
 
