@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +44,12 @@ class _ScratchFolder(Folder):
 _short_lived: ContextVar[list[_ScratchFolder] | None] = ContextVar("short_lived", default=None)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back from the shared folder.
+def materialize(rows: DataFrame, partition_by: str | None = None, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back from the shared folder, in their own or the given ``session``.
 
     Unlike a cache, the written copy outlives any executor, and each reader scans only its own columns.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     folder = _ScratchFolder(spark)
     rows.write.parquet(folder.path, partitionBy=partition_by)
     if (created := _short_lived.get()) is not None:
@@ -70,6 +70,13 @@ def short_lived_results() -> Iterator[None]:
             folder.remove()
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove whatever it materialized on the way there."""
+    outside = copy_context()
+    with short_lived_results():
+        return outside.run(materialize, compute())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so a lost executor costs only time."""
