@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.llm.lsh_forest import SYMBOL_BYTES, Forest
 from martwright.llm.tasks import map_texts, slices, text_or_empty
 from martwright.operators.components import connected_components
 from martwright.operators.joins import MAX_BROADCAST_KEYS, join_null_safe, lookup, narrow_to_batch
-from martwright.workspace import materialize
+from martwright.workspace import materialize, materialize_result
 
 # A block of a node has about this many texts or this many shingles, whichever is less.
 BLOCK_TEXTS = 1_024
@@ -39,7 +40,7 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     those to its exact copies included. A class is all rows that links connect, and is named by its least id. Ids
     may be null or repeated: every row counts as a document. Other columns are ignored; no rows give no rows.
     """
-    return _classify(docs, forest).select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
+    return materialize_result(lambda: _classify(docs, forest)).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -47,9 +48,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
     That is the row with the least id; a null id comes last. If that row is repeated, one of the repeats stays.
     """
-    leads = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("digest") == F.col("leader.digest"))
-    rows = _classify(docs, forest).select(*_IDENTITY, leads.alias("leads"))
-    rows = materialize(rows)
+    rows = materialize_result(lambda: _classify(docs, forest))
     ids = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("leads").alias("leads"))
     # Nearly all rows are decided by their id. Those whose id is null or repeated are told apart by their text.
     exceptions = materialize(ids.where("doc_id is null or rows > 1 or not leads"))
@@ -78,7 +77,7 @@ def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _classify(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Each row's identity, its ``n_links``, and the identity of its class's ``leader``."""
+    """Each row's identity, its ``class_id`` and ``n_links``, and whether it ``leads`` its class."""
     docs = docs.select("doc_id", _digest().alias("digest"), "text")
     signature = map_texts("text", forest.sign, "size long, labels binary, sketch binary")
     signed = materialize(docs.select(*_IDENTITY, F.isnotnull("text").alias("has_text"), signature.alias("signature")))
@@ -90,9 +89,11 @@ def _classify(docs: DataFrame, forest: Forest) -> DataFrame:
 
     matched = materialize(_match_leaves(texts.where("has_text"), forest))
     members = _tile_members(matched, texts, forest.trees)
-    screened = materialize(_map_tiles(members, forest.screen, members.drop("size", "sketch").schema))
-    verified = _map_tiles(_with_texts(screened, docs), forest.verify, "digest binary, root binary, links long")
-    return lookup(signed.select(_IDENTITY), _classes(texts, materialize(verified)), ["digest"])
+    screened = materialize(_map_tiles(members, forest.screen, "sketch", members.drop("size", "sketch").schema))
+    verified = _map_tiles(_with_texts(screened, docs), forest.verify, "text", "digest binary, root binary, links long")
+    rows = lookup(signed.select(_IDENTITY), materialize(_classes(texts, materialize(verified))), ["digest"])
+    leads = "doc_id <=> leader.doc_id and digest = leader.digest as leads"
+    return rows.selectExpr(*_IDENTITY, "leader.doc_id as class_id", "n_links", leads)
 
 
 def _match_leaves(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -141,16 +142,19 @@ def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
     return members.select("*", key).join(texts, ["row_key", "digest"]).drop("row_key", "doc_id")
 
 
-def _map_tiles(members: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: object) -> DataFrame:
+def _map_tiles(
+    members: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], bulk: str, schema: StructType | str
+) -> DataFrame:
     """Apply ``compute`` to batches of whole tiles. Most tiles have two rows, too few for a Python call each."""
-    in_order = members.repartition("tile").sortWithinPartitions("tile", "side")
-    return in_order.mapInArrow(lambda batches: map(compute, _whole_tiles(batches)), schema)
+    in_order = members.repartition("tile").sortWithinPartitions("tile", "side", "digest")
+    return in_order.mapInArrow(lambda batches: map(compute, _whole_tiles(batches, bulk)), schema)
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch], bulk: str) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, between tiles and by the size of their ``bulk`` column."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        for span in slices(batch["text" if "text" in batch.column_names else "sketch"]):
+        for span in slices(batch[bulk]):
             rows = batch[span]
             tiles = rows["tile"].to_numpy()
             last_start = np.searchsorted(tiles, tiles[-1])

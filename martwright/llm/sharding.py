@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 
 from martwright.llm.tasks import long_array
 from martwright.operators.joins import lookup
-from martwright.workspace import materialize
+from martwright.workspace import materialize, materialize_result
 
 # The bytes that a record takes besides its text.
 RECORD_OVERHEAD = 16
@@ -58,6 +58,17 @@ def assign_shards(
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and a positive number of either shards or target_bytes")
+    return materialize_result(lambda: _manifest(docs, dimensions, shards, target_bytes))
+
+
+def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
+    """Write ``docs``, whose ids are unique, to a new folder with a Parquet partition per shard, in slot order."""
+    placed = docs.drop("shard", "slot").join(manifest.select("doc_id", "shard", "slot"), "doc_id")
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
+
+
+def _manifest(docs: DataFrame, dimensions: Sequence[str], shards: int | None, target_bytes: int | None) -> DataFrame:
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     measured = materialize(_measure(docs, dict(zip(axes, dimensions))))
     ranges = (F.array(F.min(axis), F.max(axis)).alias(axis) for axis in axes)
@@ -84,13 +95,6 @@ def assign_shards(
     return _with_slots(points, blocks=math.ceil(max(corpus.rows / BLOCK_ROWS, 16 * tasks) / shards))
 
 
-def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
-    """Write ``docs``, whose ids are unique, to a new folder with a Parquet partition per shard, in slot order."""
-    placed = docs.drop("shard", "slot").join(manifest.select("doc_id", "shard", "slot"), "doc_id")
-    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
-
-
 def _measure(docs: DataFrame, dimensions: dict[str, str]) -> DataFrame:
     """All that is needed of the documents, from the only scan of their texts."""
 

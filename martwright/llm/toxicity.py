@@ -197,6 +197,8 @@ def _calibrate(outcomes: pa.Table, class_sizes: Mapping[bool, int], steps: int =
     features = _features(outcomes["weight"].to_numpy(), outcomes["tokens"].to_numpy())
     importance = np.where(toxic, class_sizes[True] / toxic.sum(), class_sizes[False] / (~toxic).sum())
     importance /= importance.mean()
+    # A toxic text without a matched clause is beyond the grammar, and would only flatten the curve for the others.
+    importance[toxic & (outcomes["weight"].to_numpy() == 0)] = 0
 
     coefficients = prior = np.array(PRIOR_COEFFICIENTS)
     pull = features.T @ (importance * (toxic - 0.5)) + prior
