@@ -8,7 +8,6 @@ from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_per_key
 from martwright.operators.windows import Rank
 from martwright.plans.deals.enrichment import enriched_deals_view, main_company, with_status_and_value
-from martwright.plans.deals.snapshot import GENERATION_ENDS
 from martwright.plans.deals.staging import VERSION_COLUMNS, VERSION_ORDER, from_raw, type_deals
 from martwright.plans.history.versions import extracts_by_deal
 from martwright.sources.raw import read_raw
@@ -96,9 +95,15 @@ def missing_from_generation(raw: DataFrame, generation: int) -> DataFrame:
     )
 
 
-def deleted_deals(spark: SparkSession, data_dir: str, generation: int = len(GENERATION_ENDS)) -> DataFrame:
-    """Find the deals that the latest full read of the CRM no longer returned, but that the marts still count."""
-    return missing_from_generation(read_raw(spark, data_dir, "raw_deals"), generation)
+def deleted_deals(spark: SparkSession, data_dir: str, generation: int | None = None) -> DataFrame:
+    """Find the deals that the latest full read of the CRM no longer returned, but that the marts still count.
+
+    That read is the highest sync generation in the data, unless ``generation`` names another.
+    """
+    raw = read_raw(spark, data_dir, "raw_deals")
+    if generation is None:
+        generation = raw.agg(F.zeroifnull(F.max(from_raw("airbyte_generation_id")))).first()[0]
+    return missing_from_generation(raw, int(generation))
 
 
 def deal_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
