@@ -17,6 +17,8 @@ from martwright.sources.raw import DEAL_FIELDS, read_raw
 # Of two versions of a deal the greater in this order is current. The record id makes the order total.
 VERSION_ORDER = ["airbyte_extracted_at", "updated_at", "hs_last_modified_at", "airbyte_raw_id"]
 VERSION_COLUMNS = ["deal_id", *VERSION_ORDER]
+# The clocks that can tell when a row's content came about, from the best one on.
+CHANGE_CLOCKS = ["hs_last_modified_at", "updated_at", "airbyte_extracted_at"]
 # Retained JSON text. It is most of the bytes of a long row, and no mart reads it.
 JSON_COLUMNS = ["contact_ids_json", "company_ids_json", "line_items_json", "properties_json"]
 
@@ -93,7 +95,7 @@ def stage_deals(raw: DataFrame) -> DataFrame:
 
 def change_time() -> Column:
     """When a typed row's content came about, by the best clock that the row has."""
-    return F.coalesce("hs_last_modified_at", "updated_at", "airbyte_extracted_at")
+    return F.coalesce(*CHANGE_CLOCKS)
 
 
 def extracted_before(instant: datetime) -> Column:

@@ -6,20 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import SECONDS_PER_DAY, utc_date
-from martwright.plans.deals.staging import VERSION_COLUMNS, change_time, from_raw, raw_columns, type_deals
-from martwright.sources.tables import KeyedTable, Table
+from martwright.operators.latest import first_per_key
+from martwright.operators.stacking import stack
+from martwright.plans.deals.staging import CHANGE_CLOCKS, from_raw
+from martwright.sources.tables import KeyedTable
 from martwright.streaming.job import StatefulStreamJob
 from martwright.streaming.replay import replay_in_order
 from martwright.workspace import new_folder
 
 ALLOWED_DELAY = timedelta(days=2)
 
+_COUNTED = ["_airbyte_raw_id", "id", "change_date", "changed_at"]
+
 
 class DailyChangesStream(StatefulStreamJob):
-    """Keeps one row per UTC day and deal changed on it. A day is final ``delay`` after its end.
+    """Files each extracted record under the UTC day of its change. A day is final ``delay`` after its end.
 
-    The watermark drops a closed day's state, so only the last few days are held. Every raw row is either
-    counted in its day or listed by its record id in the side table, with one of these reasons:
+    The watermark drops a closed day's state, so only the last few days are held. Rows that share a record id are
+    one record. It is either counted in its day, or diverted whole to the side table with one of these reasons:
 
     - 'undated': it has no extraction time, or claims to have changed after it was extracted. Such a row
       could push the watermark into the future and close days that are still open.
@@ -29,55 +33,54 @@ class DailyChangesStream(StatefulStreamJob):
     """
 
     source = "raw_deals"
-    columns = raw_columns(VERSION_COLUMNS)
 
     def __init__(self, spark: SparkSession, output: str, delay: timedelta = ALLOWED_DELAY):
         super().__init__(spark, output)
         self.delay_seconds = int(delay.total_seconds())
-        self.changes = KeyedTable(spark, f"{output}/daily_deal_changes", ["change_date", "deal_id"])
-        self.late_rows = Table(spark, f"{output}/late_extracts")
+        self.changes = KeyedTable(spark, f"{output}/daily_deal_changes", ["_airbyte_raw_id"])
+        self.late_rows = KeyedTable(spark, f"{output}/late_extracts", ["_airbyte_raw_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The updated day totals, and below them the batch's own rows, which Spark would drop unseen if late."""
-        extracted_at = F.col("airbyte_extracted_at")
-        reason = (
-            F.when(extracted_at.isNull() | (extracted_at < F.col("changed_at")), "undated")
-            .when(F.unix_seconds(extracted_at) >= self._closing_second(), "extracted_late")
-        )
+        """The records that the watermark took, and below them the batch's own rows, which it drops unseen if late."""
+        extracted_at = from_raw("airbyte_extracted_at")
+        is_undated = extracted_at.isNull() | (extracted_at < F.col("changed_at"))
+        is_late = F.unix_seconds(extracted_at) >= self._closing_second()
         rows = (
-            type_deals(stream)
-            .select("airbyte_raw_id", "deal_id", extracted_at, change_time().alias("changed_at"))
+            stream.withColumn("changed_at", F.coalesce(*map(from_raw, CHANGE_CLOCKS)))
             .withColumn("change_date", utc_date("changed_at"))
-            .withColumn("reason", reason)
+            .withColumn("reason", F.when(is_undated, "undated").when(is_late, "extracted_late"))
         )
-        totals = (
+        taken = (
             rows.where("reason is null")
             .withWatermark("changed_at", f"{self.delay_seconds} seconds")
-            .groupBy(F.window("changed_at", "1 day"), "deal_id")
-            .agg(F.count("*").alias("raw_rows"), F.max("changed_at").alias("last_changed_at"))
-            .select(utc_date("window.start").alias("change_date"), "deal_id", "raw_rows", "last_changed_at")
+            .groupBy(F.window("changed_at", "1 day"), "_airbyte_raw_id", "id", "change_date")
+            .agg(F.max("changed_at").alias("changed_at"))
         )
-        return totals.unionByName(rows, allowMissingColumns=True)
+        return stack("is_taken", {False: rows, True: taken.select(_COUNTED)})
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        totals = batch.where("raw_rows is not null").select("change_date", "deal_id", "raw_rows", "last_changed_at")
-        self.changes.upsert(totals, tag)
-        # The watermark takes or refuses whole days, so a day that has rows but no total was refused.
-        taken_days = [row.change_date for row in totals.select("change_date").distinct().collect()]
-        reason = F.coalesce("reason", F.when(~F.col("change_date").isin(taken_days), "delivered_late"))
-        rows = batch.where("raw_rows is null").drop("raw_rows", "last_changed_at").withColumn("reason", reason)
-        self.late_rows.append(rows.where("reason is not null"), tag)
+        taken = batch.where("is_taken").select(_COUNTED)
+        # The watermark takes or refuses whole days, so a day that has rows but none taken was refused.
+        days = batch.where("reason is null").groupBy(F.unix_date("change_date")).agg(F.max("is_taken")).collect()
+        refused = [F.date_from_unix_date(F.lit(day)) for day, is_taken in days if not is_taken]
+        is_refused = F.col("change_date").isin(refused)
+        reason = F.coalesce("reason", F.when(is_refused, "delivered_late"))
+        late = batch.where("not is_taken").drop("is_taken").withColumn("reason", reason).where("reason is not null")
+        if refused and self.changes.exists():
+            late = late.join(self.changes.read_all_writes().where(is_refused), "_airbyte_raw_id", "left_anti")
+        self.late_rows.upsert(first_per_key(late, ["_airbyte_raw_id"], ["reason"]), tag)
+        self.changes.upsert(taken, tag)
 
     def read(self) -> DataFrame:
-        """One row per day: whether it is closed, its deals and rows, and the rows that missed it."""
+        """One row per day: whether it is closed, its deals and records, and the records that missed it."""
         changes = self.changes.read()
-        clock = changes.agg(F.max(F.unix_seconds("last_changed_at"))).first()[0]
-        terms = changes.select("change_date", "deal_id", "raw_rows").unionByName(
+        clock = changes.agg(F.max(F.unix_seconds("changed_at"))).first()[0]
+        terms = changes.select("change_date", "id").unionByName(
             self.late_rows.read().select("change_date", "reason"), allowMissingColumns=True
         )
         days = terms.groupBy("change_date").agg(
-            F.count("deal_id").alias("changed_deals"),
-            F.zeroifnull(F.sum("raw_rows")).alias("on_time_rows"),
+            F.count_distinct("id").alias("changed_deals"),
+            F.count_if(F.isnull("reason")).alias("on_time_rows"),
             F.count("reason").alias("late_rows"),
         )
         return days.withColumn("is_closed", (self._closing_second() <= F.lit(clock)).eqNullSafe(True))

@@ -1,4 +1,4 @@
--- With rows arriving in extraction order, a row is on time if it was read before its day was due to close.
+-- With rows arriving in extraction order, a record is on time if it was read before its day was due to close.
 -- uses: described_deals
 with arrivals as (
     select
@@ -9,8 +9,7 @@ with arrivals as (
             changed_at between timestamp '1970-01-01' and airbyte_extracted_at
             and airbyte_extracted_at < change_date + interval 3 days
         ) is true as on_time
-    from raw_deals
-    join described_deals on airbyte_raw_id = _airbyte_raw_id
+    from described_deals
 )
 select
     change_date,

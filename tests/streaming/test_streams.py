@@ -147,19 +147,22 @@ def test_a_late_failure_joins_two_incidents(spark, landing, output):
     ]
 
 
-def test_closed_days_leave_the_state_and_their_late_rows_are_diverted(spark, landing, output):
+def test_closed_days_leave_the_state_late_rows_are_diverted_and_copies_count_once(spark, landing, output):
     def change(deal_id: str, changed_on: int, extracted_on: int) -> dict:
         return deal(deal_id, f"2026-01-{extracted_on:02d}T12:00:00", updated_at=f"2026-01-{changed_on:02d}")
 
     job = DailyChangesStream(spark, output)
-    landing.deliver(job, change("a", 1, 1), change("a", 1, 3), change("slow", 1, 4), change("ahead", 30, 1))
-    landing.deliver(job, change("b", 10, 10), crash_at="late_extracts")
-    landing.land(job, change("stuck", 1, 1), change("c", 9, 10))
+    prompt, slow, ahead, stuck = change("a", 1, 1), change("slow", 1, 4), change("ahead", 30, 1), change("stuck", 1, 1)
+    landing.deliver(job, prompt, prompt, change("a", 1, 3), slow, ahead)
+    landing.deliver(job, prompt, slow, change("b", 10, 10), crash_at="late_extracts")
+    landing.land(job, prompt, stuck, stuck, change("c", 9, 10))
     query = job.follow(landing.path).trigger(availableNow=True).start()
     query.awaitTermination()
 
     reasons = {"slow": "extracted_late", "ahead": "undated", "stuck": "delivered_late"}
-    assert by_key(job.late_rows.read(), "deal_id", "reason") == reasons
+    assert by_key(job.late_rows.read(), "id", "reason") == reasons
+    whole_rows = arrow_table("raw_deals", [slow, ahead, stuck])
+    assert_same_rows(job.late_rows.read().select(whole_rows.column_names), whole_rows)
     assert by_key(job.read(), "change_date", "changed_deals", "on_time_rows", "late_rows", "is_closed") == {
         date(2026, 1, 1): (1, 2, 2, True),
         date(2026, 1, 9): (1, 1, 0, False),
