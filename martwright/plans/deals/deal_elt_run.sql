@@ -4,11 +4,15 @@ with deals as (
     select *, (deal_id || pipeline_id || deal_stage_id || created_month) is not null as is_admitted from enriched_deals
 ),
 tables(table_name, row_count, deal_count, total_value, weighted_value) as (
-    select 'quarantine', count(*), count(*), coalesce(sum(columns('effective_|weighted_')), 0)
+    select
+        'quarantine', count(*), count(*),
+        coalesce(sum(effective_amount), 0), coalesce(sum(weighted_pipeline_amount), 0)
     from deals
     where not is_admitted
     union all
-    select 'monthly_mart', count(distinct created_month), count(*), coalesce(sum(columns('effective_|weighted_')), 0)
+    select
+        'monthly_mart', count(distinct created_month), count(*),
+        coalesce(sum(effective_amount), 0), coalesce(sum(weighted_pipeline_amount), 0)
     from deals
     where is_admitted
     union all
@@ -19,7 +23,7 @@ tables(table_name, row_count, deal_count, total_value, weighted_value) as (
             deal_source, analytics_source, analytics_latest_source, project_type
         )),
         count(*),
-        coalesce(sum(columns('effective_|weighted_')), 0)
+        coalesce(sum(effective_amount), 0), coalesce(sum(weighted_pipeline_amount), 0)
     from deals
     where is_admitted
     union all

@@ -8,12 +8,13 @@ select distinct on (deal_id)
     amount, amount_in_home_currency, closed_amount, closed_amount_in_home_currency, deal_stage_probability,
     is_archived, is_closed, is_closed_won, is_closed_lost, is_stalled, deal_status, open_closed_status,
     effective_amount, weighted_pipeline_amount,
-    coalesce(
-        ['Under 5k', '5k - 20k', '20k - 50k', '50k+'][
-            1 + (amount >= 5000)::int + (amount >= 20000)::int + (amount >= 50000)::int
-        ],
-        'No Amount'
-    ) as amount_bucket,
+    case
+        when amount is null then 'No Amount'
+        when amount < 5000 then 'Under 5k'
+        when amount < 20000 then '5k - 20k'
+        when amount < 50000 then '20k - 50k'
+        else '50k+'
+    end as amount_bucket,
     amount is not null as has_amount,
     company_name is not null as has_company,
     coalesce(primary_company_id, primary_company_id_from_array) is not null as has_company_association,

@@ -24,11 +24,13 @@ select
     sum(effective_amount) as total_effective_amount,
     sum(weighted_pipeline_amount) as total_weighted_pipeline_amount,
     (avg(effective_amount) filter (effective_amount != 0))::double as average_deal_amount,
-    sum(effective_amount * is_open::int) as open_pipeline_amount,
-    sum(weighted_pipeline_amount * is_open::int) as weighted_open_pipeline_amount,
-    sum(effective_amount * is_won::int) as won_amount,
-    sum(effective_amount * is_lost::int) as lost_amount,
-    avg(columns('^(deal_age_days|created_to_close_days|days_since_last_contact)$')) as 'average_\1',
+    sum(case when is_open then effective_amount else 0 end) as open_pipeline_amount,
+    sum(case when is_open then weighted_pipeline_amount else 0 end) as weighted_open_pipeline_amount,
+    sum(case when is_won then effective_amount else 0 end) as won_amount,
+    sum(case when is_lost then effective_amount else 0 end) as lost_amount,
+    avg(deal_age_days) as average_deal_age_days,
+    avg(created_to_close_days) as average_created_to_close_days,
+    avg(days_since_last_contact) as average_days_since_last_contact,
     won_deal_count / nullif(closed_deal_count, 0) as closed_won_rate,
     lost_deal_count / nullif(closed_deal_count, 0) as closed_lost_rate,
     timestamp '2026-05-01' as mart_updated_at

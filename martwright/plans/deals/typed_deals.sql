@@ -25,7 +25,14 @@ typed as (
         properties_dealtype as deal_type,
         properties_pipeline as pipeline_id,
         properties_dealstage as deal_stage_id,
-        columns('^properties_(deal_source|company_name|company_code|hubspot_.*|project_.*)') as '\1',
+        properties_deal_source as deal_source,
+        properties_company_name as company_name,
+        properties_company_code__sync_ as company_code,
+        properties_hubspot_owner_id as hubspot_owner_id,
+        properties_hubspot_team_id as hubspot_team_id,
+        properties_project_code as project_code,
+        properties_project_name as project_name,
+        properties_project_type as project_type,
         value_of['properties_amount']::decimal(38, 9) as amount,
         value_of['properties_amount_in_home_currency']::decimal(38, 9) as amount_in_home_currency,
         value_of['properties_hs_closed_amount']::decimal(38, 9) as closed_amount,
@@ -47,10 +54,13 @@ typed as (
         value_of['properties_notes_last_updated']::timestamp as notes_last_updated_at,
         value_of['properties_notes_last_contacted']::timestamp as notes_last_contacted_at,
         value_of['properties_notes_next_activity_date']::timestamp as notes_next_activity_at,
-        columns('^properties_hs_(analytics_.*source)$') as '\1',
+        properties_hs_analytics_source as analytics_source,
+        properties_hs_analytics_latest_source as analytics_latest_source,
         properties as properties_json,
         line_items as line_items_json,
-        columns('^properties_(hs_object_id|spoc|t_client)$') as '\1'
+        properties_hs_object_id as hs_object_id,
+        properties_spoc as spoc,
+        properties_t_client as t_client
     from (select distinct * from raw_deals)
     left join readable on record = _airbyte_raw_id
 )

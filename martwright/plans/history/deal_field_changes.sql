@@ -3,7 +3,8 @@
 with texts as (
     select
         deal_id, valid_from, version_no,
-        columns('^(deal_stage_id|deal_status|amount|close_date|hubspot_.*|pipeline_id)$')::varchar
+        deal_stage_id, deal_status, amount::varchar as amount, close_date::varchar as close_date,
+        hubspot_owner_id, hubspot_team_id, pipeline_id
     from deal_history
 )
 select

@@ -24,6 +24,7 @@ texts as (
 select
     * exclude (id_text, price, rating_rate, rating_count),
     case when regexp_full_match(id_text, ' *[+-]?\d+ *') then try_cast(id_text as bigint) end as id,
-    case when isfinite(try_cast(columns('price|rating_') as double))
-        then try_cast(columns('price|rating_') as double) end
+    case when isfinite(try_cast(price as double)) then try_cast(price as double) end as price,
+    case when isfinite(try_cast(rating_rate as double)) then try_cast(rating_rate as double) end as rating_rate,
+    case when isfinite(try_cast(rating_count as double)) then try_cast(rating_count as double) end as rating_count
 from texts

@@ -1,6 +1,10 @@
 -- The raw flags and run statuses outside their lists.
 select 'raw_deals' as table_name, name as column_name, value as rejected_value, count(*) as occurrences
-from (unpivot (select columns('^archived$|_hs_is_') from raw_deals) on columns(*))
+from (
+    unpivot raw_deals on
+        archived, properties_hs_is_closed, properties_hs_is_closed_won, properties_hs_is_closed_lost,
+        properties_hs_is_stalled
+)
 where value not in ('true', 'false')
 group by all
 union all

@@ -6,7 +6,9 @@ from (
         select
             deal_id as record_id,
             airbyte_extracted_at as loaded_at,
-            columns('^(deal_id|pipeline_id|deal_stage_id)$') is null
+            deal_id is null as deal_id,
+            pipeline_id is null as pipeline_id,
+            deal_stage_id is null as deal_stage_id
         from stg_deals
     ) on columns(* exclude (record_id, loaded_at))
 )
@@ -18,7 +20,11 @@ from (
         select
             product_id::varchar as record_id,
             ingested_at as loaded_at,
-            columns('^(product_(id|title|price|category)|ingested_at)$') is null
+            product_id is null as product_id,
+            product_title is null as product_title,
+            product_price is null as product_price,
+            product_category is null as product_category,
+            ingested_at is null as ingested_at
         from stg_products
     ) on columns(* exclude (record_id, loaded_at))
 )

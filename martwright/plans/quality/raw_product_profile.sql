@@ -2,6 +2,9 @@
 select
     count(*) as total_rows,
     count(distinct id) as distinct_products,
-    count(*) - count(columns('^(id|title|price|category)$')) as 'missing_\1',
+    count(*) - count(id) as missing_id,
+    count(*) - count(title) as missing_title,
+    count(*) - count(price) as missing_price,
+    count(*) - count(category) as missing_category,
     max(_ingested_at) at time zone 'UTC' as latest_ingested_at
 from raw_products
