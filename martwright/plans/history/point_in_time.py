@@ -42,8 +42,8 @@ def states_as_of(versions: DataFrame, instant: datetime) -> DataFrame:
     )
 
 
-def month_start_states(extracts: DataFrame, first: date, last: date) -> DataFrame:
-    """The states that deals were in at the month starts from ``first`` to ``last``.
+def month_start_states(extracts: DataFrame, first: date | None, last: date) -> DataFrame:
+    """The states that deals were in at the month starts from ``first``, or from the very first, to ``last``.
 
     A state holds from the month start ``since`` through the month start ``through``, and ``before`` has
     the status and close date of the deal's previous one. Extracts are reduced to one per deal and month

@@ -1,30 +1,31 @@
 """Forecast the value to be won in the coming months.
 
-A month's wins come from deals that are open now and from deals that are not open yet. Every past month
-start is a finished experiment for both:
+A month's wins come from deals that are open now and from deals that are not open yet. Every month start since
+the first observed month is a finished experiment for both, and the recent ones weigh most:
 
 - Open deals fall into classes by stage probability, planned close month and time since their last change.
   A class's chance of a win one, two or three months on is the share of its past deals that won then.
   Deals are resized before they are won, so one factor per horizon turns those chances into value.
 - The rest is forecast as the mean of what such deals brought in over the same horizon in the past.
 
-One outsized deal, often a typing error, can be worth more than years of ordinary business. Such deals are
-kept out of the forecast and its interval, and what the open ones promise is reported beside it.
+One outsized win can be worth more than years of ordinary business. Such wins are a component of their own, with a
+chance and a size, and the month's total is a mixture of the months with one and the months without.
 """
 
 from datetime import date, datetime
-from statistics import NormalDist
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.defaults import RUN_AT
-from martwright.functions.dates import date_of, month_range, months_apart, shift_months, utc_month
+from martwright.functions.dates import date_of, months_apart, shift_months, utc_month
 from martwright.functions.decimals import ratio, sum_if
-from martwright.operators.stacking import pad_keys
+from martwright.operators.stacking import literal_rows, pad_keys
 from martwright.plans.deals.enrichment import OPEN
 from martwright.plans.history.point_in_time import month_start_states, won_month
 from martwright.plans.history.versions import dated_extracts
+from martwright.plans.predictions.mixture import LogNormal, mixture_quantile
 from martwright.sources.raw import read_raw
 from martwright.workspace import materialize
 
@@ -32,16 +33,24 @@ from martwright.workspace import materialize
 OUTSIZED_FACTOR = 50
 # Each class starts from the overall chance, which weighs as much as this many of its own deals.
 PRIOR_DEALS = 20
+# A month weighs half as much as the one this many months later.
+HALF_LIFE_MONTHS = 6
+# If no deal changed for longer than this, nothing was being observed, which is not the same as winning nothing.
+LONGEST_LULL_MONTHS = 12
 
 _CLASS = ["probability_class", "due_class", "idle_class"]
+_RESULT = """
+    forecast_month date, months_ahead int, forecast_value double, lower_value double, upper_value double,
+    expected_value double, open_deal_value double, new_deal_value double, outsized_value double, outsized_chance double
+"""
 
 
-def _open_and_won_states(extracts: DataFrame, first: date, origin: date) -> DataFrame:
-    """The month-start states that are open or a fresh win, each with the deal's first ``win`` from then on."""
+def _deal_states(extracts: DataFrame, origin: date) -> DataFrame:
+    """All month-start states up to ``origin``, each with the deal's first ``win`` from then on."""
     amount = F.col("effective_amount").cast("double")
     win = F.when(won_month().isNotNull(), F.struct(won_month().alias("month"), amount.alias("value")))
     from_then_on = Window.partitionBy("deal_id").orderBy(F.desc("since"))
-    states = month_start_states(extracts, first, origin).select(
+    return month_start_states(extracts, None, origin).select(
         "since",
         "through",
         (F.col("deal_status") == OPEN).alias("is_open"),
@@ -52,29 +61,58 @@ def _open_and_won_states(extracts: DataFrame, first: date, origin: date) -> Data
         F.trunc("close_date", "month").alias("due_month"),
         utc_month("valid_from").alias("changed_month"),
     )
-    return states.where("is_open or is_win")
+
+
+def _observed_starts(states: DataFrame, origin: date) -> Column:
+    """The array of the month starts that follow an observed month. The calendar bounds it."""
+    changes = {offset for (offset,) in states.select(months_apart(F.lit(origin), "since")).distinct().collect()}
+    offsets = set(changes)
+    for earlier, later in pairwise(sorted({*changes, 0})):
+        if later - earlier <= LONGEST_LULL_MONTHS or later not in changes:
+            offsets.update(range(earlier, later + 1))
+    listed = F.expr(f"array({', '.join(map(str, sorted(offsets)))})").cast("array<int>")
+    return F.transform(listed, lambda offset: F.add_months(F.lit(origin), offset))
 
 
 def _mark_outsized(states: DataFrame) -> DataFrame:
-    """Add ``is_outsized`` for a state's own amount, and make outsized wins count as worth nothing."""
+    """Add whether a state's own amount ``is_outsized``, and the same of its win."""
     large = states.where("amount > 0").approxQuantile("amount", [0.95], 0.005)
     limit = OUTSIZED_FACTOR * large[0] if large else float("inf")
-    ordinary_value = F.when(F.abs("win.value") <= limit, F.col("win.value")).otherwise(0.0)
-    return states.withColumns(
-        {"is_outsized": F.abs("amount") > limit, "win": F.col("win").withField("value", ordinary_value)}
-    )
+    win = F.col("win").withField("is_outsized", F.abs("win.value") > limit)
+    return states.withColumns({"is_outsized": F.abs("amount") > limit, "win": win})
 
 
 def _horizons(months: int) -> Column:
     return F.explode(F.sequence(F.lit(1), F.lit(months)))
 
 
-def _trials(states: DataFrame, months: int) -> DataFrame:
-    """Per month start, class and horizon: the deals that were open, and those won in the month aimed at."""
+def _weight(origin: date) -> Column:
+    """How much the experience of a row's ``forecast_month`` counts: not at all unless that month is over."""
+    age = months_apart("forecast_month", F.lit(origin)) - 1
+    return F.when(age >= 0, F.pow(0.5, age / HALF_LIFE_MONTHS)).otherwise(0.0)
+
+
+def _mean(value: Column, weight: Column) -> Column:
+    return ratio(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+
+
+def _noise(name: str) -> Column:
+    """One month's estimate of a figure's variance. Taken from the step since the month before, it ignores growth."""
+    previous = F.lag(name).over(Window.partitionBy("months_ahead").orderBy("forecast_month"))
+    return (F.col(name) - previous) ** 2 / 2
+
+
+def _trials(states: DataFrame, starts: Column, months: int) -> DataFrame:
+    """Per month start, class and horizon: the deals that were open, and those won in the month aimed at.
+
+    The value of a deal that was outsized only while open, or only when won, counts as unforeseen.
+    """
     hit, amount, is_outsized = F.col("win.month") == F.col("forecast_month"), F.col("amount"), F.col("is_outsized")
+    foreseen = hit & (is_outsized == F.col("win.is_outsized"))
+    ordinary_hit, outsized_hit = foreseen & ~is_outsized, foreseen & is_outsized
     return (
         states.where("is_open")
-        .withColumn("start", F.explode(month_range(F.col("since"), F.col("through"))))
+        .withColumn("start", F.explode(F.filter(starts, lambda start: start.between(F.col("since"), F.col("through")))))
         .withColumn("due_class", F.width_bucket(months_apart("start", "due_month"), F.lit(0), F.lit(months), months))
         .withColumn("idle_class", F.least(months_apart("changed_month", "start"), F.lit(3)))
         .withColumn("months_ahead", _horizons(months))
@@ -85,107 +123,125 @@ def _trials(states: DataFrame, months: int) -> DataFrame:
             F.count_if(hit).alias("wins"),
             sum_if(~is_outsized, amount).alias("value"),
             sum_if(~is_outsized, amount**2).alias("squared_value"),
-            sum_if(is_outsized, amount).alias("outsized_value"),
-            sum_if(hit, F.col("win.value")).alias("won_value"),
+            sum_if(ordinary_hit, F.col("win.value")).alias("won_value"),
+            F.count_if(is_outsized).alias("outsized_deals"),
+            sum_if(is_outsized, amount).alias("outsized_amount"),
+            F.count_if(outsized_hit).alias("outsized_wins"),
+            sum_if(outsized_hit, F.col("win.value")).alias("outsized_won_value"),
         )
     )
 
 
 def _from_open_deals(trials: DataFrame, origin: date) -> DataFrame:
-    """Per horizon and class: what the deals that are open at ``origin`` should bring, and its variance."""
-    is_past, is_now = F.col("forecast_month") < origin, F.col("start") == origin
+    """Per horizon: what the deals that are open at ``origin`` should bring."""
+    past = ("deals", "wins", "value", "won_value", "outsized_deals", "outsized_wins")
+    present = ("value", "squared_value", "outsized_deals", "outsized_amount")
     classes = trials.groupBy("months_ahead", *_CLASS).agg(
-        *(sum_if(is_past, F.col(name)).alias(f"past_{name}") for name in ("deals", "wins", "value", "won_value")),
-        *(sum_if(is_now, F.col(name)).alias(name) for name in ("value", "squared_value", "outsized_value")),
+        *(F.sum(F.col(name) * _weight(origin)).alias(f"past_{name}") for name in past),
+        *(sum_if(F.col("start") == origin, F.col(name)).alias(name) for name in present),
     )
-    # The number of classes is fixed, so this window is small whatever the number of deals.
-    horizon = Window.partitionBy("months_ahead")
-    overall = F.zeroifnull(ratio(F.sum("past_wins").over(horizon), F.sum("past_deals").over(horizon)))
+
+    def total(value: Column | str) -> Column:
+        # The number of classes is fixed, so this window is small whatever the number of deals.
+        return F.sum(value).over(Window.partitionBy("months_ahead"))
+
+    overall = F.zeroifnull(ratio(total("past_wins"), total("past_deals")))
     chance = (F.col("past_wins") + PRIOR_DEALS * overall) / (F.col("past_deals") + PRIOR_DEALS)
-    promised = F.sum(F.col("past_value") * F.col("chance")).over(horizon)
-    resizing = F.coalesce(ratio(F.sum("past_won_value").over(horizon), promised), F.lit(1.0))
-    rated = classes.withColumn("chance", chance).withColumn("resizing", resizing)
-    return rated.selectExpr(
-        "months_ahead",
-        "value * chance * resizing as open_deal_value",
-        "squared_value * chance * (1 - chance) as luck_variance",
-        "outsized_value * chance as outsized_value",
+    resizing = F.coalesce(ratio(total("past_won_value"), total(F.expr("past_value * chance"))), F.lit(1.0))
+    # Many outsized amounts are typing errors, which are won as such less often than their class promises.
+    credibility = (total("past_outsized_wins") + 1) / (total(F.expr("past_outsized_deals * chance")) + 1)
+    rated = classes.withColumn("chance", F.least(chance, F.lit(1.0))).withColumns(
+        {"resizing": resizing, "outsized_chance": F.least(F.col("chance") * credibility, F.lit(1.0))}
+    )
+    return rated.groupBy("months_ahead").agg(
+        F.expr("sum(value * chance * resizing) as open_deal_value"),
+        F.expr("sum(squared_value * chance * (1 - chance)) as luck_variance"),
+        F.expr("sum(outsized_amount * outsized_chance) as open_outsized_value"),
+        (1 - F.product(F.expr("pow(1 - outsized_chance, outsized_deals)"))).alias("open_outsized_chance"),
     )
 
 
-def _from_new_deals(states: DataFrame, trials: DataFrame, first: date, origin: date, months: int) -> DataFrame:
-    """Per horizon: the mean and variance of past wins by deals that were not open that long before."""
-    past_months = month_range(F.lit(first), F.lit(shift_months(origin, -1)))
-    wins = states.where("is_win").selectExpr("win.month as forecast_month", "win.value as won_value")
-    all_wins = pad_keys(wins, "forecast_month", past_months).withColumn("months_ahead", _horizons(months))
-    start = F.add_months("forecast_month", 1 - F.col("months_ahead"))
-    unforeseen = (
-        all_wins.unionByName(trials.selectExpr("forecast_month", "months_ahead", "-won_value as won_value"))
-        .where((start >= first) & (F.col("forecast_month") < origin))
+def _from_new_deals(states: DataFrame, trials: DataFrame, starts: Column, origin: date, months: int) -> DataFrame:
+    """Per horizon: what past months won from deals that were not open that long before.
+
+    Where the history is too short for a horizon, all wins of all observed months stand in.
+    """
+    wins = states.where("is_win").selectExpr(
+        "win.month as forecast_month",
+        "if(win.is_outsized, 0, win.value) as won_value",
+        "if(win.is_outsized, win.value, 0) as outsized_won_value",
+        "bigint(win.is_outsized) as outsized_wins",
+    )
+    figures = wins.columns[1:]
+    observed_months = F.transform(starts, lambda start: F.add_months(start, -1))
+    all_wins = pad_keys(wins, "forecast_month", observed_months).withColumn("months_ahead", _horizons(months))
+    foreseen = trials.select("forecast_month", "months_ahead", *((-F.col(name)).alias(name) for name in figures))
+    by_month = (
+        all_wins.unionByName(foreseen.where(F.col("forecast_month") < origin))
         .groupBy("forecast_month", "months_ahead")
-        .agg(F.zeroifnull(F.sum("won_value")).alias("won_value"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
     )
-    return unforeseen.groupBy("months_ahead").agg(
-        F.avg("won_value").alias("new_deal_value"), F.var_samp("won_value").alias("new_deal_variance")
+    is_trial = F.array_contains(starts, F.add_months("forecast_month", 1 - F.col("months_ahead")))
+    counts = is_trial | ~F.max(is_trial).over(Window.partitionBy("months_ahead"))
+    counted = by_month.withColumn("counts", counts).where("counts").withColumn("noise", _noise("won_value"))
+    # Outsized wins are too rare to be judged by the recent months, so for them all months weigh the same.
+    return counted.groupBy("months_ahead").agg(
+        _mean(F.col("won_value"), _weight(origin)).alias("new_deal_value"),
+        _mean(F.col("noise"), _weight(origin)).alias("new_deal_variance"),
+        F.expr("avg(outsized_won_value) as new_outsized_value"),
+        F.expr("avg(int(outsized_wins > 0)) as new_outsized_chance"),
+        F.expr("var_pop(outsized_won_value) filter (where outsized_wins > 0) as outsized_variance"),
     )
 
 
 def _swings(trials: DataFrame, origin: date) -> DataFrame:
     """Per horizon: how much the yield of all open deals varied from month to month, relative to its mean."""
     months = trials.where(F.col("forecast_month") < origin).groupBy("forecast_month", "months_ahead")
-    yields = months.agg(ratio(F.sum("won_value"), F.sum("value")).alias("payoff"))
-    return yields.groupBy("months_ahead").agg(ratio(F.stddev_samp("payoff"), F.avg("payoff")).alias("swing"))
+    yields = months.agg(ratio(F.sum("won_value"), F.sum("value")).alias("payoff"), F.sum("deals").alias("deals"))
+    weight = _weight(origin) * F.col("deals")
+    swing = ratio(F.sqrt(_mean(F.col("noise"), weight)), _mean(F.col("payoff"), weight))
+    return yields.withColumn("noise", _noise("payoff")).groupBy("months_ahead").agg(swing.alias("swing"))
 
 
-def _with_interval(horizons: DataFrame, coverage: float) -> DataFrame:
-    """Add the forecast and the bounds of a log-normal distribution with its mean and variance.
+def _total(horizon: Row, coverage: float) -> tuple[float, ...]:
+    """The median, the bounds and the mean of a month's total, followed by the mean's parts and the outsized chance.
 
     Luck with single deals evens out as deals grow in number, but good and bad months do not. The open
     deals are therefore taken to vary at least as much as their whole yield did in the past.
     """
-    expected = F.greatest(F.col("open_deal_value") + F.col("new_deal_value"), F.lit(0.0))
-    open_deal_variance = F.greatest("luck_variance", (F.col("swing") * F.col("open_deal_value")) ** 2)
-    variance = open_deal_variance + F.col("new_deal_variance")
-    spread = F.sqrt(F.log1p(F.zeroifnull(ratio(variance, expected**2))))
-    margin = NormalDist().inv_cdf((1 + coverage) / 2) * spread
-    median = expected * F.exp(-(spread**2) / 2)
-    return horizons.withColumns(
-        {
-            "forecast_value": expected,
-            "lower_value": median * F.exp(-margin),
-            "upper_value": F.greatest(median * F.exp(margin), expected),
-        }
-    )
-
-
-def forecast_won_value(
-    extracts: DataFrame, origin: date, months: int = 3, history_months: int = 12, coverage: float = 0.8
-) -> DataFrame:
-    """One row per month from the month start ``origin`` on, using only the changes up to that instant.
-
-    Outsized deals aside, the won value should fall between ``lower_value`` and ``upper_value`` with chance
-    ``coverage``. ``outsized_value`` is what the open outsized deals add at their classes' chances.
+    ordinary = horizon.open_deal_value + horizon.new_deal_value
+    variance = max(horizon.luck_variance, (horizon.swing * horizon.open_deal_value) ** 2) + horizon.new_deal_variance
+    outsized = horizon.open_outsized_value + horizon.new_outsized_value
+    chance = 1 - (1 - horizon.open_outsized_chance) * (1 - horizon.new_outsized_chance)
+    kinds_of_month = [(1 - chance, LogNormal(ordinary, variance))]
+    if chance:
+        kinds_of_month.append((chance, LogNormal(ordinary + outsized / chance, variance + horizon.outsized_variance)))
+    quantiles = (mixture_quantile(kinds_of_month, share) for share in (0.5, (1 - coverage) / 2, (1 + coverage) / 2))
+    return *quantiles, ordinary + outsized, horizon.open_deal_value, horizon.new_deal_value, outsized, chance
+
+
+def forecast_won_value(extracts: DataFrame, origin: date, months: int = 3, coverage: float = 0.8) -> DataFrame:
+    """One row per month from the month start ``origin`` on, using all changes up to that instant and no others.
+
+    ``forecast_value`` is the median of the month's whole won value, which falls between ``lower_value`` and
+    ``upper_value`` with chance ``coverage``. Its mean is ``expected_value``, the sum of the three columns after it,
+    and lies far above the median if an outsized win is possible but, by ``outsized_chance``, unlikely.
     """
-    first = shift_months(origin, 1 - months - history_months)
-    states = _mark_outsized(materialize(_open_and_won_states(extracts, first, origin)))
-    trials = materialize(_trials(states, months))
+    states = _mark_outsized(materialize(_deal_states(extracts, origin)))
+    starts = _observed_starts(states, origin)
+    trials = materialize(_trials(states, starts, months))
     parts = (
-        _from_open_deals(trials, origin)
-        .unionByName(_from_new_deals(states, trials, first, origin, months), allowMissingColumns=True)
+        pad_keys(_from_open_deals(trials, origin), "months_ahead", F.sequence(F.lit(1), F.lit(months)))
+        .unionByName(_from_new_deals(states, trials, starts, origin, months), allowMissingColumns=True)
         .unionByName(_swings(trials, origin), allowMissingColumns=True)
     )
     figures = [name for name in parts.columns if name != "months_ahead"]
     horizons = parts.groupBy("months_ahead").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
-    return _with_interval(horizons, coverage).select(
-        F.add_months(F.lit(origin), F.col("months_ahead") - 1).alias("forecast_month"),
-        "months_ahead",
-        "forecast_value",
-        "lower_value",
-        "upper_value",
-        "open_deal_value",
-        "new_deal_value",
-        "outsized_value",
-    )
+    forecasts = [
+        (shift_months(origin, horizon.months_ahead - 1), horizon.months_ahead, *_total(horizon, coverage))
+        for horizon in sorted(horizons.collect())
+    ]
+    return literal_rows(extracts.sparkSession, forecasts, _RESULT)
 
 
 def won_value_forecast(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

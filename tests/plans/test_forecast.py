@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from datetime import date
 from functools import partial
 
@@ -9,15 +11,15 @@ from martwright.plans.history.versions import dated_extracts
 from martwright.plans.predictions.forecast import forecast_won_value, won_value_forecast
 from martwright.sources.raw import read_raw
 from martwright.workspace import side_by_side
-from tests.support.rows import by_key, deal, records, write_tables
+from tests.support.rows import by_key, deal, frame, records, write_tables
 
 WON = {"is_closed": "true", "is_closed_won": "true"}
 
 
-def steady_business() -> list[dict]:
+def steady_business(months: int = 28) -> list[dict]:
     """Each month, three deals of 100 open and are won a month later, and one of 10 is won on the spot."""
     rows = []
-    for month in (shift_months(date(2024, 1, 1), number) for number in range(28)):
+    for month in (shift_months(date(2026, 5, 1), number) for number in range(-months, 0)):
         opened, won = (str(first.replace(day=15)) for first in (month, shift_months(month, 1)))
         rows.append(deal(f"{month}-spot", opened, amount="10", **WON))
         for name in (f"{month}-{number}" for number in range(3)):
@@ -25,21 +27,55 @@ def steady_business() -> list[dict]:
     return rows
 
 
-def test_a_steady_business_is_forecast_exactly_despite_outsized_deals_and_later_rows(spark, tmp_path):
-    distractions = [
-        deal("outsized_win", "2025-12-10", amount="1e9", **WON),
-        deal("outsized_open", "2026-04-15", amount="1e9", close_at="2026-05-15"),
-        deal("future", "2026-05-02", amount="500", **WON),
-    ]
-    forecast = won_value_forecast(spark, write_tables(tmp_path, raw_deals=steady_business() + distractions))
-    columns = ["lower_value", "forecast_value", "upper_value", "open_deal_value", "outsized_value"]
+@pytest.mark.parametrize("months", [4, 28])
+def test_a_steady_business_is_forecast_exactly_despite_ancient_and_later_rows(spark, tmp_path, months):
+    distractions = [deal("ancient", "2014-03-10", is_closed="true"), deal("future", "2026-05-02", amount="500", **WON)]
+    forecast = won_value_forecast(spark, write_tables(tmp_path, raw_deals=steady_business(months) + distractions))
+    columns = ["lower_value", "forecast_value", "upper_value", "expected_value", "open_deal_value"]
     assert by_key(forecast, "forecast_month", *columns) == {
-        date(2026, 5, 1): pytest.approx((310, 310, 310, 300, 1e9)),
-        date(2026, 6, 1): pytest.approx((310, 310, 310, 0, 0)),
-        date(2026, 7, 1): pytest.approx((310, 310, 310, 0, 0)),
+        date(2026, 5, 1): pytest.approx((310, 310, 310, 310, 300)),
+        date(2026, 6, 1): pytest.approx((310, 310, 310, 310, 0)),
+        date(2026, 7, 1): pytest.approx((310, 310, 310, 310, 0)),
     }
 
 
+def test_outsized_wins_are_part_of_the_total_and_of_its_interval(spark, tmp_path):
+    quarterly = (str(shift_months(date(2024, 10, 1), 3 * number).replace(day=10)) for number in range(7))
+    outsized = [deal(day, day, amount="1e6", **WON) for day in quarterly]
+    outsized.append(deal("open", "2026-04-15", amount="1e9", close_at="2026-05-15"))
+    may, june, _ = records(won_value_forecast(spark, write_tables(tmp_path, raw_deals=steady_business() + outsized)))
+    assert may["forecast_value"] == pytest.approx(1e9, rel=0.01)
+    assert 0.2 < june["outsized_chance"] < 0.3
+    assert june["expected_value"] == pytest.approx(310 + 1e6 * june["outsized_chance"])
+    assert (june["forecast_value"], june["upper_value"]) == pytest.approx((310, 1e6 + 310))
+
+
+def test_even_the_oldest_win_counts(spark, tmp_path):
+    rows = [*steady_business(), deal("long_ago", "2024-05-10", amount="1e6", **WON)]
+    for month in records(won_value_forecast(spark, write_tables(tmp_path, raw_deals=rows))):
+        assert month["upper_value"] == pytest.approx(310) and month["expected_value"] > 5_000
+
+
+def test_intervals_are_about_as_wide_as_they_claim_on_a_random_business(spark):
+    def business(seed: int) -> tuple[list[dict], Counter]:
+        pick, rows, won = random.Random(seed), [], Counter()
+        for number in range(60 * 36):
+            opened, amount = shift_months(date(2023, 5, 1), number // 60), round(pick.lognormvariate(8, 0.7))
+            closed, is_won = shift_months(opened, pick.randint(1, 4)), pick.random() < 0.4
+            won[closed] += amount * is_won
+            rows.append(deal(str(number), str(opened.replace(day=9)), amount=str(amount)))
+            ending = {"is_closed": "true", "is_closed_won": str(is_won)}
+            rows.append(deal(str(number), str(closed.replace(day=9)), amount=str(amount), **ending))
+        return rows, won
+
+    forecast = forecast_won_value(dated_extracts(frame(spark, "raw_deals", business(0)[0])), date(2026, 5, 1))
+    third = records(forecast)[-1]
+    # Three months on, the open deals tell little, so any settled month of a like business is a fair outcome.
+    wins = (business(seed)[1] for seed in range(1, 11))
+    outcomes = [won[shift_months(date(2023, 10, 1), month)] for won in wins for month in range(30)]
+    assert 0.65 < sum(third["lower_value"] <= value <= third["upper_value"] for value in outcomes) / 300 < 0.92
+
+
 def test_without_deals_nothing_is_expected(spark, empty_data):
     assert by_key(won_value_forecast(spark, empty_data), "months_ahead", "upper_value") == {1: 0, 2: 0, 3: 0}
 
@@ -54,4 +90,7 @@ def test_past_forecasts_come_close_to_what_was_then_won(spark, sample_data):
     assert len(months) == 12
     assert sum(row["forecast_value"] == pytest.approx(actual, rel=0.2) for row, actual in months) >= 10
     assert sum(row["lower_value"] <= actual <= row["upper_value"] for row, actual in months) >= 8
-    assert all(row["upper_value"] < 2 * row["lower_value"] for row, _ in months)
+    # An interval is narrow unless an outsized win is likelier than its upper tail, and then it holds the one that came.
+    assert all((row["upper_value"] < 2 * row["lower_value"]) == (row["outsized_chance"] < 0.1) for row, _ in months)
+    row, largest = max(months, key=lambda month: month[1])
+    assert 100 * row["forecast_value"] < largest <= row["upper_value"]
