@@ -1,61 +1,96 @@
-"""The chance that a Markov chain ever reaches its goal, from each of its states."""
+"""The chance that a Markov chain ever reaches its goal, from each of its states.
+
+States are eliminated in passes. Each pass deals the states into random blocks of bounded size and takes those that
+have no neighbour in an earlier block, so that taken states are linked only within a block. A task works out where
+the chain leaves each block, and joins redirect the moves of all other states there. The last pass leaves nothing,
+and substituting back gives every chance. The result is exact, however rarely a loop is left.
+"""
+
+import math
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup
 from martwright.workspace import materialize
 
-# Up to this many states the equations fit a dense matrix of 8 MB and are solved directly.
-MAX_DENSE_STATES = 1_000
-TOLERANCE = 1e-13
+BLOCK_STATES = 400
+# A pass takes at least a block, and of a sparse chain a fixed share. More passes mean a huge and dense chain.
+MAX_PASSES = 100
 
 
-def goal_chances(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def goal_chances(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Each ``state`` with its ``moves_out`` and its ``chance`` of reaching the goal, loops included.
 
     ``moves`` holds counts: ``moves`` observed from ``state`` to ``next_state``, of which ``goals`` reached
     the goal. A null ``next_state`` leaves the chain. Every state needs a row, if only one of zero moves.
     """
     moves = materialize(moves)
-    states = moves.groupBy("state").agg(
-        F.sum("moves").alias("moves_out"), F.expr("coalesce(try_divide(sum(goals), sum(moves)), 0) as direct")
+    chain = moves.selectExpr("state", "next_state", "double(moves) as weight", "double(goals) as goal")
+    eliminated: list[DataFrame] = []
+    while states := chain.select("state").distinct().count():
+        if len(eliminated) == MAX_PASSES:
+            raise RuntimeError(f"{states} states of the chain are left after {MAX_PASSES} passes")
+        exits = materialize(_exits(chain, math.ceil(states / block_states), seed=len(eliminated)))
+        eliminated.append(exits)
+        chain = materialize(_substituted(chain.join(exits, "state", "left_anti"), exits))
+
+    outcomes = chain
+    for exits in reversed(eliminated):
+        outcomes = outcomes.unionByName(materialize(_substituted(exits, outcomes)))
+    states = moves.groupBy("state").agg(F.sum("moves").alias("moves_out"))
+    return states.join(outcomes, "state").selectExpr("state", "moves_out", "least(goal, 1) as chance")
+
+
+def _substituted(chain: DataFrame, onward: DataFrame) -> DataFrame:
+    """Continue each move into a state of ``onward`` by that state's moves, whose weights add up to 1."""
+    joined = chain.join(onward.toDF("next_state", "then", "share", "goal_share"), "next_state", "left")
+    return joined.groupBy("state", F.expr("if(share is null, next_state, then) as next_state")).agg(
+        F.expr("sum(weight * coalesce(share, 1)) as weight"),
+        F.expr("sum(goal + weight * coalesce(goal_share, 0)) as goal"),
     )
-    steps = lookup(moves.where("next_state is not null"), states, ["state"]).selectExpr(
-        "state", "next_state", "moves / moves_out as share"
+
+
+def _exits(chain: DataFrame, blocks: int, seed: int) -> DataFrame:
+    """For the states that a pass takes: the shares of where the chain first goes that is not taken."""
+
+    def block(state: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), state), F.lit(blocks))
+
+    ends = chain.selectExpr("stack(2, state, next_state, next_state, state) as (state, other)").dropna(subset="state")
+    earliest = ends.groupBy("state").agg(F.min(F.when(F.isnotnull("other"), block("other"))).alias("earliest"))
+    taken = materialize(earliest.where(F.isnull("earliest") | (F.col("earliest") >= block("state"))).select("state"))
+    own = chain.join(taken, "state").join(taken.selectExpr("state as next_state", "state as inside"), "next_state", "left")
+    weights = materialize(own.groupBy("state", "inside").agg(F.sum("weight").alias("weight")))
+
+    ways_out = own.where("inside is null and weight > 0").join(
+        weights.where("inside is null").selectExpr("state", "weight as total"), "state"
     )
-    chances = _solve(states, steps) if states.count() <= max_dense_states else _iterate(states, steps)
-    return states.join(chances, "state").selectExpr("state", "moves_out", "least(greatest(chance, 0), 1) as chance")
-
-
-def _solve(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """Solve ``chance = direct + shares @ chance`` over the states from which the goal can be reached."""
-    nodes, edges = states.toArrow(), steps.toArrow().to_pandas()
-    position = pd.Index(nodes["state"].to_pandas()).get_indexer
-    shares = np.zeros((len(nodes), len(nodes)))
-    np.add.at(shares, (position(edges["state"]), position(edges["next_state"])), edges["share"].to_numpy())
-    direct = nodes["direct"].to_numpy()
-
-    # States that only lead to each other would make the system singular; their chance is zero.
-    hopeful = direct > 0
-    while (wider := hopeful | (shares @ hopeful > 0)).sum() > hopeful.sum():
-        hopeful = wider
-    chance = np.zeros(len(nodes))
-    chance[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - shares[np.ix_(hopeful, hopeful)], direct[hopeful])
-    return states.sparkSession.createDataFrame(pa.table({"state": nodes["state"], "chance": chance}))
-
-
-def _iterate(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """Approach the same solution from below, with one join per step of the chain."""
-    direct, steps = materialize(states.selectExpr("state", "direct as chance")), materialize(steps)
-    chances = direct
-    while True:
-        onward = lookup(steps, chances.selectExpr("state as next_state", "chance"), ["next_state"])
-        terms = direct.unionByName(onward.selectExpr("state", "share * chance as chance"))
-        previous, chances = chances, materialize(terms.groupBy("state").agg(F.sum("chance").alias("chance")))
-        gain = chances.join(previous.toDF("state", "before"), "state").agg(F.expr("max(chance - before)")).first()[0]
-        if gain < TOLERANCE:
-            return chances
+    shares = ways_out.selectExpr("state", "next_state", "weight / total as weight", "goal / total as goal")
+    return _substituted(_last_states(weights, block("state")).withColumn("goal", F.lit(0.0)), shares)
+
+
+def _last_states(weights: DataFrame, block: Column) -> DataFrame:
+    """From each state, the chance that ``next_state`` is the one at which its block is left; null if none ever is."""
+
+    def solve(edges: pd.DataFrame) -> pd.DataFrame:
+        states = pd.Index(edges["state"].unique())
+        count, source, target = len(states), states.get_indexer(edges["state"]), states.get_indexer(edges["inside"])
+        # The columns are the states, the way out of each, and being trapped.
+        flow = np.zeros((count, 2 * count + 1))
+        flow[source, np.where(target < 0, count + source, target)] = edges["weight"]
+        # Dropping a state's loop and rescaling the rest needs no subtraction, so rare exits keep their precision.
+        for state in range(count):
+            flow[state, state] = 0
+            flow[state, -1] += not flow[state].any()
+            flow[state] /= flow[state].sum()
+            entering = np.flatnonzero(flow[:, state])
+            flow[entering] += np.outer(flow[entering, state], flow[state])
+            flow[entering, state] = 0
+        start, last = np.nonzero(flow[:, count:])
+        names = np.array([*states, None], object)
+        return pd.DataFrame({"state": names[start], "next_state": names[last], "weight": flow[start, count + last]})
+
+    schema = weights.withColumnRenamed("inside", "next_state").schema
+    return weights.withColumn("block", block).groupBy("block").applyInPandas(solve, schema)

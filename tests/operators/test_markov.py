@@ -1,13 +1,16 @@
+import numpy as np
 import pytest
 
+from martwright.operators import markov
 from martwright.operators.markov import goal_chances
 from tests.support.rows import by_key, table_of
 
 SCHEMA = "state string, next_state string, moves bigint, goals bigint"
+RARELY_LEFT = [("a", "b", 10**6, 0), ("b", "a", 10**6 - 1, 0), ("b", None, 1, 1)]
 
 
-@pytest.mark.parametrize("max_dense_states", [100, 0], ids=["solved", "iterated"])
-def test_chances_follow_loops_and_are_zero_in_dead_ends(spark, max_dense_states):
+@pytest.mark.parametrize("block_states", [100, 1], ids=["one_block", "state_by_state"])
+def test_chances_follow_loops_and_are_zero_in_dead_ends(spark, block_states):
     moves = [
         ("talk", "offer", 1, 0),
         ("talk", None, 8, 0),
@@ -18,13 +21,27 @@ def test_chances_follow_loops_and_are_zero_in_dead_ends(spark, max_dense_states)
         ("back", "circle", 3, 0),
         ("parked", None, 0, 0),
     ]
-    chances = goal_chances(table_of(spark, moves, SCHEMA), max_dense_states)
+    chances = goal_chances(table_of(spark, moves, SCHEMA), block_states)
     # talk = offer / 10 and offer = 1/2 + talk / 10
     expected = {"talk": 5 / 99, "offer": 50 / 99, "circle": 0, "back": 0, "parked": 0}
     assert by_key(chances, "state", "chance") == pytest.approx(expected, abs=1e-12)
     assert by_key(chances, "state", "moves_out") == {"talk": 10, "offer": 10, "circle": 3, "back": 3, "parked": 0}
 
 
-def test_a_loop_that_is_rarely_left_still_converges(spark):
-    moves = [("a", "b", 10**6, 0), ("b", "a", 10**6 - 1, 0), ("b", None, 1, 1)]
-    assert by_key(goal_chances(table_of(spark, moves, SCHEMA)), "state", "chance") == pytest.approx({"a": 1, "b": 1})
+def test_a_rarely_left_loop_among_over_a_thousand_states_is_solved_exactly(spark):
+    random, count = np.random.default_rng(1), 1_200
+    targets, goals = (np.arange(count)[:, None] + random.integers(-5, 6, (count, 2))) % count, random.integers(2, size=count)
+    moves = [(str(state), str(target), 1, 0) for state in range(count) for target in targets[state]]
+    moves += [(str(state), None, 1, int(goal)) for state, goal in enumerate(goals)]
+    shares = np.zeros((count, count))
+    np.add.at(shares, (np.arange(count)[:, None], targets), 1 / 3)
+    expected = dict(zip(map(str, range(count)), np.linalg.solve(np.eye(count) - shares, goals / 3)))
+
+    chances = by_key(goal_chances(table_of(spark, moves + RARELY_LEFT, SCHEMA)), "state", "chance")
+    assert chances == pytest.approx(expected | {"a": 1, "b": 1}, abs=1e-12)
+
+
+def test_a_chain_that_takes_too_many_passes_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(markov, "MAX_PASSES", 0)
+    with pytest.raises(RuntimeError, match="2 states"):
+        goal_chances(table_of(spark, RARELY_LEFT, SCHEMA))
