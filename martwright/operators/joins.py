@@ -20,9 +20,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matching, how).drop(*twins.values())
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a list of ids and labels for broadcast if it is short. A longer one is left to a shuffle join."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if table.count() <= (max_rows or MAX_BROADCAST_ROWS) else table
 
 
 def lookup(

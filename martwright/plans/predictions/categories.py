@@ -1,28 +1,28 @@
-"""Suggest a category for the products that lack one."""
+"""Suggest a category for the products that lack one.
+
+The classifier is multinomial naive Bayes, kept as a table with a row per category and term that occur together.
+Categories are free text and can be many, so they are never gathered in one place.
+"""
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.defaults import midnight
+from martwright.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small
 from martwright.plans.predictions.training import ModelStore, Quality
 from martwright.plans.products.staging import stg_products
 from martwright.workspace import materialize
 
 TRAIN_BEFORE = midnight(2026, 4, 1)
 
-# The model has a weight per category and hashed term. With many categories the terms share fewer hashes,
-# so that it never outgrows this size.
-MAX_WEIGHTS = 2**23
 HASHED_TERMS = 2**14
+SMOOTHING = 0.1
 
 
 def _terms() -> Column:
-    """The words of the whole title and description, told apart by field, and the price's power of two."""
+    """Hashes of the words of the whole title and description, told apart by field, and of the price's power of two."""
 
     def words(field: str) -> Column:
         found = F.regexp_extract_all(F.lower(F.coalesce(f"product_{field}", F.lit(""))), F.lit(r"(\p{L}+)"))
@@ -30,11 +30,15 @@ def _terms() -> Column:
 
     price = F.col("product_price")
     price_class = F.concat_ws(":", F.lit("price"), F.when(price > 0, F.floor(F.log2(price))))
-    return F.concat(words("title"), words("description"), F.array(price_class))
+    terms = F.concat(words("title"), words("description"), F.array(price_class))
+    return F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(HASHED_TERMS)))
 
 
 def suggest_categories(products: DataFrame, store: ModelStore, train_before: datetime) -> DataFrame:
-    """Train naive Bayes on the labelled products loaded before the cut-off, and classify all others."""
+    """Train on the labelled products loaded before the cut-off, and classify all others.
+
+    A product that shares no term with any category gets the commonest one.
+    """
     is_labelled = F.col("product_category") != ""
     examples = materialize(
         products.where("product_id is not null").select(
@@ -44,15 +48,13 @@ def suggest_categories(products: DataFrame, store: ModelStore, train_before: dat
             (is_labelled & (F.col("ingested_at") < F.lit(train_before))).eqNullSafe(True).alias("is_training"),
         )
     )
-    training, others = examples.where("is_training"), examples.where("not is_training")
-    sizes = training.groupBy("product_category").count()
-    commonest_first = F.struct(-F.col("count"), "product_category")
-    categories, commonest = sizes.agg(F.count("*"), F.min_by("product_category", commonest_first)).first()
-    if categories > 1:
-        classified = _train_classifier(training, categories, store).transform(others)
-    else:
-        classified = others.withColumn("predicted_category", F.lit(commonest).cast("string"))
-    suggestions = classified.select("product_id", "product_category", "predicted_category")
+    categories, weights = _train(examples.where("is_training"), store)
+    commonest = categories.agg(F.min_by("category", F.struct(-F.col("products"), "category"))).first()[0]
+
+    others = examples.where("not is_training")
+    predicted = F.coalesce("category", F.lit(commonest)).alias("predicted_category")
+    classified = others.join(_classify(others, categories, weights), "product_id", "left")
+    suggestions = materialize(classified.select("product_id", "product_category", predicted))
 
     def error_rate(guess: Column) -> Column:
         return F.avg((F.col("product_category") != guess).cast("int"))
@@ -63,16 +65,31 @@ def suggest_categories(products: DataFrame, store: ModelStore, train_before: dat
     return suggestions
 
 
-def _train_classifier(training: DataFrame, categories: int, store: ModelStore) -> PipelineModel:
-    hashed_terms = min(HASHED_TERMS, MAX_WEIGHTS // categories + 1)
-    stages = [
-        StringIndexer(inputCol="product_category", outputCol="label"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms),
-        NaiveBayes(smoothing=0.1),
-    ]
-    indexer, *classifier = store.train(stages, training).stages
-    name_of = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    return PipelineModel([*classifier, name_of])
+def _train(training: DataFrame, store: ModelStore) -> tuple[DataFrame, DataFrame]:
+    """The saved model: each category with the log chance of a term it has never seen, and what seen terms add."""
+    training = training.withColumn("category_key", F.xxhash64("product_category"))
+    unseen = F.log(SMOOTHING / (F.sum(F.size("terms")) + SMOOTHING * HASHED_TERMS))
+    categories = training.groupBy("category_key").agg(
+        F.min("product_category").alias("category"), F.count("*").alias("products"), unseen.alias("unseen")
+    )
+    uses = training.select("category_key", F.explode("terms").alias("term"))
+    weights = uses.groupBy("category_key", "term").agg(F.log1p(F.count("*") / SMOOTHING).alias("weight"))
+    return store.save_table("categories", categories), store.save_table("weights", weights)
+
+
+def _classify(products: DataFrame, categories: DataFrame, weights: DataFrame) -> DataFrame:
+    """The likeliest ``category`` of each product, among those that it shares a term with."""
+    evidence = (
+        products.select("product_id", F.size("terms").alias("term_count"), F.explode("terms").alias("term"))
+        .join(broadcast_if_small(weights, MAX_BROADCAST_KEYS), "term")
+        .groupBy("product_id", "term_count", "category_key")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    score = F.log("products") + F.col("term_count") * F.col("unseen") + F.col("weight")
+    # Rounding keeps the order in which the weights were added from deciding a tie.
+    best = F.min_by("category", F.struct(-F.round(score, 9), "category"))
+    scored = evidence.join(broadcast_if_small(categories), "category_key")
+    return scored.groupBy("product_id").agg(best.alias("category"))
 
 
 def product_category_model(

@@ -49,6 +49,12 @@ class ModelStore:
         Pipeline(stages=list(stages)).fit(training).save(path)
         return PipelineModel.load(path)
 
+    def save_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Save a part of a model that is a table, and return it as read back."""
+        path = f"{self.folder.path}/model/{name}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def report(self, quality: Quality) -> None:
         """Keep the held-out error beside the model, and log it; as a warning if the baseline did better."""
         self.folder.create_json("quality.json", asdict(quality))

@@ -136,3 +136,16 @@ def test_equal_companies_share_a_segment(spark, tmp_path, count):
     rows = [deal(str(number), primary_company_id=str(number), amount="0.7") for number in range(count)]
     segments = by_key(queries.company_segments(spark, write_tables(tmp_path, raw_deals=rows)), "company_id", "segment")
     assert segments == {str(number): 1 for number in range(count)}
+
+
+def test_a_thousand_categories_are_told_apart_by_the_same_terms_as_a_few(spark, tmp_path, output):
+    def title(number: int) -> str:
+        word = "".join("abcdefghij"[int(digit)] for digit in str(number))
+        return f"{word} {word}x {word}y"
+
+    rows = [product(number, "2026-01-01", title=title(number), category=str(number)) for number in range(1_000)]
+    rows += [product(-number, title=title(number), category=None) for number in range(1, 1_000, 50)]
+    scored = queries.product_category_model(spark, write_tables(tmp_path / "data", raw_products=rows), output)
+    assert by_key(scored, "product_id", "predicted_category") == {-number: str(number) for number in range(1, 1_000, 50)}
+    weights = spark.read.parquet(f"{output}/product_category_model/*/model/weights")
+    assert weights.groupBy().max("term").first()[0] > 0.99 * categories.HASHED_TERMS
