@@ -1,14 +1,15 @@
 """Suggest a company for the deals that name one but are not linked to any.
 
 Names are never compared pair by pair. Each name is reduced to signatures that like names share, and each
-signature is reduced to its best company before the join. The work is therefore linear in the number of
-names, even if a third of all deals carry the same one.
+signature is reduced to its best company before the join. The work is therefore linear in the number and
+the length of the names, even if a third of all deals carry the same one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
+from martwright.operators.stacking import stack
 from martwright.plans.deals.enrichment import main_company
 from martwright.plans.deals.staging import staged_deals_view
 from martwright.workspace import materialize
@@ -30,53 +31,68 @@ def _spelling(name: Column) -> Column:
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def _with_signatures(names: DataFrame) -> DataFrame:
-    """One row per name and ``signature``, with the ``rule_no`` under which sharing it makes names alike."""
+def _signatures(spellings: DataFrame) -> DataFrame:
+    """One row per ``name_key`` and ``signature``, with the ``rule_no`` under which sharing it makes names alike."""
+    words = F.filter(F.split("spelling", " "), lambda word: ~word.isin(FILLER_WORDS))
+    names = spellings.withColumn("words", words).withColumn("letters", F.array_join("words", ""))
+    word_bag = F.xxhash64(F.array_join(F.sort_array("words"), " "))
+    by_rule = [
+        names.select("name_key", F.col("name_key").alias("signature")),
+        names.where("letters != ''").select("name_key", word_bag.alias("signature")),
+        _without_one_letter(names.where(F.length("letters") >= MIN_LETTERS_FOR_TYPO)),
+    ]
+    return stack("rule_no", dict(enumerate(by_rule)))
 
-    def signature(rule: str, text: Column) -> Column:
-        return F.struct(F.lit(MATCH_RULES.index(rule)).alias("rule_no"), F.xxhash64(text).alias("signature"))
 
-    letters = F.col("_letters")
-    # Two names share one of these if a letter was added, dropped, mistyped or moved. The last drops none.
-    one_letter_less = F.transform(
-        F.sequence(F.lit(1), F.length(letters) + 1),
-        lambda at: signature("one_typo", F.overlay(letters, F.lit(""), at, 1)),
-    )
-    signatures = F.array(
-        F.array(signature("same_name", F.col("spelling"))),
-        F.when(letters != "", F.array(signature("same_words", F.array_join(F.sort_array("_words"), " ")))),
-        F.when(F.length(letters) >= MIN_LETTERS_FOR_TYPO, one_letter_less),
-    )
-    return (
-        names.withColumn("_words", F.filter(F.split("spelling", " "), lambda word: ~word.isin(FILLER_WORDS)))
-        .withColumn("_letters", F.array_join("_words", ""))
-        .select(*names.columns, F.inline(F.flatten(F.array_compact(signatures))))
+def _without_one_letter(names: DataFrame) -> DataFrame:
+    """A hash of each name's letters without the first, without the second and so on, and without none.
+
+    Two names share one of these if a letter was added, dropped, mistyped or moved. The hash of a text is the
+    exclusive or of the hashes of its letters with their places. Dropping a letter moves those after it one place
+    up, so two running totals give all of a name's hashes in a single pass.
+    """
+    letters = names.select("name_key", F.posexplode(F.array_append(F.split("letters", ""), "")).alias("place", "letter"))
+    in_place, moved_up = (
+        F.when(F.col("letter") != "", F.xxhash64(F.col("place") - shift, "letter")).otherwise(0) for shift in (0, 1)
     )
+    so_far = Window.partitionBy("name_key").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    return letters.select("name_key", before.bitwiseXOR(after).alias("signature")).distinct()
 
 
-def _best_matches(spellings: DataFrame, known: DataFrame) -> DataFrame:
-    """For each distinct spelling the ``best`` rule and candidate among the ``known`` names, if any is alike."""
-    candidate = F.struct((-F.col("count")).alias("rank"), "company_id", "spelling")
-    by_signature = (
-        _with_signatures(known)
-        .groupBy("rule_no", "signature")
-        .agg(
-            F.min(candidate).alias("candidate"),
-            F.min("company_id").alias("lowest"),
-            F.max("company_id").alias("highest"),
+def _best_matches(signatures: DataFrame, known: DataFrame) -> DataFrame:
+    """For each ``name_key`` the ``best`` rule and candidate among the ``known`` names, if any is alike."""
+
+    def best_per(candidates: DataFrame, *keys: str) -> DataFrame:
+        return candidates.groupBy(*keys).agg(
+            F.min("candidate").alias("candidate"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
         )
+
+    companies = known.selectExpr(
+        "name_key",
+        "struct(-count as rank, company_id, name_key) as candidate",
+        "company_id as lowest",
+        "company_id as highest",
     )
+    by_signature = best_per(signatures.join(best_per(companies, "name_key"), "name_key"), "rule_no", "signature")
     # Under the best rule there is more than one company if its lowest and its highest id differ.
     lowest = F.min(F.struct("rule_no", "lowest"))["lowest"]
     highest = F.max(F.struct(-F.col("rule_no"), "highest"))["highest"]
     return (
-        _with_signatures(spellings)
-        .join(by_signature, ["rule_no", "signature"])
-        .groupBy("spelling")
+        signatures.join(by_signature, ["rule_no", "signature"])
+        .groupBy("name_key")
         .agg(F.min(F.struct("rule_no", "candidate")).alias("best"), (lowest != highest).alias("is_ambiguous"))
     )
 
 
+def _similarity(one: str, other: str) -> Column:
+    """The share of the two names' pairs of adjacent characters that both have."""
+    pairs = [F.regexp_extract_all(F.concat(F.lit(" "), name, F.lit(" ")), F.lit("(?=(..))")) for name in (one, other)]
+    return F.size(F.array_intersect(*pairs)) / F.size(F.array_union(*pairs))
+
+
 def suggest_companies(deals: DataFrame) -> DataFrame:
     """One row per unlinked deal with a company name; the suggestion is null if no known name is like it.
 
@@ -84,20 +100,26 @@ def suggest_companies(deals: DataFrame) -> DataFrame:
     ``is_ambiguous`` says that the same rule fits another company too.
     """
     spelling = _spelling(F.col("company_name")).alias("spelling")
-    named = materialize(deals.select("deal_id", "company_name", main_company().alias("company_id"), spelling))
-    unlinked = named.where("deal_id is not null and company_id is null and trim(company_name) != ''").drop("company_id")
-    known = named.where("company_id is not null and spelling != ''").groupBy("spelling", "company_id").count()
-    matches = _best_matches(unlinked.select("spelling").distinct(), known)
-
-    matched_name = F.col("best.candidate.spelling")
-    distance = F.levenshtein("spelling", matched_name) / F.greatest(F.length("spelling"), F.length(matched_name))
-    return lookup(unlinked, matches, ["spelling"], "left").select(
+    named = deals.select("deal_id", "company_name", main_company().alias("company_id"), spelling)
+    named = materialize(named.withColumn("name_key", F.xxhash64("spelling")))
+    unlinked = named.where("deal_id is not null and company_id is null and trim(company_name) != ''")
+    spelled = named.where("spelling != ''")
+    spellings = spelled.groupBy("name_key").agg(F.min("spelling").alias("spelling"))
+    known = spelled.where("company_id is not null").groupBy("name_key", "company_id").count()
+
+    matches = (
+        _best_matches(materialize(_signatures(spellings)), known)
+        .join(spellings, "name_key")
+        .join(spellings.toDF("matched_key", "matched_name"), F.expr("matched_key = best.candidate.name_key"))
+        .withColumn("similarity", _similarity("spelling", "matched_name"))
+    )
+    return lookup(unlinked.select("deal_id", "company_name", "name_key"), matches, ["name_key"], "left").select(
         "deal_id",
         "company_name",
         F.col("best.candidate.company_id").alias("suggested_company_id"),
-        matched_name.alias("matched_name"),
+        "matched_name",
         F.get(F.lit(MATCH_RULES), "best.rule_no").alias("match_rule"),
-        (1 - distance).alias("similarity"),
+        "similarity",
         (-F.col("best.candidate.rank")).alias("supporting_deals"),
         "is_ambiguous",
     )

@@ -1,5 +1,9 @@
 """The company names here are made up for the tests."""
 
+import random
+import string
+
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans.deals.enrichment import main_company
@@ -44,3 +48,16 @@ def test_hidden_links_are_found_again(spark, sample_data):
     answered = [deal_id for deal_id in hidden if found[deal_id]]
     assert len(answered) > 0.85 * len(hidden) > 500
     assert sum(found[deal_id] == truth[deal_id] for deal_id in answered) > 0.95 * len(answered)
+
+
+def test_a_typo_is_found_at_either_end_of_a_very_long_name(spark, tmp_path):
+    name = "".join(random.Random(1).choices(string.ascii_lowercase, k=100_000))
+    typed = {"dropped": name[1:], "added": name + "é", "two": f"00{name}"}
+    rows = [deal("known", company_name=name, primary_company_id="1")]
+    rows += [deal(deal_id, company_name=text) for deal_id, text in typed.items()]
+    suggestions = company_name_matching(spark, write_tables(tmp_path, raw_deals=rows))
+    assert by_key(suggestions, "deal_id", "match_rule", "similarity") == {
+        "dropped": ("one_typo", pytest.approx(1, abs=0.01)),
+        "added": ("one_typo", pytest.approx(1, abs=0.01)),
+        "two": (None, None),
+    }
