@@ -1,9 +1,10 @@
 """Strict reading of JSON text whose structure is not known in advance.
 
-``from_json`` falls short in two ways. It ignores whatever follows the first document, and read as text
-it returns the same for 7 and "7". ``is_json`` closes the first gap. For the second, ``array_values`` and
-``object_entries`` return *marked* values, in which every string starts with a marker character; take
-them apart with ``value_kind`` and ``value_text``.
+``from_json`` falls short in three ways. It ignores whatever follows the first document, read as text it
+returns the same for 7 and "7", and it respells 1.50 as 1.5. ``is_json`` closes the first gap. For the second,
+``array_values`` and ``object_entries`` return *marked* values, in which every string starts with a marker
+character; take them apart with ``value_kind`` and ``value_text``. For the third, ``shield_numbers`` dresses
+numbers as strings for the parser, and ``unshield`` restores them.
 """
 
 from pyspark.sql import Column
@@ -15,6 +16,23 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxS
 _MARKER = "$"
 _STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 
+# A shielded number is a string that starts with this. U+FDD0 is reserved for such use inside a program.
+_SHIELD = "﷐number﷐"
+# The numbers that the parser respells: those with a fraction or an exponent, and negative zero.
+_FRAGILE_NUMBER = r"-?\d++[.eE][\d.eE+-]++|-0(?!\d)"
+
+
+def shield_numbers(text: Column) -> Column:
+    """Well-formed JSON with its fragile numbers turned into strings. Text without any is only searched."""
+    skipped = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_FRAGILE_NUMBER})-?\d++)*+'
+    shielded = F.regexp_replace(text, rf"\G({skipped})({_FRAGILE_NUMBER})", f'$1"{_SHIELD}$2"')
+    return F.when(text.rlike(rf"[\[:,]\s*+(?:{_FRAGILE_NUMBER})"), shielded).otherwise(text)
+
+
+def unshield(value: Column) -> Column:
+    """A value that was read as text from shielded JSON, with each number in its own characters again."""
+    return F.when(value.contains(_SHIELD), F.regexp_replace(value, f'"?{_SHIELD}([^"]*+)"?', "$1")).otherwise(value)
+
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one well-formed document. Never null."""
@@ -26,7 +44,7 @@ def is_json(text: Column) -> Column:
 
 def _parse_marked(text: Column, schema: str) -> Column:
     marked = F.regexp_replace(text, f'"{_STRING_CONTENT}"', rf'"\{_MARKER}$1"')
-    return F.when(is_json(text), F.from_json(marked, schema, STRICT))
+    return F.when(is_json(text), F.from_json(shield_numbers(marked), schema, STRICT))
 
 
 def array_values(text: Column) -> Column:
@@ -65,7 +83,7 @@ def value_kind(marked: Column) -> Column:
 
 def value_text(marked: Column) -> Column:
     """A string with its escapes decoded, or the JSON text of any other value."""
-    unmarked = F.regexp_replace(marked, rf'"\{_MARKER}{_STRING_CONTENT}"', '"$1"')
+    unmarked = F.regexp_replace(unshield(marked), rf'"\{_MARKER}{_STRING_CONTENT}"', '"$1"')
     return F.when(marked.startswith(_MARKER), F.substr(marked, F.lit(2))).otherwise(unmarked)
 
 
@@ -73,7 +91,7 @@ def first_scalar(text: Column) -> Column:
     """The first element of a JSON array as text, if it is a string, a number or a boolean."""
     # Nearly all arrays are a compact list of plain ids, which needs no parser.
     plain_id = _captured(text, r'\A\["(\w*+)"(?:,"\w*+")*+]\z')
-    unmarked_scalar = _captured(F.get(array_values(text), 0), rf"(?s)\A(?![\[{{])\{_MARKER}?(.*)")
+    unmarked_scalar = _captured(F.get(array_values(text), 0), rf"(?s)\A(?![\[{{])(?:\{_MARKER}|{_SHIELD})?(.*)")
     return F.coalesce(plain_id, unmarked_scalar)
 
 

@@ -26,7 +26,7 @@ def _links(*kinds: str) -> Column:
 
     def links_in_array(kind: str) -> Column:
         def from_element(element: Column, index: Column) -> Column:
-            is_id = (value_kind(element) == "string") | element.rlike(r"\A-?\d+\z")
+            is_id = (value_kind(element) == "string") | value_text(element).rlike(r"\A-?\d+\z")
             return link(kind, F.when(is_id, value_text(element)), index + 1)
 
         return F.transform(array_values(F.col(ID_ARRAYS[kind])), from_element)
@@ -36,6 +36,11 @@ def _links(*kinds: str) -> Column:
     return F.filter(links, lambda each: each["associated_id"] != "")
 
 
+def linked_companies() -> Column:
+    """The distinct ids of the companies that the bridge links a staged deal to."""
+    return F.array_distinct(_links("company")["associated_id"])
+
+
 def build_bridge(staged: DataFrame) -> DataFrame:
     """One row per deal, kind and linked id. A primary company outside the array has no ``element_no``."""
     deals = staged.where("deal_id is not null").withColumn("main_company", main_company())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.casts import text_to_bigint, text_to_double
-from martwright.functions.json import STRICT, is_json
+from martwright.functions.json import STRICT, is_json, shield_numbers, unshield
 
 # Scalars are declared as text and converted afterwards: numbers come quoted as well as bare, and an
 # unreadable one must cost only its own field.
@@ -18,6 +18,8 @@ PRODUCT_SCHEMAS = {
     "object": f"struct<{_SHARED_FIELDS}, thumbnail string, rating string, stock string>",
 }
 PRODUCT_COLUMNS = ["id", "title", "price", "description", "category", "image"]
+# A text field that holds something other than a string or null, or a key that hides behind escapes.
+_UNUSUAL_TEXT_FIELD = r'"(?:title|description|category|image|thumbnail)"\s*+:\s*+[^"n]|\\u00[67]'
 
 
 def _document() -> Column:
@@ -56,7 +58,7 @@ def with_verdict(responses: DataFrame) -> DataFrame:
 
 def product_texts() -> Column:
     """The JSON text of each product of a valid response, whatever fields it has."""
-    return F.from_json(_document(), "products array<string>", STRICT)["products"]
+    return F.transform(F.from_json(shield_numbers(_document()), "products array<string>", STRICT)["products"], unshield)
 
 
 def unpack_products(responses: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
@@ -71,7 +73,7 @@ def unpack_products(responses: DataFrame, *keep: str, keep_empty: bool = False)
             paths = {**{name: name for name in PRODUCT_COLUMNS}, "image": image, "rate": rate, "count": count}
             return F.struct(*(_nested(product, path).alias(name) for name, path in paths.items()))
 
-        parsed = F.from_json(_document(), f"products array<{PRODUCT_SCHEMAS[shape]}>", STRICT)
+        parsed = F.from_json("_document", f"products array<{PRODUCT_SCHEMAS[shape]}>", STRICT)
         return F.when(F.col("payload_shape") == shape, F.transform(parsed["products"], unified))
 
     products = F.coalesce(
@@ -79,17 +81,20 @@ def unpack_products(responses: DataFrame, *keep: str, keep_empty: bool = False)
         products_of("object", image="thumbnail", rate="rating", count="stock"),
     )
     unfold = F.posexplode_outer if keep_empty else F.posexplode
-    product = F.col("_product")
-    return responses.select(*keep, unfold(products).alias("_index", "_product")).select(
+    document = F.when(F.col("body").rlike(_UNUSUAL_TEXT_FIELD), shield_numbers(_document())).otherwise(_document())
+
+    def text(name: str) -> Column:
+        return unshield(F.col("_product")[name])
+
+    unfolded = responses.withColumn("_document", document).select(*keep, unfold(products).alias("_index", "_product"))
+    return unfolded.select(
         *keep,
         (F.col("_index") + 1).alias("element_no"),
-        text_to_bigint(product["id"]).alias("id"),
-        "_product.title",
-        text_to_double(product["price"]).alias("price"),
-        "_product.description",
-        "_product.category",
-        "_product.image",
-        F.struct(*(text_to_double(product[name]).alias(name) for name in ("rate", "count"))).alias("rating"),
+        text_to_bigint(text("id")).alias("id"),
+        text("title").alias("title"),
+        text_to_double(text("price")).alias("price"),
+        *(text(name).alias(name) for name in ("description", "category", "image")),
+        F.struct(*(text_to_double(text(name)).alias(name) for name in ("rate", "count"))).alias("rating"),
     )
 
 

@@ -40,6 +40,7 @@ def test_the_first_element_counts_only_if_it_is_a_scalar(spark):
         '[""]': "",
         " [ 17 , 18 ] ": "17",
         "[true]": "true",
+        **{f"[ {number}, -7, 2.50]": number for number in ("1.50", "1e3", "1e400", "-0", "-0.10E+2", "10")},
         '["null"]': "null",
         '["[1]"]': "[1]",
         '["$5"]': "$5",
@@ -77,3 +78,12 @@ def test_object_entries_tell_kinds_apart_and_keep_the_last_of_a_key(spark):
 def test_long_strings_full_of_escapes_are_read_whole(spark):
     text = 'a"\\' * 100_000
     assert evaluate(spark, first_scalar, [json.dumps([text])], "string") == [text]
+
+
+def test_numbers_keep_their_own_characters_at_any_depth(spark):
+    def values(text):
+        return F.transform(object_entries(text), lambda entry: F.array(value_kind(entry.value), value_text(entry.value)))
+
+    nested = '[10,-0,"\\",1.50",{"1.0":1e400},true]'
+    (found,) = evaluate(spark, values, [f'{{"a":1.50,"b":{nested},"c":"x:1.50"}}'], "string")
+    assert found == [["number", "1.50"], ["array", nested], ["string", "x:1.50"]]
