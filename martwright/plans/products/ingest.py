@@ -10,7 +10,7 @@ from martwright.plans.products.responses import chosen_responses, run_outcomes
 from martwright.plans.steps import Outcome
 from martwright.sources.payloads import PRODUCT_COLUMNS, flatten_rating, unpack_products
 from martwright.sources.raw import no_rows, read_raw
-from martwright.sources.tables import Table
+from martwright.sources.tables import KeyedTable, Table
 from martwright.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,10 @@ _SOURCES_FAILED = "No source gave a usable answer; the last one ended in "
 _LOAD_FAILED = "The fetched products could not be loaded.\n"
 
 
+class NothingLoadedError(RuntimeError):
+    """No ingestion run had a usable response."""
+
+
 def raw_product_rows(responses: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
     """The flat product rows of valid responses, stamped with the time at which each was received."""
     products = flatten_rating(unpack_products(responses, *keep, "received_at", keep_empty=keep_empty))
@@ -38,22 +42,23 @@ def raw_product_rows(responses: DataFrame, *keep: str, keep_empty: bool = False)
     )
 
 
-def load_products(responses: DataFrame, outcomes: DataFrame, table: Table) -> Outcome:
+def load_products(outcomes: DataFrame, table: Table) -> Outcome:
     """Replace the raw table by the products of the chosen responses. Without any, it is left as it is."""
-    if outcomes.where("response_id is not null").isEmpty():
+    if chosen_responses(outcomes).isEmpty():
         return Outcome.of(["no run has a usable response"], row_count=0)
-    table.replace(raw_product_rows(chosen_responses(responses, outcomes)).drop("element_no"))
+    table.replace(raw_product_rows(chosen_responses(outcomes)).drop("element_no"))
     return Outcome("pass", row_count=table.read().count())
 
 
-def load_and_log(responses: DataFrame, outcomes: DataFrame, table: Table, run_log: Table) -> Outcome:
+def load_and_log(outcomes: DataFrame, table: Table, run_log: Table) -> Outcome:
     """Load the products and append a row to the log for each run.
 
     If the load raises an error, the runs are logged as failed with the counts they fetched and the error
-    is raised again, even when the log cannot be written either.
+    is raised again, even when the log cannot be written either. A later success is appended to a plain log;
+    in a log that is keyed by run it takes the failure's place, so that only the final outcome is left.
     """
     try:
-        outcome = load_products(responses, outcomes, table)
+        outcome = load_products(outcomes, table)
     except Exception:
         try:
             _append_new(run_log, _log_rows(outcomes, load_error=_LOAD_FAILED + traceback.format_exc()))
@@ -86,23 +91,28 @@ def _log_rows(outcomes: DataFrame, load_error: str | None = None) -> DataFrame:
 
 
 def _append_new(run_log: Table, rows: DataFrame) -> None:
-    """Append the rows whose run the log does not yet hold with that status."""
+    """Add the rows whose run the log holds neither with that status nor as a success."""
     if run_log.exists():
-        logged = run_log.read().select("run_id", "status").distinct()
-        rows = rows.join(logged, ["run_id", "status"], "left_anti").select(rows.columns)
-    run_log.append(rows)
+        logged = run_log.read().selectExpr("run_id as logged_run", "status as logged_status").distinct()
+        rows = rows.join(logged, F.expr("logged_run = run_id and logged_status in (status, 'success')"), "left_anti")
+    if isinstance(run_log, KeyedTable):
+        run_log.upsert(rows)
+    else:
+        run_log.append(rows)
 
 
-def product_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def product_ingest(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Replace the raw product table by the products of each run's first usable response.
 
-    If no run has one, the failure is logged and the table comes back as it was.
+    If no run has one, the table stays as it was. The failure is logged or, with ``strict``, raised.
     """
     responses = read_raw(spark, data_dir, "product_responses")
     table = Table(spark, f"{output or new_folder(spark)}/raw_products")
-    outcome = load_products(responses, materialize(run_outcomes(responses)), table)
+    outcome = load_products(materialize(run_outcomes(responses)), table)
     if outcome.succeeded:
         log.info("Loaded %d rows into %s", outcome.row_count, table.folder.path)
+    elif strict:
+        raise NothingLoadedError(f"Nothing was loaded into {table.folder.path}: {outcome.problems[0]}")
     else:
         log.error("Nothing was loaded into %s: %s", table.folder.path, *outcome.problems)
     return table.read() if table.exists() else no_rows(spark, "raw_products")
@@ -120,5 +130,5 @@ def product_ingest_log(spark: SparkSession, data_dir: str, output: str | None =
     responses = read_raw(spark, data_dir, "product_responses")
     outcomes = materialize(unlogged_runs(run_outcomes(responses), run_log.read()))
     if not outcomes.isEmpty():
-        load_and_log(responses, outcomes, Table(spark, f"{output}/raw_products"), run_log)
+        load_and_log(outcomes, Table(spark, f"{output}/raw_products"), run_log)
     return run_log.read()

@@ -17,7 +17,7 @@ from martwright.plans.products.responses import run_outcomes
 from martwright.plans.products.staging import STAGED_PRODUCT_TESTS, stage_products
 from martwright.plans.steps import Journal, Outcome, Step, run_name, run_steps
 from martwright.sources.raw import no_rows, read_raw
-from martwright.sources.tables import Table, publish
+from martwright.sources.tables import KeyedTable, Table, publish
 from martwright.workspace import materialize, new_folder, side_by_side
 
 
@@ -25,7 +25,8 @@ class ProductJob:
     """One run of the product flow, from landed ``responses`` to tables below ``output``.
 
     A failing step is tried once more and then stops the rest. Starting the job again with the same
-    ``run_at`` resumes after the last finished step; another ``run_at`` is a new run.
+    ``run_at`` resumes after the last finished step; another ``run_at`` is a new run. The log keeps one row
+    per ingestion run, its final outcome, however often the load was tried.
     """
 
     def __init__(self, responses: DataFrame, output: str, run_at: datetime, retry_delay: timedelta = timedelta(0)):
@@ -34,7 +35,7 @@ class ProductJob:
         self.responses = responses
         self.journal = Journal(spark, f"{output}/_runs/products/{run_name(run_at)}", retry_delay)
         self.raw = Table(spark, f"{output}/raw_products")
-        self.run_log = Table(spark, f"{output}/ingestion_run_log")
+        self.run_log = KeyedTable(spark, f"{output}/ingestion_run_log", ["run_id"])
         self.staged = Table(spark, f"{output}/stg_products")
         self.mart = Table(spark, f"{output}/catalog_mart")
 
@@ -50,7 +51,7 @@ class ProductJob:
         return run_steps(steps, self.journal, until)
 
     def _ingest(self) -> Outcome:
-        return load_and_log(self.responses, materialize(run_outcomes(self.responses)), self.raw, self.run_log)
+        return load_and_log(materialize(run_outcomes(self.responses)), self.raw, self.run_log)
 
     def _check_freshness(self) -> Outcome:
         return freshness_outcome("raw_products", self.raw.read(), self.run_at)

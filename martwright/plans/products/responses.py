@@ -24,26 +24,27 @@ def response_verdicts(responses: DataFrame) -> DataFrame:
 
 
 def run_outcomes(responses: DataFrame) -> DataFrame:
-    """One row per run: its time span, its chosen response if any, and its last response's verdict."""
-    attempt = F.struct(*ATTEMPT_ORDER, "verdict", "product_count")
+    """One row per run: its time span, its chosen response if any, and its last response's verdict.
+
+    The bodies are read once, and each task sends on only the best valid one that it has of a run.
+    """
+    usable = F.struct(*ATTEMPT_ORDER, "product_count", "payload_shape", "received_at", "body")
     runs = (
         with_verdict(responses)
         .groupBy("run_id")
         .agg(
             F.min("requested_at").alias("started_at"),
             F.max("received_at").alias("completed_at"),
-            F.min(F.when(F.col("verdict") == "ok", attempt)).alias("chosen"),
-            F.max(attempt)["verdict"].alias("last_verdict"),
+            F.min(F.when(F.col("verdict") == "ok", usable)).alias("chosen"),
+            F.max(F.struct(*ATTEMPT_ORDER, "verdict"))["verdict"].alias("last_verdict"),
         )
     )
-    return runs.select(
-        "run_id", "started_at", "completed_at", "chosen.response_id", "chosen.product_count", "last_verdict"
-    )
+    return runs.select("run_id", "started_at", "completed_at", "chosen.*", "last_verdict")
 
 
-def chosen_responses(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
+def chosen_responses(outcomes: DataFrame) -> DataFrame:
     """The responses that ``run_outcomes`` chose, with their bodies."""
-    return distinct_responses(responses).join(outcomes.select("response_id"), "response_id")
+    return outcomes.where("response_id is not null")
 
 
 def explain_fallback(responses: DataFrame) -> DataFrame:

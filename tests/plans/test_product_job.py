@@ -46,7 +46,7 @@ def test_a_failing_step_stops_the_rest(spark, tmp_path, output, landed, steps_pa
     assert "catalog_mart" not in published_tables(spark, output)
 
 
-@pytest.mark.parametrize("table", ["ingestion_run_log", "catalog_mart"])
+@pytest.mark.parametrize("table", ["raw_products", "ingestion_run_log", "catalog_mart"])
 def test_restarts_after_a_crash_publish_the_same_mart_and_log_each_run_once(spark, data, output, job, table):
     with failing_commits(table), pytest.raises(Crash):
         job.run()
@@ -59,6 +59,8 @@ def test_restarts_after_a_crash_publish_the_same_mart_and_log_each_run_once(spar
     assert job.mart.latest().version == 1
 
 
-def test_a_passing_fault_is_overcome_by_the_retry(job):
-    with failing_commits("stg_products", times=1):
+@pytest.mark.parametrize("table", ["raw_products", "stg_products"])
+def test_a_passing_fault_is_overcome_by_the_retry_and_only_the_outcome_is_logged(job, table):
+    with failing_commits(table, times=1):
         assert job.run()["reconcile"].succeeded
+    assert tuples(job.run_log.read(), "run_id", "status") == [("dead", "failed"), ("run", "success")]
