@@ -1,8 +1,8 @@
 """Load landed products with columns and types detected from the data, so that drift needs no new code.
 
-Every value of every product has a say, not a sample. A field gets the narrowest type that holds nearly
-all of its values. Columns of the stored table never vanish or narrow, and a value that has no place in a
-column is kept as JSON in ``_rescued``, so nothing that a source sent is lost.
+Every value of every product has a say, not a sample. A field gets the type that holds most of its values,
+the narrowest of several, or string if none holds nearly all. Columns of the stored table never vanish or narrow,
+and a value that has no place in a column is kept as JSON in ``_rescued``, so nothing that a source sent is lost.
 """
 
 from collections.abc import Mapping
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from martwright.functions.casts import safe_cast
 from martwright.functions.json import object_entries, value_kind, value_text
 from martwright.plans.products.ingest import LOADER_LABEL
-from martwright.plans.products.responses import chosen_responses, run_outcomes
-from martwright.sources.payloads import product_texts
+from martwright.plans.products.responses import chosen_responses, distinct_responses, run_outcomes
+from martwright.sources.payloads import product_texts, with_verdict
 from martwright.sources.raw import read_raw
 from martwright.sources.tables import Table
 from martwright.workspace import materialize, new_folder
@@ -22,37 +22,46 @@ from martwright.workspace import materialize, new_folder
 # Types from the narrowest on.
 CANDIDATE_TYPES = ("boolean", "bigint", "double", "timestamp", "string")
 MIN_FITTING_SHARE = 0.95
-# Beyond this many fields the rarest go to _rescued, since a source could use ids as keys.
-MAX_COLUMNS = 200
+# No table is usable beyond this width. A source that gets there uses ids as keys, and its load is refused.
+MAX_COLUMNS = 10_000
 # What the fields of the 'object' shape are called in the raw table.
 OBJECT_SHAPE_NAMES = {"thumbnail": "image", "rating": "rating_rate", "stock": "rating_count"}
 _COLUMN_NAME = r"\A[A-Za-z]\w{0,127}\z"
 
 
-def product_fields(responses: DataFrame) -> DataFrame:
-    """One row per product of valid responses, with ``fields``: the ``name`` and ``text`` of each value.
+def sent_fields(responses: DataFrame, *keep: str) -> DataFrame:
+    """One row per product of valid responses, with ``fields``: the ``name`` and ``text`` of each value as sent.
 
-    The members of a nested object become fields of their own, such as ``rating_rate``.
+    The members of a nested object become fields of their own, such as ``rating_rate``. A null or an empty
+    object is a field without text.
     """
-    renames = F.create_map(*(F.lit(name) for pair in OBJECT_SHAPE_NAMES.items() for name in pair))
 
-    def field(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("name"), value_text(value).alias("text"))
+    def field(name: Column, text: Column) -> Column:
+        return F.struct(name.alias("name"), text.alias("text"))
 
     def fields_of(entry: Column) -> Column:
-        key, value = value_text(entry["key"]), entry["value"]
+        key, value = value_text(entry["key"]), F.when(entry["value"] != "{}", entry["value"])
         members = F.transform(
             object_entries(value_text(value)),
-            lambda member: field(F.concat_ws("_", key, value_text(member["key"])), member["value"]),
+            lambda member: field(F.concat_ws("_", key, value_text(member["key"])), value_text(member["value"])),
         )
-        name = F.coalesce(F.when(F.col("payload_shape") == "object", renames[key]), key)
-        return F.when(value_kind(value) == "object", members).otherwise(F.array(field(name, value)))
+        return F.when(value_kind(value) == "object", members).otherwise(F.array(field(key, value_text(value))))
 
     fields = F.flatten(F.transform(object_entries(F.col("product")), fields_of))
-    return responses.withColumn("product", F.explode(product_texts())).select(
-        F.filter(fields, lambda each: each["text"].isNotNull()).alias("fields"),
-        F.col("received_at").alias("_ingested_at"),
-    )
+    return responses.withColumn("product", F.explode(product_texts())).select(fields.alias("fields"), *keep)
+
+
+def product_fields(responses: DataFrame) -> DataFrame:
+    """The ``sent_fields`` that have a value, under the names of the raw table."""
+    renames = F.create_map(*(F.lit(name) for pair in OBJECT_SHAPE_NAMES.items() for name in pair))
+
+    def renamed(field: Column) -> Column:
+        new_name = F.when(F.col("payload_shape") == "object", renames[field["name"]])
+        return field.withField("name", F.coalesce(new_name, field["name"]))
+
+    fields = F.transform(F.filter("fields", lambda field: field["text"].isNotNull()), renamed)
+    sent = sent_fields(responses, "payload_shape", "received_at")
+    return sent.select(fields.alias("fields"), F.col("received_at").alias("_ingested_at"))
 
 
 def _read_as(text: Column, target_type: str) -> Column:
@@ -61,24 +70,27 @@ def _read_as(text: Column, target_type: str) -> Column:
     return safe_cast(F.when(~is_code, text), target_type)
 
 
-def detect_types(products: DataFrame) -> DataFrame:
-    """Each field of ``product_fields`` with its type, its number of values, and how many of them misfit."""
+def detect_types(products: DataFrame, *by: str) -> DataFrame:
+    """Each field, within the groups ``by``, with its type and its numbers of values, misfits and nulls."""
     counts = (
-        products.select(F.inline("fields"))
-        .groupBy(F.col("name").alias("field_name"))
+        products.select(*by, F.inline("fields"))
+        .groupBy(*by, F.col("name").alias("field_name"))
         .agg(
-            F.count("*").alias("value_count"),
+            F.count("text").alias("value_count"),
+            F.count_if(F.isnull("text")).alias("null_count"),
             *(F.count(_read_as(F.col("text"), each)).alias(f"fit_{each}") for each in CANDIDATE_TYPES),
         )
     )
+    best_fit = F.greatest(*(f"fit_{each}" for each in CANDIDATE_TYPES if each != "string"))
 
     def choice(candidate: str) -> Column:
         values, fitting = F.col("value_count"), F.col(f"fit_{candidate}")
         verdict = F.struct(F.lit(candidate).alias("detected_type"), (values - fitting).alias("misfit_count"))
-        return F.when(fitting >= values * MIN_FITTING_SHARE, verdict)
+        return F.when(fitting >= F.greatest(values * MIN_FITTING_SHARE, best_fit, F.lit(1)), verdict)
 
     chosen = counts.withColumn("choice", F.coalesce(*map(choice, CANDIDATE_TYPES)))
-    return chosen.select("field_name", "choice.detected_type", "value_count", "choice.misfit_count")
+    misfits = F.zeroifnull("choice.misfit_count").alias("misfit_count")
+    return chosen.select(*by, "field_name", "choice.detected_type", "value_count", misfits, "null_count")
 
 
 def _wider_type(one: str, other: str) -> str:
@@ -92,12 +104,15 @@ def evolve_columns(stored: Mapping[str, str], detected: Mapping[str, str]) -> di
 
     Column names ignore case, so of fields that differ only in case the first gets the column.
     """
-    columns = dict(stored)
+    columns, taken = dict(stored), set(map(str.lower, stored))
     for name, detected_type in detected.items():
         if name in columns:
             columns[name] = _wider_type(columns[name], detected_type)
-        elif len(columns) < MAX_COLUMNS and name.lower() not in map(str.lower, columns):
+        elif name.lower() not in taken:
             columns[name] = detected_type
+            taken.add(name.lower())
+    if max(len(columns), len(detected)) > MAX_COLUMNS:
+        raise ValueError(f"The products have more than {MAX_COLUMNS} fields; does a source use ids as keys?")
     return columns
 
 
@@ -121,13 +136,13 @@ def arrange_in_columns(products: DataFrame, columns: Mapping[str, str]) -> DataF
 def load_with_detected_schema(responses: DataFrame, table: Table) -> None:
     """Replace the table by the products of valid responses, in the columns that they and it call for."""
     products = materialize(product_fields(responses))
-    commonest = (
+    commonest_first = (
         detect_types(products)
         .where(F.col("field_name").rlike(_COLUMN_NAME))
         .orderBy(F.desc("value_count"), "field_name")
-        .limit(MAX_COLUMNS)
+        .limit(MAX_COLUMNS + 1)
     )
-    detected = {field.field_name: field.detected_type for field in commonest.collect()}
+    detected = {field.field_name: field.detected_type for field in commonest_first.collect()}
     stored = {name: kind for name, kind in table.read().dtypes if not name.startswith("_")} if table.exists() else {}
     table.replace(arrange_in_columns(products, evolve_columns(stored, detected)))
 
@@ -137,15 +152,18 @@ def raw_schema_detection(spark: SparkSession, data_dir: str, output: str | None
 
     If no run has a usable response, an existing table is left as it is.
     """
-    responses = read_raw(spark, data_dir, "product_responses")
-    outcomes = materialize(run_outcomes(responses)).where("response_id is not null")
+    chosen = materialize(chosen_responses(run_outcomes(read_raw(spark, data_dir, "product_responses"))))
     table = Table(spark, f"{output or new_folder(spark)}/raw_products_detected")
-    if not (table.exists() and outcomes.isEmpty()):
-        load_with_detected_schema(chosen_responses(responses, outcomes), table)
+    if not (table.exists() and chosen.isEmpty()):
+        load_with_detected_schema(chosen, table)
     return table.read()
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every field that the product sources send, with its detected type and the values that misfit."""
-    responses = read_raw(spark, data_dir, "product_responses")
-    return detect_types(product_fields(chosen_responses(responses, run_outcomes(responses))))
+    """List every field that each product source sends, with its detected type and the values that misfit.
+
+    Every valid response counts once, chosen or not. A field that is always null has no type.
+    """
+    valid = with_verdict(read_raw(spark, data_dir, "product_responses")).where("verdict = 'ok'")
+    source = ["source_rank", "payload_shape"]
+    return detect_types(sent_fields(distinct_responses(valid), *source), *source)

@@ -1,8 +1,10 @@
 import json
 
+import pytest
+
 from martwright.plans.products import schema_detection
 from martwright.plans.products.schema_detection import evolve_columns, payload_field_profile, raw_schema_detection
-from tests.support.rows import at, by_key, records, response, write_tables
+from tests.support.rows import at, by_key, records, response, tuples, write_tables
 
 
 def landed(folder, *products: dict) -> str:
@@ -60,6 +62,31 @@ def test_columns_widen_and_stay_as_the_source_drifts(spark, tmp_path, output):
     }
 
 
-def test_the_number_of_columns_is_bounded(monkeypatch):
+def test_one_fraction_among_many_whole_numbers_widens_the_column(spark, tmp_path):
+    table = raw_schema_detection(spark, landed(tmp_path, *[{"price": 10}] * 30, {"price": 19.99}))
+    assert tuples(table.distinct(), "price", "_rescued") == [(10, None), (19.99, None)]
+
+
+def test_every_one_of_many_fields_gets_its_column(spark, tmp_path):
+    sent = {f"field{number}": number for number in range(250)}
+    (row,) = records(raw_schema_detection(spark, landed(tmp_path, sent)).drop("_ingested_at", "_source"))
+    assert row == sent | {"_rescued": None}
+
+
+def test_an_unusably_wide_table_is_refused(monkeypatch):
     monkeypatch.setattr(schema_detection, "MAX_COLUMNS", 2)
-    assert list(evolve_columns({"a": "bigint"}, dict.fromkeys("bca", "double"))) == ["a", "b"]
+    with pytest.raises(ValueError, match="more than 2 fields"):
+        evolve_columns({"a": "bigint"}, dict.fromkeys("bc", "double"))
+
+
+def test_the_profile_lists_every_field_of_every_valid_response_as_it_was_sent(spark, tmp_path):
+    fallback = response("run", {"products": [{"brand": "x", "stock": 7, "unset": None, "size": {}}]}, rank=2)
+    responses = [response("run", [{"id": 1}]), fallback, fallback, response("run", [{"lost": 1}], http_status=500)]
+    profile = payload_field_profile(spark, write_tables(tmp_path, product_responses=responses))
+    assert by_key(profile, "field_name", "source_rank", "detected_type", "value_count", "null_count") == {
+        "id": (1, "bigint", 1, 0),
+        "brand": (2, "string", 1, 0),
+        "stock": (2, "bigint", 1, 0),
+        "unset": (2, None, 0, 1),
+        "size": (2, None, 0, 1),
+    }
