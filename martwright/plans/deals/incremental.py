@@ -5,6 +5,7 @@ until it is rebuilt. The *touched-months* refresh keeps a table of current deals
 recomputes whichever months a batch changed, so it always reconciles.
 """
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,10 @@ from martwright.plans.deals.enrichment import ENRICHMENT_INPUTS, enrich_deals
 from martwright.plans.deals.marts import MonthlyTable, build_monthly_mart, monthly_differences
 from martwright.plans.deals.merge import merge_deals
 from martwright.plans.deals.staging import VERSION_COLUMNS, extracted_before, raw_columns, stage_deals
+from martwright.sources.landing import landed_files, newly_landed
 from martwright.sources.raw import read_raw
-from martwright.sources.tables import KeyedTable
-from martwright.workspace import new_folder
+from martwright.sources.tables import KeyedTable, Table
+from martwright.workspace import materialize, new_folder
 
 FIRST_BUILD_AT = midnight(2026, 2, 15)
 WEEK_BEFORE_RUN = RUN_AT - timedelta(days=7)
@@ -49,7 +51,8 @@ def refresh_touched_months(mart: MonthlyTable, current: KeyedTable, raw_batch: D
     A deal that moved touches both its old and its new month. If the mart is behind the deals because a
     run stopped between its two writes, all months are rewritten.
     """
-    tag = run_at.isoformat()
+    # Merging is harmless to repeat, and a repeated run may bring new rows, so no two attempts share a tag.
+    tag = f"{run_at.isoformat()} {uuid.uuid4().hex}"
     was_in_step = mart.is_tagged(current.latest().tag)
     merge_deals(current, raw_batch.select(MONTHLY_INPUTS), tag)
     months = build_monthly_mart(enrich_deals(current.read(), date_of(run_at)), run_at)
@@ -103,22 +106,27 @@ def monthly_mart_changed_months(
 ) -> DataFrame:
     """Refresh exactly the months that the latest batch of raw rows touches, and reconcile the mart.
 
-    The batch is all rows not known to be older than the last refresh. Where ``output`` has no mart yet, it
-    is first built from the rows known at ``first_build_at``. The ages are left out of the result, since
-    each month has them as of its own run.
+    The batch is whatever has landed since the last refresh that reconciled, whenever it was extracted. Where
+    ``output`` has no mart yet, it is first built from the rows known at ``first_build_at``, and the batch is the
+    rest. The mart is reconciled with the raw table itself. The ages are left out of the result, since each month
+    has them as of its own run.
     """
     raw = read_raw(spark, data_dir, "raw_deals")
     output = output or new_folder(spark)
     mart = MonthlyTable(spark, output)
     current = KeyedTable(spark, f"{output}/monthly_mart_deals", ["deal_id"])
-    if not current.exists():
+    loaded_files = Table(spark, f"{output}/monthly_mart_files")
+    files = materialize(landed_files(raw))
+    if current.exists():
+        batch = newly_landed(raw, files, loaded_files.read()) if loaded_files.exists() else raw
+    else:
         refresh_touched_months(mart, current, raw.where(extracted_before(first_build_at)), first_build_at)
-    last_refresh = mart.latest().tag
-    since = datetime.fromisoformat(last_refresh) if last_refresh else first_build_at
-    refresh_touched_months(mart, current, raw.where(~extracted_before(since)), run_at)
+        batch = raw.where(~extracted_before(first_build_at))
+    refresh_touched_months(mart, current, batch, run_at)
 
     stored = mart.read()
-    differences = monthly_differences(enrich_deals(current.read(), date_of(run_at)), stored)
+    differences = monthly_differences(enrich_deals(stage_deals(raw.select(MONTHLY_INPUTS)), date_of(run_at)), stored)
     if differences:
         raise ReconciliationError("; ".join(differences))
+    loaded_files.replace(files)
     return stored.drop("average_deal_age_days", "average_days_since_last_contact")

@@ -1,7 +1,11 @@
 """Refreshing the stored deal tables, also after a crash."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
+from martwright.operators.reconcile import ReconciliationError
 from martwright.plans.deals.catch_up import catch_up
 from martwright.plans.deals.incremental import (
     monthly_mart_changed_months,
@@ -11,10 +15,11 @@ from martwright.plans.deals.incremental import (
 from martwright.plans.deals.marts import MonthlyTable
 from martwright.plans.deals.merge import DealLoader
 from martwright.plans.deals.snapshot import GENERATION_ENDS, deal_snapshot, generation_runs, open_snapshot
+from martwright.sources.landing import landed_files, newly_landed
 from martwright.sources.raw import read_raw
 from martwright.sources.tables import KeyedTable
 from tests.support.faults import Crash, failing_commits
-from tests.support.rows import at, by_key, deal, frame, tuples, write_tables
+from tests.support.rows import arrow_table, at, by_key, deal, frame, tuples, write_tables
 from tests.support.sql import assert_same_rows, defined_result
 
 
@@ -107,3 +112,28 @@ def test_the_snapshot_goes_on_from_the_runs_it_has_had(spark, awkward_data, outp
     deal_snapshot(spark, awkward_data, output)
     assert_same_rows(deal_snapshot(spark, awkward_data, output), defined_result("deal_snapshot", awkward_data))
     assert snapshot.table.latest().version == 3
+
+
+def test_a_row_that_lands_late_reaches_the_mart_and_older_files_stay_unread(spark, tmp_path, output):
+    landing = tmp_path / "raw_deals.parquet"
+    landing.mkdir()
+    pq.write_table(arrow_table("raw_deals", [created("1", "2020-01")]), landing / "early")
+    os.utime(landing / "early", (10**9, 10**9))
+    monthly_mart_changed_months(spark, str(tmp_path), output)
+    pq.write_table(arrow_table("raw_deals", [created("2", "2021-01", "2026-04-30T23:30:00")]), landing / "late")
+
+    for run_at in (at("2026-05-02"), at("2026-05-03")):
+        mart = monthly_mart_changed_months(spark, str(tmp_path), output, run_at)
+        assert months(mart) == {"2020-01": (1, "05-01"), "2021-01": (1, "05-02")}
+    raw = read_raw(spark, str(tmp_path), "raw_deals")
+    files = landed_files(raw)
+    assert tuples(newly_landed(raw, files, files.where("file_path like '%early'")), "id") == [("2",)]
+
+
+def test_a_mart_that_lacks_a_raw_deal_does_not_reconcile(spark, tmp_path, output):
+    data = write_tables(tmp_path / "data", raw_deals=[created("1", "2020-01")])
+    monthly_mart_changed_months(spark, data, output)
+    for table in (MonthlyTable(spark, output), KeyedTable(spark, f"{output}/monthly_mart_deals", ["deal_id"])):
+        table.replace(table.read().limit(0))
+    with pytest.raises(ReconciliationError, match="total_deals"):
+        monthly_mart_changed_months(spark, data, output, at("2026-05-02"))
