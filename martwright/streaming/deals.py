@@ -5,12 +5,12 @@ No row is too late to count, so the results equal those of the batch models what
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.defaults import RUN_AT
 from martwright.functions.dates import date_of
-from martwright.operators.joins import lookup
+from martwright.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small
 from martwright.operators.latest import latest_per_key
 from martwright.operators.stacking import stack
 from martwright.operators.windows import Next, with_windows
@@ -18,51 +18,64 @@ from martwright.plans.deals.enrichment import VALUE_INPUTS
 from martwright.plans.deals.incremental import MONTHLY_INPUTS
 from martwright.plans.deals.marts import monthly_figures
 from martwright.plans.deals.measures import TOTALS, as_of, dateless_totals
-from martwright.plans.deals.merge import merge_deals
-from martwright.plans.deals.staging import REPORTED_COLUMNS, VERSION_COLUMNS, VERSION_ORDER, raw_columns
+from martwright.plans.deals.staging import REPORTED_COLUMNS, VERSION_COLUMNS, VERSION_ORDER, raw_columns, type_deals
 from martwright.plans.history.versions import STATE_COLUMNS, dated_extracts, with_state
 from martwright.sources.tables import KeyedTable, Table
 from martwright.streaming.job import StreamJob
 from martwright.streaming.replay import replay
-from martwright.workspace import new_folder
+from martwright.streaming.winners import SortedTable, any_of, new_winners, with_earlier_best
+from martwright.workspace import materialize, new_folder
 
 _HISTORY_INPUTS = ["pipeline_id", "deal_stage_id", "close_at", "hubspot_owner_id", "hubspot_team_id", *VALUE_INPUTS]
 
 
-class LatestDealsStream(StreamJob):
-    """Keeps the current version of every deal, with all staged columns."""
+class CurrentVersionsJob(StreamJob):
+    """A job that needs only the versions that become their deal's current one. The state store tells which."""
 
     source = "raw_deals"
+    output_mode = "update"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_earlier_best(type_deals(stream, only=VERSION_COLUMNS), ["deal_id"], VERSION_ORDER)
+
+    def _new_versions(self, batch: DataFrame) -> DataFrame:
+        return type_deals(new_winners(batch, ["deal_id"], VERSION_ORDER))
+
+
+class LatestDealsStream(CurrentVersionsJob):
+    """Keeps the current version of every deal, with all staged columns, without reading what it has stored."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.deals = KeyedTable(spark, f"{output}/current_deals", ["deal_id"])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        merge_deals(self.deals, batch, tag)
+        if self.deals.is_tagged(tag):
+            self._new_versions(batch).write.format("noop").mode("overwrite").save()
+        else:
+            self.deals.upsert(self._new_versions(batch), tag)
 
     def read(self) -> DataFrame:
         return self.deals.read()
 
 
-class MonthlyMartStream(StreamJob):
+class MonthlyMartStream(CurrentVersionsJob):
     """Keeps the monthly mart by adding what new versions contribute and taking back what old ones did.
 
     Each stored month carries its running ``totals``. They stay valid when the job restarts on another day.
     """
 
-    source = "raw_deals"
     columns = MONTHLY_INPUTS
 
     def __init__(self, spark: SparkSession, output: str, today: date | None = None):
         """Ages are as of ``today``, or else as of the day on which each batch is applied."""
         super().__init__(spark, output)
         self.today = today
-        self.deals = KeyedTable(spark, f"{output}/monthly_mart_deals", ["deal_id"])
+        self.deals = SortedTable(spark, f"{output}/monthly_mart_deals", ["deal_id"])
         self.mart = Table(spark, f"{output}/monthly_mart")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        merge_deals(self.deals, batch, tag)
+        self.deals.upsert(self._settle(self._new_versions(batch)), tag)
         changes = stack("sign", {1: self.deals.last_upsert(), -1: self.deals.last_replaced()})
         terms = dateless_totals(changes, "created_month", "sign")
         if self.mart.exists():
@@ -88,10 +101,11 @@ class DealHistoryStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.history = KeyedTable(spark, f"{output}/deal_history", ["deal_id", "valid_from"])
+        self.history = SortedTable(spark, f"{output}/deal_history", ["deal_id", "valid_from"])
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        extracts = with_state(dated_extracts(batch)).selectExpr("valid_from", *VERSION_COLUMNS, *STATE_COLUMNS)
+        extracts = with_state(dated_extracts(batch))
+        extracts = self._settle(extracts.selectExpr("valid_from", *VERSION_COLUMNS, *STATE_COLUMNS))
         rivals = {True: self._periods_reached_by(extracts)} if self.history.exists() else {}
         candidates = stack("is_stored", {False: extracts, **rivals})
         versions = latest_per_key(candidates, self.history.keys, [*VERSION_ORDER, "is_stored"])
@@ -111,9 +125,15 @@ class DealHistoryStream(StreamJob):
         A plain scan is enough. A replaced row that it lets through either loses to its replacement, or
         lies before the period in which the new versions begin and so is not followed by one.
         """
-        earliest = extracts.groupBy("deal_id").agg(F.min("valid_from").alias("earliest"))
-        stored = lookup(self.history.read_all_writes(), earliest, ["deal_id"])
-        return stored.where("valid_to is null or valid_to >= earliest").drop("valid_to", "earliest")
+
+        def lasts_until(micros: Column) -> Column:
+            return F.isnull("valid_to") | (F.col("valid_to") >= F.timestamp_micros(micros))
+
+        earliest = materialize(extracts.groupBy("deal_id").agg(F.unix_micros(F.min("valid_from")).alias("earliest")))
+        may_be_reached = any_of(earliest, lambda deal, micros: (F.col("deal_id") == deal) & lasts_until(F.lit(micros)))
+        stored = self.history.read_all_writes().where(may_be_reached)
+        reached = stored.join(broadcast_if_small(earliest, MAX_BROADCAST_KEYS), "deal_id")
+        return reached.where(lasts_until(F.col("earliest"))).drop("valid_to", "earliest")
 
 
 def stream_latest_deals(spark: SparkSession, data_dir: str) -> DataFrame:

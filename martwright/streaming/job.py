@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.sources.raw import SCHEMAS
-from martwright.workspace import cached, short_lived_results
+from martwright.workspace import cached, materialize, short_lived_results
 
 
 class StreamJob(ABC):
@@ -53,6 +53,10 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self.writer(reader.parquet(folder))
 
+    def _settle(self, rows: DataFrame) -> DataFrame:
+        """Compute rows of a batch once, and go on in the job's session, where adaptive execution is not off."""
+        return materialize(rows, session=self.spark)
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_results():
             self.apply(batch, f"batch-{batch_id}")

@@ -4,37 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import join_null_safe
-from martwright.operators.latest import first_per_key
-from martwright.operators.merge import merge_latest
 from martwright.plans.products.catalog import ADDITIVE_TOTALS, catalog_figures, category_totals
 from martwright.plans.products.ingest import raw_product_rows
-from martwright.plans.products.responses import ATTEMPT_ORDER, distinct_responses
+from martwright.plans.products.responses import ATTEMPT_ORDER
 from martwright.plans.products.staging import LOAD_ORDER, type_products
 from martwright.sources.payloads import PRODUCT_COLUMNS, with_verdict
 from martwright.sources.tables import KeyedTable, Table
 from martwright.streaming.job import StreamJob
 from martwright.streaming.replay import replay
-from martwright.workspace import cached, materialize, new_folder
+from martwright.streaming.winners import SortedTable, any_of, new_winners, with_earlier_best
+from martwright.workspace import materialize, new_folder
+
+# The usable responses of a run compete with each other, and an unusable one only with its own copies.
+_CONTEST = ["run_id", "unusable_id"]
 
 
 class ProductIngestStream(StreamJob):
     """Keeps the products of each run's best response so far, and quarantines unusable responses.
 
-    A usable answer of the primary source replaces the fallback's rows however late it lands. A chosen
-    response without products is stored as one placeholder row, so that later ones are measured against it.
+    A usable answer of the primary source replaces the fallback's rows however late it lands. A chosen response
+    without products is stored as one placeholder row, so that it too replaces them. No stored table is read.
     """
 
     source = "product_responses"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.products = KeyedTable(spark, f"{output}/raw_products", ["run_id"])
         self.quarantine = KeyedTable(spark, f"{output}/response_quarantine", ["response_id"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # The greatest row wins, so the order of attempts is turned around.
+        precedence = F.struct(*map(F.bitwise_not, ATTEMPT_ORDER))
+        unusable_id = F.when(F.col("verdict") != "ok", F.col("response_id"))
+        responses = with_verdict(stream).withColumns({"unusable_id": unusable_id, "precedence": precedence})
+        return with_earlier_best(responses, _CONTEST, ["precedence"])
+
     def apply(self, batch: DataFrame, tag: str) -> None:
-        with cached(with_verdict(batch)) as responses:
-            self._set_aside(distinct_responses(responses.where("verdict != 'ok'")).drop("product_count"), tag)
-            self._load(first_per_key(responses.where("verdict = 'ok'"), ["run_id"], ATTEMPT_ORDER), tag)
+        news = self._settle(new_winners(batch, _CONTEST, ["precedence"]).drop("unusable_id", "precedence"))
+        self.quarantine.upsert(news.where("verdict != 'ok'").drop("product_count"), tag)
+        chosen = news.where("verdict = 'ok'")
+        self.products.upsert(raw_product_rows(chosen, "run_id", *ATTEMPT_ORDER, keep_empty=True), tag)
 
     def read(self) -> DataFrame:
         products = self.products.read().where("element_no is not null")
@@ -42,36 +53,27 @@ class ProductIngestStream(StreamJob):
             "run_id", "element_no", "response_id", *PRODUCT_COLUMNS, "rating_rate", "rating_count", "_ingested_at"
         )
 
-    def _set_aside(self, unusable: DataFrame, tag: str) -> None:
-        if self.quarantine.exists():
-            unusable = unusable.join(self.quarantine.read_all_writes(), "response_id", "left_anti")
-        self.quarantine.upsert(unusable, tag)
-
-    def _load(self, best: DataFrame, tag: str) -> None:
-        if self.products.exists():
-            first_rows = self.products.read().where("element_no is null or element_no = 1")
-            chosen = first_rows.select("run_id", F.struct(*ATTEMPT_ORDER).alias("chosen"))
-            is_better = F.isnull("chosen") | (F.struct(*ATTEMPT_ORDER) < F.col("chosen"))
-            best = best.join(chosen, "run_id", "left").where(is_better)
-        self.products.upsert(raw_product_rows(best, "run_id", *ATTEMPT_ORDER, keep_empty=True), tag)
-
 
 class CatalogMartStream(StreamJob):
     """Keeps the catalog mart by adding what new product rows contribute and taking back what old ones did.
 
     Each stored category carries its running ``totals``. A lowest or highest price cannot be taken back,
-    so a category that loses one is counted afresh.
+    so a category that loses one, and gets none as extreme in return, is counted afresh.
     """
 
     source = "raw_products"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.products = KeyedTable(spark, f"{output}/current_products", ["product_id"])
+        self.products = SortedTable(spark, f"{output}/current_products", ["product_id"])
         self.mart = Table(spark, f"{output}/catalog_mart")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_earlier_best(type_products(stream), self.products.keys, LOAD_ORDER)
+
     def apply(self, batch: DataFrame, tag: str) -> None:
-        merge_latest(self.products, type_products(batch), LOAD_ORDER, tag)
+        self.products.upsert(self._settle(new_winners(batch, self.products.keys, LOAD_ORDER)), tag)
         if not self.mart.exists():
             self._publish(category_totals(self.products.read()), tag)
         elif not self.mart.is_tagged(tag):
@@ -85,7 +87,9 @@ class CatalogMartStream(StreamJob):
 
     def _updated_totals(self) -> DataFrame:
         stored = self.mart.read().select("product_category", "totals.*", "min_product_price", "max_product_price")
-        added = category_totals(self.products.last_upsert())
+        added = category_totals(self.products.last_upsert()).selectExpr(
+            "*", "min_product_price as lowest_added", "max_product_price as highest_added"
+        )
         taken_back = category_totals(self.products.last_replaced()).selectExpr(
             "product_category",
             *(f"-{total} as {total}" for total in ADDITIVE_TOTALS),
@@ -93,24 +97,26 @@ class CatalogMartStream(StreamJob):
             "max_product_price as highest_removed",
         )
         lowest, highest = F.min("min_product_price"), F.max("max_product_price")
-        lost_extreme = (F.min("lowest_removed") <= lowest) | (F.max("highest_removed") >= highest)
+        lost_lowest = (F.min("lowest_removed") <= lowest) & ~F.min("lowest_added").eqNullSafe(lowest)
+        lost_highest = (F.max("highest_removed") >= highest) & ~F.max("highest_added").eqNullSafe(highest)
         categories = materialize(
-            stored.unionByName(added)
+            stored.unionByName(added, allowMissingColumns=True)
             .unionByName(taken_back, allowMissingColumns=True)
             .groupBy("product_category")
             .agg(
                 *(F.sum(total).alias(total) for total in ADDITIVE_TOTALS),
                 lowest.alias("min_product_price"),
                 highest.alias("max_product_price"),
-                lost_extreme.eqNullSafe(True).alias("lost_extreme"),
+                (lost_lowest | lost_highest).eqNullSafe(True).alias("lost_extreme"),
             )
             .where("product_count > 0")
         )
         sound, stale = categories.where("not lost_extreme").drop("lost_extreme"), categories.where("lost_extreme")
         if stale.isEmpty():
             return sound
-        recounted = join_null_safe(category_totals(self.products.read()), stale, ["product_category"], "left_semi")
-        return sound.unionByName(recounted)
+        may_be_stale = any_of(stale.select("product_category"), F.col("product_category").eqNullSafe)
+        recounted = category_totals(self.products.read().where(may_be_stale))
+        return sound.unionByName(join_null_safe(recounted, stale, ["product_category"], "left_semi"))
 
 
 def stream_product_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

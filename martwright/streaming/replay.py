@@ -1,6 +1,7 @@
 """Play a stored raw table through a streaming job, in several batches and across a restart."""
 
 import math
+import time
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from martwright.workspace import new_folder
 BATCHES = 3
 # A table that has to be split up gets, for this much of its size, one more file in each batch.
 _BYTES_PER_SPLIT = 2 * 2**20
+# A stream that is idle and has finished no batch after this long has nothing to read.
+_IDLE_SECONDS = 30
 
 
 def run_available(writer: DataStreamWriter) -> None:
@@ -26,12 +29,14 @@ def run_one_batch(writer: DataStreamWriter) -> None:
     """Process the next batch, then stop.
 
     Spark's own run-once trigger would ignore the batch size. Under a very long interval the first batch
-    starts at once, and the query is stopped while it waits for the second.
+    starts at once, and the query is stopped when it reports that batch's progress.
     """
     query = writer.trigger(processingTime="36500 days").start()
+    deadline = time.monotonic() + _IDLE_SECONDS
     try:
-        while not query.awaitTermination(0.02) and not query.status["message"].startswith("Waiting"):
-            continue
+        while not query.awaitTermination(0.02) and query.lastProgress is None:
+            if time.monotonic() > deadline and not query.status["isTriggerActive"]:
+                break
     finally:
         query.stop()
 
