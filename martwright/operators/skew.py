@@ -21,11 +21,13 @@ MAX_CROWDED_KEYS = 10_000
 class Crowd:
     """The hashes of the crowded keys, and the number of keys of ordinary size that their rows would make.
 
-    The hashes are plain values, so a task that runs again routes its rows as it did the first time.
+    ``values`` lists, for each key column of a plain type, the values that it has in those keys. All of these are
+    constants, so a task that runs again routes its rows as it did the first time.
     """
 
     key_hashes: tuple[int, ...]
     weight: int
+    values: tuple[frozenset | None, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.key_hashes)
@@ -33,18 +35,26 @@ class Crowd:
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row's values in ``keys`` are a crowded key. Never null."""
         hashes = ", ".join(f"{key_hash}L" for key_hash in self.key_hashes)
-        return F.expr(f"xxhash64({', '.join(keys)}) in ({hashes})")
+        is_crowded = F.expr(f"xxhash64({', '.join(keys)}) in ({hashes})")
+        # Unlike the hash, the values reach Parquet, which can then skip the data that lack them.
+        for key, values in zip(keys, self.values):
+            if values is not None:
+                is_listed = F.isnotnull(key) & F.col(key).isin(sorted(values - {None}))
+                is_crowded = (is_listed | F.isnull(key) if None in values else is_listed) & is_crowded
+        return is_crowded
 
 
 def find_crowd(rows: DataFrame, keys: Sequence[str]) -> Crowd:
     """Scan the ``keys`` of rows that come straight from storage for at most ``MAX_CROWDED_KEYS`` crowded ones."""
+    plain = [key for key, kind in rows.select(*keys).dtypes if kind in ("string", "int", "bigint")]
     largest = (
         rows.sample(1 / ROWS_PER_SAMPLE, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") >= MIN_HITS)
-        .orderBy(F.desc("hits"))
+        .groupBy(F.xxhash64(*keys).alias("_hash"), *plain)
+        .agg(F.count("*").alias("_hits"))
+        .where(F.col("_hits") >= MIN_HITS)
+        .orderBy(F.desc("_hits"))
         .limit(MAX_CROWDED_KEYS)
         .collect()
     )
-    return Crowd(tuple(key.key_hash for key in largest), sum(key.hits for key in largest) // MIN_HITS)
+    values = tuple(frozenset(row[key] for row in largest) if key in plain else None for key in keys)
+    return Crowd(tuple(row["_hash"] for row in largest), sum(row["_hits"] for row in largest) // MIN_HITS, values)

@@ -1,6 +1,12 @@
-"""Shrink the raw deal table by dropping re-extractions of content that it already holds."""
+"""Shrink the raw deal table by dropping re-extractions of content that it already holds.
 
-from pyspark.sql import DataFrame, SparkSession
+The winners are found on a SHA-256 digest of each row's content and its place in the files. The wide rows are
+shuffled only once, straight into the files that they are written to.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import utc_month
@@ -11,33 +17,50 @@ from martwright.workspace import new_folder
 
 # These describe the extraction, not the deal.
 _SYNC_COLUMNS = ["_airbyte_raw_id", "_airbyte_extracted_at", "_airbyte_generation_id"]
+# A month is split into files that are each compacted from about this many raw rows.
+ROWS_PER_FILE = 500_000
 
 
 def compact_raw_deals(raw: DataFrame) -> DataFrame:
     """Keep the latest extraction of each distinct content, so that staging returns what it did before.
 
-    The raw columns stay unchanged; ``extracted_month``, ``first_extracted_at`` and ``copies`` are added.
+    ``raw`` comes straight from Parquet files. Its columns stay unchanged; ``extracted_month``,
+    ``first_extracted_at`` and ``copies`` are added.
     """
     content = [column for column in raw.columns if column not in _SYNC_COLUMNS]
-    # Grouping is on the content itself. Its hash leads only so that sorting rarely compares the text.
-    contents = (
-        raw.withColumns({"_hash": F.xxhash64(*content), "_time": from_raw("airbyte_extracted_at")})
-        .groupBy("_hash", *content)
-        .agg(
-            F.max(F.struct("_time", *_SYNC_COLUMNS)).alias("_kept"),
-            F.min("_time").alias("first_extracted_at"),
-            F.count("*").alias("copies"),
-        )
+    time = from_raw("airbyte_extracted_at")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
+    located = raw.select("*", place.alias("_place"), utc_month(time).alias("extracted_month"))
+
+    latest = F.max(F.struct(time, "_airbyte_raw_id", "_place", "extracted_month"))
+    winners = (
+        located.groupBy(F.unhex(F.sha2(F.to_json(F.array(*content)), 256)))
+        .agg(latest.alias("latest"), F.min(time).alias("first_extracted_at"), F.count("*").alias("copies"))
+        .select("latest._place", "latest.extracted_month", F.struct("first_extracted_at", "copies").alias("_summary"))
     )
-    kept = contents.select("*", "_kept.*").withColumn("extracted_month", utc_month("_time"))
-    return kept.selectExpr(*raw.columns, "extracted_month", "first_extracted_at", "copies")
+    # Each winner's summary is sorted in right behind its row.
+    in_file = Window.partitionBy("extracted_month", "_file").orderBy("_place", F.isnotnull("_summary"))
+    return (
+        located.unionByName(winners, allowMissingColumns=True)
+        .withColumn("_file", F.pmod(F.xxhash64("_place"), _files_of_month(located)))
+        .withColumn("_summary", F.lead("_summary").over(in_file))
+        .where("_summary is not null")
+        .select(*raw.columns, "extracted_month", "_summary.*")
+    )
+
+
+def _files_of_month(located: DataFrame) -> Column:
+    """The calendar bounds the list of months that need more than one file."""
+    month = F.concat_ws("", "extracted_month")
+    large = located.groupBy(month).count().where(F.col("count") > ROWS_PER_FILE).collect()
+    entries = (F.lit(value) for name, rows in large for value in (name, math.ceil(rows / ROWS_PER_FILE)))
+    return F.coalesce(F.create_map(*entries).cast("map<string, int>")[month], F.lit(1))
 
 
 def raw_deals_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a compacted copy of the raw deals, partitioned by extraction month, and list the rows kept."""
     table = Table(spark, f"{output or new_folder(spark)}/raw_deals_compacted", partition_by="extracted_month")
-    # Rebalancing splits the months of a full re-read over many tasks, and gives small months one file.
-    table.replace(compact_raw_deals(read_raw(spark, data_dir, "raw_deals")).hint("rebalance", "extracted_month"))
+    table.replace(compact_raw_deals(read_raw(spark, data_dir, "raw_deals")))
     return table.read().select(
         *(from_raw(name).alias(name) for name in ("airbyte_raw_id", "deal_id", "airbyte_extracted_at")),
         "extracted_month",

@@ -5,12 +5,16 @@ from contextlib import contextmanager
 import pytest
 
 from martwright.operators import merge, skew
+from martwright.plans.deals import compaction
+from martwright.streaming import winners
 
 
 @contextmanager
 def small_counts_as_huge():
-    """Make about two dozen rows a crowded key, and any stored table a large one."""
+    """Make about two dozen rows a crowded key, and any stored table, batch or month a large one."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_SAMPLE", 2)
         patch.setattr(merge, "LARGE_TABLE_BYTES", 0)
+        patch.setattr(winners, "MAX_NAMED_KEYS", 0)
+        patch.setattr(compaction, "ROWS_PER_FILE", 20)
         yield

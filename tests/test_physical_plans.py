@@ -7,11 +7,16 @@ import pytest
 from martwright import queries
 from martwright.defaults import RUN_AT
 from martwright.operators.merge import newer_rows
+from martwright.plans.deals.compaction import compact_raw_deals
 from martwright.plans.deals.enrichment import enriched_deals_view
 from martwright.plans.deals.marts import build_monthly_mart
 from martwright.plans.deals.staging import extracted_before
+from martwright.plans.history.versions import extracts_by_deal
+from martwright.plans.products.ingest import raw_product_rows
+from martwright.plans.products.responses import chosen_responses, run_outcomes
 from martwright.sources.raw import read_raw
 from martwright.sources.tables import KeyedTable
+from tests.support.rows import deal, write_tables
 
 
 @pytest.fixture
@@ -72,3 +77,19 @@ def test_a_merge_shuffles_once_and_reads_only_keys_and_order_of_the_table(spark,
     table.upsert(rows)
     plan = plan_of(newer_rows(table, rows, ["version"]))
     assert (scanned_columns(plan), shuffles(plan)) == ([{"key", "version"}], 1)
+
+
+def test_ingestion_reads_and_shuffles_the_bodies_once(spark, awkward_data, plan_of):
+    plan = plan_of(raw_product_rows(chosen_responses(run_outcomes(read_raw(spark, awkward_data, "product_responses")))))
+    assert (len(scanned_columns(plan)), shuffles(plan)) == (1, 1)
+
+
+def test_compaction_groups_by_a_digest_and_moves_the_wide_rows_once(spark, awkward_data, plan_of):
+    plan = plan_of(compact_raw_deals(read_raw(spark, awkward_data, "raw_deals")))
+    assert shuffles(plan) == 2 and "sha2" in plan
+    assert not any("properties" in line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_the_filter_for_a_crowded_deal_reaches_the_files(spark, tmp_path, huge, plan_of):
+    data = write_tables(tmp_path, raw_deals=[deal("calm"), *(deal("busy") for _ in range(100))])
+    assert "EqualTo(id,busy)" in plan_of(extracts_by_deal(read_raw(spark, data, "raw_deals")).crowded)
