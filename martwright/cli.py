@@ -11,8 +11,10 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from martwright.operators.reconcile import ReconciliationError
 from martwright.plans.deals.enrichment import enriched_deals_view
 from martwright.plans.deals.job import DealJob
+from martwright.plans.products.ingest import NothingLoadedError
 from martwright.plans.products.job import ProductJob
 from martwright.plans.products.staging import stg_products
 from martwright.plans.steps import Outcome
@@ -52,6 +54,13 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def flag(text: str) -> bool:
+    """Either 'true' or 'false'."""
+    if text not in ("true", "false"):
+        raise ValueError(f"expected true or false, not {text!r}")
+    return text == "true"
+
+
 def document_source(text: str) -> DocumentSource:
     """A payload shape and a folder, as ``shape=folder``."""
     shape, _, folder = text.partition("=")
@@ -62,7 +71,7 @@ def document_source(text: str) -> DocumentSource:
 
 def query_arguments(query: Callable, settings: Sequence[str]) -> dict[str, object]:
     """Read ``name=value`` texts as arguments of a query, each in the type of the parameter's default."""
-    readers = {datetime: instant, date: date.fromisoformat, timedelta: seconds, int: int, float: float}
+    readers = {datetime: instant, date: date.fromisoformat, timedelta: seconds, int: int, float: float, bool: flag}
 
     def read(text: str, default: object) -> object:
         if isinstance(default, tuple):
@@ -105,11 +114,18 @@ def _run_deals(options: argparse.Namespace) -> int:
 
 def _run_query(options: argparse.Namespace) -> int:
     query = QUERIES[options.name]
+    # From the command line a query runs as of now, and a load that finds nothing usable is a failure.
+    usual = {"run_at": datetime.now(UTC), "strict": True}
+    arguments = {name: value for name, value in usual.items() if name in inspect.signature(query).parameters}
     try:
-        arguments = query_arguments(query, options.set)
+        arguments |= query_arguments(query, options.set)
     except ValueError as error:
         raise SystemExit(f"martwright query: {error}") from error
-    return _deliver(query(build_session(options.master), options.data, **arguments), options)
+    try:
+        return _deliver(query(build_session(options.master), options.data, **arguments), options)
+    except (NothingLoadedError, ReconciliationError) as error:
+        print(f"{options.name} failed: {error}")
+        return 1
 
 
 def _run_sql(options: argparse.Namespace) -> int:

@@ -1,4 +1,4 @@
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
@@ -63,3 +63,13 @@ def test_parameters_are_read_in_the_type_of_their_default():
 def test_an_unknown_parameter_is_refused_with_the_known_ones(data):
     with pytest.raises(SystemExit, match="it takes: count"):
         main(["query", "run_log_report", "--data", data, "--set", "rows=3"])
+
+
+def test_a_query_runs_as_of_now(spark, data, output):
+    started = datetime.now(UTC)
+    assert main(["query", "monthly_mart", "--data", data, "--save", output]) == 0
+    assert started <= tuples(spark.read.parquet(output), "mart_updated_at")[0][0] <= datetime.now(UTC)
+
+
+def test_an_ingest_without_a_usable_response_fails(empty_data):
+    assert main(["query", "product_ingest", "--data", empty_data]) == 1

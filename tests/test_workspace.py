@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.workspace import materialize, shared_folder, short_lived_results, side_by_side
+from martwright.workspace import materialize, materialize_result, shared_folder, short_lived_results, side_by_side
 from tests.support.rows import tuples
 
 
@@ -24,6 +24,10 @@ def test_only_the_results_of_a_short_lived_block_are_removed(spark):
     assert is_kept == [True, False, True]
 
 
+def test_a_result_outlives_the_tables_that_it_was_made_from(spark):
+    assert tuples(materialize_result(lambda: materialize(spark.range(1))), "id") == [(0,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
