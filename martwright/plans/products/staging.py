@@ -45,9 +45,9 @@ def _staged_columns() -> list[Column]:
     ]
 
 
-def type_products(raw: DataFrame) -> DataFrame:
-    """Rename and type every raw product row."""
-    return raw.select(_staged_columns())
+def type_products(raw: DataFrame, *keep: str) -> DataFrame:
+    """Rename and type every raw product row, after the ``keep`` columns."""
+    return raw.select(*keep, *_staged_columns())
 
 
 def stage_products(raw: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from martwright.plans.predictions.forecast import won_value_forecast
 from martwright.plans.predictions.name_matching import company_name_matching
 from martwright.plans.predictions.segments import company_segments
 from martwright.plans.products.catalog import catalog_mart, catalog_reconcile
+from martwright.plans.products.comparison import source_comparison
 from martwright.plans.products.ingest import product_ingest, product_ingest_log
 from martwright.plans.products.job import product_elt_resume, product_elt_run
 from martwright.plans.products.merge import product_merge_load
@@ -67,6 +68,7 @@ from martwright.plans.sales.breakdowns import (
     source_attribution,
 )
 from martwright.plans.sales.companies import company_summary
+from martwright.plans.sales.dimension import company_dimension
 from martwright.plans.sales.owners import deal_assignments, neglected_open_deals, owner_leaderboard
 from martwright.plans.sales.trends import cohort_win_curve, monthly_trend
 from martwright.streaming.deals import stream_deal_history, stream_latest_deals, stream_monthly_mart
@@ -80,6 +82,7 @@ BY_SUBJECT = {
         product_elt_resume,
         response_validation,
         source_fallback,
+        source_comparison,
         read_payload_files,
         product_ingest,
         product_ingest_log,
@@ -166,6 +169,7 @@ BY_SUBJECT = {
         deal_assignments,
         deal_associations,
         account_groups,
+        company_dimension,
         company_summary,
     ],
     "Predictions": [

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from martwright import queries
-from tests.support.rows import at, by_key, deal, tuples, write_tables
+from tests.support.rows import at, by_key, deal, item, response, tuples, write_tables
 
 WON = {"is_closed": "true", "is_closed_won": "true"}
 LOST = {"is_closed": "true", "is_closed_lost": "true"}
@@ -101,3 +101,35 @@ def test_co_owners_share_a_deal_equally(run):
         ("owner", "8", False, 0.5),
         ("team", "9", False, 1),
     ]
+
+
+@pytest.mark.parametrize("latest", [2, 4])
+def test_deals_are_deleted_if_the_latest_generation_in_the_data_lacks_them(spark, tmp_path, latest):
+    generations = [("gone", latest - 1), ("live", latest - 1), ("live", latest)]
+    rows = [deal(deal_id, airbyte_generation_id=str(generation)) for deal_id, generation in generations]
+    assert tuples(queries.deleted_deals(spark, write_tables(tmp_path, raw_deals=rows)), "deal_id") == [("gone",)]
+
+
+def test_a_company_is_named_by_the_votes_of_its_primary_deals(spark, tmp_path):
+    # The company names are made up for the test.
+    votes = [("1", "Zed"), ("1", "Zed"), ("1", "Vex Ltd"), ("1", "VEX  ltd"), ("1", "vex ltd "), ("2", "Vex Ltd")]
+    rows = [deal(str(no), primary_company_id=key, company_name=name) for no, (key, name) in enumerate(votes)]
+    rows.append(deal("shared", company_ids_json='["2", 3, "2"]', company_name="", company_code="V"))
+    companies = queries.company_dimension(spark, write_tables(tmp_path, raw_deals=rows))
+    assert tuples(companies, *companies.columns) == [
+        ("1", "VEX  ltd", "vex ltd", None, 5, 5, 1),
+        ("2", "Vex Ltd", "vex ltd", "V", 2, 2, 1),
+        ("3", None, None, None, 1, 0, 0),
+    ]
+
+
+def test_sources_are_compared_only_where_both_answered(spark, tmp_path):
+    fallback = [item(2, category=" KITCHEN"), item(3, price=1, stock=4), item(4)]
+    responses = [response("both", [item(1), item(2), item(3)]), response("both", {"products": fallback}, rank=2)]
+    data = write_tables(tmp_path, product_responses=[*responses, response("one", [item(5)])])
+    assert by_key(queries.source_comparison(spark, data), "product_id", "outcome", "differing_fields") == {
+        1: ("only_primary", None),
+        2: ("same", None),
+        3: ("different", "product_price,rating_count"),
+        4: ("only_fallback", None),
+    }

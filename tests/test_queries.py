@@ -18,7 +18,7 @@ SIZE_AWARE = """
     monthly_mart_changed_months late_row_overrides duplicate_deals run_log_health run_log_outages
     deal_history deal_field_changes close_date_slippage deals_as_of stage_transitions stage_durations stage_funnel
     amount_bucket_summary owner_leaderboard neglected_open_deals account_groups company_summary
-    stream_latest_deals stream_deal_history stream_catalog_mart
+    raw_deals_compaction company_dimension stream_monthly_mart stream_deal_history stream_catalog_mart
 """.split()
 
 
