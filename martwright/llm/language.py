@@ -108,7 +108,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.3, text: str = "text") -> DataFrame:
+def keep_known_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.3, text: str = "text"
+) -> DataFrame:
     """The rows, unchanged, of which a language of the model explains at least ``min_score`` of the n-grams."""
     prediction = model.predict(text)
     return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))

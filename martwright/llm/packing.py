@@ -69,8 +69,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LE
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(length - F.col("n_tokens"))
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), missing.cast("int")))
     ids = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["ids"]))
-    boundaries = F.transform("pieces", lambda piece: piece.dropFields("ids"))
-    return sequences.select("sequence_id", "n_tokens", boundaries.alias("boundaries"), F.concat(ids, padding).alias("ids"))
+    boundaries = F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("boundaries")
+    return sequences.select("sequence_id", "n_tokens", boundaries, F.concat(ids, padding).alias("ids"))
 
 
 def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:

@@ -103,7 +103,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_EX
     return replace(model, coefficients=_calibrate(outcomes, sizes))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on, else 0) and ``toxic_clauses`` to every row.
 
     Only the text counts, all of it, and nothing is shuffled. A null text scores like an empty one. Repeated rows

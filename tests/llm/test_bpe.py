@@ -1,6 +1,6 @@
-import hashlib
 import itertools
 import random
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ def library_bytes(library: Tokenizer, texts: list[str]) -> list[bytes]:
 
 def test_the_sample_is_encoded_as_the_library_does_and_decodes_to_itself(spark, corpus, documents, library):
     expected = {
-        doc["doc_id"]: (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(doc["text"].encode()).hexdigest())
+        doc["doc_id"]: (len(ids) // 4, sha256(ids).hexdigest(), sha256(doc["text"].encode()).hexdigest())
         for doc, ids in zip(documents, library_bytes(library, [doc["text"] for doc in documents]))
     }
     assert by_key(token_round_trips(spark, corpus), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected
@@ -84,7 +84,7 @@ def test_the_lookahead_suffices_for_random_merge_lists_and_is_needed_for_a_chain
 def test_any_ids_decode_as_in_the_library_one_at_a_time(tokenizer, library):
     pick, decoder = random.Random(1), StreamDecoder(tokenizer)
     for _ in range(2_000):
-        ids = [pick.choice([pick.randrange(256), pick.randrange(94, 188), pick.randrange(50_250, 50_260)]) for _ in range(8)]
+        ids = [pick.choice(pick.choice([range(256), range(94, 188), range(50_250, 50_260)])) for _ in range(8)]
         text = "".join(decoder.feed(np.array([number])) for number in ids) + decoder.finish()
         assert text == library.decode(ids, skip_special_tokens=False)
 
@@ -92,7 +92,8 @@ def test_any_ids_decode_as_in_the_library_one_at_a_time(tokenizer, library):
 def test_the_column_functions_take_null_empty_repeated_and_very_long_texts(spark):
     path = tokenizer_file(BYTE_TOKENIZER)
     texts = [None, "", "same", "same", prose(1, 400_000)]
-    assert evaluate(spark, lambda text: decode(encode(text, path), path), texts, "string") == [text or "" for text in texts]
+    decoded = evaluate(spark, lambda text: decode(encode(text, path), path), texts, "string")
+    assert decoded == [text or "" for text in texts]
     assert evaluate(spark, lambda ids: decode(ids, path), [None], "binary") == [""]
     assert evaluate(spark, lambda text: encode(text, path), [], "string") == []
 

@@ -13,7 +13,7 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 
 def read_back(examples) -> dict[tuple, tuple[list[tuple], str]]:
-    rows = records(examples.select("conv_id", "example_no", read_turns("text").alias("turns"), trained_text().alias("loss")))
+    rows = records(examples.withColumns({"turns": read_turns("text"), "loss": trained_text()}))
     return {
         (row["conv_id"], row["example_no"]): ([(turn["role"], turn["text"]) for turn in row["turns"]], row["loss"])
         for row in rows

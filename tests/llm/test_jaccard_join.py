@@ -59,7 +59,7 @@ def test_exactly_one_row_of_each_class_stays_whatever_the_ids(spark):
     docs = table_of(spark, rows, "doc_id long, text string").withColumns(extras).select(*extras, "text", "doc_id")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id", "text") == [(None, four), rows[1], (3, two), (4, three), (5, five), (6, None), (7, None)]
+    assert tuples(kept, "doc_id", "text") == [(None, four), rows[1], (3, two), (4, three), *rows[-3:]]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -24,7 +24,8 @@ def recall(found, vectors: dict[int, list[float]], query_ids: range) -> float:
     rows = tuples(found, "query_id", "rank", "vec_id", "score")
     assert [row[:2] for row in rows] == [(query_id, rank) for query_id in query_ids for rank in range(1, 11)]
     assert rows == sorted(rows, key=lambda row: (row[0], row[3], row[2]))
-    assert [row[3] for row in rows] == pytest.approx([math.dist(vectors[row[0]], vectors[row[2]]) for row in rows], 1e-12)
+    for query_id, _, vec_id, score in rows:
+        assert score == pytest.approx(math.dist(vectors[query_id], vectors[vec_id]), rel=1e-12)
     truth = {(query_id, vec_id) for query_id in query_ids for vec_id in brute_force(vectors, query_id)}
     return len(truth & {(row[0], row[2]) for row in rows}) / len(truth)
 

@@ -44,7 +44,8 @@ def test_the_ids_are_those_of_the_library(name, kind):
 def test_every_id_of_the_sample_lies_in_exactly_one_piece(spark, corpus, documents):
     pieces = records(packed_pieces(spark, corpus))
     assert_gapless(pieces, 4_096)
-    expected = {doc["doc_id"]: [*ids, 2] for doc, ids in zip(documents, library_ids([doc["text"] for doc in documents]))}
+    texts = [doc["text"] for doc in documents]
+    expected = {doc["doc_id"]: [*ids, 2] for doc, ids in zip(documents, library_ids(texts))}
     covered = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         ids, start = expected[piece["doc_id"]], covered[piece["doc_id"]]

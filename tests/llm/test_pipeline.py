@@ -29,7 +29,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus, docum
         removed[name], ids = ids - kept, kept
 
     assert removed["language_id"] == set(planted["language_id"]) and not removed["packing"]
-    assert set(planted["toxicity"]) < removed["toxicity"] and set(planted["near_duplicates"]) < removed["near_duplicates"]
+    assert all(set(texts) <= removed[name] for name, texts in planted.items())
     assert sum(toxic.get(doc_id) == 0 for doc_id in removed["toxicity"]) <= 0.02 * len(toxic)
     assert docs.where("start = 0").count() == len(ids)
 

@@ -49,7 +49,8 @@ def test_the_cut_is_the_weighted_median_of_the_widest_dimension(spark, output):
 
 
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
-    rows = [(1, None, None, None), (2, "", "a", math.nan), (None, "é" * 500_000, "b", -math.inf), *[(3, "x", "a", -2.0)] * 2]
+    rows = [(1, None, None, None), (2, "", "a", math.nan), (None, "é" * 500_000, "b", -math.inf)]
+    rows += [(3, "x", "a", -2.0)] * 2
     docs = table_of(spark, rows, "doc_id long, text string, shard string, size double")
     manifest = assign_shards(docs, ["shard", "size"], shards=8)
     assert tuples(manifest, "doc_id", "size") == [(None, 1_000_016), (1, 16), (2, 16), (3, 17), (3, 17)]

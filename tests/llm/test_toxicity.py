@@ -77,7 +77,8 @@ def test_words_and_stems_are_learned_but_not_the_bystanders_in_a_much_copied_tex
     model = fit_toxicity(docs_of(spark, texts).withColumn("toxic", F.lit("clash")), table_of(spark, labels, LABELS))
 
     probes = [text(500, "snarg", "snarg"), text(501, "zorblyx", "zorblyz"), text(502, "bystander", "bystander")]
-    assert [score >= 0.3 for score in model.assess_texts(pa.array(probes)).field("score").to_pylist()] == [True, True, False]
+    scores = model.assess_texts(pa.array(probes)).field("score").to_pylist()
+    assert [score >= 0.3 for score in scores] == [True, True, False]
 
 
 def test_odd_texts_repeats_and_clashing_columns(spark):

@@ -63,7 +63,8 @@ def test_a_url_fetches_only_the_rules_filed_under_its_tokens():
 
 
 def test_rows_and_other_columns_pass_through_without_a_shuffle(spark):
-    pages = table_of(spark, [("http://a.org/", "old", 1, "kept")] * 2, "url string, host string, rule int, token string")
+    rows = [("http://a.org/", "old", 1, "kept")] * 2
+    pages = table_of(spark, rows, "url string, host string, rule int, token string")
     judged = judge_urls(pages, URL_RULES)
     assert tuples(judged, "host", "rule", "token") == [("a.org", "org/", "kept")] * 2
     assert "Exchange" not in plan_of(judged)
