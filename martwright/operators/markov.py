@@ -61,7 +61,8 @@ def _exits(chain: DataFrame, blocks: int, seed: int) -> DataFrame:
     ends = chain.selectExpr("stack(2, state, next_state, next_state, state) as (state, other)").dropna(subset="state")
     earliest = ends.groupBy("state").agg(F.min(F.when(F.isnotnull("other"), block("other"))).alias("earliest"))
     taken = materialize(earliest.where(F.isnull("earliest") | (F.col("earliest") >= block("state"))).select("state"))
-    own = chain.join(taken, "state").join(taken.selectExpr("state as next_state", "state as inside"), "next_state", "left")
+    inside = taken.selectExpr("state as next_state", "state as inside")
+    own = chain.join(taken, "state").join(inside, "next_state", "left")
     weights = materialize(own.groupBy("state", "inside").agg(F.sum("weight").alias("weight")))
 
     ways_out = own.where("inside is null and weight > 0").join(

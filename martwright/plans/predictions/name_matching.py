@@ -51,7 +51,8 @@ def _without_one_letter(names: DataFrame) -> DataFrame:
     exclusive or of the hashes of its letters with their places. Dropping a letter moves those after it one place
     up, so two running totals give all of a name's hashes in a single pass.
     """
-    letters = names.select("name_key", F.posexplode(F.array_append(F.split("letters", ""), "")).alias("place", "letter"))
+    each_and_none = F.array_append(F.split("letters", ""), "")
+    letters = names.select("name_key", F.posexplode(each_and_none).alias("place", "letter"))
     in_place, moved_up = (
         F.when(F.col("letter") != "", F.xxhash64(F.col("place") - shift, "letter")).otherwise(0) for shift in (0, 1)
     )

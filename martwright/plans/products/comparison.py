@@ -25,11 +25,9 @@ def compare_sources(responses: DataFrame) -> DataFrame:
 
     # All rows of one answer have the same load time, so staging keeps the one with the greatest details.
     details = F.struct(*PRODUCT_DETAILS)
-    sides = (
-        products.where("product_id is not null")
-        .groupBy("run_id", "product_id")
-        .agg(F.max(F.when(rank == PRIMARY, details)).alias("first"), F.max(F.when(rank == FALLBACK, details)).alias("second"))
-    )
+    staged = {name: F.max(F.when(rank == side, details)) for name, side in (("first", PRIMARY), ("second", FALLBACK))}
+    by_product = products.where("product_id is not null").groupBy("run_id", "product_id")
+    sides = by_product.agg(*(side.alias(name) for name, side in staged.items()))
     primary, fallback = F.col("first"), F.col("second")
     differing = F.concat_ws(",", *(F.when(~primary[name].eqNullSafe(fallback[name]), name) for name in PRODUCT_DETAILS))
     outcome = (

@@ -28,6 +28,8 @@ codes as (
 select
     company_id, company_name, name_key, company_code, linked_deals, primary_deals,
     greatest(count(name_key) over (partition by name_key) - 1, 0) as namesakes
-from (select company_id, count(*) as linked_deals, count(*) filter (is_primary) as primary_deals from links group by all)
+from (
+    select company_id, count(*) as linked_deals, count(*) filter (is_primary) as primary_deals from links group by all
+)
 left join names using (company_id)
 left join codes using (company_id)

@@ -82,7 +82,7 @@ def test_long_strings_full_of_escapes_are_read_whole(spark):
 
 def test_numbers_keep_their_own_characters_at_any_depth(spark):
     def values(text):
-        return F.transform(object_entries(text), lambda entry: F.array(value_kind(entry.value), value_text(entry.value)))
+        return F.transform(object_entries(text), lambda each: F.array(value_kind(each.value), value_text(each.value)))
 
     nested = '[10,-0,"\\",1.50",{"1.0":1e400},true]'
     (found,) = evaluate(spark, values, [f'{{"a":1.50,"b":{nested},"c":"x:1.50"}}'], "string")

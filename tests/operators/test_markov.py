@@ -30,7 +30,8 @@ def test_chances_follow_loops_and_are_zero_in_dead_ends(spark, block_states):
 
 def test_a_rarely_left_loop_among_over_a_thousand_states_is_solved_exactly(spark):
     random, count = np.random.default_rng(1), 1_200
-    targets, goals = (np.arange(count)[:, None] + random.integers(-5, 6, (count, 2))) % count, random.integers(2, size=count)
+    targets = (np.arange(count)[:, None] + random.integers(-5, 6, (count, 2))) % count
+    goals = random.integers(2, size=count)
     moves = [(str(state), str(target), 1, 0) for state in range(count) for target in targets[state]]
     moves += [(str(state), None, 1, int(goal)) for state, goal in enumerate(goals)]
     shares = np.zeros((count, count))

@@ -146,6 +146,7 @@ def test_a_thousand_categories_are_told_apart_by_the_same_terms_as_a_few(spark,
     rows = [product(number, "2026-01-01", title=title(number), category=str(number)) for number in range(1_000)]
     rows += [product(-number, title=title(number), category=None) for number in range(1, 1_000, 50)]
     scored = queries.product_category_model(spark, write_tables(tmp_path / "data", raw_products=rows), output)
-    assert by_key(scored, "product_id", "predicted_category") == {-number: str(number) for number in range(1, 1_000, 50)}
+    predicted = by_key(scored, "product_id", "predicted_category")
+    assert predicted == {-number: str(number) for number in range(1, 1_000, 50)}
     weights = spark.read.parquet(f"{output}/product_category_model/*/model/weights")
     assert weights.groupBy().max("term").first()[0] > 0.99 * categories.HASHED_TERMS

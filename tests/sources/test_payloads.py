@@ -64,6 +64,7 @@ def test_an_unreadable_field_costs_only_itself(spark):
 
 def test_numbers_in_text_fields_keep_their_own_characters(spark):
     texts = ["1.50", "1e3", "1e400", "12345678901234567890.123", '{"size":[2.50,"1.50"]}']
-    rows = [response("run", f'[{{"id":7,"title": {text},"image":{text},"price":1.50}}]') for text in texts]
-    rows += [response("run", f'{{"products":[{{"id":7,"title":{text},"thumbnail":{text},"price":15e-1}}]}}', 2) for text in texts]
+    lists = [f'[{{"id":7,"title": {text},"image":{text},"thumbnail":{text},"price":15.0e-1}}]' for text in texts]
+    rows = [response("run", products) for products in lists]
+    rows += [response("run", f'{{"products":{products}}}', rank=2) for products in lists]
     assert unpacked(spark, rows, "id", "title", "image", "price") == [(7, text, text, 1.5) for text in texts] * 2
