@@ -2,33 +2,25 @@
 
 1. One scan signs every text, and equal texts collapse into one with a number of copies.
 2. The labels are range-sorted into the tries of an LSH forest, and each leaf is matched in a node (``lsh_forest``).
-3. A crowded node is cut into blocks, and each pair of its blocks is a tile, so the work of a task is bounded.
-4. Sketches screen each tile. Only texts that may have a partner there are fetched, and compared exactly.
-5. Each pair is judged once, by the first tree that matches it. Tiles emit link counts and spanning edges, never
-   pairs, and the classes are the connected components of those edges.
+3. The texts of each node are screened and compared exactly, in tiles of bounded size (``tiles``).
+4. Tiles emit link counts and spanning edges, never pairs. The classes are the connected components of those edges.
 
 Words are lower-cased and split at white space, and texts are read whole. A text with fewer words than a shingle,
 even none, is a single shingle. A null text is similar to nothing.
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martwright.llm.lsh_forest import SYMBOL_BYTES, Forest
-from martwright.llm.tasks import map_texts, slices, text_or_empty
+from martwright.llm.tasks import map_texts, text_or_empty
+from martwright.llm.tiles import find_links
 from martwright.operators.components import connected_components
 from martwright.operators.joins import MAX_BROADCAST_KEYS, join_null_safe, lookup, narrow_to_batch
 from martwright.workspace import materialize, materialize_result
 
-# A block of a node has about this many texts or this many shingles, whichever is less.
-BLOCK_TEXTS = 1_024
-BLOCK_SHINGLES = 400_000
-
 # Rows that agree in these are repeats of one document.
 _IDENTITY = ["doc_id", "digest"]
 
@@ -88,10 +80,9 @@ def _classify(docs: DataFrame, forest: Forest) -> DataFrame:
     texts = materialize(texts.select("digest", "has_text", "copies", "first_row", "signature.*"))
 
     matched = materialize(_match_leaves(texts.where("has_text"), forest))
-    members = _tile_members(matched, texts, forest.trees)
-    screened = materialize(_map_tiles(members, forest.screen, "sketch", members.drop("size", "sketch").schema))
-    verified = _map_tiles(_with_texts(screened, docs), forest.verify, "text", "digest binary, root binary, links long")
-    rows = lookup(signed.select(_IDENTITY), materialize(_classes(texts, materialize(verified))), ["digest"])
+    distinct = texts.select("digest", "first_row.doc_id", "copies", "size", "sketch")
+    links = materialize(find_links(matched, distinct, partial(_with_texts, docs=docs), forest))
+    rows = lookup(signed.select(_IDENTITY), materialize(_classes(texts, links)), ["digest"])
     leads = "doc_id <=> leader.doc_id and digest = leader.digest as leads"
     return rows.selectExpr(*_IDENTITY, "leader.doc_id as class_id", "n_links", leads)
 
@@ -107,70 +98,19 @@ def _match_leaves(texts: DataFrame, forest: Forest) -> DataFrame:
     return tries.mapInArrow(lambda batches: map(forest.match, batches), schema)
 
 
-def _tile_members(matched: DataFrame, texts: DataFrame, trees: int) -> DataFrame:
-    """One row per text and tile. A text goes to each tile that pairs its block with a block of the same node."""
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES))
-    crowded = materialize(matched.groupBy("node").agg(blocks.alias("blocks")).where("blocks > 1"))
-    place = F.struct("tree", "node", F.coalesce("blocks", F.lit(1)).alias("blocks"))
-    places = lookup(matched, crowded, ["node"], "left").groupBy("digest").agg(F.collect_list(place).alias("places"))
-
-    node_in = F.map_from_arrays("places.tree", "places.node")
-    nodes = F.array(*(F.coalesce(F.try_element_at(node_in, F.lit(tree)), F.lit(0)) for tree in range(trees)))
-    carried = ["digest", "doc_id", "copies", "size", "sketch"]
-    own, other = F.pmod(F.xxhash64("digest"), "blocks"), F.col("other")
-    return (
-        places.join(texts.withColumn("doc_id", F.col("first_row.doc_id")), "digest")
-        .select(*carried, nodes.alias("nodes"), "places")
-        .select(*carried, "nodes", F.inline("places"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("node", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-            "tree",
-            "nodes",
-            *carried,
-        )
-    )
-
-
 def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch each member's text from the first row that has it. Joining on the id too spreads the copies out."""
     key = F.xxhash64(*_IDENTITY).alias("row_key")
-    wanted = members.select("doc_id").distinct()
-    candidates = narrow_to_batch(docs.drop("digest"), wanted, ["doc_id"]).withColumn("digest", _digest())
+    candidates = narrow_to_batch(docs.drop("digest"), members, ["doc_id"]).withColumn("digest", _digest())
     texts = candidates.select(key, "digest", text_or_empty("text").alias("text")).dropDuplicates(["row_key", "digest"])
     return members.select("*", key).join(texts, ["row_key", "digest"]).drop("row_key", "doc_id")
 
 
-def _map_tiles(
-    members: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], bulk: str, schema: StructType | str
-) -> DataFrame:
-    """Apply ``compute`` to batches of whole tiles. Most tiles have two rows, too few for a Python call each."""
-    in_order = members.repartition("tile").sortWithinPartitions("tile", "side", "digest")
-    return in_order.mapInArrow(lambda batches: map(compute, _whole_tiles(batches, bulk)), schema)
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch], bulk: str) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew, between tiles and by the size of their ``bulk`` column."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
-        for span in slices(batch[bulk]):
-            rows = batch[span]
-            tiles = rows["tile"].to_numpy()
-            last_start = np.searchsorted(tiles, tiles[-1])
-            if last_start or (unfinished and unfinished[0]["tile"][0].as_py() != tiles[0]):
-                yield pa.concat_batches([*unfinished, rows[:last_start]])
-                unfinished = []
-            unfinished.append(rows[last_start:])
-    if unfinished:
-        yield pa.concat_batches(unfinished)
-
-
-def _classes(texts: DataFrame, verified: DataFrame) -> DataFrame:
+def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """The ``leader`` and ``n_links`` of each distinct text."""
-    components = connected_components(verified.select("digest", "root")).toDF("digest", "component")
-    links = verified.groupBy("digest").agg(F.sum("links").alias("links"))
-    linked = materialize(texts.select("digest", "first_row").join(links, "digest").join(components, "digest"))
+    components = connected_components(links.select("digest", "root")).toDF("digest", "component")
+    totals = links.groupBy("digest").agg(F.sum("links").alias("links"))
+    linked = materialize(texts.select("digest", "first_row").join(totals, "digest").join(components, "digest"))
     leaders = linked.groupBy("component").agg(F.min("first_row").alias("leader"))
     led = lookup(linked, leaders, ["component"]).select("digest", "leader", "links")
     return texts.join(led, "digest", "left").select(

@@ -17,6 +17,7 @@ from itertools import accumulate, cycle, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from martwright.llm.arrays import Ragged, binary_to_matrix, bounds_of, hash_strings, matrix_to_binary, mix, split_words
 
@@ -29,6 +30,7 @@ SPARSE_DEPTH, SPARSE_LEAVES = 2, 8
 _CACHED_SHINGLES = 1 << 16
 _MATRIX_COLUMNS = 2_048
 _SKETCHED_PAIRS = 1 << 15
+_ROUNDING = 1e-12
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -127,6 +129,25 @@ class Forest:
         matched = leaves.drop_columns("label").append_column("node", pa.array(nodes.view(np.int64)))
         return matched.filter(node_leaves > 1)
 
+    def find_cores(self, members: pa.RecordBatch) -> pa.RecordBatch:
+        """Of whole tiles, the members that lie within the ``core`` of their tile's consensus.
+
+        The consensus is the set of shingles that most members have. Let a text stray from it by the shingles that it
+        lacks, plus the threshold times those that it adds. Two texts are linked if together they stray by no more
+        than (1 - threshold) times its size, so all that stray by less than half of that are linked with each other.
+        """
+        shingles, cores = self.shingles(members["text"]), np.zeros(len(members), np.uint64)
+        for start, stop in pairwise(run_bounds(members["tile"].to_numpy())):
+            sets = shingles.take(np.arange(start, stop))
+            distinct, places, uses = np.unique(sets.values, return_inverse=True, return_counts=True)
+            is_usual = 2 * uses > stop - start
+            consensus, shared = distinct[is_usual], Ragged(is_usual[places], sets.bounds).sums()
+            straying = len(consensus) - shared + self.threshold * (sets.lengths - shared)
+            is_close = 2 * straying < (1 - self.threshold - _ROUNDING) * len(consensus)
+            cores[start:stop][is_close] = xxh3_64_intdigest(consensus.tobytes())
+        found = members.select(["digest", "copies"]).append_column("core", pa.array(cores.view(np.int64)))
+        return found.filter(cores > 0)
+
     def screen(self, members: pa.RecordBatch) -> pa.RecordBatch:
         """Of whole tiles, the members whose size and sketch leave them a possible partner there."""
         sizes, sketches = members["size"].to_numpy(), binary_to_matrix(members["sketch"], np.uint8)
@@ -145,8 +166,7 @@ class Forest:
         shingles, copies = self.shingles(members["text"]), members["copies"].to_numpy()
         links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
         for tile, (one, other) in _candidates(members):
-            bounds = shingles.bounds[tile.start : tile.stop + 1]
-            sets = Ragged(shingles.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+            sets = shingles.take(np.arange(tile.start, tile.stop))
             shared = _intersections(sets, one, other)
             is_link = shared / (sets.lengths[one] + sets.lengths[other] - shared) >= self.threshold
             one, other = one[is_link], other[is_link]
@@ -163,15 +183,16 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
 
 
 def _candidates(members: pa.RecordBatch) -> Iterator[tuple[slice, Pairs]]:
-    """Each tile's rows, and the pairs of them that it has to judge: those that no earlier tree has matched.
+    """Each tile's rows, and the pairs of them that it has to judge: those not met in a core or earlier tree.
 
-    A tile pairs side 1 with side 2, or the rows of side 0 with each other. In ``nodes``, 0 stands for no node.
+    A tile pairs side 1 with side 2, or the rows of side 0 with each other. ``nodes`` holds a text's core and then
+    its node in each tree, with 0 for none.
     """
     trees, sides = members["tree"].to_numpy(), members["side"].to_numpy()
     nodes = members["nodes"].flatten().to_numpy().reshape(len(members), -1)
     for start, stop in pairwise(run_bounds(members["tile"].to_numpy()).tolist()):
         left, right = np.flatnonzero(sides[start:stop] != 2), np.flatnonzero(sides[start:stop] != 1)
-        earlier = nodes[start:stop, : trees[start]].T
+        earlier = nodes[start:stop, : trees[start] + 1].T
         met_before = (np.where(earlier == 0, 1, earlier)[:, left, None] == earlier[:, None, right]).any(axis=0)
         one, other = np.nonzero((left[:, None] < right) & ~met_before)
         if len(one):

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm import jaccard_join
+from martwright.llm import jaccard_join, tiles
 from martwright.llm.arrays import binary_to_matrix, matrix_to_binary
 from martwright.llm.jaccard_join import drop_near_duplicates, similar_documents
 from martwright.llm.lsh_forest import Forest
@@ -33,7 +33,7 @@ def test_the_sample_has_the_classes_and_links_of_all_pairs(spark, corpus, docume
 
 
 def test_crowds_chains_and_odd_texts_on_the_paths_for_huge_tables(spark, huge, settings, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", 20)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     base, passage, chain, long = prose(1, 100), prose(2, 60), prose(3, 300).split(), prose(4, 60_000)
@@ -51,6 +51,21 @@ def test_crowds_chains_and_odd_texts_on_the_paths_for_huge_tables(spark, huge, s
     assert (found[texts.index("a b c d e f g h")][1], found[texts.index("j k l m n o p")][1]) == (1, 0)
 
 
+def test_a_huge_family_of_near_copies_is_linked_without_pairing_its_blocks(spark, monkeypatch):
+    fetched, with_texts = [], jaccard_join._with_texts
+
+    def counting(members, docs):
+        fetched.append(members.count())
+        return with_texts(members, docs)
+
+    monkeypatch.setattr(jaccard_join, "_with_texts", counting)
+    family = spark.range(20_000).select(F.col("id").alias("doc_id"), F.format_string(f"{prose(1, 60)} %d", "id"))
+    classes = similar_documents(family.toDF("doc_id", "text")).groupBy("class_id", "n_links").count()
+    assert tuples(classes, *classes.columns) == [(0, 19_999, 20_000)]
+    # Pairing the family's 20 blocks would fetch each text at least 20 times.
+    assert sum(fetched) < 5 * 20_000
+
+
 def test_exactly_one_row_of_each_class_stays_whatever_the_ids(spark):
     one, two, three, four, five = (prose(seed, 100) for seed in range(5))
     rows = [(2, one), (1, with_edits(one, 1, 1)), (None, one), (3, two), (3, two), (4, two), (4, three)]
