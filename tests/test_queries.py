@@ -86,3 +86,9 @@ def test_every_query_is_documented_and_needs_only_a_session_and_a_folder():
         parameters = inspect.signature(query).parameters.values()
         assert [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"], name
         assert query.__doc__ and f"| `{name}`" in guide, name
+
+
+def test_every_column_of_the_marts_is_explained(spark, empty_data):
+    dictionary = (Path(__file__).parents[1] / "docs" / "marts.md").read_text(encoding="utf-8")
+    for mart in ("sales_mart", "monthly_mart", "catalog_mart"):
+        assert [column for column in QUERIES[mart](spark, empty_data).columns if f"`{column}`" not in dictionary] == []
