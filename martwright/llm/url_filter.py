@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.tasks import share, text_or_empty
+from martwright.operators.joins import broadcast_if_small, lookup
 
 ALLOW, BLOCK = "allow", "block"
-# The index of this many rules takes under 200 MB in a Python worker.
-MAX_RULES = 500_000
+# The index of this many rules takes some tens of megabytes in a Python worker. A longer list is joined instead.
+MAX_BROADCAST_RULES = 200_000
 
 _TOKEN = re.compile("[A-Za-z0-9]+")
 # Rules without a whole token are filed under this one, which every URL looks up.
@@ -51,15 +52,19 @@ class UrlRule:
         return {fragment for fragment in fragments if "*" not in fragment}
 
     def fits(self, host: str, path: str) -> bool:
-        return self._expression.match(host + path) is not None
+        return self._compiled.match(host + path) is not None
 
     @cached_property
-    def _expression(self) -> re.Pattern:
+    def _compiled(self) -> re.Pattern:
+        return re.compile(self.expression())
+
+    def expression(self) -> str:
+        """A regular expression over a host and path, which Python and Spark read alike."""
         host = "[^/]*".join(map(re.escape, self.host.split("*")))
         start, *later = map(re.escape, self.path.split("*"))
         # The first place of each literal is as good as any, so atomic groups rule out runaway backtracking.
         path = start + "".join(f"(?>.*?{literal})" for literal in later)
-        return re.compile(rf"(?:[^/]*\.)?{host}(?![^/]){path}", re.DOTALL)
+        return rf"(?s)^(?:[^/]*\.)?{host}(?![^/]){path}"
 
 
 class RuleIndex:
@@ -71,13 +76,13 @@ class RuleIndex:
         def rarity(token: str) -> tuple[int, int, str]:
             return urls_with_token.get(token, 0), rules_with_token[token], token
 
-        self._filed: dict[str, list[UrlRule]] = defaultdict(list)
+        self.filed: dict[str, list[UrlRule]] = defaultdict(list)
         for rule in rules:
-            self._filed[min(rule.tokens(), key=rarity, default=_ANY_TOKEN)].append(rule)
+            self.filed[min(rule.tokens(), key=rarity, default=_ANY_TOKEN)].append(rule)
 
     def candidates(self, host: str, path: str) -> list[UrlRule]:
         tokens = {_ANY_TOKEN, *_TOKEN.findall(host + path)}
-        return [rule for token in tokens for rule in self._filed.get(token, ())]
+        return [rule for token in tokens for rule in self.filed.get(token, ())]
 
     def winner(self, host: str, path: str) -> UrlRule | None:
         fitting = (rule for rule in self.candidates(host, path) if rule.fits(host, path))
@@ -91,35 +96,58 @@ def host_and_path(url: Column | str) -> dict[str, Column]:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", default: str = ALLOW) -> DataFrame:
-    """Add ``host``, ``path``, the winning ``rule`` and the ``verdict`` to every row, without shuffling the rows.
+    """Add ``host``, ``path``, the winning ``rule`` and the ``verdict`` to every row.
 
     The longest fitting pattern wins; among equally long ones a block does, and then the last in the alphabet. With
     no fitting rule, ``rule`` is null and the verdict is ``default``. A null URL, or one without ``://``, has an
     empty host and path. A port or user name is part of the host. URLs of any length are read whole, repeated
-    rows stay repeated, an empty table stays empty, and columns with the four names are replaced.
+    rows stay repeated, an empty table stays empty, and columns with the four names are replaced. Up to
+    ``MAX_BROADCAST_RULES`` rules are brought to the rows, which are then not shuffled.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"{len(rules)} rules are too many to broadcast; the limit is {MAX_RULES}")
-    located = pages.withColumns(host_and_path(url))
-    index = share(pages.sparkSession, RuleIndex(rules, _count_tokens(located, rules)))
+    located = pages.withColumns(host_and_path(url)).drop("rule", "verdict")
+    index = RuleIndex(rules, _count_tokens(located, rules))
+    judge = _judge_in_place if len(rules) <= MAX_BROADCAST_RULES else _judge_by_join
+    return judge(located, index, default)
+
+
+def _judge_in_place(located: DataFrame, index: RuleIndex, default: str) -> DataFrame:
+    shared = share(located.sparkSession, index)
 
     @F.arrow_udf("rule string, verdict string")
     def apply_rules(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        winners = map(index.value.winner, hosts.to_pylist(), paths.to_pylist())
+        winners = map(shared.value.winner, hosts.to_pylist(), paths.to_pylist())
         return pa.array([(rule.pattern, rule.verdict) if rule else (None, default) for rule in winners], _RULING)
 
     ruling = apply_rules("host", "path")
     return located.withColumns({"rule": ruling["rule"], "verdict": ruling["verdict"]})
 
 
+def _judge_by_join(located: DataFrame, index: RuleIndex, default: str) -> DataFrame:
+    entries = [
+        {"token": token, "rule": rule.pattern, "verdict": rule.verdict, "expression": rule.expression()}
+        for token, rules in index.filed.items()
+        for rule in rules
+    ]
+    strongest = F.max(F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict"))
+    rulings = (
+        located.select("host", "path")
+        .distinct()
+        .withColumn("token", F.explode(F.array_append(_url_tokens(), _ANY_TOKEN)))
+        .join(located.sparkSession.createDataFrame(pa.Table.from_pylist(entries)), "token")
+        .where(F.regexp_like(F.concat("host", "path"), "expression"))
+        .groupBy("host", "path")
+        .agg(strongest["rule"].alias("rule"), strongest["verdict"].alias("verdict"))
+    )
+    return lookup(located, rulings, ["host", "path"], "left").fillna({"verdict": default})
+
+
+def _url_tokens() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(_TOKEN.pattern), 0))
+
+
 def _count_tokens(located: DataFrame, rules: Sequence[UrlRule]) -> dict[str, int]:
     """In how many of all URLs each token of the rules occurs."""
-    wanted = pa.table({"token": pa.array(sorted({token for rule in rules for token in rule.tokens()}), pa.string())})
-    tokens = F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(_TOKEN.pattern), 0))
-    counts = (
-        located.select(F.explode(tokens).alias("token"))
-        .join(F.broadcast(located.sparkSession.createDataFrame(wanted)), "token", "left_semi")
-        .groupBy("token")
-        .count()
-    )
-    return dict(counts.collect())
+    tokens = pa.array(sorted({token for rule in rules for token in rule.tokens()}), pa.string())
+    wanted = broadcast_if_small(located.sparkSession.createDataFrame(pa.table({"token": tokens})))
+    counts = located.select(F.explode(_url_tokens()).alias("token")).groupBy("token").count()
+    return dict(counts.join(wanted, "token", "left_semi").collect())

@@ -75,15 +75,11 @@ def test_without_anything_to_find_the_result_is_empty(spark, indexed, asked):
     assert found.count() == 0
 
 
-def test_the_first_block_abandons_far_candidates_and_spares_near_ones():
-    random = np.random.default_rng(1)
-    offsets = random.normal(size=(2_000, 64))
-    offsets *= np.repeat([1.0, 3.0], 1_000)[:, None] / np.linalg.norm(offsets, axis=1, keepdims=True)
-    # Nothing lies beyond the first block, so whatever is abandoned is abandoned there.
-    offsets[:, 16:] = 0
-    query, candidates = as_vectors(np.zeros((1, 64))), as_vectors(offsets)
-    _, rows = survivors(query, np.array([1.0]), candidates, np.zeros(2_000, int), np.arange(2_000))
-    assert (rows < 1_000).sum() >= 995 and (rows >= 1_000).sum() <= 5
+def test_a_candidate_is_abandoned_on_the_evidence_of_its_first_block():
+    # Both lie at 0.9, but the first block of the second makes it look twice as far.
+    candidates = as_vectors(np.array([[0.9 / 8] * 64, [0.9 / 4] * 16 + [0] * 48]))
+    _, rows = survivors(as_vectors(np.zeros((1, 64))), np.array([1.0]), candidates, np.array([0, 0]), np.array([0, 1]))
+    assert rows.tolist() == [0]
 
 
 def test_a_scan_loses_next_to_nothing():

@@ -15,6 +15,12 @@ from tests.support.rows import by_key, table_of, tuples
 from tests.support.sql import assert_same_rows
 
 
+@pytest.fixture(params=["broadcast", "joined"])
+def either_route(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(url_filter, "MAX_BROADCAST_RULES", 0)
+
+
 def assert_matches_its_definition(spark, folder) -> None:
     with duckdb.connect() as connection:
         connection.execute(f"create view pages as select * from '{folder}/pages.parquet'")
@@ -25,7 +31,7 @@ def test_the_index_agrees_with_trying_every_rule_on_the_sample(spark, corpus):
     assert_matches_its_definition(spark, corpus)
 
 
-def test_the_index_agrees_with_trying_every_rule_on_odd_urls(spark, tmp_path):
+def test_the_index_agrees_with_trying_every_rule_on_odd_urls(spark, tmp_path, either_route):
     schemes = ["http://", "://", "", "a://b://"]
     hosts = ["", "org", ".org", "A.Example.ORG", "xexample.org", "example.org:80", "example.org.", "É.com", "telecom"]
     paths = ["", "/", "/es", "/es/\n", "/ES/", "/en/1", "/en/10?x", "/x/es/", "?/es/", "#/de/", "/de/" + "x" * 100_000]
@@ -34,7 +40,7 @@ def test_the_index_agrees_with_trying_every_rule_on_odd_urls(spark, tmp_path):
     assert_matches_its_definition(spark, tmp_path)
 
 
-def test_wildcards_ties_and_the_default(spark):
+def test_wildcards_ties_and_the_default(spark, either_route):
     rules = [
         UrlRule(BLOCK, "ads*.test"),
         UrlRule(BLOCK, "*", "/*track*.gif"),
@@ -71,10 +77,7 @@ def test_rows_and_other_columns_pass_through_without_a_shuffle(spark):
     assert judge_urls(pages.limit(0), []).count() == 0
 
 
-def test_unusable_rule_lists_are_refused(spark, monkeypatch):
-    for fields in [("deny", "org"), (BLOCK, "Example.org"), (BLOCK, ""), (BLOCK, "org", "es")]:
-        with pytest.raises(ValueError):
-            UrlRule(*fields)
-    monkeypatch.setattr(url_filter, "MAX_RULES", 2)
-    with pytest.raises(ValueError, match="too many"):
-        judge_urls(table_of(spark, [], "url string"), URL_RULES)
+@pytest.mark.parametrize("fields", [("deny", "org"), (BLOCK, "Example.org"), (BLOCK, ""), (BLOCK, "org", "es")])
+def test_unusable_rules_are_refused(fields):
+    with pytest.raises(ValueError):
+        UrlRule(*fields)
