@@ -18,11 +18,13 @@ from martwright.llm.lsh_forest import SYMBOL_BYTES, Forest
 from martwright.llm.tasks import map_texts, text_or_empty
 from martwright.llm.tiles import find_links
 from martwright.operators.components import connected_components
-from martwright.operators.joins import MAX_BROADCAST_KEYS, join_null_safe, lookup, narrow_to_batch
+from martwright.operators.joins import MAX_BROADCAST_KEYS, join_null_safe, lookup
 from martwright.workspace import materialize, materialize_result
 
 # Rows that agree in these are repeats of one document.
 _IDENTITY = ["doc_id", "digest"]
+# A set of ids is broadcast as a bitmap of at most this many 64-bit words.
+_BITMAP_WORDS = 1 << 20
 
 
 def similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -62,9 +64,16 @@ def _digest() -> Column:
     return F.unhex(F.coalesce(F.substring(of_text, 1, 32), F.substring(of_id, 1, 30)))
 
 
+def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare a later shuffle the texts whose id is not ``wanted``. Some may stay; none that is wanted is lost."""
+    word, bit = F.pmod(F.xxhash64("doc_id"), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, pmod(hash(doc_id), 64))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """One of ``rows`` for each identity in ``wanted``. Repeats are merged before they are shuffled."""
-    narrowed = narrow_to_batch(rows, wanted, ["doc_id"]).dropDuplicates(_IDENTITY)
+    narrowed = _narrowed(rows, wanted).dropDuplicates(_IDENTITY)
     return join_null_safe(narrowed, wanted, _IDENTITY, "left_semi")
 
 
@@ -101,7 +110,7 @@ def _match_leaves(texts: DataFrame, forest: Forest) -> DataFrame:
 def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch each member's text from the first row that has it. Joining on the id too spreads the copies out."""
     key = F.xxhash64(*_IDENTITY).alias("row_key")
-    candidates = narrow_to_batch(docs.drop("digest"), members, ["doc_id"]).withColumn("digest", _digest())
+    candidates = _narrowed(docs.drop("digest"), members).withColumn("digest", _digest())
     texts = candidates.select(key, "digest", text_or_empty("text").alias("text")).dropDuplicates(["row_key", "digest"])
     return members.select("*", key).join(texts, ["row_key", "digest"]).drop("row_key", "doc_id")
 
