@@ -12,6 +12,8 @@ from martwright.llm.arrays import Ragged, bounds_of, split_words
 from martwright.llm.merges import ID_TYPE, MergeTable, byte_alphabet, merge_pairs
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+# Bulk merging takes a pass per merge of its longest word, so the library is faster beyond this many bytes.
+_LONGEST_BULK_WORD = 100
 # The steps of a tokenizer that lowers its text, drops white space and merges within runs of letters.
 _WORD_STEPS = [
     {"type": "NFC"},
@@ -89,7 +91,7 @@ def _heads_and_tails(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     cuts = data.bounds[1:] - tail_bytes
     # A character beyond ASCII may be another letter, or an accent on the last one.
     may_go_on = (tail_bytes > 0) & (np.append(data.values, np.uint8(0))[cuts] >= 0x80)
-    cuts[may_go_on] = data.bounds[:-1][may_go_on]
+    cuts = np.where(may_go_on | (data.lengths > _LONGEST_BULK_WORD), data.bounds[:-1], cuts)
     halves = Ragged(data.values, np.append(0, np.column_stack([cuts, data.bounds[1:]]))).to_binary().view(pa.string())
     first_halves = 2 * np.arange(len(words))
     return pc.utf8_lower(halves.take(first_halves)), halves.take(first_halves + 1)
