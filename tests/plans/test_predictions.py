@@ -43,9 +43,9 @@ def squared_errors(scores: pd.Series, label: pd.Series, group: pd.Series, is_tra
     return [((guess - label[~is_training]) ** 2).mean() for guess in (scores, guesses)]
 
 
-def reported_errors(output: str) -> list[float]:
+def reported_errors(output: str, load=lambda path: PipelineModel.load(path).stages) -> list[float]:
     (report,) = Path(output).glob("*/*/quality.json")
-    assert PipelineModel.load(str(report.parent / "model")).stages
+    assert load(str(report.parent / "model"))
     quality = json.loads(report.read_text())
     return [quality["model"], quality["baseline"]]
 
@@ -83,7 +83,8 @@ def test_the_category_model_is_right_far_more_often_than_the_commonest_category(
     guesses = (held_out.predicted_category, max(training, key=training.get))
     model, baseline = ((held_out.product_category != guess).mean() for guess in guesses)
     assert model < 0.3 < 0.7 < baseline
-    assert reported_errors(output) == pytest.approx([model, baseline])
+    reported = reported_errors(output, load=lambda path: spark.read.parquet(f"{path}/weights").count())
+    assert reported == pytest.approx([model, baseline])
 
 
 def test_later_versions_of_a_scored_deal_have_no_say(spark, tmp_path):
