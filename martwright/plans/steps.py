@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from martwright.operators.data_tests import Findings
 from martwright.sources.files import Folder
+from martwright.workspace import short_lived_results
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,9 @@ class Journal:
             record = self.folder.read_json(entry)
             value = record["total_value"] and Decimal(record["total_value"])
             return Outcome(record["status"], record["row_count"], value, tuple(record["problems"]))
-        outcome = self._run_with_retry(step)
+        # A step that may be resumed hands on its work through tables, so its scratch results can go.
+        with short_lived_results():
+            outcome = self._run_with_retry(step)
         if outcome.succeeded:
             self.folder.create_json(entry, asdict(outcome))
         return outcome

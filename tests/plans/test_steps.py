@@ -1,9 +1,12 @@
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from martwright.plans.steps import Journal, Outcome, Step, run_steps
+from martwright.workspace import materialize
 
 PASS, WARN, FAIL = Outcome("pass", 3, Decimal("0.000000001")), Outcome("warn"), Outcome.of(["broken"])
 
@@ -47,3 +50,14 @@ def test_a_step_that_fails_twice_is_run_again_by_the_next_start(spark, output):
 def test_stopping_at_an_unknown_step_is_refused():
     with pytest.raises(ValueError, match="no step"):
         run_steps([Step("only", action())], until="other")
+
+
+def test_a_finished_step_leaves_no_scratch_results(spark, output):
+    files = []
+
+    def step() -> Outcome:
+        files.extend(materialize(spark.range(1)).inputFiles())
+        return PASS
+
+    Journal(spark, output).run(Step("scratching", step))
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
