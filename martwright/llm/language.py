@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import Ragged, bounds_of, mix, split_words
-from martwright.llm.tasks import map_texts, reach_workers, slices, text_or_empty
+from martwright.llm.tasks import map_texts, prepare_workers, slices, text_or_empty
 from martwright.workspace import materialize, short_lived_results
 
 UNDETERMINED = "und"
@@ -32,6 +32,7 @@ ROW_BITS = 20
 FILTER_ROWS = 1 << ROW_BITS
 # An n-gram's rows are three separate fields of its 64-bit hash.
 _FIELD_SHIFTS = (0, ROW_BITS, 2 * ROW_BITS)
+_HELD_COUNTS = 500_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Build the filters from the n-gram counts of all rows. Rows without a language or a letter teach nothing."""
-    reach_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(F.col(lang).alias("lang"), text_or_empty(text).alias("text")).dropna(subset="lang")
     partial_counts = labelled.mapInArrow(_count_grams, "lang string, gram long, uses long")
     with short_lived_results():
@@ -139,23 +140,31 @@ def _gram_hashes(words: pa.Array) -> Ragged:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The uses of each n-gram by language, summed over each batch."""
+    """The uses of each n-gram by language, summed within the task until it holds too many counts."""
+    held: dict[str, pa.Table] = {}
 
-    def summed(counts: pa.Table) -> pa.Table:
-        totals = counts.group_by("gram", use_threads=False).aggregate([("uses", "sum")])
-        return pa.table({"gram": totals["gram"], "uses": totals["uses_sum"]})
-
-    def count(texts: pa.Array) -> pa.Table:
+    def add(language: str, texts: pa.Array) -> None:
         distinct, words = split_words(pc.utf8_lower(texts))
         grams = _gram_hashes(distinct)
         uses = np.repeat(np.bincount(words.values, minlength=len(distinct)), grams.lengths)
-        return summed(pa.table({"gram": grams.values.view(np.int64), "uses": uses}))
+        counts = pa.table({"gram": grams.values.view(np.int64), "uses": uses})
+        both = pa.concat_tables([held.get(language, counts[:0]), counts])
+        totals = both.group_by("gram", use_threads=False).aggregate([("uses", "sum")])
+        held[language] = pa.table({"gram": totals["gram"], "uses": totals["uses_sum"]})
+
+    def release() -> Iterator[pa.RecordBatch]:
+        while held:
+            language, counts = held.popitem()
+            yield from counts.add_column(0, "lang", pa.repeat(language, len(counts))).to_batches()
 
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            counts = summed(pa.concat_tables([count(texts[part]) for part in slices(texts)]))
-            yield from counts.add_column(0, "lang", pa.repeat(language, len(counts))).to_batches()
+            for part in slices(texts):
+                add(language.as_py(), texts[part])
+        if sum(map(len, held.values())) > _HELD_COUNTS:
+            yield from release()
+    yield from release()
 
 
 def _filter_words(counts: DataFrame) -> DataFrame:

@@ -13,11 +13,19 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take a few dozen times the size of their text, so a task handles this much text at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+# Spark's own limit lets a batch of documents grow to 64 MB, which both the JVM and Python then hold off the heap.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def reach_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from where it lies. On a cluster, install it or use --py-files."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have Python workers get small batches, unless the session says otherwise, and find this package.
+
+    They look where it lies on the submitting machine. On a cluster, install it or use --py-files.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
@@ -25,7 +33,7 @@ def reach_workers(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of bounded size to each Python worker once."""
-    reach_workers(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import Ragged, hash_strings, mix, split_words
 from martwright.llm.clause_grammar import CUE_WORDS, Machine, Symbol, abuse_grammar
 from martwright.llm.sampling import bounded_sample
-from martwright.llm.tasks import map_texts, reach_workers, slices, text_or_empty
+from martwright.llm.tasks import map_texts, prepare_workers, slices, text_or_empty
 from martwright.workspace import materialize, short_lived_results
 
 THRESHOLD = 0.3
@@ -84,7 +84,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_EX
     Labels with a null, or without a document, are ignored. A document labelled both ways is toxic. Unless both
     kinds occur, the result is the built-in model.
     """
-    reach_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     verdicts = labels.select("doc_id", "toxic").dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sizes = dict(verdicts.groupBy("toxic").count().collect())
