@@ -14,8 +14,9 @@ BLOCK_COLUMNS = 16
 SIGNIFICANCE = 2.1
 # Queries meet candidates in strips of this many. The radii tighten from strip to strip.
 STRIP_ROWS = 128
-# Rotation blurs squared distances by far less than this share of a vector's squared length.
-_ROUNDING = 1e-12
+# Rotated vectors are kept in single precision, which moves one by less than this share of its length.
+_ROUNDING = 1e-6
+_SINGLE = np.finfo(np.float32)
 
 
 class Vectors(NamedTuple):
@@ -35,8 +36,9 @@ class Matches(NamedTuple):
 
 
 def column_blocks(rotated: np.ndarray) -> list[np.ndarray]:
-    starts = range(0, rotated.shape[1], BLOCK_COLUMNS)
-    return [np.ascontiguousarray(rotated[:, start : start + BLOCK_COLUMNS]) for start in starts]
+    """Clipping huge values can only bring vectors closer, so it costs no candidate."""
+    clipped, starts = rotated.clip(_SINGLE.min, _SINGLE.max), range(0, rotated.shape[1], BLOCK_COLUMNS)
+    return [clipped[:, start : start + BLOCK_COLUMNS].astype(np.float32, order="C") for start in starts]
 
 
 def scan(queries: Vectors, radii: np.ndarray, candidates: Vectors, k: int) -> Matches:
@@ -61,10 +63,11 @@ def survivors(
     """The pairs of ``query`` and ``row`` that pass the test after every block. The last test is exact."""
     dimensions, read = queries.originals.shape[1], 0
     asked, position = np.unique(query, return_inverse=True)
-    blur = _ROUNDING * sum(np.square(block[asked]).sum(axis=1) for block in queries.blocks)
-    limit, partial = (np.square(radii[asked]) * (1 + _ROUNDING) + blur)[position], np.zeros(len(query))
+    lengths = np.sqrt(sum(np.square(block[asked], dtype=float).sum(axis=1) for block in queries.blocks))
+    reach = radii[asked] + _ROUNDING * (radii[asked] + lengths) + _SINGLE.tiny
+    limit, partial = np.square(reach)[position], np.zeros(len(query))
     for query_block, block in zip(queries.blocks, candidates.blocks):
-        difference = block.take(row, axis=0) - query_block.take(query, axis=0)
+        difference = np.subtract(block.take(row, axis=0), query_block.take(query, axis=0), dtype=float)
         partial += np.einsum("ij,ij->i", difference, difference)
         read += block.shape[1]
         share = min(1.0, read / dimensions * (1 + SIGNIFICANCE / read**0.5) ** 2)

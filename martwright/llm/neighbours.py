@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.llm.arrays import bounds_of
 from martwright.llm.dimension_scan import Vectors, column_blocks, scan
 from martwright.llm.sampling import bounded_sample
 from martwright.llm.tasks import long_array, share
@@ -54,16 +55,16 @@ class Quantizer:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``segments``, how many each list has, and the ``recall`` measured with ``probes`` lists a query."""
+    """The stored ``segments``, the size of each list, and the ``recall`` measured with ``probes`` lists a query."""
 
     quantizer: Quantizer
     segments: DataFrame
-    segments_per_list: list[int]
+    list_sizes: list[int]
     probes: int
     recall: float
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, target_recall: float = 0.98) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, target_recall: float = 0.99) -> DataFrame:
     """Index ``vectors`` and ``search`` them for ``queries``. If either has no usable row, the result is empty."""
     index = build_index(vectors, k, target_recall)
     if index is None:
@@ -72,7 +73,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, targ
 
 
 def build_index(
-    vectors: DataFrame, k: int = 10, target_recall: float = 0.98, max_sample_values: int = MAX_SAMPLE_VALUES
+    vectors: DataFrame, k: int = 10, target_recall: float = 0.99, max_sample_values: int = MAX_SAMPLE_VALUES
 ) -> VectorIndex | None:
     """Index all usable rows, or return None if there are none. Only the centroids come from a sample."""
     usable = _usable(vectors)
@@ -88,12 +89,13 @@ def build_index(
     lists = max(1, min(math.isqrt(total), len(sample) // SAMPLED_PER_LIST))
     quantizer = _fit_quantizer(_matrix(sample["embedding"]), lists)
 
-    filed = _with_lists(usable, quantizer, 1).withColumn("list", F.col("lists")[0]).drop("lists")
-    segments_per_list = [max(parts, 1) for parts in _parts_per_list(filed, lists, SEGMENT_ROWS)]
-    segments = materialize(_segments(filed.withColumn("segment", _part("vec_id", segments_per_list)), quantizer))
+    filed = _with_list(usable, quantizer)
+    sizes = _rows_per_list(filed, lists)
+    segment = F.pmod(F.hash("vec_id"), F.greatest(_parts(sizes, SEGMENT_ROWS), F.lit(1)))
+    segments = materialize(_segments(filed.withColumn("segment", segment), quantizer))
     recalls = _recall_by_probes(segments, quantizer, sample[:CALIBRATION_QUERIES], k)
     probes = min(int(np.searchsorted(recalls, target_recall)) + 1, lists)
-    return VectorIndex(quantizer, segments, segments_per_list, probes, float(recalls[probes - 1]))
+    return VectorIndex(quantizer, segments, sizes, probes, float(recalls[probes - 1]))
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -105,14 +107,14 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     asked = _usable(queries).where(F.size("embedding") == len(index.quantizer.centre))
     asked = asked.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
-    routed = materialize(_with_lists(asked, index.quantizer, index.probes))
+    routed = materialize(_with_probed_lists(asked, index, k))
     first = math.ceil(index.probes / 8)
 
     unbounded = routed.withColumn("radius", F.lit(math.inf))
     near = materialize(_best(_probe(index, unbounded, F.slice("lists", 1, first), k), k))
     radii = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("radius"))
     bounded = routed.join(radii, "query_id", "left").fillna({"radius": math.inf})
-    further = _probe(index, bounded, F.slice("lists", first + 1, index.probes), k)
+    further = _probe(index, bounded, F.slice("lists", first + 1, F.size("lists")), k)
     return _best(near.drop("rank").unionByName(further), k)
 
 
@@ -150,28 +152,43 @@ def _fit_quantizer(sample: np.ndarray, lists: int) -> Quantizer:
     return Quantizer(centre, rotation, centroids)
 
 
-def _with_lists(rows: DataFrame, quantizer: Quantizer, count: int) -> DataFrame:
-    shared = share(rows.sparkSession, quantizer)
+def _with_list(vectors: DataFrame, quantizer: Quantizer) -> DataFrame:
+    shared = share(vectors.sparkSession, quantizer)
+
+    @F.arrow_udf("int")
+    def nearest_list(embeddings: pa.Array) -> pa.Array:
+        return pa.array(shared.value.nearest_lists(_matrix(embeddings), 1).ravel())
+
+    return vectors.withColumn("list", nearest_list("embedding"))
+
+
+def _with_probed_lists(queries: DataFrame, index: VectorIndex, k: int) -> DataFrame:
+    """Add each query's nearest ``lists``: the index's number of them, or more until they hold over ``k`` vectors."""
+    quantizer, sizes, probes = share(queries.sparkSession, index.quantizer), np.array(index.list_sizes), index.probes
+    # Lists that are empty aside, k + 1 lists always hold enough.
+    most = max(probes, k + 1 + index.list_sizes.count(0))
 
     @F.arrow_udf("array<int>")
-    def nearest_lists(vectors: pa.Array) -> pa.Array:
-        lists = shared.value.nearest_lists(_matrix(vectors), count)
-        return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * count, lists.ravel())
+    def probed_lists(embeddings: pa.Array) -> pa.Array:
+        lists = quantizer.value.nearest_lists(_matrix(embeddings), most)
+        counts = np.array([max(probes, np.searchsorted(np.cumsum(sizes[order]), k + 1) + 1) for order in lists])
+        is_probed = np.arange(lists.shape[1]) < counts[:, None]
+        return pa.ListArray.from_arrays(bounds_of(is_probed.sum(axis=1)), lists[is_probed])
 
-    return rows.withColumn("lists", nearest_lists("embedding"))
+    return queries.withColumn("lists", probed_lists("embedding"))
 
 
-def _parts_per_list(rows: DataFrame, lists: int, part_rows: int) -> list[int]:
+def _rows_per_list(rows: DataFrame, lists: int) -> list[int]:
     counts = dict(rows.groupBy("list").count().collect())
-    return [math.ceil(counts.get(number, 0) / part_rows) for number in range(lists)]
+    return [counts.get(number, 0) for number in range(lists)]
 
 
-def _part(key: str, parts_per_list: list[int]) -> Column:
-    return F.pmod(F.hash(key), long_array(parts_per_list)[F.col("list")])
+def _parts(rows_per_list: list[int], part_rows: int) -> Column:
+    """Into how many parts a row's list is cut."""
+    return long_array(math.ceil(rows / part_rows) for rows in rows_per_list)[F.col("list")]
 
 
-def _every_part(parts_per_list: list[int]) -> Column:
-    parts = long_array(parts_per_list)[F.col("list")]
+def _each_of(parts: Column) -> Column:
     return F.explode(F.when(parts > 0, F.sequence(F.lit(0), parts - 1)))
 
 
@@ -187,7 +204,7 @@ def _segments(filed: DataFrame, quantizer: Quantizer) -> DataFrame:
                 "list": rows["list"][:1],
                 "segment": rows["segment"][:1],
                 "ids": [rows["vec_id"].to_numpy().tobytes()],
-                "originals": [originals.tobytes()],
+                "originals": [_narrowed(originals).tobytes()],
                 "blocks": [[block.tobytes() for block in column_blocks(shared.value.rotate(originals))]],
             }
         )
@@ -196,11 +213,19 @@ def _segments(filed: DataFrame, quantizer: Quantizer) -> DataFrame:
     return filed.groupBy("list", "segment").applyInArrow(pack, schema)
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """In single precision, if that loses nothing."""
+    with np.errstate(over="ignore"):
+        single = vectors.astype(np.float32)
+    return single if np.array_equal(single, vectors) else vectors
+
+
 def _unpack(segment: dict) -> Vectors:
     ids = np.frombuffer(segment["ids"], np.int64)
-    stored = [segment["originals"], *segment["blocks"]]
-    originals, *blocks = (np.frombuffer(data).reshape(len(ids), -1) for data in stored)
-    return Vectors(ids, originals, blocks)
+    blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in segment["blocks"]]
+    value_bytes = len(segment["originals"]) // sum(block.size for block in blocks)
+    originals = np.frombuffer(segment["originals"], f"f{value_bytes}").reshape(len(ids), -1)
+    return Vectors(ids, originals.astype(float), blocks)
 
 
 def _recall_by_probes(segments: DataFrame, quantizer: Quantizer, sample: pa.Table, k: int) -> np.ndarray:
@@ -211,7 +236,7 @@ def _recall_by_probes(segments: DataFrame, quantizer: Quantizer, sample: pa.Tabl
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
             stored = _unpack(segment)
-            nearest = _nearest(points, np.hstack(stored.blocks), k + 1)
+            nearest = _nearest(points, np.hstack(stored.blocks, dtype=float), k + 1)
             query, place = np.nonzero(stored.ids[nearest] != ids[:, None])
             row = nearest[query, place]
             score = np.linalg.norm(vectors[query] - stored.originals[row], axis=1)
@@ -230,10 +255,10 @@ def _probe(index: VectorIndex, queries: DataFrame, lists: Column, k: int) -> Dat
     """Bring each segment of a list together with each group of the list's queries, and scan it."""
     quantizer = share(queries.sparkSession, index.quantizer)
     probes = queries.select("query_id", "embedding", "radius", F.explode(lists).alias("list"))
-    groups_per_list = _parts_per_list(probes, len(index.segments_per_list), GROUP_QUERIES)
-    asking = probes.withColumn("segment", _every_part(index.segments_per_list))
-    asking = asking.withColumn("group", _part("query_id", groups_per_list))
-    offered = index.segments.withColumn("group", _every_part(groups_per_list))
+    segments = _parts(index.list_sizes, SEGMENT_ROWS)
+    groups = _parts(_rows_per_list(probes, len(index.list_sizes)), GROUP_QUERIES)
+    asking = probes.withColumn("segment", _each_of(segments)).withColumn("group", F.pmod(F.hash("query_id"), groups))
+    offered = index.segments.withColumn("group", _each_of(groups))
 
     def scan_segment(group: pa.Table, segment: pa.Table) -> pa.Table:
         if not (len(group) and len(segment)):

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -50,7 +51,7 @@ def test_clusters_need_few_probes_and_a_crowded_list_is_split(spark, monkeypatch
     table = table_of(spark, vectors.items(), SCHEMA)
 
     index = build_index(table)
-    assert index.recall >= 0.98 and index.probes < len(index.segments_per_list) / 4
+    assert index.recall >= 0.99 and index.probes < len(index.list_sizes) / 4
     sizes = [size for (size,) in index.segments.select(F.octet_length("ids") / 8).collect()]
     assert sum(sizes) == 1_200 and max(sizes) < 200
     found = search(index, table.where("vec_id % 10 = 0")).cache()
@@ -58,6 +59,12 @@ def test_clusters_need_few_probes_and_a_crowded_list_is_split(spark, monkeypatch
     assert tuples(found.where("query_id = 0"), "rank", "vec_id") == [(rank, 3 * rank) for rank in range(1, 11)]
 
 
+def test_a_query_probes_on_until_it_has_enough_candidates(spark):
+    table = table_of(spark, enumerate(np.random.default_rng(1).normal(size=(400, 8)).tolist()), SCHEMA)
+    found = search(replace(build_index(table), probes=1), table.where("vec_id < 5"), k=60)
+    assert tuples(found.groupBy("query_id").count(), "count") == [(60,)] * 5
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (4, [3e38, 0.0]), (4, [3e38, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
