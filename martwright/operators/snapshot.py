@@ -1,22 +1,32 @@
 """A slowly changing dimension of type 2, driven by the source's own update time."""
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.sources.tables import Table
+from martwright.workspace import materialize, short_lived_results
 
 # History is partitioned by the table version that closed a row; current rows lie in partition 0.
 _CLOSED_IN = "closed_in_version"
 _CURRENT = 0
 
+# The keys that a run may change are broadcast up to this size. Each counts with its times and its hash table entry.
+MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_BESIDE_KEY = 64
+
+# Marks how a table of keys gets to the other side of a join.
+_Send = Callable[[DataFrame], DataFrame]
+
 
 class Snapshot:
     """The versions of every key of a source, each valid from ``valid_from`` until ``valid_to``.
 
     Each run is given the whole source, with one row per non-null key and a non-null update time. It
     rewrites the current rows and adds the rows it closes; rows closed earlier are never written again.
+    Changes are decided on keys and times alone, and unless they are too many to broadcast, nothing else is shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, updated_at: str):
@@ -36,7 +46,7 @@ class Snapshot:
         """Open versions for new, returned and changed keys, and close those replaced or gone.
 
         A run that is not later than the last one taken is skipped: its source is out of date, and would
-        close every key that has appeared since.
+        close every key that has appeared since. ``source`` is read twice, so it should come from storage.
         """
         if self.has_passed(run_at):
             return
@@ -45,18 +55,16 @@ class Snapshot:
             self.table.replace(self._opened(source).withColumn(_CLOSED_IN, F.lit(_CURRENT)), tag)
             return
 
-        change = F.col("change_type")
-        closed_at = F.when(change == "vanished", F.lit(run_at)).when(change == "changed", F.col("source_updated_at"))
-        kept = F.col("current").withField("valid_to", closed_at)
-        opened = F.when(change.isin("new", "returned", "changed"), F.col("offered"))
         closed_in = F.when(F.col("valid_to").isNull(), _CURRENT).otherwise(self.table.latest().version + 1)
-        versions = (
-            self._compare(source)
-            .select(F.inline(F.array(kept, opened)))
-            .where(F.col(self.key).isNotNull())
-            .withColumn(_CLOSED_IN, closed_in)
-        )
-        self.table.replace_partitions(versions, emptied=[_CURRENT], tag=tag)
+        history = self.table.read()
+        is_settled = (F.col("source_updated_at") <= F.col("previous_valid_from")).eqNullSafe(True)
+        with short_lived_results():
+            unsettled = materialize(self._times(source, history).where(~is_settled))
+            size = unsettled.agg(F.sum(F.octet_length(F.col(self.key).cast("string")) + _BYTES_BESIDE_KEY)).first()[0]
+            send = F.broadcast if (size or 0) <= MAX_BROADCAST_BYTES else _shuffled
+            changes = self._classify(unsettled, history, send)
+            versions = self._versions(source, history, changes, run_at, send)
+            self.table.replace_partitions(versions.withColumn(_CLOSED_IN, closed_in), emptied=[_CURRENT], tag=tag)
 
     def pending_changes(self, source: DataFrame) -> DataFrame:
         """What ``take`` would do to each key that is in the source or has a current version.
@@ -64,9 +72,11 @@ class Snapshot:
         ``change_type`` is 'new', 'changed', 'unchanged' or 'vanished'. A key with closed versions only is
         'returned', or 'still_closed' if history already holds the version that the source offers.
         """
-        return self._compare(source).select(
-            self.key, "change_type", F.col("current.valid_from").alias("previous_valid_from"), "source_updated_at"
-        )
+        if self.table.exists():
+            history = self.table.read()
+        else:
+            history = self._opened(source).limit(0).withColumn(_CLOSED_IN, F.lit(_CURRENT))
+        return self._classify(self._times(source, history), history, _shuffled)
 
     def _opened(self, source: DataFrame) -> DataFrame:
         updated_at = F.col(self.updated_at)
@@ -79,31 +89,46 @@ class Snapshot:
             }
         )
 
-    def _compare(self, source: DataFrame) -> DataFrame:
-        """One row per key with its ``current`` version, the ``offered`` one and the ``change_type``."""
-        opened = self._opened(source)
-        if self.table.exists():
-            history = self.table.read()
-        else:
-            history = opened.limit(0).withColumn(_CLOSED_IN, F.lit(_CURRENT))
-        is_current = F.col(_CLOSED_IN) == _CURRENT
+    def _times(self, source: DataFrame, history: DataFrame) -> DataFrame:
+        """Each key's ``source_updated_at`` and the ``previous_valid_from`` of its current version."""
+        offered = source.select(self.key, F.col(self.updated_at).alias("source_updated_at"))
+        current = history.where(_is_current()).select(self.key, F.col("valid_from").alias("previous_valid_from"))
+        return offered.join(current, self.key, "full")
 
-        offered = opened.select(
-            self.key, F.col(self.updated_at).alias("source_updated_at"), F.struct(*opened.columns).alias("offered")
-        )
-        current = history.where(is_current).select(self.key, F.struct(*opened.columns).alias("current"))
-        # A run closes at most one version of a key, so these lists are no longer than the number of runs.
-        closed = history.where(~is_current).groupBy(self.key).agg(F.collect_list("valid_from").alias("closed"))
+    def _classify(self, times: DataFrame, history: DataFrame, send: _Send) -> DataFrame:
+        """Add the ``change_type``. ``is_repeat`` is null for a key without closed versions."""
+        closed = history.where(~_is_current()).select(self.key, "valid_from").join(send(times), self.key)
+        repeats = closed.groupBy(self.key).agg(F.expr("bool_or(valid_from = source_updated_at) as is_repeat"))
         change_type = F.expr(
             """case
                 when source_updated_at is null then 'vanished'
-                when current.valid_from is null and closed is null then 'new'
-                when current.valid_from is null and array_contains(closed, source_updated_at) then 'still_closed'
-                when current.valid_from is null then 'returned'
-                when source_updated_at <= current.valid_from then 'unchanged'
-                when array_contains(closed, source_updated_at) then 'unchanged'
+                when previous_valid_from is null and is_repeat is null then 'new'
+                when previous_valid_from is null and is_repeat then 'still_closed'
+                when previous_valid_from is null then 'returned'
+                when source_updated_at <= previous_valid_from or is_repeat then 'unchanged'
                 else 'changed'
             end"""
         )
-        compared = offered.join(current, self.key, "full")
-        return compared.join(closed, self.key, "left").withColumn("change_type", change_type)
+        return times.join(send(repeats), self.key, "left").select(
+            self.key, change_type.alias("change_type"), "previous_valid_from", "source_updated_at"
+        )
+
+    def _versions(
+        self, source: DataFrame, history: DataFrame, changes: DataFrame, run_at: datetime, send: _Send
+    ) -> DataFrame:
+        """The versions that were current, closed where ``changes`` say so, and the ones that they open."""
+        change = F.col("change_type")
+        closed_at = F.coalesce("source_updated_at", F.lit(run_at)).alias("valid_to")
+        closing = changes.where(change.isin("changed", "vanished")).select(self.key, closed_at)
+        opening = changes.where(change.isin("new", "returned", "changed")).select(self.key)
+        kept = history.where(_is_current()).drop("valid_to", _CLOSED_IN).join(send(closing), self.key, "left")
+        offered = self._opened(source)
+        return kept.unionByName(offered.join(send(opening), self.key, "left_semi")).select(offered.columns)
+
+
+def _is_current() -> Column:
+    return F.col(_CLOSED_IN) == _CURRENT
+
+
+def _shuffled(keys: DataFrame) -> DataFrame:
+    return keys

@@ -26,7 +26,7 @@ def snapshot(spark, output):
     return Snapshot(spark, f"{output}/history", key="key", updated_at="updated_at")
 
 
-def test_keys_are_opened_versioned_closed_and_brought_back(spark, snapshot):
+def test_keys_are_opened_versioned_closed_and_brought_back(spark, snapshot, either_size):
     runs = {
         10: source(spark, "first", edited=1, same=1, backdated=5, returns=1, returns_as_it_was=1),
         20: source(spark, "second", edited=15, same=1, backdated=4, added=12),
@@ -86,3 +86,32 @@ def test_closed_versions_are_not_written_again(spark, snapshot):
     for number in (1, 2, 3):
         snapshot.take(source(spark, a=number), day(10 * number))
     assert sum(part.startswith("write=00000002") for part in snapshot.table.latest().parts) == 1
+
+
+def test_a_version_that_history_holds_is_not_opened_twice(spark, snapshot, either_size):
+    for run, offered in enumerate([{"a": 5}, {}, {"a": 3}, {"a": 5}], start=10):
+        snapshot.take(source(spark, **offered), day(run))
+    assert periods(snapshot) == [("a", 3, None, ""), ("a", 5, 11, "")]
+
+
+def test_a_run_shuffles_keys_and_times_but_no_content(spark, snapshot, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, note_bytes = 2_000, 64 * 100
+
+    def wide_source(edited: int):
+        return spark.range(rows).selectExpr(
+            "string(id) as key",
+            f"timestamp_seconds(if(id < {edited}, 2, 1)) as updated_at",
+            "array_join(transform(sequence(1, 100), part -> sha2(concat(id, ' ', part), 256)), '') as note",
+        )
+
+    def shuffled_bytes() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    snapshot.take(wide_source(edited=0), day(10))
+    before = shuffled_bytes()
+    snapshot.take(wide_source(edited=20), day(20))
+    assert 0 < shuffled_bytes() - before < rows * note_bytes / 20
+    assert snapshot.read().count() == rows + 20

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from martwright.operators import merge, skew
+from martwright.operators import merge, skew, snapshot
 from martwright.plans.deals import compaction
 from martwright.streaming import winners
 
@@ -15,6 +15,7 @@ def small_counts_as_huge():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_SAMPLE", 2)
         patch.setattr(merge, "LARGE_TABLE_BYTES", 0)
+        patch.setattr(snapshot, "MAX_BROADCAST_BYTES", 0)
         patch.setattr(winners, "MAX_NAMED_KEYS", 0)
         patch.setattr(compaction, "ROWS_PER_FILE", 20)
         yield
