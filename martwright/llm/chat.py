@@ -4,16 +4,23 @@ Each assistant turn becomes an example of its own: all earlier turns are its con
 trainable. A turn is written as ``### role: text</turn>`` and a line break. Inside a role or text, a backslash
 goes before each backslash, before each ``#`` that follows another, and before the slash of ``</turn>``. No marker
 can therefore be forged, and dropping those backslashes restores the original.
+
+Examples come in two forms. ``lay_out_examples`` stores each turn once and describes an example as a prefix, for
+conversations of any length. ``expand_conversations`` writes those prefixes out as texts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.windows import RunningSum, Sequences, Total
+
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 
 _SPECIAL_IN_TEXT = r"\\|(?<=#)#|(?<=<)/(?=turn>)"
 _SPECIAL_IN_ROLE = _SPECIAL_IN_TEXT + "|:"
 _TURN = rf"(?s)^{TURN_START}((?:[^\\:]++|\\.)*+){ROLE_END}(.*)"
+# The repeats of a row are restored in runs of this many, so that no array grows with their number.
+_REPEATS_PER_RUN = 10_000
 
 
 def escape(text: Column, special: str = _SPECIAL_IN_TEXT) -> Column:
@@ -24,29 +31,70 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def expand_conversations(turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
-    """One example per reply in ``turns`` (conv_id, turn, role, text).
+def lay_out_examples(turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+    """One row per row of ``turns`` (conv_id, turn, role, text), which says what example ends with that turn.
 
-    Returns ``conv_id``, ``example_no`` (from 0), ``n_turns``, ``is_last``, the formatted ``text``, and its loss
-    mask as ``loss_start`` (from 0) and ``loss_length`` in code points. With ``keep_unanswered``, a conversation
-    that does not end in a reply gets a last example that holds all of its turns and an empty mask.
+    Returns ``conv_id``, the ``formatted`` turn, ``n_turns`` and ``end`` (the conversation's turns and code points up
+    to and including it) and ``is_last``. A reply also has an ``example_no`` (from 0): that example is the formatted
+    turns so far, and its loss mask is ``loss_start`` (from 0) and ``loss_length``. With ``keep_unanswered``, a last
+    turn that is no reply ends an example with an empty mask.
 
     A null role or text is empty. Turns without a number come last, and ties are ordered by role and text.
     Repeated rows are repeated turns, and rows without a ``conv_id`` form one conversation. Other columns are
-    ignored, and no turns give no examples. Nothing is truncated: the last example is the whole conversation in
+    ignored, and no turns give no rows. A conversation too large for one task is spread over many.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    conversations = Sequences.of(turns.select("conv_id", "turn", role, text), ["conv_id"])
+    summed = conversations.transform(lambda rows: _distinct_turns(rows, trained_role)).with_windows(
+        [F.asc_nulls_last("turn"), "role", "text"],
+        turns_so_far=RunningSum("copies"),
+        chars_so_far=RunningSum("chars"),
+        replies_so_far=RunningSum("replies"),
+        all_turns=Total("copies"),
+    )
+
+    is_reply, later_copies = F.col("role") == trained_role, F.col("later_copies")
+    n_turns = F.col("turns_so_far") - later_copies
+    is_last = n_turns == F.col("all_turns")
+    end = F.col("chars_so_far") - later_copies * F.expr("chars div copies")
+    replies = F.col("replies_so_far")
+    example_no = F.when(is_reply, replies - later_copies - 1).when(is_last & keep_unanswered, replies)
+    loss_length = F.when(is_reply, F.length(escape(F.col("text")))).otherwise(0).cast("long")
+    return _with_repeats(summed.rows()).select(
+        "conv_id",
+        _formatted_turn().alias("formatted"),
+        n_turns.alias("n_turns"),
+        end.alias("end"),
+        is_last.alias("is_last"),
+        example_no.alias("example_no"),
+        (end - len(TURN_END) - loss_length).alias("loss_start"),
+        loss_length.alias("loss_length"),
+    )
+
+
+def expand_conversations(turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+    """The examples of ``lay_out_examples``, which says what becomes of odd rows, each with its own text.
+
+    Returns ``conv_id``, ``example_no``, ``n_turns``, ``is_last`` (of the conversation's examples), the formatted
+    ``text``, ``loss_start`` and ``loss_length``. Nothing is truncated: the last example is the whole conversation in
     one value, so that has to fit in a row. It is held once, and the examples are cut from it one at a time.
     """
-    transcripts = _transcripts(turns, trained_role, keep_unanswered)
-    return transcripts.select(
-        "conv_id", "transcript", F.size("cuts").alias("examples"), F.posexplode("cuts").alias("example_no", "cut")
-    ).select(
+    cut = F.struct("example_no", "n_turns", "end", "loss_start", "loss_length")
+    ordered_turns = F.sort_array(F.collect_list(F.struct("n_turns", "formatted")))
+    conversations = lay_out_examples(turns, trained_role, keep_unanswered).groupBy("conv_id")
+    transcripts = conversations.agg(
+        F.array_join(ordered_turns["formatted"], "").alias("transcript"),
+        F.collect_list(F.when(F.isnotnull("example_no"), cut)).alias("cuts"),
+        F.max("example_no").alias("last_example"),
+    )
+    return transcripts.select("conv_id", "transcript", "last_example", F.inline("cuts")).select(
         "conv_id",
         "example_no",
-        "cut.n_turns",
-        (F.col("example_no") == F.col("examples") - 1).alias("is_last"),
-        F.left("transcript", F.col("cut.end").cast("int")).alias("text"),
-        "cut.loss_start",
-        "cut.loss_length",
+        "n_turns",
+        (F.col("example_no") == F.col("last_example")).alias("is_last"),
+        F.left("transcript", F.col("end").cast("int")).alias("text"),
+        "loss_start",
+        "loss_length",
     )
 
 
@@ -67,32 +115,20 @@ def trained_text() -> Column:
     return unescape(F.substring("text", (F.col("loss_start") + 1).cast("int"), F.col("loss_length").cast("int")))
 
 
-def _transcripts(turns: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
-    """Each conversation as one ``transcript``, with the ``cuts`` at which its examples end. One shuffle."""
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    header = F.concat(F.lit(TURN_START), escape(F.col("role"), _SPECIAL_IN_ROLE), F.lit(ROLE_END))
-    formatted = F.concat(header, "escaped", F.lit(TURN_END))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    placed = (
-        turns.select("conv_id", "turn", role, text)
-        .repartition("conv_id")
-        .withColumn("escaped", escape(F.col("text")))
-        .select(
-            "conv_id",
-            formatted.alias("formatted"),
-            (F.col("role") == trained_role).alias("is_reply"),
-            F.length("escaped").cast("long").alias("length"),
-            F.row_number().over(in_order).cast("long").alias("n_turns"),
-            F.sum(F.length(formatted)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
-            F.lead("role").over(in_order).isNull().alias("is_last"),
-        )
-    )
-    loss_length = F.when(F.col("is_reply"), F.col("length")).otherwise(0)
-    loss_start = F.col("end") - len(TURN_END) - loss_length
-    cut = F.struct("n_turns", "end", loss_start.alias("loss_start"), loss_length.alias("loss_length"))
-    ends_example = F.col("is_reply") | (F.col("is_last") & keep_unanswered)
-    ordered_turns = F.sort_array(F.collect_list(F.struct("n_turns", "formatted")))
-    return placed.groupBy("conv_id").agg(
-        F.array_join(ordered_turns["formatted"], "").alias("transcript"),
-        F.sort_array(F.collect_list(F.when(ends_example, cut))).alias("cuts"),
-    )
+def _formatted_turn() -> Column:
+    role = escape(F.col("role"), _SPECIAL_IN_ROLE)
+    return F.concat(F.lit(TURN_START), role, F.lit(ROLE_END), escape(F.col("text")), F.lit(TURN_END))
+
+
+def _distinct_turns(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Each distinct row with its number of ``copies``, and the ``chars`` and ``replies`` that these add up to."""
+    counted = turns.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies"))
+    replies = F.when(F.col("role") == trained_role, F.col("copies")).otherwise(0)
+    return counted.withColumns({"chars": F.length(_formatted_turn()) * F.col("copies"), "replies": replies})
+
+
+def _with_repeats(turns: DataFrame) -> DataFrame:
+    """A row for each of a turn's ``copies``, with the number of its ``later_copies``."""
+    last, run = F.col("copies") - 1, F.col("run")
+    runs = turns.withColumn("run", F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_PER_RUN))))
+    return runs.withColumn("later_copies", F.explode(F.sequence(run, F.least(run + _REPEATS_PER_RUN - 1, last))))

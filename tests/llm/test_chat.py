@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from martwright.llm.chat import expand_conversations, read_turns, trained_text
+from martwright.llm import chat
+from martwright.llm.chat import expand_conversations, lay_out_examples, read_turns, trained_text
 from martwright.llm.tables import read_table
 from tests.llm.support import plan_of
 from tests.support.rows import records, table_of, tuples
@@ -79,3 +80,22 @@ def test_nulls_ties_repeats_and_unanswered_turns(spark):
     assert read_back(expand_conversations(turns)) == answered
     assert read_back(expand_conversations(turns, keep_unanswered=True)) == answered | unanswered
     assert expand_conversations(turns.limit(0)).count() == 0
+
+
+def test_a_crowded_conversation_with_repeats_gives_the_same_examples(spark, huge, monkeypatch):
+    monkeypatch.setattr(chat, "_REPEATS_PER_RUN", 2)
+    distinct = [(1, turn, ["user", "assistant"][turn % 2], f"## {turn}") for turn in range(40)]
+    rows = [*(row for row in distinct for _ in range(1 + row[1] % 5)), (2, 0, "assistant", "alone")]
+    assert read_back(expand_conversations(table_of(spark, reversed(rows), SCHEMA))) == prefixes(rows)
+
+
+def test_a_conversation_with_a_third_of_all_turns_is_laid_out_by_many_tasks(spark):
+    size, pair = 100_000, "### user: ok</turn>\n### assistant: ok</turn>\n"
+    turns = spark.range(3 * size).selectExpr(
+        f"if(id < {size}, 0, id div 4) as conv_id", "id as turn", "if(id % 2 = 0, 'user', 'assistant') as role"
+    )
+    laid_out = lay_out_examples(turns.withColumn("text", F.lit("ok"))).withColumn("task", F.spark_partition_id())
+    is_right = f"end = (example_no + 1) * {len(pair)} and n_turns = 2 * example_no + 2 and loss_length = 2"
+    tasks = laid_out.where("conv_id = 0").groupBy("task").agg(F.count_if(F.expr(is_right)).alias("examples"))
+    examples = [count for (count,) in tuples(tasks, "examples")]
+    assert sum(examples) == size // 2 and max(examples) < sum(examples) / 2
