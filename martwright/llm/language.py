@@ -6,7 +6,7 @@ that contain an n-gram. A text goes to the language whose bit is set most often,
 false positives account for have been taken off.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,8 @@ FILTER_ROWS = 1 << ROW_BITS
 # An n-gram's rows are three separate fields of its 64-bit hash.
 _FIELD_SHIFTS = (0, ROW_BITS, 2 * ROW_BITS)
 _HELD_COUNTS = 500_000
+# Words are cut into n-grams in runs of this many bytes, whose working arrays fit the processor's cache.
+_CACHED_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -59,18 +61,17 @@ class LanguageModel:
     def _count_hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of n-grams of each text, and for each language and text how many of them the filter holds."""
         distinct, words = split_words(pc.utf8_lower(texts))
-        grams = _gram_hashes(distinct)
-        rows = [((grams.values >> np.uint64(shift)) % FILTER_ROWS).astype(np.intp) for shift in _FIELD_SHIFTS]
+        runs = [_gram_hashes(distinct[run]) for run in slices(distinct, _CACHED_BYTES)]
 
-        def per_text(per_word: np.ndarray) -> np.ndarray:
-            return Ragged(per_word[words.values], words.bounds).sums()
+        def per_text(per_word: Iterable[np.ndarray]) -> np.ndarray:
+            return Ragged(np.concatenate([*per_word])[words.values], words.bounds).sums()
 
         hits = np.zeros((len(self.languages), len(texts)))
         for first, filters in zip(range(0, len(self.languages), 8), self.masks):
-            masks = np.bitwise_and.reduce([filters[row] for row in rows])
+            found = [Ragged(_language_masks(filters, grams.values), grams.bounds) for grams in runs]
             for bit in range(min(8, len(self.languages) - first)):
-                hits[first + bit] = per_text(Ragged(masks >> bit & 1, grams.bounds).sums())
-        return per_text(grams.lengths), hits
+                hits[first + bit] = per_text(Ragged(masks >> bit & 1, bounds).sums() for masks, bounds in found)
+        return per_text(grams.lengths for grams in runs), hits
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -117,6 +118,12 @@ def keep_known_languages(
     return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
 
 
+def _language_masks(filters: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """For each n-gram, the bits of the languages whose filter has all of its rows set."""
+    rows = (grams.view(np.int64) >> shift & FILTER_ROWS - 1 for shift in _FIELD_SHIFTS)
+    return np.bitwise_and.reduce([filters.take(row) for row in rows])
+
+
 def _gram_hashes(words: pa.Array) -> Ragged:
     """The n-grams of each word. Whatever is no letter counts as one blank, which may only begin or end an n-gram."""
     spaced = " ".join(["", *words.to_numpy(zero_copy_only=False), " " * LONGEST_GRAM])
@@ -145,11 +152,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def add(language: str, texts: pa.Array) -> None:
         distinct, words = split_words(pc.utf8_lower(texts))
-        grams = _gram_hashes(distinct)
-        uses = np.repeat(np.bincount(words.values, minlength=len(distinct)), grams.lengths)
-        counts = pa.table({"gram": grams.values.view(np.int64), "uses": uses})
-        both = pa.concat_tables([held.get(language, counts[:0]), counts])
-        totals = both.group_by("gram", use_threads=False).aggregate([("uses", "sum")])
+        uses = np.bincount(words.values, minlength=len(distinct))
+        counts = [held[language]] if language in held else []
+        for run in slices(distinct, _CACHED_BYTES):
+            grams = _gram_hashes(distinct[run])
+            counts.append(pa.table({"gram": grams.values.view(np.int64), "uses": np.repeat(uses[run], grams.lengths)}))
+        totals = pa.concat_tables(counts).group_by("gram", use_threads=False).aggregate([("uses", "sum")])
         held[language] = pa.table({"gram": totals["gram"], "uses": totals["uses_sum"]})
 
     def release() -> Iterator[pa.RecordBatch]:

@@ -47,10 +47,10 @@ def long_array(values: Iterable[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut an array into runs of whole texts with about ``SLICE_BYTES`` each. An empty array gives one run."""
+def slices(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Cut an array into runs of whole texts of about ``size`` or ``SLICE_BYTES``. An empty array gives one run."""
     sizes = pc.binary_length(texts).to_numpy()
-    run = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    run = (np.cumsum(sizes) - sizes) // (size or SLICE_BYTES)
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]):
         yield slice(start, stop)
 
