@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
 from martwright.operators.skew import Crowd, find_crowd
-from martwright.workspace import materialize, side_by_side
+from martwright.workspace import materialize_narrow, side_by_side
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while not graph.isEmpty():
         leaders, hubs = side_by_side(
-            graph.sparkSession, partial(materialize, _leaders(graph, len(passes))), partial(find_crowd, graph, ["node"])
+            graph.sparkSession,
+            partial(materialize_narrow, _leaders(graph, len(passes))),
+            partial(find_crowd, graph, ["node"]),
         )
         passes.append((leaders, hubs))
         graph = _stored(_contracted(graph, leaders, hubs))
@@ -42,12 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = merged.selectExpr("node", "coalesce(merged_into, component) as component")
         if hubs:
             # The lookup has read the later passes twice; without a cut the plan would double with each pass.
-            components = materialize(components)
+            components = materialize_narrow(components)
     return components
 
 
 def _stored(graph: DataFrame) -> DataFrame:
-    return materialize(graph.where("node != neighbour").distinct())
+    return materialize_narrow(graph.where("node != neighbour").distinct())
 
 
 def _leaders(graph: DataFrame, pass_no: int) -> DataFrame:

@@ -7,11 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import Folder
 
+# Below this many narrow rows, creating and opening a file costs more than its content.
+MIN_FILE_ROWS = 25_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may do without the setting."""
@@ -57,6 +60,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None, session: Spark
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` keys and counts, which may be so few that every task would write a nearly empty file.
+
+    All tasks compute the rows, and only then are they gathered into files of ``MIN_FILE_ROWS`` or more on average.
+    """
+    with cached(rows, StorageLevel.DISK_ONLY) as computed:
+        return materialize(computed.coalesce(max(computed.count() // MIN_FILE_ROWS, 1)))
+
+
 @contextmanager
 def short_lived_results() -> Iterator[None]:
     """Remove what ``materialize`` writes in a block when the block ends, so that a stream leaves no trail."""
@@ -70,18 +82,20 @@ def short_lived_results() -> Iterator[None]:
             folder.remove()
 
 
-def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+def materialize_result(
+    compute: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Materialize what ``compute`` returns, and remove whatever it materialized on the way there."""
     outside = copy_context()
     with short_lived_results():
-        return outside.run(materialize, compute())
+        return outside.run(store, compute())
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so a lost executor costs only time."""
     try:
-        yield rows.persist()
+        yield rows.persist(level)
     finally:
         rows.unpersist()
 

@@ -5,7 +5,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.workspace import materialize, materialize_result, shared_folder, short_lived_results, side_by_side
+from martwright.workspace import (
+    MIN_FILE_ROWS,
+    materialize,
+    materialize_narrow,
+    materialize_result,
+    shared_folder,
+    short_lived_results,
+    side_by_side,
+)
 from tests.support.rows import tuples
 
 
@@ -15,6 +23,16 @@ def test_results_are_computed_once_into_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
 
 
+@pytest.mark.parametrize(("rows", "files"), [(0, 1), (40, 1), (3 * MIN_FILE_ROWS + 1, 3)])
+def test_narrow_rows_are_computed_by_all_tasks_and_written_to_few_files(spark, rows, files):
+    computed = spark.range(0, rows, 1, 20).withColumn("task", F.spark_partition_id())
+    stored = materialize_narrow(computed)
+    assert len(stored.inputFiles()) == files
+    assert tuple(stored.agg(F.count("*"), F.count_distinct("id")).first()) == (rows, rows)
+    assert stored.select("task").distinct().count() == min(rows, 20)
+    assert not computed.storageLevel.useDisk
+
+
 def test_only_the_results_of_a_short_lived_block_are_removed(spark):
     before = materialize(spark.range(1))
     with short_lived_results():
