@@ -19,7 +19,7 @@ from martwright.llm.tasks import map_texts, text_or_empty
 from martwright.llm.tiles import find_links
 from martwright.operators.components import connected_components
 from martwright.operators.joins import MAX_BROADCAST_KEYS, join_null_safe, lookup
-from martwright.workspace import materialize, materialize_result
+from martwright.workspace import materialize, materialize_narrow, materialize_result
 
 # Rows that agree in these are repeats of one document.
 _IDENTITY = ["doc_id", "digest"]
@@ -34,7 +34,8 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     those to its exact copies included. A class is all rows that links connect, and is named by its least id. Ids
     may be null or repeated: every row counts as a document. Other columns are ignored; no rows give no rows.
     """
-    return materialize_result(lambda: _classify(docs, forest)).select("doc_id", "class_id", "n_links")
+    rows = materialize_result(lambda: _classify(docs, forest), materialize_narrow)
+    return rows.select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -42,10 +43,10 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
     That is the row with the least id; a null id comes last. If that row is repeated, one of the repeats stays.
     """
-    rows = materialize_result(lambda: _classify(docs, forest))
+    rows = materialize_result(lambda: _classify(docs, forest), materialize_narrow)
     ids = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("leads").alias("leads"))
     # Nearly all rows are decided by their id. Those whose id is null or repeated are told apart by their text.
-    exceptions = materialize(ids.where("doc_id is null or rows > 1 or not leads"))
+    exceptions = materialize_narrow(ids.where("doc_id is null or rows > 1 or not leads"))
     count, has_unclear = exceptions.agg(F.count("*"), F.max("leads")).first()
     excepted = exceptions.select("doc_id")
     excepted = F.broadcast(excepted) if count <= MAX_BROADCAST_KEYS else excepted
@@ -86,12 +87,12 @@ def _classify(docs: DataFrame, forest: Forest) -> DataFrame:
     texts = signed.groupBy("digest", "has_text").agg(
         F.count("*").alias("copies"), first_row.alias("first_row"), F.first("signature").alias("signature")
     )
-    texts = materialize(texts.select("digest", "has_text", "copies", "first_row", "signature.*"))
+    texts = materialize_narrow(texts.select("digest", "has_text", "copies", "first_row", "signature.*"))
 
-    matched = materialize(_match_leaves(texts.where("has_text"), forest))
+    matched = materialize_narrow(_match_leaves(texts.where("has_text"), forest))
     distinct = texts.select("digest", "first_row.doc_id", "copies", "size", "sketch")
-    links = materialize(find_links(matched, distinct, partial(_with_texts, docs=docs), forest))
-    rows = lookup(signed.select(_IDENTITY), materialize(_classes(texts, links)), ["digest"])
+    links = materialize_narrow(find_links(matched, distinct, partial(_with_texts, docs=docs), forest))
+    rows = lookup(signed.select(_IDENTITY), materialize_narrow(_classes(texts, links)), ["digest"])
     leads = "doc_id <=> leader.doc_id and digest = leader.digest as leads"
     return rows.selectExpr(*_IDENTITY, "leader.doc_id as class_id", "n_links", leads)
 
@@ -119,7 +120,7 @@ def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """The ``leader`` and ``n_links`` of each distinct text."""
     components = connected_components(links.select("digest", "root")).toDF("digest", "component")
     totals = links.groupBy("digest").agg(F.sum("links").alias("links"))
-    linked = materialize(texts.select("digest", "first_row").join(totals, "digest").join(components, "digest"))
+    linked = materialize_narrow(texts.select("digest", "first_row").join(totals, "digest").join(components, "digest"))
     leaders = linked.groupBy("component").agg(F.min("first_row").alias("leader"))
     led = lookup(linked, leaders, ["component"]).select("digest", "leader", "links")
     return texts.join(led, "digest", "left").select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import Ragged, bounds_of, mix, split_words
 from martwright.llm.tasks import map_texts, prepare_workers, slices, text_or_empty
-from martwright.workspace import materialize, short_lived_results
+from martwright.workspace import materialize_narrow, short_lived_results
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -80,7 +80,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
     labelled = docs.select(F.col(lang).alias("lang"), text_or_empty(text).alias("text")).dropna(subset="lang")
     partial_counts = labelled.mapInArrow(_count_grams, "lang string, gram long, uses long")
     with short_lived_results():
-        counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
+        counts = materialize_narrow(partial_counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
         by_language = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
         totals = by_language.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).toArrow()
         if len(totals) > MAX_LANGUAGES:

@@ -20,7 +20,7 @@ from martwright.llm.lsh_forest import Forest
 from martwright.llm.tasks import slices
 from martwright.operators.joins import lookup
 from martwright.operators.skew import Crowd, find_crowd
-from martwright.workspace import materialize
+from martwright.workspace import materialize_narrow
 
 # A block has about this many shingles, and at most about this many texts.
 BLOCK_SHINGLES = 400_000
@@ -39,11 +39,11 @@ def find_links(matched: DataFrame, texts: DataFrame, fetch: Fetch, forest: Fores
     matched = matched.withColumn("load", F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)))
     largest_nodes = find_crowd(matched, ["node"])
     loads = matched.groupBy("node").agg(F.sum("load").alias("node_load")).where(F.col("node_load") > BLOCK_SHINGLES)
-    crowded = materialize(lookup(matched, loads, ["node"], crowd=largest_nodes))
-    cores = materialize(_find_cores(crowded, texts, fetch, forest))
+    crowded = materialize_narrow(lookup(matched, loads, ["node"], crowd=largest_nodes))
+    cores = materialize_narrow(_find_cores(crowded, texts, fetch, forest))
 
     members = _tile_members(_places(matched, crowded, cores, largest_nodes).join(texts, "digest"), forest.trees)
-    screened = materialize(_map_tiles(members, forest.screen, "sketch", members.drop("size", "sketch").schema))
+    screened = materialize_narrow(_map_tiles(members, forest.screen, "sketch", members.drop("size", "sketch").schema))
     verified = _map_tiles(fetch(screened), forest.verify, "text", "digest binary, root binary, links long")
 
     totals = cores.groupBy("core").agg(F.min("digest").alias("root"), F.sum("copies").alias("documents"))
@@ -58,7 +58,8 @@ def _find_cores(crowded: DataFrame, texts: DataFrame, fetch: Fetch, forest: Fore
     members = homes.join(texts, "digest").select(
         F.xxhash64("home.node", block).alias("tile"), F.lit(0).alias("side"), "digest", "doc_id", "copies"
     )
-    return _map_tiles(fetch(materialize(members)), forest.find_cores, "text", "digest binary, copies long, core long")
+    with_texts = fetch(materialize_narrow(members))
+    return _map_tiles(with_texts, forest.find_cores, "text", "digest binary, copies long, core long")
 
 
 def _places(matched: DataFrame, crowded: DataFrame, cores: DataFrame, largest_nodes: Crowd) -> DataFrame:

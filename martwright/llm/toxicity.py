@@ -18,7 +18,7 @@ from martwright.llm.arrays import Ragged, hash_strings, mix, split_words
 from martwright.llm.clause_grammar import CUE_WORDS, Machine, Symbol, abuse_grammar
 from martwright.llm.sampling import bounded_sample
 from martwright.llm.tasks import map_texts, prepare_workers, slices, text_or_empty
-from martwright.workspace import materialize, short_lived_results
+from martwright.workspace import cached, materialize_narrow, short_lived_results
 
 THRESHOLD = 0.3
 MAX_EXAMPLES_PER_CLASS = 4_000
@@ -95,8 +95,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_EX
         for kind in (True, False)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    with short_lived_results():
-        examples = materialize(texts.groupBy("doc_id", "toxic").agg(F.max(text_or_empty("text")).alias("text")))
+    one_text_each = texts.groupBy("doc_id", "toxic").agg(F.max(text_or_empty("text")).alias("text"))
+    with short_lived_results(), cached(one_text_each) as examples:
         model = _with_learned_insults(examples)
         assessed = examples.select("toxic", model.assess("text").alias("found"))
         outcomes = assessed.select("toxic", "found.weight", "found.tokens").toArrow()
@@ -154,7 +154,8 @@ def _with_learned_insults(examples: DataFrame) -> ToxicityModel:
     """Words are counted by their distinct contexts, so the many copies of one toxic text make no word an insult."""
     uses = examples.mapInArrow(_contexts, "toxic boolean, entry string, context long").distinct()
     toxic = F.col("toxic")
-    words = materialize(uses.groupBy("entry").agg(F.count_if(toxic).alias("bad"), F.count_if(~toxic).alias("good")))
+    by_word = uses.groupBy("entry").agg(F.count_if(toxic).alias("bad"), F.count_if(~toxic).alias("good"))
+    words = materialize_narrow(by_word)
     vocabulary, all_bad, all_good = words.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
     built_in = ToxicityModel()
     if not (all_bad and all_good):
