@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from martwright.llm.tasks import long_array
-from martwright.operators.joins import lookup
-from martwright.workspace import materialize, materialize_result
+from martwright.operators.joins import broadcast_if_small, join_null_safe, lookup
+from martwright.operators.windows import Rank, with_windows
+from martwright.workspace import materialize, materialize_narrow, materialize_result, short_lived_results
 
 # The bytes that a record takes besides its text.
 RECORD_OVERHEAD = 16
@@ -31,6 +32,8 @@ BLOCK_ROWS = 100_000
 _COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 20, 24, 18
 _TIE_BITS = _TEXT_BITS + _ID_BITS
 _BEYOND_ALL_KEYS = 1 << (_COORDINATE_BITS + _TIE_BITS)
+# A manifest knows a document by these columns.
+_IDENTITY = ["doc_id", "size", "text_crc32"]
 
 
 @dataclass(frozen=True)
@@ -62,10 +65,38 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
-    """Write ``docs``, whose ids are unique, to a new folder with a Parquet partition per shard, in slot order."""
-    placed = docs.drop("shard", "slot").join(manifest.select("doc_id", "shard", "slot"), "doc_id")
-    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+    """Write ``docs`` to a new folder as their ``manifest`` says: a Parquet partition per shard, in slot order.
+
+    Each row fills exactly one slot, also if its id is null or repeated. Columns named shard or slot are replaced.
+    """
+    content = docs.drop("shard", "slot")
+    rows = content.select(*_identity(), F.struct(content["*"]).alias("row"))
+    slots = manifest.select(*_IDENTITY, "shard", "slot")
+    with short_lived_results():
+        repeated = materialize_narrow(slots.groupBy(_IDENTITY).count().where("count > 1").drop("count"))
+        placed = join_null_safe(_numbered(rows, repeated), _numbered(slots, repeated), [*_IDENTITY, "repeat"])
+        in_ranges = placed.select("row.*", "shard", "slot").repartitionByRange("shard", "slot")
+        in_ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _text_bytes() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def _identity() -> list[Column]:
+    size = F.octet_length(_text_bytes()).cast("long") + RECORD_OVERHEAD
+    return [F.col("doc_id"), size.alias("size"), F.crc32(_text_bytes()).alias("text_crc32")]
+
+
+def _numbered(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``repeat``, which counts the rows of an identity from 1. Only the ``repeated`` ones are shuffled for it."""
+    firsts = rows.withColumn("repeat", F.lit(1).cast("long"))
+    if repeated.isEmpty():
+        return firsts
+    repeated = broadcast_if_small(repeated)
+    repeats = join_null_safe(rows, repeated, _IDENTITY, "left_semi").withColumn("seen", F.monotonically_increasing_id())
+    counted = with_windows(repeats, _IDENTITY, ["seen"], repeat=Rank()).drop("seen")
+    return join_null_safe(firsts, repeated, _IDENTITY, "left_anti").unionByName(counted)
 
 
 def _manifest(docs: DataFrame, dimensions: Sequence[str], shards: int | None, target_bytes: int | None) -> DataFrame:
@@ -104,12 +135,9 @@ def _measure(docs: DataFrame, dimensions: dict[str, str]) -> DataFrame:
         value = F.col(name).cast("double")
         return F.when(F.abs(value) < math.inf, F.signum(value) * F.log1p(F.abs(value))).otherwise(0.0)
 
-    data = F.coalesce("text", F.lit("")).cast("binary")
     return docs.select(
-        "doc_id",
-        (F.octet_length(data).cast("long") + RECORD_OVERHEAD).alias("size"),
-        F.crc32(data).alias("text_crc32"),
-        F.xxhash64(data).alias("text_hash"),
+        *_identity(),
+        F.xxhash64(_text_bytes()).alias("text_hash"),
         *(position(name).alias(axis) for axis, name in dimensions.items()),
     )
 

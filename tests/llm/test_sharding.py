@@ -1,5 +1,6 @@
 import math
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,23 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     assert assign_shards(docs.limit(0), ["shard"], shards=8).count() == 0
 
 
+def test_rows_with_null_and_repeated_ids_are_each_written_once(spark, output, either_size):
+    rows = [(None, "no id", "a"), (None, None, "a"), (1, "one", "a"), (1, "same id", "b"), (2, "two", "b")]
+    rows += [(3, "repeat", "a")] * 300 + [(3, "repeat", "b")]
+    docs = table_of(spark, rows, "doc_id long, text string, size string").withColumn("slot", F.lit("stale"))
+    manifest = assign_shards(docs, ["size"], shards=2)
+    write_shards(docs, manifest, output)
+    written = spark.read.parquet(output)
+    assert Counter(tuples(written, "doc_id", "text", "size")) == Counter(rows)
+    assert tuples(written, "shard", "slot", "doc_id") == tuples(manifest, "shard", "slot", "doc_id")
+
+
+def test_no_documents_are_written_as_no_shards(spark, output):
+    docs = docs_of(spark, [])
+    write_shards(docs, assign_shards(docs, ["doc_id"], shards=2), output)
+    assert spark.read.schema(docs.schema).parquet(output).isEmpty()
+
+
 @pytest.mark.parametrize("size", [{}, {"shards": 0}, {"shards": 2, "target_bytes": 9}])
 def test_the_size_must_be_given_in_exactly_one_way(spark, size):
     with pytest.raises(ValueError):
