@@ -29,7 +29,7 @@ from martwright.workspace import materialize
 MAX_SAMPLE_VALUES = 4_000_000
 SAMPLED_PER_LIST = 16
 FITTING_PASSES = 8
-# Recall is measured for this many sampled vectors, by brute force over all rows.
+# Recall is measured for this many sampled queries, by brute force over all rows.
 CALIBRATION_QUERIES = 200
 # A task compares a segment of about this many vectors with a group of about this many queries.
 SEGMENT_ROWS = 2_048
@@ -66,16 +66,24 @@ class VectorIndex:
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, target_recall: float = 0.99) -> DataFrame:
     """Index ``vectors`` and ``search`` them for ``queries``. If either has no usable row, the result is empty."""
-    index = build_index(vectors, k, target_recall)
+    index = build_index(vectors, k, target_recall, queries=queries)
     if index is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     return search(index, queries, k)
 
 
 def build_index(
-    vectors: DataFrame, k: int = 10, target_recall: float = 0.99, max_sample_values: int = MAX_SAMPLE_VALUES
+    vectors: DataFrame,
+    k: int = 10,
+    target_recall: float = 0.99,
+    max_sample_values: int = MAX_SAMPLE_VALUES,
+    queries: DataFrame | None = None,
 ) -> VectorIndex | None:
-    """Index all usable rows, or return None if there are none. Only the centroids come from a sample."""
+    """Index all usable rows, or return None if there are none. The centroids come from a sample.
+
+    The probes are calibrated on a sample of ``queries``, or of ``vectors`` if no usable query is given. Those rows
+    are kept out of the fit: a centroid that starts at a vector gathers its neighbours, which overstates the recall.
+    """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
@@ -83,7 +91,11 @@ def build_index(
         return None
     dimensions, total = commonest
     usable = usable.where(F.size("embedding") == dimensions)
+    held_out = _calibration_queries(vectors if queries is None else queries, dimensions)
+    if not len(held_out):
+        held_out = _calibration_queries(vectors, dimensions)
     sample = bounded_sample(usable, "vec_id", total, max(max_sample_values // dimensions, 1)).toArrow()
+    sample = sample.filter(~np.isin(sample["vec_id"], held_out["query_id"]))
     if not len(sample):
         sample = usable.limit(1).toArrow()
     lists = max(1, min(math.isqrt(total), len(sample) // SAMPLED_PER_LIST))
@@ -93,7 +105,7 @@ def build_index(
     sizes = _rows_per_list(filed, lists)
     segment = F.pmod(F.hash("vec_id"), F.greatest(_parts(sizes, SEGMENT_ROWS), F.lit(1)))
     segments = materialize(_segments(filed.withColumn("segment", segment), quantizer))
-    recalls = _recall_by_probes(segments, quantizer, sample[:CALIBRATION_QUERIES], k)
+    recalls = _recall_by_probes(segments, quantizer, held_out, k)
     probes = min(int(np.searchsorted(recalls, target_recall)) + 1, lists)
     return VectorIndex(quantizer, segments, sizes, probes, float(recalls[probes - 1]))
 
@@ -105,8 +117,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     never finds its own id, and of queries that share an id the least vector is used. The nearest eighth of the
     probed lists is read first, so that the other lists start out with a tight radius.
     """
-    asked = _usable(queries).where(F.size("embedding") == len(index.quantizer.centre))
-    asked = asked.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
+    asked = _asked(queries, len(index.quantizer.centre))
     routed = materialize(_with_probed_lists(asked, index, k))
     first = math.ceil(index.probes / 8)
 
@@ -124,6 +135,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
 
 
+def _asked(queries: DataFrame, dimensions: int) -> DataFrame:
+    usable = _usable(queries).where(F.size("embedding") == dimensions)
+    return usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
+
+
+def _calibration_queries(queries: DataFrame, dimensions: int) -> pa.Table:
+    asked = _asked(queries, dimensions)
+    return bounded_sample(asked, "query_id", asked.count(), CALIBRATION_QUERIES).toArrow()
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pa.chunked_array([vectors]).combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
@@ -230,7 +251,7 @@ def _unpack(segment: dict) -> Vectors:
 
 def _recall_by_probes(segments: DataFrame, quantizer: Quantizer, sample: pa.Table, k: int) -> np.ndarray:
     """The share of the sample's true neighbours that lie in its nearest list, its two nearest lists, and so on."""
-    ids, vectors = sample["vec_id"].to_numpy(), _matrix(sample["embedding"])
+    ids, vectors = sample["query_id"].to_numpy(), _matrix(sample["embedding"])
     points = quantizer.rotate(vectors)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,12 +36,48 @@ def as_vectors(matrix: np.ndarray, first_id: int = 0) -> Vectors:
     return Vectors(np.arange(len(matrix)) + first_id, matrix, column_blocks(matrix))
 
 
+def as_table(spark, matrix: np.ndarray):
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(matrix)), "embedding": list(matrix)}))
+
+
+def share_found(found, matrix: np.ndarray, query_ids: range, indexed: int | None = None) -> float:
+    """The share of true neighbours found among the first ``indexed`` rows, which are too many for ``brute_force``."""
+    truth = set()
+    for query_id in query_ids:
+        distances = np.linalg.norm(matrix - matrix[query_id], axis=1)
+        distances[query_id] = math.inf
+        truth |= {(query_id, vec_id) for vec_id in distances[:indexed].argpartition(10)[:10].tolist()}
+    return len(truth & set(tuples(found, "query_id", "vec_id"))) / len(truth)
+
+
 def test_recall_on_the_sample(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     vectors = by_key(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
     assert recall(embedding_neighbours(spark, folder), vectors, range(0, len(vectors), 100)) >= 0.9
 
 
+def test_the_reported_recall_holds_for_ordinary_queries_on_a_large_table(spark):
+    # At this size there are as many centroids as calibration queries, so each of those could seed one.
+    points = np.random.default_rng(1).normal(size=(40_000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = as_table(spark, points)
+
+    index = build_index(table)
+    found = search(index, table.where("vec_id % 100 = 0"))
+    assert index.recall >= 0.99
+    assert share_found(found, points, range(0, 40_000, 100)) == pytest.approx(index.recall, abs=0.01)
+
+
+def test_queries_between_the_clusters_get_the_probes_they_need(spark):
+    random = np.random.default_rng(1)
+    points = random.normal(size=(60, 32))[random.integers(60, size=4_000)] + random.normal(0, 0.05, (4_000, 32))
+    points = np.vstack([points, random.normal(size=(50, 32))])
+    table = as_table(spark, points)
+
+    found = nearest_neighbours(table.where("vec_id < 4000"), table.where("vec_id >= 4000"))
+    assert share_found(found, points, range(4_000, 4_050), indexed=4_000) >= 0.99
+
+
 def test_clusters_need_few_probes_and_a_crowded_list_is_split(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SEGMENT_ROWS", 100)
     monkeypatch.setattr(neighbours, "GROUP_QUERIES", 10)
