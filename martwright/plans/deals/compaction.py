@@ -1,10 +1,12 @@
 """Shrink the raw deal table by dropping re-extractions of content that it already holds.
 
 The winners are found on a SHA-256 digest of each row's content and its place in the files. The wide rows are
-shuffled only once, straight into the files that they are written to.
+shuffled only once, straight into the files that they are written to. Each file has a task of its own, so a larger
+table takes more tasks and no more memory in any of them.
 """
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ from martwright.workspace import new_folder
 
 # These describe the extraction, not the deal.
 _SYNC_COLUMNS = ["_airbyte_raw_id", "_airbyte_extracted_at", "_airbyte_generation_id"]
-# A month is split into files that are each compacted from about this many raw rows.
-ROWS_PER_FILE = 500_000
+# A month is split into files that are each compacted from up to about this many raw rows. A task sorts them
+# uncompressed, which takes some 50 MB for each kilobyte of a row.
+ROWS_PER_FILE = 50_000
 
 
 def compact_raw_deals(raw: DataFrame) -> DataFrame:
@@ -38,23 +41,41 @@ def compact_raw_deals(raw: DataFrame) -> DataFrame:
         .agg(latest.alias("latest"), F.min(time).alias("first_extracted_at"), F.count("*").alias("copies"))
         .select("latest._place", "latest.extracted_month", F.struct("first_extracted_at", "copies").alias("_summary"))
     )
-    # Each winner's summary is sorted in right behind its row.
-    in_file = Window.partitionBy("extracted_month", "_file").orderBy("_place", F.isnotnull("_summary"))
+    files = _files_of_month(located)
+    # Each winner's summary is sorted in right behind its row. Spark buffers a whole window, so it spans just those
+    # two. With the month first, the same sort also serves the partitioned write.
+    same_row = Window.partitionBy("extracted_month", "_file", "_place").orderBy(F.isnotnull("_summary"))
     return (
         located.unionByName(winners, allowMissingColumns=True)
-        .withColumn("_file", F.pmod(F.xxhash64("_place"), _files_of_month(located)))
-        .withColumn("_summary", F.lead("_summary").over(in_file))
+        .withColumn("_file", _file_number(files))
+        .repartitionById(max(sum(files.values()), 1), "_file")
+        .withColumn("_summary", F.lead("_summary").over(same_row))
         .where("_summary is not null")
         .select(*raw.columns, "extracted_month", "_summary.*")
     )
 
 
-def _files_of_month(located: DataFrame) -> Column:
-    """The calendar bounds the list of months that need more than one file."""
-    month = F.concat_ws("", "extracted_month")
-    large = located.groupBy(month).count().where(F.col("count") > ROWS_PER_FILE).collect()
-    entries = (F.lit(value) for name, rows in large for value in (name, math.ceil(rows / ROWS_PER_FILE)))
-    return F.coalesce(F.create_map(*entries).cast("map<string, int>")[month], F.lit(1))
+def _month_name() -> Column:
+    """The extraction month as text. It is empty where there is none, since a map has no null key."""
+    return F.concat_ws("", "extracted_month")
+
+
+def _files_of_month(located: DataFrame) -> dict[str, int]:
+    """How many files each month needs, the largest month first. The calendar bounds the list."""
+    months = located.groupBy(_month_name()).count().collect()
+    return {name: math.ceil(rows / ROWS_PER_FILE) for name, rows in sorted(months, key=lambda month: -month["count"])}
+
+
+def _file_number(files: dict[str, int]) -> Column:
+    """Spread each month's rows evenly over its files, which are numbered through all months."""
+
+    def of_month(numbers: list[int]) -> Column:
+        entries = (F.lit(value) for entry in zip(files, numbers) for value in entry)
+        return F.create_map(*entries).cast("map<string, int>")[_month_name()]
+
+    counts = list(files.values())
+    first_file = of_month([0, *accumulate(counts)])
+    return (first_file + F.pmod(F.xxhash64("_place"), of_month(counts))).cast("int")
 
 
 def raw_deals_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,8 +3,11 @@
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from martwright.defaults import RUN_AT
-from martwright.plans.deals.compaction import raw_deals_compaction
+from martwright.plans.deals import compaction
+from martwright.plans.deals.compaction import compact_raw_deals, raw_deals_compaction
 from martwright.plans.deals.enrichment import enrich_deals, enriched_deals
 from martwright.plans.deals.marts import build_monthly_mart, monthly_mart, sales_mart
 from martwright.plans.deals.staging import extracted_before, stage_deals
@@ -130,3 +133,24 @@ def test_compaction_shrinks_the_raw_table_and_leaves_staging_as_it_was(spark, aw
     assert kept.exceptAll(raw).isEmpty()
     assert all("/extracted_month=" in file for file in kept.inputFiles())
     assert_same_rows(stage_deals(kept), stage_deals(raw))
+
+
+def test_a_compaction_task_gets_one_file_s_rows_however_large_a_month_is(spark, tmp_path, huge):
+    months = {"2026-01-01": 600, "2026-02-01": 50, "2026-03-01": 5, None: 100}
+    rows = [deal(f"{month} {number}", month) for month, size in months.items() for number in range(size)]
+    compacted = compact_raw_deals(read_raw(spark, write_tables(tmp_path, raw_deals=rows), "raw_deals"))
+    by_task = compacted.withColumn("task", F.spark_partition_id()).groupBy("task", "extracted_month").count()
+    sizes = by_key(by_task, "task", "count").values()
+    assert sum(sizes) == len(rows) and max(sizes) <= 2 * compaction.ROWS_PER_FILE
+
+
+def test_compaction_counts_repeats_and_keeps_rows_without_an_id_or_a_time(spark, tmp_path, either_size):
+    again, nameless, blank, undated = deal("1", "2026-03-02"), deal(None), deal(""), deal("2", "unknown")
+    rows = [deal("1", "2026-01-05"), deal("1", None), *[again] * 50, nameless, nameless, blank, undated]
+    kept = raw_deals_compaction(spark, write_tables(tmp_path, raw_deals=rows))
+    assert by_key(kept, "airbyte_raw_id", "extracted_month", "first_extracted_at", "copies") == {
+        again["_airbyte_raw_id"]: (date(2026, 3, 1), at("2026-01-05"), 52),
+        nameless["_airbyte_raw_id"]: (date(2026, 4, 1), at("2026-04-30"), 2),
+        blank["_airbyte_raw_id"]: (date(2026, 4, 1), at("2026-04-30"), 1),
+        undated["_airbyte_raw_id"]: (None, None, 1),
+    }

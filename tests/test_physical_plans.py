@@ -90,6 +90,13 @@ def test_compaction_groups_by_a_digest_and_moves_the_wide_rows_once(spark, awkwa
     assert not any("properties" in line for line in plan.splitlines() if "Aggregate" in line)
 
 
+def test_compaction_sorts_the_wide_rows_once_and_buffers_one_at_a_time(spark, awkward_data, plan_of):
+    compacted = compact_raw_deals(read_raw(spark, awkward_data, "raw_deals"))
+    after_shuffle = plan_of(compacted.sortWithinPartitions("extracted_month")).split("Exchange")[0]
+    (window_keys,) = re.findall(r"Window \[.*\], \[(.*)\], \[.*\]", after_shuffle)
+    assert "_place" in window_keys and after_shuffle.count("Sort ") == 1
+
+
 def test_the_filter_for_a_crowded_deal_reaches_the_files(spark, tmp_path, huge, plan_of):
     data = write_tables(tmp_path, raw_deals=[deal("calm"), *(deal("busy") for _ in range(100))])
     assert "EqualTo(id,busy)" in plan_of(extracts_by_deal(read_raw(spark, data, "raw_deals")).crowded)
