Shuffle each stream_deal_history batch once

Symptom: stream_deal_history copied every batch twice, shuffled it three times and ran its windows twice.
Evidence: 700,000 raw rows led to 6,100,850 rows read in 64 stages. The chosen versions were written out and scanned four times, and the range-sorted write reran the windows to sample them.
Fix: Choosing versions, the windows and the write now share one shuffle by deal over the settled batch. Only the first write and folds are still cut into key ranges, so until a fold a lookup reads a page in each recent file.
Effect: at 1 GB of input CPU 982 -> 904 s, shuffle 2.78 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.58 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3889 -> 2697 s, shuffle 19.85 -> 13.97 GB, spill 0.34 -> 0.00 GB, read 17.97 -> 13.76 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 1779 -> 1276 MB; with hot keys, at 1 GB of input CPU 1230 -> 1047 s, shuffle 3.54 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.24 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 252 -> 336 MB.

@@ -191,11 +191,22 @@ class Sequences:
         return joined.withColumns(final_values).select(*self.crowded.columns, *functions)
 
 
-def with_windows(rows: DataFrame, keys: Sequence[str], order: Order, **functions: WindowFunction) -> DataFrame:
+def with_windows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    step: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    from_storage: bool = False,
+    **functions: WindowFunction,
+) -> DataFrame:
     """Add window functions to the result of a join or an aggregate. Without keys, all rows form one sequence.
 
-    The input is computed once, when this function is called, so select only the columns needed.
+    The input is computed once, when this function is called, so select only the columns needed. Rows that come
+    straight ``from_storage`` are not copied. A ``step``, as for ``Sequences.transform``, runs before the windows
+    and shares their shuffle.
     """
     if not keys:
-        return with_windows(rows.withColumn("_all", F.lit(True)), ["_all"], order, **functions).drop("_all")
-    return Sequences.of(materialize(rows), keys).with_windows(order, **functions).rows()
+        as_one = rows.withColumn("_all", F.lit(True))
+        return with_windows(as_one, ["_all"], order, step, from_storage, **functions).drop("_all")
+    stored = rows if from_storage else materialize(rows)
+    return Sequences.of(stored, keys).transform(step).with_windows(order, **functions).rows()

@@ -101,16 +101,22 @@ class DealHistoryStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.history = SortedTable(spark, f"{output}/deal_history", ["deal_id", "valid_from"])
+        # The windows leave each task's periods in the order of these keys.
+        self.history = SortedTable(spark, f"{output}/deal_history", ["deal_id", "valid_from"], presorted=True)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        extracts = with_state(dated_extracts(batch))
-        extracts = self._settle(extracts.selectExpr("valid_from", *VERSION_COLUMNS, *STATE_COLUMNS))
-        rivals = {True: self._periods_reached_by(extracts)} if self.history.exists() else {}
-        candidates = stack("is_stored", {False: extracts, **rivals})
-        versions = latest_per_key(candidates, self.history.keys, [*VERSION_ORDER, "is_stored"])
+        extracts = with_state(dated_extracts(batch)).selectExpr("valid_from", *VERSION_COLUMNS, *STATE_COLUMNS)
+        # In files sorted by deal, the scan for crowded deals skips the pages of the others.
+        extracts = self._settle(extracts.sortWithinPartitions("deal_id"))
+        rivals = {True: materialize(self._periods_reached_by(extracts))} if self.history.exists() else {}
         periods = with_windows(
-            versions, ["deal_id"], ["valid_from"], valid_to=Next("valid_from"), next_is_stored=Next("is_stored")
+            stack("is_stored", {False: extracts, **rivals}),
+            ["deal_id"],
+            ["valid_from"],
+            step=lambda candidates: latest_per_key(candidates, self.history.keys, [*VERSION_ORDER, "is_stored"]),
+            from_storage=True,
+            valid_to=Next("valid_from"),
+            next_is_stored=Next("is_stored"),
         )
         # A stored period changes only when a new version comes directly after it.
         changed = periods.where("not is_stored or not next_is_stored")

@@ -6,7 +6,7 @@ Where a job needs the rows that they replace, it asks Parquet for just those key
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.latest import latest_per_key
@@ -54,13 +54,32 @@ def any_of(wanted: DataFrame, condition: Callable[..., Column]) -> Column:
 
 
 class SortedTable(KeyedTable):
-    """A keyed table whose files are sorted by key in small pages. Upsert only rows that are cheap to read twice."""
+    """A keyed table whose files are sorted by key in small pages.
+
+    A write gives each file its own range of keys, which computes the rows twice and shuffles them. Upserts that
+    come ``presorted`` within each task are spared that, and a key then costs a page in each of their files. The
+    base and every fold are still cut into ranges, so only the last ``max_upserts`` writes can cost that much.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_upserts: int = 16, presorted: bool = False
+    ):
+        super().__init__(spark, path, keys, max_upserts)
+        self.presorted = presorted
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        if self.presorted and self.exists():
+            super()._commit(rows, tag, keep=lambda stored, written: stored)
+        else:
+            super().append(rows, tag)
 
     def last_replaced(self) -> DataFrame:
         key = self.keys[0]
         return super().last_replaced().where(any_of(self.last_upsert().select(key), F.col(key).eqNullSafe))
 
+    def _commit(self, rows: DataFrame, tag: str | None, keep: Callable[..., Sequence[str]]) -> None:
+        super()._commit(rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys), tag, keep)
+
     def _write(self, rows: DataFrame, name: str) -> list[str]:
-        in_order = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-        in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{self.folder.path}/{name}")
+        rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{self.folder.path}/{name}")
         return [name]

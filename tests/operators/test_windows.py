@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from martwright.operators.latest import latest_per_key
 from martwright.operators.windows import (
     Next,
     Previous,
@@ -45,6 +46,14 @@ class TestAgainstPlainWindows:
         expected = rows.withColumns({"before": F.lag("label").over(window), "after": F.lead("label").over(window)})
         assert_same_rows(with_windows(rows, keys, order, before=Previous("label"), after=Next("label")), expected)
 
+    def test_a_step_runs_before_the_windows(self, rows, keys):
+        def one_per_score(some):
+            return latest_per_key(some, [*keys, "score"], ["serial"])
+
+        window = Window.partitionBy(*keys).orderBy("score")
+        found = with_windows(rows, keys, ["score"], step=one_per_score, from_storage=True, after=Next("serial"))
+        assert_same_rows(found, one_per_score(rows).withColumn("after", F.lead("serial").over(window)))
+
     def test_ranks_and_sums_with_ties(self, rows, keys):
         window = Window.partitionBy(*keys).orderBy("score")
         expected = rows.withColumns(

@@ -1,4 +1,4 @@
-"""A small batch costs the same however much a stream has stored."""
+"""A small batch costs the same however much a stream has stored, and a large one is not worked through twice."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,13 +19,18 @@ def raw_row(source: str, key: int, day: str) -> dict:
     return response(str(key), [item(key)], received_at=day)
 
 
-def rows_read(spark, job_group: str) -> int:
-    """The rows that all tasks of a job group have read from files."""
+def stages_run(spark, job_group: str) -> list:
+    """The figures of each stage of a job group."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
     known = filter(tracker.getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def rows_read(spark, job_group: str) -> int:
+    """The rows that all tasks of a job group have read from files."""
+    return sum(stage.inputRecords() for stage in stages_run(spark, job_group))
 
 
 @pytest.mark.parametrize(
@@ -45,3 +50,15 @@ def test_a_batch_of_ten_rows_reads_no_more_of_a_large_table_than_of_a_small_one(
 
     small, large = cost(SMALL), cost(LARGE)
     assert 10 <= large <= 1.5 * small
+
+
+def test_a_batch_passes_through_one_shuffle_on_its_way_into_the_history(spark, tmp_path, output):
+    job, landing = DealHistoryStream(spark, output), tmp_path / "landing"
+    landing.mkdir()
+    for month in ("2026-01", "2026-02"):
+        rows = [deal(str(key), f"{month}-{day:02d}") for key in range(250) for day in range(1, 21)]
+        pq.write_table(arrow_table(job.source, rows), landing / month)
+        query = job.follow(str(landing)).trigger(availableNow=True).start()
+        query.awaitTermination()
+    shuffled = sum(stage.shuffleReadRecords() for stage in stages_run(spark, query.runId))
+    assert len(rows) <= shuffled <= 1.5 * len(rows)

@@ -102,6 +102,37 @@ def test_the_history_is_right_whatever_the_order_of_many_small_batches(spark, ou
     assert_same_rows(job.read(), at_once.drop("version_no"))
 
 
+def test_the_history_is_right_on_repeats_ties_nulls_and_empty_batches(spark, output, either_size):
+    busy = [deal("busy", updated_at=f"2026-01-{day:02d}", amount="1") for day in range(1, 29, 2)] * 4
+    odd = [deal(None), deal(""), deal("undated", None), deal("unreadable", "unknown", updated_at="2026-01-02")]
+    beaten = deal("busy", "2026-02-01", updated_at="2026-01-03", amount="2")
+    winning = deal("busy", "2026-05-01", updated_at="2026-01-05", amount="3")
+    batches = [[], [*busy, *odd], [], [beaten, winning, deal("busy", updated_at="2026-01-08"), *odd], busy]
+    job = DealHistoryStream(spark, output)
+    for number, rows in enumerate(batches):
+        job.apply(frame(spark, "raw_deals", rows), tag=str(number))
+    at_once = history_periods(deal_timelines(frame(spark, "raw_deals", list(itertools.chain(*batches)))))
+    assert_same_rows(job.read(), at_once.drop("version_no"))
+    assert job.history.last_upsert().isEmpty()
+
+
+def test_the_history_s_files_are_sorted_and_a_fold_gives_each_its_own_deals(spark, output, settings, huge):
+    def keys_by_file(rows) -> list[list[tuple]]:
+        tables = (pq.read_table(file, columns=job.history.keys) for file in rows.inputFiles())
+        return [[tuple(row.values()) for row in table.to_pylist()] for table in tables]
+
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    job = DealHistoryStream(spark, output)
+    job.history.max_upserts = 1
+    for month in ("2026-01", "2026-02", "2026-03"):
+        rows = [deal(name, f"{month}-{1 + key % 28:02d}") for key in range(60) for name in (str(key), "busy")]
+        job.apply(frame(spark, "raw_deals", rows), tag=month)
+        assert all(keys == sorted(keys) for keys in keys_by_file(job.history.last_upsert()))
+    folded = keys_by_file(job.history.before_last_upsert())
+    in_file_order = list(itertools.chain(*sorted(folded)))
+    assert len(folded) > 1 and in_file_order == sorted(in_file_order)
+
+
 def test_the_catalog_takes_back_extreme_prices_and_emptied_categories(spark, landing, output):
     job = CatalogMartStream(spark, output)
     prices = {1: 1.0, 2: 5.0, 3: 9.0}
