@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.defaults import midnight
@@ -15,7 +16,7 @@ from martwright.plans.deals.staging import (
 )
 from martwright.sources.raw import read_raw
 from martwright.sources.tables import KeyedTable
-from martwright.workspace import new_folder, side_by_side
+from martwright.workspace import cached, materialize, new_folder, side_by_side
 
 LAST_LOAD_AT = midnight(2026, 2, 15)
 
@@ -45,6 +46,17 @@ class DealLoader:
         """The current deals with the ``merge_action`` of the batch that was merged last."""
         return describe_merge(self.current, type_deals(raw_batch.where("id is not null"), only=["deal_id"]))
 
+    def merge_and_describe(self, raw_batch: DataFrame) -> DataFrame:
+        """``merge`` and ``describe`` a batch that is costly to find, such as the new rows of a large table.
+
+        The batch is computed once and waits on the executors' disks, split over the tasks as it was read.
+        """
+        with cached(raw_batch, StorageLevel.DISK_ONLY):
+            # The description outlives the cache. Saving its ids first also fills the cache before two writes need it.
+            ids = materialize(raw_batch.select("id"))
+            self.merge(raw_batch)
+        return self.describe(ids)
+
 
 def deal_merge_load(
     spark: SparkSession, data_dir: str, output: str | None = None, last_load_at: datetime = LAST_LOAD_AT
@@ -59,5 +71,4 @@ def deal_merge_load(
     if not loader.current.exists():
         loader.merge(raw.where(extracted_before(last_load_at)))
     batch = raw.where(~extracted_before(last_load_at))
-    loader.merge(batch)
-    return loader.describe(batch).selectExpr(*REPORTED_COLUMNS, "merge_action")
+    return loader.merge_and_describe(batch).selectExpr(*REPORTED_COLUMNS, "merge_action")

@@ -13,11 +13,13 @@ from martwright.plans.deals.incremental import (
     refresh_touched_months,
 )
 from martwright.plans.deals.marts import MonthlyTable
-from martwright.plans.deals.merge import DealLoader
+from martwright.plans.deals.merge import DealLoader, deal_merge_load
 from martwright.plans.deals.snapshot import GENERATION_ENDS, deal_snapshot, generation_runs, open_snapshot
 from martwright.sources.landing import landed_files, newly_landed
 from martwright.sources.raw import read_raw
 from martwright.sources.tables import KeyedTable
+from martwright.workspace import side_by_side
+from tests.support.cost import rows_read
 from tests.support.faults import Crash, failing_commits
 from tests.support.rows import arrow_table, at, by_key, deal, frame, tuples, write_tables
 from tests.support.sql import assert_same_rows, defined_result
@@ -106,6 +108,33 @@ def test_a_stopped_merge_leaves_the_deals_readable_and_can_be_repeated(spark, ou
     assert tuples(loader.without_id.read(), "_airbyte_raw_id") == [(nameless["_airbyte_raw_id"],)]
 
 
+def test_a_merge_load_scans_the_raw_table_once_for_its_new_rows(spark, tmp_path, output, either_size):
+    rows = [*(deal(str(number % 10), "2026-01-01") for number in range(2_000)), deal("1"), deal("new"), deal(None)]
+    data = write_tables(tmp_path, raw_deals=rows)
+    deal_merge_load(spark, data, output)
+
+    def load_again() -> None:
+        spark.sparkContext.setJobGroup(output, "A merge into stored deals")
+        deal_merge_load(spark, data, output).toArrow()
+
+    side_by_side(spark, load_again)
+    assert len(rows) <= rows_read(spark, output) <= 1.5 * len(rows)
+
+
+def test_a_merge_load_takes_repeats_and_rows_without_an_id_or_a_time(spark, tmp_path, output, either_size):
+    old = [deal(name, "2026-01-01", amount="1") for name in ("updated", "ignored", "untouched", "", None)]
+    new = [deal("updated", amount="2"), deal("ignored", "unknown", amount="2"), deal("inserted", None), deal(None)]
+    merged = deal_merge_load(spark, write_tables(tmp_path, raw_deals=[*old, *new] * 2), output)
+    assert by_key(merged, "deal_id", "amount", "merge_action") == {
+        "updated": (2, "updated"),
+        "ignored": (1, "ignored"),
+        "untouched": (1, "untouched"),
+        "": (1, "untouched"),
+        "inserted": (None, "inserted"),
+    }
+    assert_same_rows(DealLoader(spark, output).without_id.read(), arrow_table("raw_deals", [old[-1], new[-1]]))
+
+
 def test_the_snapshot_goes_on_from_the_runs_it_has_had(spark, awkward_data, output):
     snapshot = open_snapshot(spark, output)
     snapshot.take(*generation_runs(read_raw(spark, awkward_data, "raw_deals"), GENERATION_ENDS)[0])

@@ -6,6 +6,7 @@ import pytest
 from martwright.streaming import winners
 from martwright.streaming.deals import DealHistoryStream, LatestDealsStream, MonthlyMartStream
 from martwright.streaming.products import CatalogMartStream, ProductIngestStream
+from tests.support.cost import rows_read, stages_run
 from tests.support.rows import arrow_table, deal, item, product, response
 
 SMALL, LARGE = 1_000, 10_000
@@ -19,20 +20,6 @@ def raw_row(source: str, key: int, day: str) -> dict:
     return response(str(key), [item(key)], received_at=day)
 
 
-def stages_run(spark, job_group: str) -> list:
-    """The figures of each stage of a job group."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
-    known = filter(tracker.getStageInfo, stages)
-    return [context.statusStore().lastStageAttempt(stage) for stage in known]
-
-
-def rows_read(spark, job_group: str) -> int:
-    """The rows that all tasks of a job group have read from files."""
-    return sum(stage.inputRecords() for stage in stages_run(spark, job_group))
-
-
 @pytest.mark.parametrize(
     "stream", [LatestDealsStream, MonthlyMartStream, DealHistoryStream, CatalogMartStream, ProductIngestStream]
 )
